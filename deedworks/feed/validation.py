@@ -1,5 +1,7 @@
 """Deciding, row by row, whether a feed row's core (office, agents, property, deal) can be stored."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.feed.parsing import as_delivered, parsed_feed, with_address
@@ -11,12 +13,14 @@ from deedworks.sources.files import new_folder
 
 _ADDRESS_PARTS = ("address", "city", "state", "zip_code")
 
+AGENT_WITHOUT_EMAIL = (
+    f"{missing('listing_agent_email')} OR ({present('selling_agent_name')} AND {missing('selling_agent_email')})"
+)
+
 # A row is rejected for the first of these that holds.
 REJECT_REASONS = {
     "office": missing("listing_office_name"),
-    "agent": f"""{missing("listing_agent_email")}
-        OR ({present("selling_agent_name")} AND {missing("selling_agent_email")})
-        OR listing_rate NOT BETWEEN 0 AND {MAX_COMMISSION_RATE}""",
+    "agent": f"{AGENT_WITHOUT_EMAIL} OR listing_rate NOT BETWEEN 0 AND {MAX_COMMISSION_RATE}",
     "property": f"type_name IS NULL OR ({DESCRIBES_PROPERTY}) IS NOT TRUE",
     "address": " OR ".join(f"{part} IS NULL OR length({part}) > {PROPERTIES[part].length}" for part in _ADDRESS_PARTS),
     "feature": FEATURE_TOO_LONG,
@@ -24,12 +28,12 @@ REJECT_REASONS = {
 }
 
 
-def with_reject_reason(rows: DataFrame) -> DataFrame:
-    """Add ``reject_reason`` to parsed rows: a key of ``REJECT_REASONS``, or null for a row that can load."""
+def with_reject_reason(rows: DataFrame, reasons: Mapping[str, str] = REJECT_REASONS) -> DataFrame:
+    """Add ``reject_reason`` to parsed rows: the first of ``reasons`` that holds, or null for a row that can load."""
     return project(
         with_address(rows, "property_address_full"),
         f"* EXCEPT ({', '.join(_ADDRESS_PARTS)})",
-        reject_reason=first_label(REJECT_REASONS),
+        reject_reason=first_label(reasons),
     )
 
 

@@ -1,37 +1,53 @@
 """Plain DuckDB SQL that states what the jobs return, for reading and for testing them.
 
 Each statement is a file in the ``sql`` folder beside the job's code. It is written for clarity, not for
-scale. ``${name}`` in a statement stands for the result of another one.
+scale. Three placeholders keep the files short:
+
+- ``${name}`` is the result of another statement;
+- ``${name part=other}`` is that result with statement ``other`` in place of the ``part`` it builds on;
+- ``{{name a; b}}`` is the expression in file ``name`` with ``a`` and ``b`` for its ``$1`` and ``$2``.
 """
 
 import re
 from pathlib import Path
 
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
+_VARIANT = re.compile(r"\$\{(\w+) (\w+)=(\w+)\}")
+_INNERMOST_CALL = re.compile(r"\{\{(\w+) ((?:(?!\{\{).)*?)\}\}", re.DOTALL)
 
 
-def _text(name: str) -> str:
+def _file(name: str) -> str:
     (path,) = Path(__file__).parent.glob(f"*/sql/{name}.sql")
     return path.read_text(encoding="utf-8")
 
 
-def expand(statement: str) -> str:
-    """Make a statement self-contained, by putting those that it includes in front of it."""
+def _fill_in(call: re.Match) -> str:
+    arguments = call[2].split("; ")
+    return re.sub(r"\$(\d)", lambda slot: f"({arguments[int(slot[1]) - 1]})", f"(\n{_file(call[1])})")
+
+
+def expand(statement: str, **substitutes: str) -> str:
+    """Make a statement self-contained. ``substitutes`` replace included statements of those names."""
     included: dict[str, str] = {}
 
+    def variant(use: re.Match) -> str:
+        return f"({plain_sql(use[1], **{use[2]: plain_sql(use[3], **substitutes)})})"
+
     def resolve(text: str) -> str:
+        while _INNERMOST_CALL.search(text):
+            text = _INNERMOST_CALL.sub(_fill_in, text)
         for name in _INCLUDE.findall(text):
             if name not in included:
-                included[name] = resolve(_text(name))
-        return _INCLUDE.sub(r"\1", text)
+                included[name] = resolve(substitutes.get(name) or _file(name))
+        return _VARIANT.sub(variant, _INCLUDE.sub(r"\1", text))
 
     body = resolve(statement)
     if not included:
         return body
-    definitions = ",\n".join(f"{name} AS (\n{text})" for name, text in included.items())
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in included.items())
     return f"WITH {definitions}\nSELECT * FROM (\n{body})"
 
 
-def plain_sql(name: str) -> str:
+def plain_sql(name: str, **substitutes: str) -> str:
     """The statement of that name, over views named like the tables."""
-    return expand(_text(name))
+    return expand(_file(name), **substitutes)

@@ -5,13 +5,14 @@ Readers, the load, the column defaults and all integrity checks are driven from
 database hands over the same data: ten tables with roles, features and commissions nested inside.
 """
 
+from collections.abc import Collection
 from dataclasses import dataclass, field, replace
 from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from deedworks.functions.expressions import literal
+from deedworks.functions.expressions import literal, one_of
 
 # As a default: the business date of the job, at midnight for timestamps.
 TODAY = object()
@@ -30,6 +31,16 @@ class Field:
     parent: str | None = None
     default: object = None
 
+    @property
+    def violation(self) -> str:
+        """The condition for a value that is wrongly null, too long or not listed; empty if any value will do."""
+        faults = {
+            f"{self.name} IS NULL": self.required,
+            f"length({self.name}) > {self.length}": self.length,
+            f"NOT {one_of(self.name, self.values)}": self.values,
+        }
+        return " OR ".join(fault for fault, declared in faults.items() if declared)
+
     def default_on(self, today: date) -> str:
         """The default as a SQL expression of the column's type; null if there is none."""
         return f"CAST({literal(today if self.default is TODAY else self.default)} AS {self.type})"
@@ -61,6 +72,11 @@ class Table:
     def __getitem__(self, name: str) -> Field:
         return self.fields[self.columns.index(name)]
 
+    def violations(self, columns: Collection[str]) -> dict[str, str]:
+        """For those of ``columns`` that are constrained: ``table.column`` and the condition for a bad value."""
+        constrained = (column for column in self.fields if column.name in columns and column.violation)
+        return {f"{self.name}.{column.name}": column.violation for column in constrained}
+
     def conform(self, rows: DataFrame, today: date) -> DataFrame:
         """Shape rows like an insert would: declared columns and types, defaults for the columns left out.
 

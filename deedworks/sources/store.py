@@ -55,9 +55,9 @@ class Snapshot:
         )
         return replace_rows(rows, first_row_per_key(layers, table.key, ["_age"]).drop("_age"), table.key)
 
-    def get(self, name: str) -> DataFrame | None:
-        """The table, or ``None`` if it was never written."""
-        return self[name] if name in self else None
+    def last_appended(self, name: str) -> DataFrame:
+        """Only the rows that the most recent append added to a table."""
+        return self._read(self.tables[name], self.tables[name].parts[-1:])
 
     def _read(self, table: TableFiles, folders: list[str]) -> DataFrame:
         reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
