@@ -3,83 +3,68 @@
 Sellers come without contact details, so every seller is a new client. A returning client gains no role.
 """
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.feed.parsing import parsed_feed
-from deedworks.functions.expressions import literal, named, project
+from deedworks.functions.expressions import literal, project
 from deedworks.functions.text import or_else, piece, pieces, present
-from deedworks.operators.keyed import first_row_per_key, lookup, lowest_ids, only_keys_of
-from deedworks.operators.ordering import number_rows
+from deedworks.operators.identity import Mention
+from deedworks.operators.keyed import first_row_per_key
 from deedworks.settings import CLIENT_EMAIL_SUFFIX, STAND_IN_PHONE
-from deedworks.sources.scratch import checkpoint
 
-# Within a row the buyer comes first, as the sides sort.
-_OFFER_ORDER = ["row_seq", "side"]
+
+def _stand_in_email(name: str) -> str:
+    return f"replace(lower({name}), ' ', '.') || {literal(CLIENT_EMAIL_SUFFIX)}"
 
 
-class ResolvedClients(NamedTuple):
-    """``new``: the clients to append, with ids. ``parties``: every offer's ``client_id`` and ``is_new``."""
+# The contact field reads `name: email | phone`; without the second part it counts for nothing.
+_GIVEN_EMAIL = """IF(
+    contains(client_contact_details, ' | '),
+    nullif(replace(substring_index(client_contact_details, ' | ', 1), buyer_name || ': '), ''),
+    NULL)"""
+_BUYER = Mention("clients", f"coalesce({_GIVEN_EMAIL}, {_stand_in_email('buyer_name')})", f"isnotnull({_GIVEN_EMAIL})")
+_SELLER = Mention("clients", _stand_in_email("seller_name"), reuse="false")
 
-    new: DataFrame
-    parties: DataFrame
+CLIENT_MENTIONS = {"buyer_id": _BUYER, "seller_id": _SELLER}
 
 
-def client_offers(rows: DataFrame) -> DataFrame:
-    """One row per named buyer and seller. ``email_given`` tells a real email from a stand-in."""
-    contact = pieces("client_contact_details", " | ")
+def client_offers(rows: DataFrame, *carry: str) -> DataFrame:
+    """The client that each named buyer and seller would be. ``email_given`` tells a real email from a stand-in."""
     sides = rows.selectExpr(
-        "row_seq",
-        "transaction_type",
+        "*",
         f"""stack(2,
-            'buyer', 'renter', buyer_name, {pieces("client_buyer_info", " | ")}, {contact},
-            'seller', 'landlord', seller_name, {pieces("client_seller_info", " | ")}, NULL
-        ) AS (side, rental_role, full_name, details, contact)""",
-    ).where("full_name IS NOT NULL")
-    given = "IF(array_size(contact) >= 2, nullif(replace(contact[0], full_name || ': '), ''), NULL)"
+            'buyer', 'renter', buyer_name, client_buyer_info, {_BUYER.key}, {_BUYER.reuse}, client_contact_details,
+            'seller', 'landlord', seller_name, client_seller_info, {_SELLER.key}, {_SELLER.reuse}, NULL
+        ) AS (side, rental_role, full_name, packed, email, email_given, contact)""",
+    )
     profession, note = piece("details", 2), piece("details", 4)
     return project(
-        sides,
+        project(sides.where("full_name IS NOT NULL"), "*", details=pieces("packed", " | ")),
         "row_seq",
         "side",
+        *carry,
         "full_name",
-        email=f"coalesce({given}, replace(lower(full_name), ' ', '.') || {literal(CLIENT_EMAIL_SUFFIX)})",
-        phone=or_else("get(contact, 1)", STAND_IN_PHONE),
+        "email",
+        "email_given",
+        phone=or_else(f"get({pieces('contact', ' | ')}, 1)", STAND_IN_PHONE),
         role_type="IF(transaction_type = 'sale', side, rental_role)",
         notes=f"IF({present(profession)}, 'Profession: ' || {profession} || '. ' || coalesce({note}, 'None'), {note})",
-        email_given=f"{given} IS NOT NULL",
     )
 
 
-def client_rows(offers: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The offers that create a client: all but buyers whose given email is ``known`` or was offered before."""
-    newcomers = first_row_per_key(offers, ["email"], _OFFER_ORDER).where("email_given")
-    if known is not None:
-        newcomers = newcomers.join(known, "email", "left_anti")
-    return offers.where("NOT email_given").unionByName(newcomers)
-
-
-def resolve_clients(rows: DataFrame, stored: DataFrame | None, last_id: int) -> ResolvedClients:
-    """Give every buyer and seller a client id. New ids follow ``last_id`` without gaps, in offer order."""
-    offers = checkpoint(client_offers(rows))
-    identified = offers.where("email_given").select("row_seq", "side", "email")
-    known = None
-    if stored is not None:
-        known = checkpoint(only_keys_of(lowest_ids(stored, "email", "client_id"), identified, ["email"]))
-    new = number_rows(client_rows(offers, known), _OFFER_ORDER, "client_id", last_id)
-
-    holders = new.selectExpr("email", "client_id", "row_seq AS created_in")
-    if known is not None:
-        holders = holders.unionByName(known, allowMissingColumns=True)
-    owners = holders.groupBy("email").agg(
-        *named(client_id="min(client_id)", created_in="min_by(created_in, client_id)")
+def linked_clients(rows: DataFrame) -> DataFrame:
+    """``client_offers`` with ``client_id`` and ``is_new``, for rows in which ``CLIENT_MENTIONS`` are resolved."""
+    links = ("buyer_id", "creates_buyer_id", "seller_id")
+    return project(
+        client_offers(rows, *links),
+        f"* EXCEPT ({', '.join(links)})",
+        is_new="side = 'seller' OR creates_buyer_id",
+        client_id="IF(side = 'buyer', buyer_id, seller_id)",
     )
-    columns = ("row_seq", "side", "email", "client_id")
-    by_email = project(lookup(identified, owners, "email"), *columns, is_new="created_in <=> row_seq")
-    return ResolvedClients(new, by_email.unionByName(project(new.where("NOT email_given"), *columns, is_new="true")))
 
 
 def build_clients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clients that the feed creates, each with their one role."""
-    return client_rows(client_offers(parsed_feed(spark, data_dir))).drop("email_given")
+    """The clients that the feed creates: all parties but the buyers whose given email was offered before."""
+    offers = client_offers(parsed_feed(spark, data_dir))
+    newcomers = first_row_per_key(offers, ["email"], ["row_seq", "side = 'seller'"]).where("email_given")
+    return offers.where("NOT email_given").unionByName(newcomers).drop("email_given")

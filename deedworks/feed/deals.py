@@ -10,7 +10,7 @@ from deedworks.functions.codes import PAYOUT_STATUS
 from deedworks.functions.expressions import extend, literal, named, project
 from deedworks.functions.text import pieces, present
 from deedworks.functions.values import amount
-from deedworks.operators.keyed import first_row_per_key, lookup
+from deedworks.operators.keyed import first_row_per_key, for_lookup
 from deedworks.rules import bookable, with_completion_amounts
 from deedworks.schema import PRICE
 from deedworks.settings import BUSINESS_DATE
@@ -86,7 +86,7 @@ def stated_commission_rows(rows: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def commission_ledger_rows(rows: DataFrame, deals: DataFrame, rates: DataFrame) -> DataFrame:
+def commission_ledger_rows(rows: DataFrame, deals: DataFrame, rates: DataFrame, *carry: str) -> DataFrame:
     """The one commission that each deal keeps: the stated one, or the one booked on turning completed.
 
     Whichever comes first wins, and within one row the completion does; ``origin`` tells which.
@@ -95,22 +95,24 @@ def commission_ledger_rows(rows: DataFrame, deals: DataFrame, rates: DataFrame)
     :param deals: per ``transaction_code``, the deal's own two agents, ``open_from`` and ``was_open``,
         which is true if it was stored in a status other than completed before these rows.
     :param rates: ``employee_id`` and ``commission_rate``.
+    :param carry: columns to keep from the row that books the commission.
     """
     agents = ("listing_agent_id", "selling_agent_id")
     # A row is either completed or open. So the first completed row after any open one directly follows
     # an open one, and an aggregation finds the turn without ordering each deal's rows.
     # Grouping by a struct, not by the join key, leaves Spark free to split a very busy deal's partition.
-    completed = rows.where("deal_status = 'completed' AND is_deal").select("transaction_code", "row_seq", "price")
+    completed = rows.where("deal_status = 'completed' AND is_deal")
+    completed = completed.selectExpr("transaction_code", "row_seq", "price", *carry)
     completions = (
-        lookup(completed, deals.select("transaction_code", "open_from", "was_open", *agents), "transaction_code")
+        completed.join(deals.selectExpr("transaction_code", "open_from", "was_open", *agents), "transaction_code")
         .where("was_open OR row_seq > open_from")
         .groupBy(*named(deal=f"struct(transaction_code, {', '.join(agents)})"))
-        .agg(*named(price="min_by(price, row_seq)", row_seq="min(row_seq)"))
-        .selectExpr("deal.*", "row_seq", "price")
+        .agg(*named(**{column: f"min_by({column}, row_seq)" for column in ("price", *carry, "row_seq")}))
+        .selectExpr("deal.*", "* EXCEPT (deal)")
     )
     booked = project(with_completion_amounts(completions, "price", rates), "*", payout_status="'pending'")
     candidates = extend(booked.drop("price"), origin="'completion'").unionByName(
-        extend(stated_commission_rows(rows, *agents), origin="'feed'")
+        extend(stated_commission_rows(rows, *agents, *carry), origin="'feed'")
     )
     return first_row_per_key(candidates, ["transaction_code"], ["row_seq", "origin = 'feed'"])
 
@@ -141,5 +143,5 @@ def build_commission_ledger(spark: SparkSession, data_dir: str, load_date: date
         .groupBy(*named(employee_id="email"))
         .agg(*named(commission_rate="min_by(commission_rate, struct(row_seq, seat))"))
     )
-    ledger = commission_ledger_rows(rows, deals, rates.hint("rebalance"))
+    ledger = commission_ledger_rows(rows, for_lookup(deals), for_lookup(rates))
     return project(ledger, "transaction_code", "origin", *_AMOUNTS)

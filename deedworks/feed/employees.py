@@ -6,7 +6,7 @@ from deedworks.feed.offices import office_code
 from deedworks.feed.parsing import parsed_feed
 from deedworks.functions.expressions import extend, literal, named, project
 from deedworks.functions.text import first_name, last_name, or_else, present
-from deedworks.operators.keyed import lookup, only_keys_of
+from deedworks.operators.keyed import first_row_per_key, lookup
 from deedworks.operators.ordering import in_order
 from deedworks.schema import EMPLOYEES, MAX_COMMISSION_RATE, RATE
 from deedworks.settings import STAND_IN_PHONE
@@ -14,6 +14,9 @@ from deedworks.settings import STAND_IN_PHONE
 # The feed states no rate for selling agents; they all get this percentage.
 SELLING_AGENT_RATE = "2.50"
 
+# A selling agent counts only if the row names them.
+SELLING_AGENT_EMAIL = f"IF({present('selling_agent_name')}, selling_agent_email, NULL)"
+
 _NUMBERED_CODE = literal(r"(?s)^(.*)-(\d{1,18})\z")
 
 
@@ -29,8 +32,8 @@ def agent_offers(rows: DataFrame, *carry: str) -> DataFrame:
         *carry,
         f"""stack(2,
             0, listing_agent_email, listing_agent_name, listing_agent_phone, {rate},
-            1, IF({present("selling_agent_name")}, selling_agent_email, NULL), selling_agent_name,
-               selling_agent_phone, CAST({SELLING_AGENT_RATE} AS DECIMAL(12,2))
+            1, {SELLING_AGENT_EMAIL}, selling_agent_name, selling_agent_phone,
+               CAST({SELLING_AGENT_RATE} AS DECIMAL(12,2))
         ) AS (seat, email, name, phone, commission_rate)""",
     )
     in_range = f"IF(commission_rate BETWEEN 0 AND {MAX_COMMISSION_RATE}, commission_rate, NULL)"
@@ -58,24 +61,24 @@ def _last_numbers(stored: DataFrame) -> DataFrame:
     return parts.groupBy("office_code").agg(*named(last_number="max(number)"))
 
 
-def employee_rows(offers: DataFrame, stored: DataFrame | None = None, last_id: int = 0) -> DataFrame:
-    """The employees to insert for ``offers``, which carry an ``office_code``: one per email not in ``stored``.
+def first_offers(offers: DataFrame) -> DataFrame:
+    """The first offer of each email."""
+    return first_row_per_key(offers, ["email"], ["row_seq", "seat"])
+
+
+def employee_rows(offers: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """The employees to insert for ``offers``, which are one per new email and carry an ``office_code``.
 
-    The first offer describes the employee. Codes count on, by first offer, from the highest stored
-    number of that office; they have at least four digits and are never cut.
+    Codes count on, in offer order, from the highest number that ``stored`` has under that office code.
+    They have at least four digits and are never cut.
     """
-    details = [column for column in offers.columns if column not in ("email", "row_seq", "seat")]
-    firsts = offers.groupBy("email").agg(*named(offer=f"min(struct(row_seq, seat, {', '.join(details)}))"))
-    firsts = firsts.selectExpr("email", "offer.*")
     if stored is None:
-        firsts = extend(firsts, last_number="0L")
+        offers = extend(offers, last_number="0L")
     else:
-        known = only_keys_of(stored.select("email").distinct(), firsts, ["email"])
-        firsts = lookup(firsts.join(known, "email", "left_anti"), _last_numbers(stored), "office_code", "left")
-    placed = in_order(firsts, ["office_code"], ["row_seq", "seat"]).with_numbers("employee_id", last_id)
+        offers = lookup(offers, _last_numbers(stored), "office_code", "left")
+    placed = in_order(offers, ["office_code"], ["row_seq", "seat"]).with_positions().result()
     code = "format_string('%s-%04d', office_code, coalesce(last_number, 0) + position)"
-    employees = describe_employees(extend(placed.with_positions().result(), employee_code=code))
-    return employees.drop("name", "last_number", "position", "group_size")
+    return describe_employees(extend(placed, employee_code=code)).drop("name", "last_number", "position", "group_size")
 
 
 def unstored_agent_offers(rows: DataFrame) -> DataFrame:
@@ -87,7 +90,7 @@ def unstored_agent_offers(rows: DataFrame) -> DataFrame:
 
 def build_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """The agents that the feed names, each as first described, with their employee codes."""
-    employees = employee_rows(unstored_agent_offers(parsed_feed(spark, data_dir)))
+    employees = employee_rows(first_offers(unstored_agent_offers(parsed_feed(spark, data_dir))))
     return project(
         employees, "email", "first_name", "last_name", "phone", "office_name", "commission_rate", "employee_code"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.feed.parsing import read_feed, with_address
 from deedworks.functions.expressions import extend, first_label, literal, named, project
 from deedworks.functions.text import or_else, present
+from deedworks.operators.keyed import union_padded
 from deedworks.operators.ordering import number_rows
 from deedworks.schema import OFFICES
 from deedworks.settings import (
@@ -18,6 +19,8 @@ from deedworks.settings import (
     STAND_IN_PHONE,
 )
 
+_STORED = ("office_id", "office_code AS stored_code")
+
 
 def office_code(name: str) -> str:
     """The code that an office of this name is given."""
@@ -54,24 +57,27 @@ def office_rows(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     stored office or an earlier new name has its code, ignoring case: then it is ``refused``.
     """
     details = ("listing_office_address", "listing_office_phone")
-    offices = describe_offices(
-        rows.where(present("listing_office_name"))
-        .groupBy("listing_office_name")
-        .agg(*named(row_seq="min(row_seq)", **{name: f"min_by({name}, row_seq)" for name in details}))
-    )
-    if stored is None:
-        offices = extend(offices, office_id="CAST(NULL AS BIGINT)", code_stored="false")
-    else:
-        by_name = stored.groupBy("office_name").agg(
-            *named(office_id="min(office_id)", stored_code="min_by(office_code, office_id)")
+    named_rows = rows.where(present("listing_office_name")).selectExpr("listing_office_name", "row_seq", *details)
+    known = [] if stored is None else [stored.selectExpr("office_name AS listing_office_name", *_STORED)]
+    names = union_padded(extend(named_rows, office_id="bigint(NULL)", stored_code="string(NULL)"), *known)
+    firsts = names.groupBy("listing_office_name").agg(
+        *named(
+            **{column: f"min_by({column}, row_seq)" for column in details},
+            stored_code="min_by(stored_code, office_id)",
+            office_id="min(office_id)",
+            row_seq="min(row_seq)",
         )
-        by_code = project(stored, code_key="lower(office_code)", code_stored="true").distinct()
-        offices = extend(offices, code_key="lower(office_code)")
-        offices = offices.join(by_name, "office_name", "left").join(by_code, "code_key", "left")
-        offices = extend(offices, office_code="coalesce(stored_code, office_code)").drop("code_key", "stored_code")
-    first_claim = "min(IF(office_id IS NULL, row_seq, NULL)) OVER (PARTITION BY email)"
-    action = {"found": "office_id IS NOT NULL", "refused": f"code_stored OR row_seq > {first_claim}"}
-    return project(offices, "* EXCEPT (code_stored)", action=first_label(action, "inserted"))
+    )
+    # Every stored office takes part in the contest for codes, and then drops out: it has no row_seq.
+    claims = union_padded(describe_offices(firsts, "office_id", "stored_code"), *known).drop("listing_office_name")
+    rivals = "OVER (PARTITION BY lower(coalesce(stored_code, office_code)))"
+    taken = f"count(office_id) {rivals} > 0 OR row_seq > min(row_seq) {rivals}"
+    return project(
+        claims,
+        "* EXCEPT (stored_code, office_code)",
+        office_code="coalesce(stored_code, office_code)",
+        action=first_label({"found": "office_id IS NOT NULL", "refused": taken}, "inserted"),
+    ).where("row_seq IS NOT NULL")
 
 
 def resolve_offices(rows: DataFrame, stored: DataFrame | None, last_id: int) -> DataFrame:

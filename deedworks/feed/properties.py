@@ -8,7 +8,7 @@ from deedworks.feed.deals import transaction_rows
 from deedworks.feed.parsing import parsed_feed, room_counts, with_address
 from deedworks.functions.expressions import extend, named, project
 from deedworks.functions.text import has_item_over, list_items, present
-from deedworks.operators.identity import assign_ids
+from deedworks.operators.ordering import number_rows
 from deedworks.rules import CLOSED_STATUS
 from deedworks.schema import PROPERTY_FEATURES
 from deedworks.settings import BUSINESS_DATE
@@ -17,15 +17,15 @@ DESCRIBES_PROPERTY = f"{present('mls_number')} AND asking_price > 0 AND listed_o
 FEATURE_TOO_LONG = has_item_over("property_features_list", PROPERTY_FEATURES["feature_name"].length)
 
 
-def first_seen(rows: DataFrame, key: str) -> DataFrame:
-    """Each present value of ``key`` with the ``row_seq`` of its first row."""
-    return rows.where(present(key)).groupBy(key).agg(*named(row_seq="min(row_seq)"))
+def _ids_by_first_row(rows: DataFrame, key: str, id_column: str) -> DataFrame:
+    """Each present value of ``key``, numbered in order of first appearance."""
+    firsts = rows.where(present(key)).groupBy(key).agg(*named(first_row="min(row_seq)"))
+    return number_rows(firsts, ["first_row"], id_column).drop("first_row")
 
 
-def property_type_rows(rows: DataFrame, stored: DataFrame | None = None, last_id: int = 0) -> DataFrame:
-    """Each property type that the rows use, with its stored or new ``type_id`` and ``is_new``."""
-    types = assign_ids(first_seen(rows, "type_name"), "type_name", "type_id", stored, last_id)
-    return extend(types, description="'Property type: ' || type_name", is_residential="true")
+def describe_types(rows: DataFrame, *carry: str) -> DataFrame:
+    """The property type that each row's ``type_name`` stands for."""
+    return project(rows, "type_name", *carry, description="'Property type: ' || type_name", is_residential="true")
 
 
 def property_rows(rows: DataFrame, *carry: str) -> DataFrame:
@@ -102,8 +102,7 @@ def _listed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_property_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lookup table of the property types in the feed, with short codes spelled out."""
-    types = property_type_rows(parsed_feed(spark, data_dir))
-    return project(types, "type_name", "type_id", "description", "is_residential")
+    return describe_types(_ids_by_first_row(parsed_feed(spark, data_dir), "type_name", "type_id"), "type_id")
 
 
 def build_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +130,8 @@ def build_property_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_property_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two default media of each feed row, filed under its property's surrogate id."""
     rows = _listed_rows(spark, data_dir)
-    ids = assign_ids(first_seen(rows, "mls_number"), "mls_number", "property_id").select("mls_number", "property_id")
-    media = media_rows(rows.join(ids, "mls_number"), "mls_number", "property_id", "listing_agent_email AS uploaded_by")
+    linked = rows.join(_ids_by_first_row(rows, "mls_number", "property_id"), "mls_number")
+    media = media_rows(linked, "mls_number", "property_id", "listing_agent_email AS uploaded_by")
     return project(
         media, "row_seq", "media_type", "mls_number", "property_id", "title", "is_primary", "file_url", "uploaded_by"
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.feed.parsing import parsed_feed, with_party_details
 from deedworks.functions import codes
-from deedworks.functions.expressions import first_label, literal, named, project
+from deedworks.functions.expressions import first_label, literal, project
 from deedworks.functions.text import (
     first_name,
     has_item_over,
@@ -25,6 +25,7 @@ from deedworks.functions.text import (
     trim,
 )
 from deedworks.functions.values import day
+from deedworks.operators.keyed import first_row_per_key
 from deedworks.rules import COMMISSION_LIMIT
 from deedworks.schema import CAMPAIGNS, DOCUMENTS, LEADS, SMALL_AMOUNT, SMALL_AMOUNT_LIMIT
 from deedworks.settings import BUSINESS_DATE, DEFAULT_LEASE_DAYS, RENTAL_BUDGET_LIMIT
@@ -32,6 +33,9 @@ from deedworks.settings import BUSINESS_DATE, DEFAULT_LEASE_DAYS, RENTAL_BUDGET_
 _CAMPAIGN_NAME = "campaign_type || ' - ' || mls_number"
 _NAME_LENGTH = LEADS["last_name"].length
 
+# Number fields that call for a side record by being present, readable or not.
+CALLING_FIELDS = ("commission_total", "monthly_rent", "marketing_spend")
+
 # When a row calls for a side record of each kind.
 _CALLED_FOR = {
     "commission": f"{present('commission_total')} AND is_deal",
@@ -41,7 +45,7 @@ _CALLED_FOR = {
     "campaign": f"{present('campaign_type')} AND {present('marketing_spend')}",
 }
 
-# Why it cannot be stored, as reason -> condition. The lease conditions need `_with_lease_dates`.
+# Why it cannot be stored, as reason -> condition. The lease conditions need the lease's dates.
 _FAULTS = {
     "commission": {
         "total is unreadable": "commission_amount IS NULL",
@@ -66,9 +70,9 @@ _FAULTS = {
 }
 
 
-def _storable(rows: DataFrame, kind: str) -> DataFrame:
+def _storable(kind: str) -> str:
     faults = " OR ".join(f"({condition})" for condition in _FAULTS[kind].values())
-    return rows.where(f"{_CALLED_FOR[kind]} AND ({faults}) IS NOT TRUE")
+    return f"{_CALLED_FOR[kind]} AND ({faults}) IS NOT TRUE"
 
 
 def appointment_rows(rows: DataFrame, *carry: str) -> DataFrame:
@@ -105,13 +109,13 @@ def document_rows(rows: DataFrame, *carry: str) -> DataFrame:
     papers = f"""concat(
         transform({list_items("documents_required")}, name -> {listed}),
         IF(appraised_value <> 0 AND inspected_on IS NOT NULL, array({appraisal}), array()))"""
-    items = _storable(rows, "documents").selectExpr("*", f"posexplode({papers}) AS (_index, _paper)")
+    items = rows.where(_storable("documents")).selectExpr("*", f"posexplode({papers}) AS (_index, _paper)")
     return items.selectExpr("row_seq", "_index + 1 AS position", *carry, "_paper.*", "true AS is_required")
 
 
 def lead_rows(rows: DataFrame, *carry: str) -> DataFrame:
     """One converted lead per row that names a buyer and a lead source."""
-    return with_party_details(_storable(rows, "lead"), "client_buyer_info").selectExpr(
+    return with_party_details(rows.where(_storable("lead")), "client_buyer_info").selectExpr(
         "row_seq",
         *carry,
         "first_name",
@@ -125,10 +129,14 @@ def lead_rows(rows: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def _with_lease_dates(rows: DataFrame, load_date: date) -> DataFrame:
-    """Read ``start - end``. Without a readable start, the lease runs for the default term from the closing."""
+def with_lease_offer(rows: DataFrame, load_date: date) -> DataFrame:
+    """Add the lease's dates, and its ``lease_number`` if the row offers a lease that can be stored.
+
+    The dates come from ``start - end``. Without a readable start, the lease runs for the default term
+    from the closing.
+    """
     fallback = f"coalesce(closing_on, {literal(load_date)})"
-    return project(
+    dated = project(
         rows,
         "*",
         _range=pieces("lease_start_end", " - "),
@@ -136,23 +144,24 @@ def _with_lease_dates(rows: DataFrame, load_date: date) -> DataFrame:
         lease_start_date=f"coalesce(_start, {fallback})",
         lease_end_date=f"IF(_start IS NULL, date_add({fallback}, {DEFAULT_LEASE_DAYS}), {day('get(_range, 1)')})",
     )
+    number = f"IF({_storable('lease')}, 'LEASE-' || transaction_code, NULL)"
+    return project(dated, "* EXCEPT (_range, _start)", lease_number=number)
 
 
-def lease_rows(rows: DataFrame, load_date: date, *carry: str) -> DataFrame:
-    """One active lease per rental deal, from its first row whose dates, rent and deposit are valid."""
-    offers = project(
-        _storable(_with_lease_dates(rows, load_date), "lease"),
+def lease_offers(rows: DataFrame, *carry: str) -> DataFrame:
+    """The active lease that each row of ``with_lease_offer`` offers, if any. Only a deal's first one is kept."""
+    return project(
+        rows.where("lease_number IS NOT NULL"),
         "row_seq",
+        "lease_number",
         *carry,
         "lease_start_date",
         "lease_end_date",
         monthly_rent=f"try_cast(rent AS {SMALL_AMOUNT})",
         security_deposit=f"try_cast(deposit AS {SMALL_AMOUNT})",
         lease_terms=or_else("lease_terms", None),
-        lease_number="'LEASE-' || transaction_code",
+        lease_status="'active'",
     )
-    firsts = offers.groupBy("lease_number").agg(*named(first="min(struct(* EXCEPT (lease_number)))"))
-    return firsts.selectExpr("lease_number", "first.*", "'active' AS lease_status")
 
 
 def payment_rows(leases: DataFrame, load_date: date, *carry: str) -> DataFrame:
@@ -177,7 +186,7 @@ def payment_rows(leases: DataFrame, load_date: date, *carry: str) -> DataFrame:
 def campaign_rows(rows: DataFrame, *carry: str) -> DataFrame:
     """One completed campaign per row with a campaign type and a spend, starting on the listing date."""
     return project(
-        _storable(rows, "campaign"),
+        rows.where(_storable("campaign")),
         "row_seq",
         *carry,
         campaign_name=_CAMPAIGN_NAME,
@@ -190,12 +199,12 @@ def campaign_rows(rows: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def refused_side_records(rows: DataFrame, load_date: date) -> DataFrame:
-    """One row per side record that a row calls for in vain, with its ``record_type`` and the ``reason``."""
+def refused_side_records(rows: DataFrame) -> DataFrame:
+    """Each side record that a row of ``with_lease_offer`` calls for in vain: its ``record_type`` and ``reason``."""
     verdicts = ", ".join(
         f"'{kind}', IF({_CALLED_FOR[kind]}, {first_label(faults)}, NULL)" for kind, faults in _FAULTS.items()
     )
-    judged = _with_lease_dates(rows, load_date).selectExpr(
+    judged = rows.selectExpr(
         "row_seq", f"stack({len(_FAULTS)}, {verdicts}) AS (record_type, reason)", "transaction_code"
     )
     return judged.where("reason IS NOT NULL")
@@ -217,14 +226,15 @@ def build_leads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_leases(spark: SparkSession, data_dir: str, load_date: date = BUSINESS_DATE) -> DataFrame:
-    """The leases of the feed's rental deals."""
-    return lease_rows(parsed_feed(spark, data_dir), load_date, "mls_number").drop("row_seq")
+    """One lease per rental deal of the feed, from its first row whose dates, rent and deposit are valid."""
+    rentals = parsed_feed(spark, data_dir).where(_CALLED_FOR["lease"])
+    offers = lease_offers(with_lease_offer(rentals, load_date), "mls_number")
+    return first_row_per_key(offers, ["lease_number"], ["row_seq"]).drop("row_seq")
 
 
 def build_payments(spark: SparkSession, data_dir: str, load_date: date = BUSINESS_DATE) -> DataFrame:
     """The opening payments of the feed's leases."""
-    leases = lease_rows(parsed_feed(spark, data_dir), load_date)
-    return payment_rows(leases, load_date, "lease_number").drop("position")
+    return payment_rows(build_leases(spark, data_dir, load_date), load_date, "lease_number").drop("position")
 
 
 def build_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,4 +244,4 @@ def build_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_side_records(spark: SparkSession, data_dir: str, load_date: date = BUSINESS_DATE) -> DataFrame:
     """The side records that feed rows call for but that cannot be stored."""
-    return refused_side_records(parsed_feed(spark, data_dir), load_date).drop("reason")
+    return refused_side_records(with_lease_offer(parsed_feed(spark, data_dir), load_date)).drop("reason")

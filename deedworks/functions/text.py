@@ -41,6 +41,11 @@ def pieces(text: str, separator: str) -> str:
     return f"split({text}, {literal(re.escape(separator))})"
 
 
+def piece_count(text: str, separator: str) -> str:
+    """How many pieces there are, without splitting."""
+    return f"((octet_length({text}) - octet_length(replace({text}, {literal(separator)}))) DIV {len(separator)} + 1)"
+
+
 def piece(array: str, position: int) -> str:
     """The trimmed piece at a position counted from 1, null if there are fewer."""
     return trim(f"get({array}, {position - 1})")

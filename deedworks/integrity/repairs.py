@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import extend, inline_table, literal, named, project
-from deedworks.operators.keyed import union_all
+from deedworks.operators.keyed import union_all, union_padded
 from deedworks.schema import EXPORTS
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.scratch import checkpoint, observed
@@ -25,31 +25,25 @@ def apply_column_defaults(
 ) -> DataFrame:
     """Fill the nulls of every optional column that declares a default.
 
-    Returns, per such column, the nulls filled and the written rows that hold the default. Both are
-    counted while the table is written, so each table is read once.
+    Returns, per such column, the nulls filled and the written rows that hold the default.
     """
     tables, output = open_tables(spark, data_dir), output_folder(spark, target)
 
-    def fill(name: str) -> list[tuple]:
-        defaults = {
-            column.name: column.default_on(today)
-            for column in EXPORTS[name].fields
-            if column.default is not None and not column.required
-        }
-        filled = {column: f"coalesce({column}, {default})" for column, default in defaults.items()}
-        rows, counts = observed(
-            tables[name],
-            **{f"null_{column}": f"count_if({column} IS NULL)" for column in defaults},
-            **{f"default_{column}": f"count_if({filled[column]} = {defaults[column]})" for column in defaults},
+    def fill(name: str) -> tuple[list[tuple], DataFrame]:
+        optional = (column for column in EXPORTS[name].fields if not column.required)
+        defaults = {column.name: column.default_on(today) for column in optional if column.default is not None}
+        rows, nulls = observed(tables[name], **{column: f"count_if({column} IS NULL)" for column in defaults})
+        filled = extend(rows, **{column: f"coalesce({column}, {default})" for column, default in defaults.items()})
+        cells = ", ".join(f"'{column}', {column} = {default}" for column, default in defaults.items())
+        written = output.write(name, filled).selectExpr(
+            f"'{name}' AS table_name", f"stack({len(defaults)}, {cells}) AS (column_name, is_default)"
         )
-        output.write(name, extend(rows, **filled))
-        seen = counts.get
-        return [(name, column, seen[f"null_{column}"], seen[f"default_{column}"]) for column in defaults]
+        return [(name, column, count) for column, count in nulls.get.items()], written
 
-    report = chain.from_iterable(for_each(spark, fill, EXPORTS).values())
-    return inline_table(
-        spark, report, table_name="string", column_name="string", filled_rows="bigint", default_rows="bigint"
-    )
+    fills, written = zip(*for_each(spark, fill, EXPORTS).values(), strict=True)
+    filled = inline_table(spark, chain(*fills), table_name="string", column_name="string", filled="bigint")
+    counts = named(filled_rows="sum(filled)", default_rows="count_if(is_default)")
+    return union_padded(filled, union_all(written)).groupBy("table_name", "column_name").agg(*counts)
 
 
 def delete_withdrawn_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,12 +1,14 @@
 """Surrogate ids for business keys: look them up, and number the unknown ones in order of arrival."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
-from deedworks.functions.expressions import extend, literal, project
-from deedworks.operators.keyed import lowest_ids, only_keys_of, union_all
-from deedworks.operators.ordering import number_rows
+from deedworks.functions.expressions import extend, literal, named, project
+from deedworks.operators.keyed import lowest_ids, only_keys_of, union_all, union_padded
+from deedworks.operators.ordering import in_order, number_rows
 
 
 def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
@@ -23,17 +25,90 @@ def highest_id(table: DataFrame) -> int:
 
 
 def assign_ids(
-    candidates: DataFrame, key: str, id_column: str, stored: DataFrame | None = None, last_id: int = 0
+    candidates: DataFrame, key: str, id_column: str, stored: DataFrame, last_id: int, *tie_breaks: str
 ) -> DataFrame:
     """Add ``id_column`` and ``is_new`` to candidates, which have one row per ``key`` and a ``row_seq``.
 
     A stored key keeps its id. The others are numbered from one above ``last_id`` by ``row_seq``, so the
     ids do not depend on how the input was partitioned. The result is checkpointed.
     """
-    if stored is None:
-        return extend(number_rows(candidates, ["row_seq"], id_column, last_id), is_new="true")
-    matched = candidates.join(only_keys_of(lowest_ids(stored, key, id_column), candidates, [key]), key, "left")
-    numbered = number_rows(matched, [f"{id_column} IS NOT NULL", "row_seq"], "_number", last_id)
-    return extend(numbered, is_new=f"{id_column} IS NULL", **{id_column: f"coalesce({id_column}, _number)"}).drop(
-        "_number"
+    matched = candidates.join(lowest_ids(stored, key, id_column), key, "left")
+    numbered = number_rows(matched, [f"{id_column} IS NOT NULL", "row_seq", *tie_breaks], "_number", last_id)
+    resolved = extend(numbered, is_new=f"{id_column} IS NULL", **{id_column: f"coalesce({id_column}, _number)"})
+    return resolved.drop("_number")
+
+
+@dataclass(frozen=True)
+class Mention:
+    """How a row refers to a record of ``table``: by the text expression ``key``, null where it does not.
+
+    Where ``reuse`` is false the row always creates a record, which later rows can still find by its key.
+    """
+
+    table: str
+    key: str
+    reuse: str = "true"
+
+
+def _records(mentioned: DataFrame, known: list[DataFrame]) -> DataFrame:
+    """One row per record that the mentions need: with its stored ``id``, or else the place that creates it.
+
+    ``key`` is set on the record that a key resolves to, ``forced`` on those created without a lookup.
+    """
+    # Two plain minima find the first mention; a minimum over a struct would turn hashing into sorting.
+    firsts = union_padded(extend(mentioned, id="CAST(NULL AS BIGINT)"), *known).groupBy("kind", "key")
+    firsts = firsts.agg(
+        *named(id="min(id)", row_seq="min(row_seq)", second="NOT (min(IF(second, NULL, row_seq)) <=> min(row_seq))")
     )
+    if known:
+        firsts = only_keys_of(firsts, mentioned, ["kind", "key"])
+    forced = project(mentioned.where("NOT reuse"), "kind", "row_seq", "second", forced="true")
+    places = union_padded(firsts, forced).groupBy("row_seq", "kind", "second", "id")
+    return places.agg(*named(key="max(key)", forced="max(forced)"))
+
+
+def get_or_create(
+    rows: DataFrame, mentions: Mapping[str, Mention], known: Mapping[str, DataFrame], last_ids: Mapping[str, int]
+) -> DataFrame:
+    """Resolve the records that rows refer to, as if each row in turn looked them up and created the missing.
+
+    All tables share one aggregation, one sort and one join. New ids follow ``last_ids`` without gaps, by
+    ``row_seq`` and within a row in the order of ``mentions``. A repeated key resolves to its lowest id.
+
+    :param mentions: by the name of the id column to return; at most two for one table.
+    :param known: by table, its stored records as two columns, key and id.
+    :return: ``row_seq``, and for each mention the id and ``creates_<name>``, true on the row that creates it.
+    """
+    tables = list(dict.fromkeys(mention.table for mention in mentions.values()))
+    seats: dict[str, tuple[int, bool]] = {}
+    for name, mention in mentions.items():
+        kind = tables.index(mention.table)
+        seats[name] = (kind, (kind, False) in seats.values())
+    cells = ", ".join(f"{seats[name][0]}, {seats[name][1]}, {it.key}, {it.reuse}" for name, it in mentions.items())
+    mentioned = rows.selectExpr("row_seq", f"stack({len(mentions)}, {cells}) AS (kind, second, key, reuse)")
+    mentioned = mentioned.where("key IS NOT NULL")
+    stored = [project(keys.toDF("key", "id"), "*", kind=str(tables.index(table))) for table, keys in known.items()]
+
+    # New records sort first, table by table, so one running number serves all once each table's start is known.
+    ordered = in_order(
+        _records(mentioned, stored),
+        [],
+        [f"IF(id IS NULL, kind, {len(tables)})", "row_seq", "second"],
+        **{table: f"count_if(id IS NULL AND kind = {kind})" for kind, table in enumerate(tables)},
+    )
+    starts = accumulate((ordered.seen[table] for table in tables), initial=0)
+    shifts = ", ".join(f"{last_ids.get(table, 0) - start}L" for table, start in zip(tables, starts, strict=False))
+    records = project(
+        ordered.with_numbers("number").rows,
+        "kind", "key", "row_seq", "second", "forced",
+        creates="id IS NULL",
+        id=f"coalesce(id, number + array({shifts})[kind])",
+    )
+
+    by_key = project(records, "kind", "key", "id", creator="IF(creates, struct(row_seq, second), NULL)")
+    found = extend(mentioned.where("reuse").join(by_key, ["kind", "key"]), creates="creator <=> (row_seq, second)")
+    columns = {}
+    for name, (kind, second) in seats.items():
+        columns[name] = f"max(IF(kind = {kind} AND second = {second}, id, NULL))"
+        columns[f"creates_{name}"] = f"max(kind = {kind} AND second = {second} AND creates)"
+    return union_padded(found, records.where("forced")).groupBy("row_seq").agg(*named(**columns))

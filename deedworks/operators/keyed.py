@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import literal, named, project
+from deedworks.functions.expressions import inline_table, literal, named, project
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -43,13 +43,18 @@ def first_row_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]
     return top_rows_per_key(rows, keys, order, 1)
 
 
-def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join rows, whose key may be very popular, with a summary that was grouped by that same key.
+def for_lookup(summary: DataFrame) -> DataFrame:
+    """Prepare a grouped table for a join, on its own key, with rows in which that key may be very popular.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. A grouped
-    side would keep the partitioning of its aggregation and so prevent that; rebalancing it does not.
+    side would keep the partitioning of its aggregation and so prevent that; a rebalanced one does not.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    return summary.hint("rebalance")
+
+
+def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows with a table grouped by ``on``, such that a very popular key is split over several tasks."""
+    return rows.join(for_lookup(summary), on, how)
 
 
 def only_keys_of(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -90,4 +95,7 @@ def with_totals(rows: DataFrame, over: DataFrame, /, **aggregates: str) -> DataF
 
 def row_counts(tables: Mapping[str, DataFrame], label: str = "table_name") -> DataFrame:
     """One row per table with its name and ``row_count``, empty tables too."""
-    return union_all(project(rows, **{label: literal(name)}, row_count="count(*)") for name, rows in tables.items())
+    labelled = [project(rows, **{label: literal(name)}, weight="1") for name, rows in tables.items()]
+    weightless = ((name, 0) for name in tables)
+    names = inline_table(labelled[0].sparkSession, weightless, **{label: "string"}, weight="int")
+    return union_all([*labelled, names]).groupBy(label).agg(*named(row_count="sum(weight)"))

@@ -27,7 +27,12 @@ class Ordered:
 
     rows: DataFrame
     keys: Sequence[str]
-    slices: int
+    seen: dict
+
+    @property
+    def slices(self) -> int:
+        """How many slices there are. Adaptive execution leaves a small input in one."""
+        return self.seen["_last_slice"] + 1
 
     @property
     def _inside(self) -> str:
@@ -98,11 +103,11 @@ class Ordered:
         return self.rows.drop("_slice", "_rank")
 
 
-def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Ordered:
+def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str) -> Ordered:
     """Sort by the ``keys`` columns and then by the ``order`` expressions, ascending with nulls first.
 
     Slice boundaries come from a sample, so the result is checkpointed: every later step, and every
-    retried task, sees the same slices.
+    retried task, sees the same slices. ``aggregates`` over all rows are computed on the way, as ``seen``.
     """
     sort_by = [F.expr(expression) for expression in (*keys, *order)]
     sliced = project(
@@ -111,8 +116,8 @@ def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Orde
         _slice="spark_partition_id()",
         _rank="monotonically_increasing_id()",
     )
-    sliced, seen = checkpoint_with(sliced, last_slice="coalesce(max(_slice), 0)")
-    return Ordered(sliced, keys, seen["last_slice"] + 1)
+    sliced, seen = checkpoint_with(sliced, _last_slice="coalesce(max(_slice), 0)", **aggregates)
+    return Ordered(sliced, keys, seen)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:

@@ -10,21 +10,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each, together
-from deedworks.feed.clients import resolve_clients
+from deedworks.feed.clients import CLIENT_MENTIONS, linked_clients
 from deedworks.feed.deals import transaction_rows
-from deedworks.feed.employees import agent_offers, employee_rows
+from deedworks.feed.employees import agent_offers, employee_rows, first_offers
 from deedworks.feed.offices import resolve_offices
 from deedworks.feed.parsing import parsed_feed, read_feed
 from deedworks.feed.properties import DESCRIBES_PROPERTY, property_rows
 from deedworks.functions.expressions import extend, literal, midnight, named, project
-from deedworks.operators.identity import assign_ids, highest_id, highest_ids
+from deedworks.operators.identity import assign_ids, get_or_create, highest_id, highest_ids
 from deedworks.operators.keyed import first_row_per_key, lookup, replace_rows, union_all, update_rows
 from deedworks.plans.load import QUARANTINE, REFUSED_SIDE_RECORDS
 from deedworks.plans.normalise import Changes, Normaliser
 from deedworks.rules import COMMISSION_LIMIT, nested_commissions
 from deedworks.schema import EXPORT_NAMES, EXPORTS, TABLES
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.scratch import Stage, staging
+from deedworks.sources.scratch import Stage, checkpoint, staging
 from deedworks.sources.tables import ExportFolder, output_folder
 
 # A nested list must fit in one row. If a batch brings more features than this for one listing, they
@@ -63,7 +63,8 @@ def merge_employees(
     offices = resolve_offices(rows, stored["offices"], last_ids["offices"]).where("action <> 'refused'")
     offices = offices.selectExpr("office_name AS listing_office_name", "office_id", "office_code")
     offers = agent_offers(rows.join(offices, "listing_office_name"), "office_id", "office_code")
-    new = extend(employee_rows(offers, stored["employees"], last_ids["employees"]), hire_date=literal(load_date))
+    agents = assign_ids(first_offers(offers), "email", "employee_id", stored["employees"], last_ids["employees"], "seat")
+    new = extend(employee_rows(agents.where("is_new"), stored["employees"]), hire_date=literal(load_date))
     output_folder(spark, target).write("employees", _with_inserts("employees", stored["employees"], new, load_date))
     return project(new, "email", "office_name", "employee_code", "employee_id")
 
@@ -73,10 +74,12 @@ def merge_clients(
 ) -> DataFrame:
     """Add the feed's new clients with one role each. Returns the client id of every buyer and seller."""
     stored = ExportFolder(spark, data_dir)["client_accounts"]
-    clients = resolve_clients(parsed_feed(spark, data_dir), stored, highest_id(stored))
-    merged = _with_inserts("client_accounts", stored, extend(clients.new, roles=_ONE_ROLE), load_date)
+    rows = parsed_feed(spark, data_dir)
+    known, last_ids = {"clients": stored.select("email", "client_id")}, {"clients": highest_id(stored)}
+    parties = checkpoint(linked_clients(rows.join(get_or_create(rows, CLIENT_MENTIONS, known, last_ids), "row_seq")))
+    merged = _with_inserts("client_accounts", stored, extend(parties.where("is_new"), roles=_ONE_ROLE), load_date)
     output_folder(spark, target).write("client_accounts", merged)
-    return project(clients.parties, "row_seq", "side", "email", "is_new", "client_id")
+    return project(parties, "row_seq", "side", "email", "is_new", "client_id")
 
 
 def _upsert(

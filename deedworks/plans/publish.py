@@ -10,7 +10,8 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each
-from deedworks.functions.expressions import extend, inline_table, literal, named, project
+from deedworks.feed.properties import describe_types
+from deedworks.functions.expressions import inline_table, literal, named, project
 from deedworks.operators.keyed import row_counts, union_padded
 from deedworks.operators.ordering import number_rows
 from deedworks.reports import amenities, clients, market, marketing, offices, rentals, staff
@@ -59,7 +60,7 @@ def flatten_exports(exports: Tables) -> dict[str, DataFrame]:
     roles = flat["clients"].selectExpr("*", "explode(array_distinct(roles.role_type)) AS role_type")
     features = exports.listing_features().select("property_id", "feature_type", "feature_name", "feature_value")
     return flat | {
-        "property_types": extend(types, description="'Property type: ' || type_name"),
+        "property_types": describe_types(types, "type_id"),
         "properties": flat["properties"].join(types.withColumnRenamed("type_id", "property_type_id"), "type_name"),
         "property_features": project(features.where("feature_name IS NOT NULL"), "*", feature_id=_ANY_UNIQUE_ID),
         "client_roles": project(

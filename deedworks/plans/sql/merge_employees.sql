@@ -11,6 +11,5 @@ WITH newcomers AS (
 SELECT email, office_name,
     printf('%s-%04d', office_code,
            coalesce(highest, 0) + row_number() OVER (PARTITION BY office_code ORDER BY row_seq, seat)) AS employee_code,
-    (SELECT coalesce(max(employee_id), 0) FROM employees) + row_number() OVER (ORDER BY office_code, row_seq, seat)
-        AS employee_id
+    (SELECT coalesce(max(employee_id), 0) FROM employees) + row_number() OVER (ORDER BY row_seq, seat) AS employee_id
 FROM newcomers LEFT JOIN used USING (office_code)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import band, named, project
+from deedworks.functions.expressions import band, named
 from deedworks.functions.rounding import per, percent, round_double, whole_mean, whole_ratio
 from deedworks.reports.clients import has_active_role
 from deedworks.sources.tables import open_tables
