@@ -2,10 +2,10 @@
 
 from deedworks.changes import closings, jobs
 from deedworks.feed import clients, deals, employees, offices, parsing, properties, side_records, validation
-from deedworks.integrity import checks, duplicates, repairs
+from deedworks.integrity import checks, conflicts, duplicates, repairs
 from deedworks.models import lead_conversion, sale_price, tenant_risk
 from deedworks.plans import load, merge, preview, publish
-from deedworks.reports import amenities, market, pricing, staff
+from deedworks.reports import amenities, market, pricing, rentals, staff
 from deedworks.reports.clients import lead_segment_conversion
 from deedworks.reports.offices import approx_office_reach
 
@@ -18,6 +18,7 @@ JOB_GROUPS = {
         parsing.parse_addresses,
         parsing.parse_bed_bath,
         parsing.parse_client_info,
+        properties.listing_price_changes,
         preview.feed_to_seasonal_report,
     ),
     "Derive one table from the feed": (
@@ -53,7 +54,11 @@ JOB_GROUPS = {
         checks.check_column_domains,
         checks.check_foreign_keys,
         checks.check_unique_keys,
+        conflicts.overlapping_leases,
+        conflicts.double_booked_appointments,
+        conflicts.missing_client_roles,
         duplicates.duplicate_client_groups,
+        duplicates.merge_duplicate_clients,
         repairs.apply_column_defaults,
         repairs.delete_withdrawn_listings,
         repairs.remove_repeated_records,
@@ -72,6 +77,7 @@ JOB_GROUPS = {
         pricing.approx_price_quantiles,
         market.neighborhood_activity,
         amenities.amenity_sale_premium,
+        rentals.lease_arrears,
         lead_segment_conversion,
         approx_office_reach,
         staff.agent_scorecard,

@@ -54,4 +54,5 @@ def clients_for(conversions: DataFrame, time_column: str, leads: DataFrame, clie
         notes="'Converted from lead ID: ' || lead_id",
     )
     candidates = checkpoint(first_row_per_key(converted, ["email"], [time_column, "update_id"]))
-    return candidates.join(only_keys_of(clients.select("email").distinct(), candidates, ["email"]), "email", "left_anti")
+    taken = only_keys_of(clients.select("email").distinct(), candidates, ["email"])
+    return candidates.join(taken, "email", "left_anti")

@@ -8,6 +8,7 @@ from inspect import getdoc, signature
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.catalog import JOB_GROUPS, JOBS
+from deedworks.concurrency import spread
 from deedworks.plans.load import load_deliveries, load_feed, table_counts
 from deedworks.session import build_session
 from deedworks.settings import BUSINESS_DATE
@@ -38,7 +39,8 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
         feed = read_unnumbered_files(spark, options.source, options.date)
     else:
         feed = read_deal_files(spark, options.source, keep_malformed=True)
-    return table_counts(load_feed(Store(spark, options.store), feed, options.date, options.source, options.strict))
+    store = Store(spark, options.store)
+    return table_counts(load_feed(store, spread(feed), options.date, options.source, options.strict))
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Submit independent Spark actions side by side, so that small ones do not leave the cluster idle."""
+"""Keeping all cores busy when one action, or one input, is too small to do so by itself."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 10
 
@@ -25,3 +25,10 @@ def for_each(spark: SparkSession, action: Callable[[str], Any], names: Iterable[
     """Run ``action`` for all names at once and return the results by name."""
     names = list(names)
     return dict(zip(names, together(spark, *(partial(action, name) for name in names)), strict=True))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Let all cores share the costly work that follows a scan of too few files. A wide enough scan is left alone."""
+    if scan.rdd.getNumPartitions() >= scan.sparkSession.sparkContext.defaultParallelism:
+        return scan
+    return scan.hint("rebalance", scan.columns[0])

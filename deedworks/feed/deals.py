@@ -10,7 +10,7 @@ from deedworks.functions.codes import PAYOUT_STATUS
 from deedworks.functions.expressions import extend, literal, named, project
 from deedworks.functions.text import pieces, present
 from deedworks.functions.values import amount
-from deedworks.operators.keyed import first_row_per_key, for_lookup
+from deedworks.operators.keyed import first_row_per_key, for_lookup, regroup
 from deedworks.rules import bookable, with_completion_amounts
 from deedworks.schema import PRICE
 from deedworks.settings import BUSINESS_DATE
@@ -97,18 +97,15 @@ def commission_ledger_rows(rows: DataFrame, deals: DataFrame, rates: DataFrame,
     :param rates: ``employee_id`` and ``commission_rate``.
     :param carry: columns to keep from the row that books the commission.
     """
-    agents = ("listing_agent_id", "selling_agent_id")
+    agents, turn = ("listing_agent_id", "selling_agent_id"), ("price", *carry, "row_seq")
     # A row is either completed or open. So the first completed row after any open one directly follows
     # an open one, and an aggregation finds the turn without ordering each deal's rows.
-    # Grouping by a struct, not by the join key, leaves Spark free to split a very busy deal's partition.
-    completed = rows.where("deal_status = 'completed' AND is_deal")
-    completed = completed.selectExpr("transaction_code", "row_seq", "price", *carry)
-    completions = (
-        completed.join(deals.selectExpr("transaction_code", "open_from", "was_open", *agents), "transaction_code")
-        .where("was_open OR row_seq > open_from")
-        .groupBy(*named(deal=f"struct(transaction_code, {', '.join(agents)})"))
-        .agg(*named(**{column: f"min_by({column}, row_seq)" for column in ("price", *carry, "row_seq")}))
-        .selectExpr("deal.*", "* EXCEPT (deal)")
+    completed = project(rows.where("deal_status = 'completed' AND is_deal"), "transaction_code", *turn)
+    standing = project(deals, "transaction_code", "open_from", "was_open", *agents)
+    completions = regroup(
+        completed.join(standing, "transaction_code").where("was_open OR row_seq > open_from"),
+        ["transaction_code", *agents],
+        **{column: f"min_by({column}, row_seq)" for column in turn},
     )
     booked = project(with_completion_amounts(completions, "price", rates), "*", payout_status="'pending'")
     candidates = extend(booked.drop("price"), origin="'completion'").unionByName(

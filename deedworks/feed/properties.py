@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.feed.deals import transaction_rows
 from deedworks.feed.parsing import parsed_feed, room_counts, with_address
 from deedworks.functions.expressions import extend, named, project
+from deedworks.functions.rounding import percent
 from deedworks.functions.text import has_item_over, list_items, present
-from deedworks.operators.ordering import number_rows
+from deedworks.operators.ordering import in_order, number_rows
 from deedworks.rules import CLOSED_STATUS
 from deedworks.schema import PROPERTY_FEATURES
 from deedworks.settings import BUSINESS_DATE
@@ -135,3 +136,19 @@ def build_property_media(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(
         media, "row_seq", "media_type", "mls_number", "property_id", "title", "is_primary", "file_url", "uploaded_by"
     )
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a listing's asking price in the feed. The tables keep only the last price."""
+    rows = parsed_feed(spark, data_dir).where(DESCRIBES_PROPERTY)
+    prices = project(rows, "mls_number", "row_seq", "file_date", new_price="asking_price")
+    history = in_order(prices, ["mls_number"], ["row_seq"]).with_earlier_max(previous="struct(_rank, new_price)")
+    return project(
+        history.rows.where("previous.new_price <> new_price"),
+        "mls_number",
+        "row_seq",
+        "file_date",
+        old_price="previous.new_price",
+        new_price="new_price",
+        change_pct=percent("new_price - old_price", "old_price"),
+    )

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.feed.parsing import as_delivered, parsed_feed, with_address
+from deedworks.concurrency import spread
+from deedworks.feed.parsing import as_delivered, parse_feed, read_feed, with_address
 from deedworks.feed.properties import DESCRIBES_PROPERTY, FEATURE_TOO_LONG
 from deedworks.functions.expressions import first_label, project
 from deedworks.functions.text import missing, present
 from deedworks.schema import MAX_COMMISSION_RATE, PROPERTIES
-from deedworks.sources.files import new_folder
+from deedworks.sources.files import target_or_trial
 
 _ADDRESS_PARTS = ("address", "city", "state", "zip_code")
 
@@ -43,9 +44,9 @@ def validate_feed_rows(spark: SparkSession, data_dir: str, target: str | None =
     One pass writes the rows, unchanged and with their reason, to ``<target>/verdict=accepted`` and
     ``<target>/verdict=rejected``.
     """
-    target = target or new_folder(spark, "trial")
+    target = target_or_trial(spark, target)
     judged = as_delivered(
-        with_reject_reason(parsed_feed(spark, data_dir)),
+        with_reject_reason(parse_feed(spread(read_feed(spark, data_dir)))),
         "reject_reason",
         "IF(reject_reason IS NULL, 'accepted', 'rejected') AS verdict",
     )

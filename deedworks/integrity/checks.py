@@ -63,13 +63,13 @@ def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reference between tables, clean ones too, counting the values that point at no row."""
     tables = open_tables(spark, data_dir)
-    links = [(table.name, link.name, link.parent) for table in EXPORTS.values() for link in table.fields if link.parent]
+    links = [(table.name, link.name, link.parent) for table in EXPORTS.values() for link in table.links]
     link_columns = ("table_name", "column_name", "parent_table")
     references = (
         _unpivot(
             tables,
             "column_name, parent_table, id",
-            lambda table: ((literal(link.name), literal(link.parent), link.name) for link in table.fields if link.parent),
+            lambda table: ((literal(link.name), literal(link.parent), link.name) for link in table.links),
         )
         .where("id IS NOT NULL")
         .groupBy(*link_columns, "id")

@@ -1,11 +1,13 @@
-"""Finding the client accounts that belong to one person."""
+"""Finding and merging the client accounts that belong to one person."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.functions.expressions import named, project
+from deedworks.functions.expressions import extend, named, project
 from deedworks.operators.components import connected_components
-from deedworks.operators.keyed import lookup
-from deedworks.sources.tables import open_tables
+from deedworks.operators.keyed import lookup, union_all, update_rows
+from deedworks.schema import EXPORTS
+from deedworks.sources.scratch import checkpoint
+from deedworks.sources.tables import open_tables, output_folder
 
 
 def _links(clients: DataFrame) -> DataFrame:
@@ -21,6 +23,11 @@ def _links(clients: DataFrame) -> DataFrame:
     return lookup(contacts, holders.where("lowest < highest"), ["kind", "contact"]).select("client_id", "lowest")
 
 
+def _absorbed(clients: DataFrame) -> DataFrame:
+    """The accounts that have a lower one in their group, with the lowest as ``survivor_id``."""
+    return connected_components(_links(clients)).selectExpr("node AS client_id", "component AS survivor_id")
+
+
 def duplicate_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account with the surviving, lowest id of its group and the group's size.
 
@@ -28,10 +35,46 @@ def duplicate_client_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     punctuation are ignored; empty emails and all-zero phones connect nobody.
     """
     clients = open_tables(spark, data_dir)["client_accounts"]
-    absorbed = connected_components(_links(clients)).selectExpr("node AS client_id", "component AS survivor_id")
+    absorbed = _absorbed(clients)
     sizes = absorbed.groupBy("survivor_id").count()
     grouped = project(
         clients.join(absorbed, "client_id", "left"), "client_id", survivor_id="coalesce(survivor_id, client_id)"
     )
     sized = lookup(grouped, sizes, "survivor_id", "left")
     return project(sized, "client_id", "survivor_id", group_size="coalesce(count, 0) + 1")
+
+
+def _survivors(clients: DataFrame, absorbed: DataFrame) -> DataFrame:
+    """The accounts that remain. One that absorbs others holds each of the group's roles once, active if any was."""
+    own = absorbed.selectExpr("survivor_id AS client_id", "survivor_id").distinct()
+    roles = (
+        clients.join(absorbed.unionByName(own), "client_id")
+        .selectExpr("survivor_id AS client_id", "inline(roles)")
+        .where("role_type IS NOT NULL")
+        .groupBy("client_id", "role_type")
+        .agg(*named(is_active="max(is_active IS TRUE)"))
+        .groupBy("client_id")
+        .agg(*named(roles="sort_array(collect_list(struct(role_type, is_active)))"))
+    )
+    return update_rows(clients.join(absorbed, "client_id", "left_anti"), roles, "client_id")
+
+
+def merge_duplicate_clients(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Fold each group of ``duplicate_client_groups`` into its survivor and repoint every reference.
+
+    Writes the clients and the tables that refer to them. Returns each absorbed account with its survivor
+    and the number of references that moved.
+    """
+    tables = open_tables(spark, data_dir)
+    clients = tables["client_accounts"]
+    absorbed = checkpoint(_absorbed(clients))
+    merged, references = {"client_accounts": _survivors(clients, absorbed)}, []
+    for table in EXPORTS.values():
+        for link in (column.name for column in table.fields if column.parent == "client_accounts"):
+            references.append(project(tables[table.name], client_id=link))
+            rows = merged[table.name] if table.name in merged else tables[table.name]
+            rows = rows.join(absorbed.toDF(link, "survivor_id"), link, "left")
+            merged[table.name] = extend(rows, **{link: f"coalesce(survivor_id, {link})"}).selectExpr(*table.columns)
+    output_folder(spark, target).write_all(merged)
+    moved = absorbed.join(union_all(references).groupBy("client_id").count(), "client_id", "left")
+    return project(moved, "client_id", "survivor_id", references_moved="coalesce(count, 0)")

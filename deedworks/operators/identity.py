@@ -61,7 +61,8 @@ def _records(mentioned: DataFrame, known: list[DataFrame]) -> DataFrame:
         *named(id="min(id)", row_seq="min(row_seq)", second="NOT (min(IF(second, NULL, row_seq)) <=> min(row_seq))")
     )
     if known:
-        firsts = only_keys_of(firsts, mentioned, ["kind", "key"])
+        # For a small batch Spark moves this join down to the scans, so the stored keys are never shuffled.
+        firsts = only_keys_of(firsts, mentioned, ["key"]).where("row_seq IS NOT NULL")
     forced = project(mentioned.where("NOT reuse"), "kind", "row_seq", "second", forced="true")
     places = union_padded(firsts, forced).groupBy("row_seq", "kind", "second", "id")
     return places.agg(*named(key="max(key)", forced="max(forced)"))

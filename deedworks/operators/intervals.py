@@ -1,10 +1,11 @@
-"""Working with date ranges without comparing each range with every dated row of its key."""
+"""Working with time ranges without comparing each range with every other row of its key."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import literal, named, project
+from deedworks.operators.ordering import in_order
 
 PERIOD_DAYS = 32
 # Periods further than this from the present are lumped together, so that a range with an absurd end is not
@@ -48,3 +49,14 @@ def join_days_to_ranges(dated: DataFrame, ranges: DataFrame, key: str, present:
     )
     joined = project(dated, "*", _period=period("day")).join(spread, [key, "_period"])
     return joined.where("day BETWEEN first_day AND last_day").drop("_period")
+
+
+def overlaps(spans: DataFrame) -> DataFrame:
+    """The ``spans`` (id, key, start, end) that start before an earlier span of their key ends.
+
+    A span overlaps an earlier one exactly if it overlaps the one that ends last, so a running maximum
+    replaces all pairs. Adds that span's ``earlier_id`` and the ``overlap_end``. Empty spans are ignored.
+    """
+    ordered = in_order(spans.where("start < end"), ["key"], ["start", "id"]).with_earlier_max(longest="struct(end, id)")
+    clashing = ordered.result().where("start < longest.end")
+    return project(clashing, "* EXCEPT (longest)", earlier_id="longest.id", overlap_end="least(end, longest.end)")

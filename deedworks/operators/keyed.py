@@ -57,6 +57,16 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str =
     return rows.join(for_lookup(summary), on, how)
 
 
+def regroup(joined: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Group the result of a ``lookup`` by its join key again.
+
+    Grouping by the key itself would reuse the join's partitions, and to keep those Spark would leave a
+    popular key in one task. Grouping by a struct of it costs a shuffle of partial results instead.
+    """
+    grouped = joined.groupBy(*named(_keys=f"struct({', '.join(keys)})")).agg(*named(**aggregates))
+    return grouped.selectExpr("_keys.*", *aggregates)
+
+
 def only_keys_of(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of ``table`` whose key occurs in ``wanted``. Few wanted keys spare the table its shuffle."""
     return table.join(wanted.selectExpr(*keys).distinct(), list(keys), "left_semi")

@@ -42,6 +42,10 @@ class Ordered:
     def _across(self) -> str:
         return f"PARTITION BY {', '.join(self.keys)}"
 
+    def _by_slice(self) -> DataFrame:
+        """The rows with one slice per task, in a way that Spark knows, since a checkpoint forgets it."""
+        return self.rows.repartitionById(self.slices, "_slice")
+
     def _with_carry(self, rows: DataFrame, per_slice: dict[str, str], carried: dict[str, str]) -> DataFrame:
         """Add ``_carry``, computed over the slices of the row's key, to the rows of keys that span slices."""
         summaries = self.rows.groupBy("_slice", *self.keys).agg(*named(**per_slice))
@@ -58,7 +62,7 @@ class Ordered:
         A struct that starts with ``_rank`` makes this "the latest earlier row", like ``lag``.
         """
         rows = extend(
-            self.rows,
+            self._by_slice(),
             **{name: f"max({value}) OVER ({self._inside} ORDER BY _rank {_EARLIER})" for name, value in values.items()},
         )
         if self.slices > 1:
@@ -73,7 +77,7 @@ class Ordered:
     def with_positions(self) -> "Ordered":
         """Add each row's ``position`` within its key, from 1, and the key's ``group_size``."""
         rows = extend(
-            self.rows,
+            self._by_slice(),
             position=f"CAST(row_number() OVER ({self._inside} ORDER BY _rank) AS BIGINT)",
             group_size=f"count(*) OVER ({self._inside})",
         )

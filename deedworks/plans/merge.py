@@ -9,16 +9,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.concurrency import for_each, together
+from deedworks.concurrency import for_each, spread, together
 from deedworks.feed.clients import CLIENT_MENTIONS, linked_clients
 from deedworks.feed.deals import transaction_rows
 from deedworks.feed.employees import agent_offers, employee_rows, first_offers
 from deedworks.feed.offices import resolve_offices
 from deedworks.feed.parsing import parsed_feed, read_feed
 from deedworks.feed.properties import DESCRIBES_PROPERTY, property_rows
-from deedworks.functions.expressions import extend, literal, midnight, named, project
+from deedworks.functions.expressions import extend, literal, midnight, project
 from deedworks.operators.identity import assign_ids, get_or_create, highest_id, highest_ids
-from deedworks.operators.keyed import first_row_per_key, lookup, replace_rows, union_all, update_rows
+from deedworks.operators.keyed import first_row_per_key, lookup, regroup, replace_rows, union_all, update_rows
 from deedworks.plans.load import QUARANTINE, REFUSED_SIDE_RECORDS
 from deedworks.plans.normalise import Changes, Normaliser
 from deedworks.rules import COMMISSION_LIMIT, nested_commissions
@@ -62,8 +62,8 @@ def merge_employees(
     last_ids = highest_ids(stored)
     offices = resolve_offices(rows, stored["offices"], last_ids["offices"]).where("action <> 'refused'")
     offices = offices.selectExpr("office_name AS listing_office_name", "office_id", "office_code")
-    offers = agent_offers(rows.join(offices, "listing_office_name"), "office_id", "office_code")
-    agents = assign_ids(first_offers(offers), "email", "employee_id", stored["employees"], last_ids["employees"], "seat")
+    offers = first_offers(agent_offers(rows.join(offices, "listing_office_name"), "office_id", "office_code"))
+    agents = assign_ids(offers, "email", "employee_id", stored["employees"], last_ids["employees"], "seat")
     new = extend(employee_rows(agents.where("is_new"), stored["employees"]), hire_date=literal(load_date))
     output_folder(spark, target).write("employees", _with_inserts("employees", stored["employees"], new, load_date))
     return project(new, "email", "office_name", "employee_code", "employee_id")
@@ -135,10 +135,10 @@ def _nest_features(listings: DataFrame, features: DataFrame) -> tuple[DataFrame,
     """Append features to their listings' lists. Returns the listings, and the features that overflow."""
     crowded = features.groupBy("property_id").count().where(f"count > {MAX_NESTED_FEATURES}")
     entry = "named_struct('feature_type', feature_type, 'feature_name', feature_name, 'feature_value', feature_value)"
-    added = (
-        lookup(features, crowded, "property_id", "left_anti")
-        .groupBy("property_id")
-        .agg(*named(added=f"sort_array(collect_list(named_struct('id', feature_id, 'entry', {entry}))).entry"))
+    added = regroup(
+        lookup(features, crowded, "property_id", "left_anti"),
+        ["property_id"],
+        added=f"sort_array(collect_list(named_struct('id', feature_id, 'entry', {entry}))).entry",
     )
     nested = extend(
         listings.join(added, "property_id", "left"), features="coalesce(concat(features, added), features, added)"
@@ -200,7 +200,7 @@ def load_into_stored_tables(
 
     with staging(spark) as stage:
         normaliser = Normaliser(stage, stored | {"commissions": booked}, last_ids, load_date)
-        changes = normaliser.changes(read_feed(spark, data_dir))
+        changes = normaliser.changes(spread(read_feed(spark, data_dir)))
         matched = for_each(spark, lambda name: stage.keep_with(changes.updated[name], rows="count(*)"), changes.updated)
         changes.updated.update({name: rows for name, (rows, _) in matched.items()})
         written = output_folder(spark, target).write_all(_merged_exports(stored, changes, stage, load_date))

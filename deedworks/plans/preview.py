@@ -4,8 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedworks.concurrency import spread
 from deedworks.feed.deals import transaction_rows
-from deedworks.feed.parsing import parsed_feed
+from deedworks.feed.parsing import parse_feed, read_feed
 from deedworks.feed.properties import property_rows
 from deedworks.feed.validation import with_reject_reason
 from deedworks.reports.market import sales_by_quarter
@@ -22,7 +23,7 @@ _NEEDED = """
 
 def feed_to_seasonal_report(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Validate the feed, fold it into properties and transactions, and report their sales by quarter."""
-    judged = with_reject_reason(parsed_feed(spark, data_dir)).selectExpr(*_NEEDED, "reject_reason")
+    judged = with_reject_reason(parse_feed(spread(read_feed(spark, data_dir)))).selectExpr(*_NEEDED, "reject_reason")
     accepted = checkpoint(judged).where("reject_reason IS NULL")
     deals, properties = transaction_rows(accepted, as_of), property_rows(accepted)
     return sales_by_quarter(deals, properties, "mls_number", as_of).orderBy("quarter")

@@ -17,7 +17,7 @@ from deedworks.operators.ordering import number_rows
 from deedworks.reports import amenities, clients, market, marketing, offices, rentals, staff
 from deedworks.schema import EXPORT_NAMES, TABLES
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.files import new_folder
+from deedworks.sources.files import target_or_trial
 from deedworks.sources.store import Snapshot, Store
 from deedworks.sources.tables import ExportFolder, Tables
 
@@ -93,7 +93,7 @@ def publish_normalized_store(
     The tables keep their export names. They can be read by name from the store at ``target``, and in this
     session's SQL as ``<view_prefix><name>``.
     """
-    draft = Store(spark, target or new_folder(spark, "trial")).draft()
+    draft = Store(spark, target_or_trial(spark, target)).draft()
     flat = flatten_exports(ExportFolder(spark, data_dir))
 
     def publish(model_name: str) -> DataFrame:
@@ -126,7 +126,7 @@ def refresh_reports(
 
     They replace earlier results of the same reports for that date; other dates and reports stay.
     """
-    draft = _report_store(spark, target or new_folder(spark, "trial"), as_of).draft()
+    draft = _report_store(spark, target_or_trial(spark, target), as_of).draft()
     by_name = {report.__name__: report for report in reports}
 
     def publish(name: str) -> None:

@@ -158,10 +158,11 @@ def neighborhood_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sale_columns = ("transaction_id", "transaction_amount")
     sales = events(tables["deals"].where(COMPLETED_SALE), "closed_sales", "closing_date", "property_id", *sale_columns)
+    viewings = tables["appointments"].where("status = 'completed'")
     records = union_all(
         [
             events(tables["leads"], "inquiries", "created_at", "property_id"),
-            events(tables["appointments"].where("status = 'completed'"), "viewings", "scheduled_datetime", "property_id"),
+            events(viewings, "viewings", "scheduled_datetime", "property_id"),
             sales.drop(*sale_columns),
         ]
     )

@@ -1,11 +1,14 @@
 """Leases, tenants and the agents who look after them."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import band, named
-from deedworks.functions.rounding import per, percent, round_double, whole_mean, whole_ratio
+from deedworks.functions.expressions import band, literal, named, project
+from deedworks.functions.rounding import money_sum, per, percent, round_double, whole_mean, whole_ratio
 from deedworks.reports.clients import has_active_role
+from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.tables import open_tables
 
 # Lease terms by their exclusive upper bound in days, and the label of the rest.
@@ -111,3 +114,33 @@ def lease_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .orderBy("avg_duration_days")
     )
+
+
+def lease_arrears(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
+    """The active leases on which less rent was paid before ``as_of`` than had fallen due.
+
+    Rent falls due on the start date and then monthly while the lease runs. Only completed payments count.
+    """
+    tables = open_tables(spark, data_dir)
+    paid = (
+        tables["lease_payments"]
+        .where(f"payment_type = 'rent' AND status = 'completed' AND payment_date < {literal(as_of)}")
+        .groupBy("lease_id")
+        .agg(*named(paid=money_sum("amount"), last_paid_on="max(payment_date)"))
+    )
+    leases = project(
+        tables["leases"].where("lease_status = 'active'").join(paid, "lease_id", "left"),
+        "*",
+        until=f"least(lease_end_date, {literal(as_of)})",
+        months="12 * (year(until) - year(lease_start_date)) + month(until) - month(lease_start_date)",
+    )
+    return project(
+        leases,
+        "lease_id",
+        "renter_id",
+        months_due="greatest(0, months + int(add_months(lease_start_date, months) < until))",
+        rent_due="CAST(months_due * monthly_rent AS DECIMAL(22,2))",
+        rent_paid="coalesce(paid, 0BD)",
+        last_paid_on="last_paid_on",
+        arrears="CAST(rent_due - rent_paid AS DECIMAL(22,2))",
+    ).where("arrears > 0")

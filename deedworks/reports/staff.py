@@ -15,7 +15,9 @@ from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.tables import open_tables
 
 
-def top_agents_by_commission(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE, top: int = 5) -> DataFrame:
+def top_agents_by_commission(
+    spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE, top: int = 5
+) -> DataFrame:
     """The leading listing agents by commission booked in the last twelve months.
 
     Agents whose commissions are all older have a null total, and nulls rank first.

@@ -64,6 +64,11 @@ class Table:
         """The column names in order."""
         return [column.name for column in self.fields]
 
+    @property
+    def links(self) -> list[Field]:
+        """The columns that hold another table's id."""
+        return [column for column in self.fields if column.parent]
+
     @property
     def ddl(self) -> str:
         """The schema in the form that Spark's readers take."""

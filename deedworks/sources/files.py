@@ -65,6 +65,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def target_or_trial(spark: SparkSession, target: str | None) -> str:
+    """Where a job writes. Without a ``target`` the run is a trial, written to a new shared scratch folder."""
+    return target or new_folder(spark, "trial")
+
+
 @contextmanager
 def working_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new shared folder that is removed when the block ends."""

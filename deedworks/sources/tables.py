@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import named
 from deedworks.schema import DEAL_FEED, EXPORT_NAMES, EXPORTS, NESTED_COMMISSION, STATUS_UPDATES
-from deedworks.sources.files import new_folder
+from deedworks.sources.files import target_or_trial
 from deedworks.sources.store import Snapshot, Store
 
 DECLARED = EXPORTS | {table.name: table for table in (DEAL_FEED, STATUS_UPDATES)}
@@ -94,5 +94,5 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def output_folder(spark: SparkSession, target: str | None) -> ExportFolder:
-    """Where a job writes. Without a ``target`` the run is a trial, written to a new shared scratch folder."""
-    return ExportFolder(spark, target or new_folder(spark, "trial"))
+    """The export folder that a job writes to."""
+    return ExportFolder(spark, target_or_trial(spark, target))

@@ -91,13 +91,13 @@ def convert_leads(log: DataFrame, tables: Tables, store: Store, every: str | Non
     def convert(batch: DataFrame, draft: Draft) -> None:
         step = _Step(entity_updates(batch, "lead"), draft, "lead_status", stored_entities(tables, "lead"))
         conversions = first_turns(step.applied, "lead", "converted", "received_at")
-        clients = tables["client_accounts"].select("email")
+        leads, clients = tables["leads"], tables["client_accounts"].select("email")
         if "converted_clients" in draft:
             clients = clients.unionByName(draft["converted_clients"].select("email"))
         together(
             store.spark,
             step.save_state,
-            lambda: draft.append("converted_clients", clients_for(conversions, "received_at", tables["leads"], clients)),
+            lambda: draft.append("converted_clients", clients_for(conversions, "received_at", leads, clients)),
         )
 
     return write_to_store(once_per_update(log), store, "lead_conversions", staged(convert), every)

@@ -16,7 +16,7 @@ from deedworks.sources.tables import DECLARED
 
 NBSP = "\N{NO-BREAK SPACE}"
 
-_NUMBERS = ["0", "-5", "0.004", "0.005", "8.5E+05", f"{NBSP}12\t", "$9", "999999.995", "100000000", "9999999999.995", ""]
+_NUMBERS = ["0", "-5", "0.004", "0.005", "8.5E+05", f"{NBSP}12\t", "$9", "999999.995", "1e8", "9999999999.995", ""]
 _DATES = ["2024-02-29", "2023-02-29", "1/2/25", "12/31/2024", " 2025-03-04 23:59:59 ", "2025-3-4", "soon", ""]
 _PARTIES = [
     " | Chef",
@@ -49,12 +49,22 @@ _FEED_EDGES = {
     "transaction_type": ["sale", "rental", "Sale"],
 }
 _STORED_EDGES = {
-    "listings": {"square_footage": [0, -5, 1000], "list_price": [Decimal(0), Decimal(300_000)], "features": [[None], []]},
-    "client_accounts": {"roles": [[None], [{"role_type": None, "is_active": True}] * 2], "phone": ["", "0-0", "1", "+1"]},
+    "listings": {
+        "square_footage": [0, -5, 1000],
+        "list_price": [Decimal(0), Decimal(300_000)],
+        "features": [[None], []],
+    },
+    "client_accounts": {
+        "roles": [[None], [{"role_type": None, "is_active": True}] * 2],
+        "phone": ["", "0-0", "1", "+1"],
+    },
     "campaigns": {"actual_cost": [Decimal(0), Decimal(-3)], "leads_generated": [0, -2]},
     "deals": {"transaction_amount": [Decimal(0), Decimal("9999999999.99")], "transaction_type": ["swap"]},
     "leases": {"monthly_rent": [Decimal(0), Decimal("-0.50")]},
-    "status_updates": {"new_status": ["completed", "converted", "pending"], "new_amount": [Decimal("0.08"), Decimal(7)]},
+    "status_updates": {
+        "new_status": ["completed", "converted", "pending"],
+        "new_amount": [Decimal("0.08"), Decimal(7)],
+    },
 }
 # In each of these columns, a third of the rows get one and the same value.
 _CROWDED = {

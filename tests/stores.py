@@ -1,19 +1,19 @@
 """What every loaded store must satisfy."""
 
 from deedworks.concurrency import for_each
+from deedworks.plans.normalise import BUSINESS_KEYS
 from deedworks.schema import TABLES
 from deedworks.sources.store import Snapshot
 from tests.support import in_any_order, rows_of
 
 # Tables whose ids are given in blocks per batch, and which nothing refers to.
-_BLOCK_NUMBERED = {
-    "property_features", "property_media", "appointments", "commissions", "payments", "campaigns", "leads", "documents",
-}
+_BLOCK_NUMBERED = set(TABLES) - set(BUSINESS_KEYS)
 
 
 def read_all(snapshot: Snapshot) -> dict[str, list[dict]]:
     """Every table of the store as a list of dictionaries."""
-    return for_each(snapshot.store.spark, lambda name: [row.asDict() for row in snapshot[name].collect()], snapshot.tables)
+    spark = snapshot.store.spark
+    return for_each(spark, lambda name: [row.asDict() for row in snapshot[name].collect()], snapshot.tables)
 
 
 def comparable(tables: dict[str, list[dict]]) -> dict[str, list[tuple]]:

@@ -12,7 +12,7 @@ from tests.support import in_any_order, rows_of, table_frame
 
 TRICKY_TEXTS = [
     *["a,b", '"', '""', 'say "hi"', '"quoted"', "\\", '\\"', "x\\", "a\nb", "a\r\nb", "\r", "\n", " x ", " ", "\t"],
-    *["007", "null", "NULL", "\\N", "NaN", "#note", "\x00", "Жервак 🏠", "\N{ZERO WIDTH NO-BREAK SPACE}x", "y" * 200_000],
+    *["007", "null", "NULL", "\\N", "NaN", "#note", "\x00", "Жервак 🏠", "\N{BYTE ORDER MARK}x", "y" * 200_000],
 ]
 
 

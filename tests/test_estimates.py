@@ -80,7 +80,7 @@ def test_prices_beat_the_median_on_held_out_sales(spark, sample_dir):
     ],
     ids=["leads", "prices", "tenants"],
 )
-def test_every_row_is_scored_even_with_odd_or_no_training_data(spark, awkward_dir, tmp_path, model, scored_rows, plausible):
+def test_every_row_is_scored_with_odd_or_no_training_data(spark, awkward_dir, tmp_path, model, scored_rows, plausible):
     untrained = write_tables(tmp_path, leads=[{}], listings=[{}], leases=[{}], lease_payments=[{"status": "failed"}])
     for folder in (awkward_dir, untrained):
         scored = model(spark, folder)

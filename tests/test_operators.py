@@ -27,7 +27,8 @@ def rng():
 def readings(rng):
     """(key, unique moment, value with many ties). Most rows share one key, and one key is null."""
     moments = rng.sample(range(-(2**62), 2**62, 2**40), 400)
-    return [(rng.choice(["busy"] * 12 + ["a", "z", None]), moment, rng.choice([0] * 6 + [1, 2, 9])) for moment in moments]
+    keys, values = ["busy"] * 12 + ["a", "z", None], [0] * 6 + [1, 2, 9]
+    return [(rng.choice(keys), moment, rng.choice(values)) for moment in moments]
 
 
 @pytest.fixture
@@ -65,7 +66,8 @@ def test_ties_share_a_rank_across_slices(readings, readings_frame):
         (moment, 1 + sum(other_key == key and other > value for other_key, _, other in readings))
         for key, moment, value in readings
     ]
-    assert rows_of(rank_within(readings_frame, ["key"], "-value", "moment", "rank"), "moment", "rank") == sorted(expected)
+    ranked = rank_within(readings_frame, ["key"], "-value", "moment", "rank")
+    assert rows_of(ranked, "moment", "rank") == sorted(expected)
 
 
 def test_exact_median(spark, rng):

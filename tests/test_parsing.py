@@ -77,7 +77,8 @@ def test_addresses(spark):
 
 def test_an_address_of_many_thousand_words_is_read_whole(spark):
     street, city = "Aa b " * 20_000 + "c", " ".join(["Osk"] * 20_000)
-    check(spark, {f"{street} {city} NY 1": (street, city)}, lambda texts: with_address(texts, "text"), "address", "city")
+    cases = {f"{street} {city} NY 1": (street, city)}
+    check(spark, cases, lambda texts: with_address(texts, "text"), "address", "city")
 
 
 def test_room_counts(spark):

@@ -41,7 +41,8 @@ def test_reports_run_on_a_store_as_they_do_on_exports(spark, published_dir, awkw
     named_features = f"SELECT * FROM ({plain_sql('feature_entries')}) WHERE feature_name IS NOT NULL"
 
     def compare(name):
-        assert_matches_sql(JOBS[name](spark, published_dir), plain_sql(name, feature_entries=named_features), awkward_dir)
+        statement = plain_sql(name, feature_entries=named_features)
+        assert_matches_sql(JOBS[name](spark, published_dir), statement, awkward_dir)
 
     for_each(spark, compare, [report.__name__ for report in CLIENT_REPORTS + MANAGEMENT_REPORTS])
 

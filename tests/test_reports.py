@@ -81,7 +81,7 @@ def test_a_home_with_many_sales_of_its_own_still_finds_its_comparables(spark, tm
         closed = listed - timedelta(days_before)
         return {"property_id": home, "status": "completed", "closing_date": closed, "transaction_amount": price}
 
-    others = [sale(2, 0, 900), sale(2, 3, 100), sale(2, 200, 200), sale(2, 300, 400), sale(2, 365, 800), sale(2, 366, 1)]
+    others = [sale(2, *terms) for terms in [(0, 900), (3, 100), (200, 200), (300, 400), (365, 800), (366, 1)]]
     own = [sale(1, days_before, 7) for days_before in range(1, 5) for _ in range(12)]
     homes = [{"square_footage": size, "date_listed": listed} for size in (10, 100)]
     priced = comparable_sales_pricing(spark, write_tables(tmp_path, listings=homes, deals=others + own))
