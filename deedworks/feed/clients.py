@@ -12,29 +12,40 @@ from deedworks.operators.identity import Mention
 from deedworks.operators.keyed import first_row_per_key
 from deedworks.settings import CLIENT_EMAIL_SUFFIX, STAND_IN_PHONE
 
+# How the rows of `with_client_emails` refer to their two clients.
+CLIENT_MENTIONS = {
+    "buyer_id": Mention("clients", "buyer_email", reuse="buyer_email_given"),
+    "seller_id": Mention("clients", "seller_email", reuse="false"),
+}
 
-def _stand_in_email(name: str) -> str:
-    return f"replace(lower({name}), ' ', '.') || {literal(CLIENT_EMAIL_SUFFIX)}"
 
+def with_client_emails(rows: DataFrame) -> DataFrame:
+    """Add ``buyer_email`` and ``seller_email`` for named parties, and whether the buyer's is given or a stand-in.
 
-# The contact field reads `name: email | phone`; without the second part it counts for nothing.
-_GIVEN_EMAIL = """IF(
-    contains(client_contact_details, ' | '),
-    nullif(replace(substring_index(client_contact_details, ' | ', 1), buyer_name || ': '), ''),
-    NULL)"""
-_BUYER = Mention("clients", f"coalesce({_GIVEN_EMAIL}, {_stand_in_email('buyer_name')})", f"isnotnull({_GIVEN_EMAIL})")
-_SELLER = Mention("clients", _stand_in_email("seller_name"), reuse="false")
+    The contact field reads ``name: email | phone``; without its second part it counts for nothing.
+    """
 
-CLIENT_MENTIONS = {"buyer_id": _BUYER, "seller_id": _SELLER}
+    def stand_in(name: str) -> str:
+        return f"replace(lower({name}), ' ', '.') || {literal(CLIENT_EMAIL_SUFFIX)}"
+
+    stated = "nullif(replace(substring_index(client_contact_details, ' | ', 1), buyer_name || ': '), '')"
+    given = f"IF(contains(client_contact_details, ' | '), {stated}, NULL)"
+    return project(
+        rows,
+        "*",
+        buyer_email=f"coalesce({given}, {stand_in('buyer_name')})",
+        buyer_email_given=f"{given} IS NOT NULL",
+        seller_email=stand_in("seller_name"),
+    )
 
 
 def client_offers(rows: DataFrame, *carry: str) -> DataFrame:
-    """The client that each named buyer and seller would be. ``email_given`` tells a real email from a stand-in."""
+    """The client that each named buyer and seller would be, for rows of ``with_client_emails``."""
     sides = rows.selectExpr(
         "*",
-        f"""stack(2,
-            'buyer', 'renter', buyer_name, client_buyer_info, {_BUYER.key}, {_BUYER.reuse}, client_contact_details,
-            'seller', 'landlord', seller_name, client_seller_info, {_SELLER.key}, {_SELLER.reuse}, NULL
+        """stack(2,
+            'buyer', 'renter', buyer_name, client_buyer_info, buyer_email, buyer_email_given, client_contact_details,
+            'seller', 'landlord', seller_name, client_seller_info, seller_email, false, NULL
         ) AS (side, rental_role, full_name, packed, email, email_given, contact)""",
     )
     profession, note = piece("details", 2), piece("details", 4)
@@ -65,6 +76,6 @@ def linked_clients(rows: DataFrame) -> DataFrame:
 
 def build_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients that the feed creates: all parties but the buyers whose given email was offered before."""
-    offers = client_offers(parsed_feed(spark, data_dir))
+    offers = client_offers(with_client_emails(parsed_feed(spark, data_dir)))
     newcomers = first_row_per_key(offers, ["email"], ["row_seq", "side = 'seller'"]).where("email_given")
     return offers.where("NOT email_given").unionByName(newcomers).drop("email_given")

@@ -68,7 +68,8 @@ def office_rows(rows: DataFrame, stored: DataFrame | None = None) -> DataFrame:
             row_seq="min(row_seq)",
         )
     )
-    # Every stored office takes part in the contest for codes, and then drops out: it has no row_seq.
+    # The contest for codes is among distinct names, not feed rows. Every stored office takes part in it,
+    # and then drops out for want of a row_seq.
     claims = union_padded(describe_offices(firsts, "office_id", "stored_code"), *known).drop("listing_office_name")
     rivals = "OVER (PARTITION BY lower(coalesce(stored_code, office_code)))"
     taken = f"count(office_id) {rivals} > 0 OR row_seq > min(row_seq) {rivals}"

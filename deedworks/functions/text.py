@@ -33,7 +33,7 @@ def trim(text: str) -> str:
 
 def squeeze(text: str) -> str:
     """The text's words joined by single spaces."""
-    return f"regexp_replace({trim(text)}, {literal(SPACE + '+')}, ' ')"
+    return f"trim(regexp_replace({text}, {literal(SPACE + '+')}, ' '))"
 
 
 def pieces(text: str, separator: str) -> str:

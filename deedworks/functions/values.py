@@ -1,7 +1,7 @@
 """Strict readers for numbers and dates. Unreadable text gives null and never fails a job."""
 
 from deedworks.functions.expressions import literal
-from deedworks.functions.text import SPACE, trim
+from deedworks.functions.text import SPACE
 
 
 def _whole_text(pattern: str) -> str:
@@ -15,10 +15,12 @@ _NUMBER = _whole_text(rf"{_MANTISSA}(?:[eE][+-]?\d++)?")
 _CASTABLE = _whole_text(rf"{_MANTISSA}(?:[eE][+-]?0*\d{{1,4}})?")
 _VANISHING = _whole_text(rf"[+-]?0++(?:\.0++)?[eE][+-]?\d++|{_MANTISSA}[eE]-0*+\d{{5,}}")
 
-_ISO_DATE = _whole_text(r"(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?")
-_SLASH_DATE = _whole_text(r"\d\d?/\d\d?/(?!0000)\d\d(?:\d\d)?")
-_SHORT_YEAR = literal(r"/(\d\d)\z")
-_MONTH_DAY_YEAR = literal(r"(\d+)/(\d+)/(\d+)")
+# Each way to write a date, with how to rewrite it as year-month-day. Group 1 is the whole date.
+_DATE_FORMS = (
+    (_whole_text(r"(?!0000)\d{4}-\d\d-\d\d(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"), "$1"),
+    (_whole_text(r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})"), "$4-$2-$3"),
+    (_whole_text(r"(\d\d?)/(\d\d?)/(\d\d)"), "20$4-$2-$3"),
+)
 
 
 def is_number(text: str) -> str:
@@ -45,8 +47,5 @@ def whole_number(text: str) -> str:
 
 def day(text: str) -> str:
     """A real day written ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` or ``M/d/yy`` (20yy)."""
-    with_century = f"regexp_replace({trim(text)}, {_SHORT_YEAR}, '/20$1')"
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE {_ISO_DATE} THEN {trim(text)}
-        WHEN {text} RLIKE {_SLASH_DATE} THEN regexp_replace({with_century}, {_MONTH_DAY_YEAR}, '$3-$1-$2')
-    END AS DATE)"""
+    rewrites = (f"WHEN {text} RLIKE {form} THEN regexp_replace({text}, {form}, '{iso}')" for form, iso in _DATE_FORMS)
+    return f"try_cast(CASE {' '.join(rewrites)} END AS DATE)"

@@ -44,7 +44,7 @@ class Ordered:
 
     def _by_slice(self) -> DataFrame:
         """The rows with one slice per task, in a way that Spark knows, since a checkpoint forgets it."""
-        return self.rows.repartitionById(self.slices, "_slice")
+        return self.rows.repartitionById(self.slices, "_slice") if self.slices > 1 else self.rows
 
     def _with_carry(self, rows: DataFrame, per_slice: dict[str, str], carried: dict[str, str]) -> DataFrame:
         """Add ``_carry``, computed over the slices of the row's key, to the rows of keys that span slices."""

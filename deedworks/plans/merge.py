@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each, spread, together
-from deedworks.feed.clients import CLIENT_MENTIONS, linked_clients
+from deedworks.feed.clients import CLIENT_MENTIONS, linked_clients, with_client_emails
 from deedworks.feed.deals import transaction_rows
 from deedworks.feed.employees import agent_offers, employee_rows, first_offers
 from deedworks.feed.offices import resolve_offices
@@ -74,7 +74,7 @@ def merge_clients(
 ) -> DataFrame:
     """Add the feed's new clients with one role each. Returns the client id of every buyer and seller."""
     stored = ExportFolder(spark, data_dir)["client_accounts"]
-    rows = parsed_feed(spark, data_dir)
+    rows = with_client_emails(parsed_feed(spark, data_dir))
     known, last_ids = {"clients": stored.select("email", "client_id")}, {"clients": highest_id(stored)}
     parties = checkpoint(linked_clients(rows.join(get_or_create(rows, CLIENT_MENTIONS, known, last_ids), "row_seq")))
     merged = _with_inserts("client_accounts", stored, extend(parties.where("is_new"), roles=_ONE_ROLE), load_date)

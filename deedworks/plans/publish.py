@@ -76,7 +76,7 @@ def flatten_exports(exports: Tables) -> dict[str, DataFrame]:
             "listing_agent_id",
             "selling_agent_id",
             "commission.*",
-            commission_id="transaction_id",
+            commission_id=_ANY_UNIQUE_ID,
         ),
     }
 

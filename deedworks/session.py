@@ -1,5 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -17,8 +20,8 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No stream here emits rows on a timeout, so a batch without input has nothing to do.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # One load generates a few hundred classes; keeping them spares every later batch their compilation.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -28,3 +31,16 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     if master:
         conf.setMaster(master)
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

@@ -1,17 +1,24 @@
 """Stream sources with declared schemas, and an exactly-once sink into a store."""
 
 from collections.abc import Callable
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.functions.expressions import extend
+from deedworks.session import overridden
 from deedworks.sources.scratch import staging
 from deedworks.sources.store import Draft, Store
 from deedworks.sources.tables import DECLARED
 
 FILES_PER_BATCH = 1000
 
+# Set this if the cluster will grow: a stream keeps the number of state partitions that it first started with.
+STATE_PARTITIONS_SETTING = "spark.deedworks.statePartitions"
+
+_STARTING = Lock()
+
 BatchWriter = Callable[[DataFrame, Draft], dict | None]
 
 
@@ -30,6 +37,16 @@ def once_per_update(log: DataFrame, remembered_for: str = "7 days") -> DataFrame
     return stamped.dropDuplicatesWithinWatermark(["update_id"]).drop("_read_at")
 
 
+def _query_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream that should not follow those of the batch jobs.
+
+    Every state partition is opened and saved in every batch, and adaptive execution cannot merge them, so
+    there is one per core. No stream here emits rows on a timeout, so batches without input are pointless.
+    """
+    partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
+    return {"spark.sql.shuffle.partitions": partitions, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
 def write_to_store(
     stream: DataFrame, store: Store, job: str, write: BatchWriter, every: str | None, output_mode: str = "append"
 ) -> StreamingQuery:
@@ -50,11 +67,13 @@ def write_to_store(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_progress/{job}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(commit_once).start()
+    # A query copies the session's settings when it starts.
+    with _STARTING, overridden(store.spark, _query_settings(store.spark)):
+        return writer.foreachBatch(commit_once).start()
 
 
 def staged(write: BatchWriter) -> BatchWriter:
-    """Hand ``write`` a stored copy of each batch, and spare it empty ones once the store has its tables.
+    """Hand ``write`` a stored copy of each batch.
 
     The copy can be read many times without running the stream's stateful operators again. It also belongs
     to the store's session, where adaptive execution splits skewed joins; stateful streams switch that off.
@@ -62,7 +81,6 @@ def staged(write: BatchWriter) -> BatchWriter:
 
     def write_copy(batch: DataFrame, draft: Draft) -> dict | None:
         with staging(draft.store.spark) as stage:
-            copy, seen = stage.keep_with(batch, rows="count(*)")
-            return write(copy, draft) if seen["rows"] or not draft.tables else None
+            return write(stage.keep(batch), draft)
 
     return write_copy

@@ -6,7 +6,6 @@ import pytest
 
 from deedworks.session import build_session
 from tests.awkward import write_awkward_tables
-from tests.support import CLUSTER_LIKE, settings
 
 
 @pytest.fixture(scope="session")
@@ -17,11 +16,12 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # Hundreds of tiny jobs never repay the optimising compiler or whole-stage code generation.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.codegen.wholeStage": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,11 +29,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def cluster_like(spark):
-    """Make small inputs behave like large ones: many slices, and no broadcast joins."""
-    with settings(spark, CLUSTER_LIKE):
-        yield
+@pytest.fixture(scope="session")
+def cluster(spark):
+    """A session in which small inputs behave like large ones: many slices, and no broadcast joins."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
 
 
 @pytest.fixture(scope="session")

@@ -1,7 +1,7 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -17,11 +17,6 @@ from pyspark.sql.types import StructType
 from deedworks.schema import Field
 from deedworks.sources.tables import DECLARED
 
-CLUSTER_LIKE = {
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-}
-
 # A complete sale. The people and addresses in all tests are made up.
 GOOD_FEED_ROW = {
     "transaction_id": "TX-1",
@@ -45,17 +40,10 @@ GOOD_FEED_ROW = {
 }
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+def side_by_side(action: Callable, cases: Iterable) -> dict[object, Future]:
+    """Run ``action`` for all cases at once; jobs on tiny tables mostly wait. ``result()`` raises a case's failure."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(action, case) for case in cases}
 
 
 def _arrow(rows: Iterable[tuple], ddl: str) -> pa.Table:
@@ -126,7 +114,7 @@ def in_any_order(rows: Iterable[tuple]) -> list[tuple]:
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and sorted rows that DuckDB gives over a folder's tables."""
     with duckdb.connect() as database:
-        for name in DECLARED:
+        for name in filter(statement.__contains__, DECLARED):
             path = Path(data_dir, f"{name}.parquet")
             database.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         rows = database.execute(statement).fetchall()

@@ -15,8 +15,6 @@ from deedworks.operators.keyed import replace_rows, update_rows
 from deedworks.operators.ordering import exact_median, in_order, number_rows, rank_within
 from tests.support import frame, in_any_order, rows_of
 
-pytestmark = pytest.mark.usefixtures("cluster_like")
-
 
 @pytest.fixture
 def rng():
@@ -32,8 +30,8 @@ def readings(rng):
 
 
 @pytest.fixture
-def readings_frame(spark, readings):
-    return frame(spark, readings, "key string, moment bigint, value int")
+def readings_frame(cluster, readings):
+    return frame(cluster, readings, "key string, moment bigint, value int")
 
 
 def test_a_busy_key_is_cut_into_slices(readings_frame):
@@ -70,14 +68,14 @@ def test_ties_share_a_rank_across_slices(readings, readings_frame):
     assert rows_of(ranked, "moment", "rank") == sorted(expected)
 
 
-def test_exact_median(spark, rng):
+def test_exact_median(cluster, rng):
     groups = {size: [rng.randrange(1000) for _ in range(size)] for size in (1, 2, 3, 200, 301)}
     rows = [(size, index, value) for size, group in groups.items() for index, value in enumerate([*group, None])]
-    medians = exact_median(frame(spark, rows, "key int, id int, value int"), ["key"], "value", "id", "median")
+    medians = exact_median(frame(cluster, rows, "key int, id int, value int"), ["key"], "value", "id", "median")
     assert rows_of(medians) == [(size, median(group)) for size, group in groups.items()]
 
 
-def test_get_or_create_equals_looking_up_row_by_row(spark, rng):
+def test_get_or_create_equals_looking_up_row_by_row(cluster, rng):
     def key():
         return rng.choice([None, "busy", "busy", f"k{rng.randrange(60)}", f"k{rng.randrange(60)}"])
 
@@ -89,9 +87,9 @@ def test_get_or_create_equals_looking_up_row_by_row(spark, rng):
     }
     stored = [("k1", 40), ("k1", 7), ("k2", 50), ("unused", 3)]
     resolved = get_or_create(
-        frame(spark, rows, "row_seq bigint, a string, identified boolean, b string, c string"),
+        frame(cluster, rows, "row_seq bigint, a string, identified boolean, b string, c string"),
         mentions,
-        {"people": frame(spark, stored, "name string, id bigint")},
+        {"people": frame(cluster, stored, "name string, id bigint")},
         {"people": 50},
     )
 
@@ -112,12 +110,12 @@ def test_get_or_create_equals_looking_up_row_by_row(spark, rng):
     assert rows_of(resolved) == expected
 
 
-def test_updates_can_set_null_and_replacements_match_null_keys(spark):
-    table = frame(spark, [(1, "a"), (2, "b"), (None, "c")], "id int, value string")
-    assert rows_of(update_rows(table, frame(spark, [(1, None), (9, "x")], "id int, value string"), "id")) == [
+def test_updates_can_set_null_and_replacements_match_null_keys(cluster):
+    table = frame(cluster, [(1, "a"), (2, "b"), (None, "c")], "id int, value string")
+    assert rows_of(update_rows(table, frame(cluster, [(1, None), (9, "x")], "id int, value string"), "id")) == [
         (None, "c"), (1, None), (2, "b"),
     ]
-    assert rows_of(replace_rows(table, frame(spark, [(None, "n"), (9, "x")], "id int, value string"), ["id"])) == [
+    assert rows_of(replace_rows(table, frame(cluster, [(None, "n"), (9, "x")], "id int, value string"), ["id"])) == [
         (None, "n"), (1, "a"), (2, "b"), (9, "x"),
     ]
 
@@ -154,24 +152,24 @@ def path_up(parents, node):
     return path
 
 
-def test_climbing_finds_roots_and_rings(spark, parents):
+def test_climbing_finds_roots_and_rings(cluster, parents):
     paths = {node: path_up(parents, node) for node in parents}
     expected = [
         (node, path[-1], len(path) - 1) if parents[path[-1]] is None else (node, None, None)
         for node, path in paths.items()
     ]
-    assert rows_of(climb(frame(spark, parents.items(), "node bigint, parent bigint"))) == sorted(expected)
+    assert rows_of(climb(frame(cluster, parents.items(), "node bigint, parent bigint"))) == sorted(expected)
 
 
-def test_subtree_totals_count_each_node_once(spark, parents):
+def test_subtree_totals_count_each_node_once(cluster, parents):
     expected = Counter()
     for node in parents:
         expected.update(dict.fromkeys(path_up(parents, node), node % 97))
-    links = frame(spark, parents.items(), "node bigint, parent bigint").selectExpr("*", "node % 97 AS weight")
+    links = frame(cluster, parents.items(), "node bigint, parent bigint").selectExpr("*", "node % 97 AS weight")
     assert rows_of(subtree_totals(links, ["weight"])) == sorted(expected.items())
 
 
-def test_connected_components(spark, rng):
+def test_connected_components(cluster, rng):
     nodes = rng.sample(range(10**12), 400)
     edges = list(zip(nodes[:120], nodes[1:121], strict=True))
     edges += [(max(nodes[150:250]), node) for node in nodes[150:250]]
@@ -181,10 +179,10 @@ def test_connected_components(spark, rng):
         merged = groups[a] | groups[b] | {a, b}
         groups.update(dict.fromkeys(merged, merged))
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
-    assert rows_of(connected_components(frame(spark, edges, "a bigint, b bigint"))) == sorted(expected)
+    assert rows_of(connected_components(frame(cluster, edges, "a bigint, b bigint"))) == sorted(expected)
 
 
-def test_date_ranges(spark, rng):
+def test_date_ranges(cluster, rng):
     today = date(2025, 10, 1)
 
     def some_day():
@@ -192,8 +190,8 @@ def test_date_ranges(spark, rng):
 
     ranges = [(index, rng.choice("aaab"), some_day(), some_day()) for index in range(80)]
     values = [(rng.choice("aaac"), some_day(), value) for value in range(120)]
-    range_frame = frame(spark, ranges, "id int, key string, first_day date, last_day date")
-    value_frame = frame(spark, values, "key string, day date, value bigint")
+    range_frame = frame(cluster, ranges, "id int, key string, first_day date, last_day date")
+    value_frame = frame(cluster, values, "key string, day date, value bigint")
     held = {
         index: [value for value_key, day, value in values if value_key == key and first <= day <= last]
         for index, key, first, last in ranges

@@ -8,8 +8,9 @@ import pytest
 from deedworks.feed.parsing import room_counts, with_address, with_party_details
 from deedworks.functions import rounding, text, values
 from deedworks.functions.expressions import literal, project
+from deedworks.session import overridden
 from tests.awkward import NBSP
-from tests.support import frame, settings
+from tests.support import frame
 
 
 def check(spark, cases: dict, read, *columns: str) -> None:
@@ -24,7 +25,7 @@ def check_expression(spark, cases: dict, expression: str) -> None:
 
 @pytest.fixture(params=["true", "false"], autouse=True)
 def ansi_mode(spark, request):
-    with settings(spark, {"spark.sql.ansi.enabled": request.param, "spark.sql.codegen.wholeStage": "true"}):
+    with overridden(spark, {"spark.sql.ansi.enabled": request.param, "spark.sql.codegen.wholeStage": "true"}):
         yield
 
 

@@ -1,6 +1,7 @@
 """The streams end up where plain SQL over all rows does, wherever batches are cut and despite restarts."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,88 +11,79 @@ from deedworks.sources.store import Store
 from deedworks.sources.tables import ExportFolder
 from deedworks.streaming import attribution, dashboards, feed, status
 from deedworks.streaming.io import stream_table
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, rows_of, side_by_side, write_tables
 
 BY_ARRIVAL = {"status_updates": ["received_at", "update_id"]}
 
 
-@pytest.fixture
-def tables(spark, awkward_dir):
-    return ExportFolder(spark, awkward_dir)
-
-
-@pytest.fixture
-def replay(spark, awkward_dir, tmp_path):
-    """Run a job on tables sorted as given and cut into three batches. The second batch is replayed."""
-
-    def run(job, orders, data_dir=awkward_dir, **arguments):
-        store = Store(spark, str(tmp_path / "store"))
-        for index in range(3):
-            for name, order in orders.items():
-                rows = pq.read_table(f"{data_dir}/{name}.parquet").sort_by([(column, "ascending") for column in order])
-                (tmp_path / name).mkdir(exist_ok=True)
-                batch = rows[len(rows) * index // 3 : len(rows) * (index + 1) // 3]
-                pq.write_table(batch, tmp_path / name / f"{index}.parquet")
-            streams = [stream_table(spark, str(tmp_path / name), name) for name in orders]
-            job(*streams, store=store, **arguments).awaitTermination()
-            if index == 1:
-                # As if the job had died after the store's commit but before Spark's own.
-                for marker in tmp_path.glob("store/_progress/*/commits/*1*"):
-                    marker.unlink()
-        return store.snapshot()
-
-    return run
-
-
-def test_listings_close_in_any_order_of_arrival(replay, tables, awkward_dir):
-    listings = replay(feed.close_listings, {"deals": ["offer_amount"]}, listings=tables["listings"])["listings"]
+def replay(spark, job, orders, data_dir, folder):
+    """Run a job on tables sorted as given and cut into three batches, restarting it for each."""
+    store = Store(spark, str(folder / "store"))
+    for index in range(3):
+        for name, order in orders.items():
+            rows = pq.read_table(f"{data_dir}/{name}.parquet").sort_by([(column, "ascending") for column in order])
+            batch = rows[len(rows) * index // 3 : len(rows) * (index + 1) // 3]
+            (folder / name).mkdir(exist_ok=True)
+            pq.write_table(batch, folder / name / f"{index}.parquet")
+        job(*(stream_table(spark, str(folder / name), name) for name in orders), store=store).awaitTermination()
+        if index == 1:
+            # As if the job had died after the store's commit but before Spark's own: the batch is replayed.
+            for marker in folder.glob("store/_progress/*/commits/*1*"):
+                marker.unlink()
+    return store.snapshot()
+
+
+@pytest.fixture(scope="module")
+def streamed(cluster, awkward_dir, tmp_path_factory):
+    """The table that each stream keeps, after all of the awkward rows. Where order must not matter, it is odd."""
+    tables = ExportFolder(cluster, awkward_dir)
+    runs = {
+        "listings": (partial(feed.close_listings, listings=tables["listings"]), {"deals": ["offer_amount"]}),
+        "current_status": (status.track_status, BY_ARRIVAL),
+        "booked_commissions": (partial(status.book_commissions, tables=tables), BY_ARRIVAL),
+        "converted_clients": (partial(status.convert_leads, tables=tables), BY_ARRIVAL),
+        "daily_status_counts": (dashboards.count_daily_updates, BY_ARRIVAL),
+        "inquiries_by_channel": (dashboards.count_weekly_inquiries, {"leads": ["first_name"]}),
+        "rent_by_office": (partial(dashboards.total_rent_by_office, tables=tables), {"lease_payments": ["amount"]}),
+        "campaign_inquiries": (attribution.match_inquiries, {"campaigns": ["budget"], "leads": ["first_name"]}),
+    }
+    folders = {table: tmp_path_factory.mktemp(table) for table in runs}
+    outcomes = side_by_side(lambda table: replay(cluster, *runs[table], awkward_dir, folders[table]), runs)
+    return lambda table: outcomes[table].result()[table]
+
+
+@pytest.mark.parametrize(
+    "table", ["daily_status_counts", "inquiries_by_channel", "rent_by_office", "campaign_inquiries"]
+)
+def test_totals_and_matches(streamed, awkward_dir, table):
+    assert_matches_sql(streamed(table), plain_sql(table), awkward_dir)
+
+
+def test_only_closed_listings_change(cluster, streamed, awkward_dir):
+    listings = streamed("listings")
     closed = listings.where("closings > 0")
     columns = ("property_id", "closings", "closed_by", "current_status", "date_sold", "sold_price")
     assert_matches_sql(closed.select(*columns), plain_sql("listing_closings"), awkward_dir)
-    untouched = tables["listings"].join(closed, "property_id", "left_anti")
+    untouched = ExportFolder(cluster, awkward_dir)["listings"].join(closed, "property_id", "left_anti")
     assert rows_of(listings.where("closings = 0"), *untouched.columns) == rows_of(untouched)
 
 
-@pytest.mark.usefixtures("cluster_like")
-def test_current_status(replay, awkward_dir):
-    current = replay(status.track_status, BY_ARRIVAL)["current_status"]
-    assert_matches_sql(current.drop("amount", "completions"), plain_sql("current_status"), awkward_dir)
+def test_current_status(streamed, awkward_dir):
+    current = streamed("current_status").drop("amount", "completions")
+    assert_matches_sql(current, plain_sql("current_status"), awkward_dir)
 
 
-@pytest.mark.usefixtures("cluster_like")
-def test_commissions(replay, tables, awkward_dir):
-    booked = replay(status.book_commissions, BY_ARRIVAL, tables=tables)["booked_commissions"]
+def test_commissions(streamed, awkward_dir):
     statement = "SELECT * FROM ${commission_on_completion applied_updates=updates_as_they_arrived}"
-    assert_matches_sql(booked, expand(statement), awkward_dir)
+    assert_matches_sql(streamed("booked_commissions"), expand(statement), awkward_dir)
 
 
-def test_lead_conversions(replay, tables, awkward_dir):
-    clients = replay(status.convert_leads, BY_ARRIVAL, tables=tables)["converted_clients"]
+def test_lead_conversions(streamed, awkward_dir):
     statement = "SELECT * FROM ${convert_leads_to_clients applied_updates=updates_as_they_arrived}"
-    assert_matches_sql(clients.drop("update_id", "received_at"), expand(statement), awkward_dir)
-
-
-def test_daily_counts(replay, awkward_dir):
-    counts = replay(dashboards.count_daily_updates, BY_ARRIVAL)["daily_status_counts"]
-    assert_matches_sql(counts, plain_sql("daily_status_counts"), awkward_dir)
-
-
-def test_weekly_inquiries_count_late_leads_too(replay, awkward_dir):
-    counts = replay(dashboards.count_weekly_inquiries, {"leads": ["first_name"]})["inquiries_by_channel"]
-    assert_matches_sql(counts, plain_sql("inquiries_by_channel"), awkward_dir)
-
-
-def test_rent_by_office(replay, tables, awkward_dir):
-    totals = replay(dashboards.total_rent_by_office, {"lease_payments": ["payment_id"]}, tables=tables)
-    assert_matches_sql(totals["rent_by_office"], plain_sql("rent_by_office"), awkward_dir)
-
-
-def test_inquiries_match_campaigns_whichever_arrives_first(replay, awkward_dir):
-    matches = replay(attribution.match_inquiries, {"campaigns": ["budget"], "leads": ["first_name"]})
-    assert_matches_sql(matches["campaign_inquiries"], plain_sql("campaign_inquiries"), awkward_dir)
+    assert_matches_sql(streamed("converted_clients").drop("update_id", "received_at"), expand(statement), awkward_dir)
 
 
-def test_repeats_stale_updates_and_second_completions_across_batches(spark, replay, tmp_path):
+def test_repeats_stale_updates_and_second_completions_across_batches(spark, tmp_path):
     def update(number, deal, new_status, day, new_amount=None):
         return {
             "update_id": number,
@@ -110,6 +102,7 @@ def test_repeats_stale_updates_and_second_completions_across_batches(spark, repl
     ]
     deals = [{"status": "pending", "transaction_amount": 100}] * 2
     data_dir = write_tables(tmp_path / "data", status_updates=log, deals=deals, employees=[{"commission_rate": 5}])
-    store = replay(status.book_commissions, BY_ARRIVAL, data_dir, tables=ExportFolder(spark, data_dir))
+    job = partial(status.book_commissions, tables=ExportFolder(spark, data_dir))
+    store = replay(spark, job, BY_ARRIVAL, data_dir, tmp_path)
     assert rows_of(store["booked_commissions"], "transaction_id", "update_id", "total_amount") == [(2, 9, 12)]
     assert rows_of(store["deal_status"], "entity_id", "applied", "stale") == [(1, 3, 0), (2, 5, 1)]

@@ -7,40 +7,52 @@ import pytest
 
 from deedworks.changes.closings import close_listings_on_deals
 from deedworks.changes.jobs import apply_status_updates
-from deedworks.integrity import checks, repairs
-from deedworks.plain_sql import expand
+from deedworks.integrity import repairs
+from deedworks.integrity.duplicates import merge_duplicate_clients
+from deedworks.plain_sql import expand, plain_sql
 from deedworks.plans import merge
 from deedworks.schema import EXPORTS
 from deedworks.sources.tables import ExportFolder
-from tests.support import assert_matches_sql, overlay, rows_of, run_sql, write_tables
-
-
-def written(folder, table):
-    return run_sql(f"FROM {table}", folder)[1]
-
-
-@pytest.mark.parametrize(
-    "job",
-    [
-        merge.merge_offices,
-        merge.merge_employees,
-        merge.upsert_listings,
-        merge.upsert_deals,
-        repairs.apply_column_defaults,
-        repairs.delete_withdrawn_listings,
-        repairs.remove_repeated_records,
-        close_listings_on_deals,
-    ],
-)
-def test_a_job_changes_its_tables_once(spark, sample_dir, tmp_path, job):
-    job(spark, sample_dir, str(tmp_path / "first"))
-    once = overlay(tmp_path / "once", sample_dir, tmp_path / "first")
-    job(spark, once, str(tmp_path / "second"))
-    twice = overlay(tmp_path / "twice", sample_dir, tmp_path / "second")
-    names = [path.stem for path in (tmp_path / "first").iterdir()]
-    before, after, again = ([written(folder, name) for name in names] for folder in (sample_dir, once, twice))
-    assert before != after
-    assert after == again
+from tests.support import assert_matches_sql, overlay, rows_of, run_sql, side_by_side, write_tables
+
+IDEMPOTENT_JOBS = [
+    merge.merge_offices,
+    merge.merge_employees,
+    merge.upsert_listings,
+    merge.upsert_deals,
+    merge_duplicate_clients,
+    repairs.apply_column_defaults,
+    repairs.delete_withdrawn_listings,
+    repairs.remove_repeated_records,
+    close_listings_on_deals,
+]
+
+
+@pytest.fixture(scope="module")
+def folders_after(spark, awkward_dir, tmp_path_factory):
+    """The whole export folder after each run of a job on the awkward tables. Idempotent jobs run twice."""
+    jobs = [merge.load_into_stored_tables, merge.merge_clients, apply_status_updates, *IDEMPOTENT_JOBS]
+    scratch = {job: tmp_path_factory.mktemp(job.__name__) for job in jobs}
+
+    def run(job):
+        folders = [awkward_dir]
+        for number in range(2 if job in IDEMPOTENT_JOBS else 1):
+            target = scratch[job] / f"written{number}"
+            job(spark, folders[-1], str(target))
+            folders.append(overlay(scratch[job] / f"all{number}", folders[-1], target))
+        return folders[1:]
+
+    outcomes = side_by_side(run, jobs)
+    return lambda job: outcomes[job].result()
+
+
+@pytest.mark.parametrize("job", IDEMPOTENT_JOBS)
+def test_a_job_changes_the_tables_once(folders_after, awkward_dir, job):
+    before, once, twice = (
+        [run_sql(f"FROM {name}", folder) for name in EXPORTS] for folder in (awkward_dir, *folders_after(job))
+    )
+    assert before != once
+    assert once == twice
 
 
 @pytest.mark.parametrize(
@@ -51,13 +63,42 @@ def test_a_job_changes_its_tables_once(spark, sample_dir, tmp_path, job):
         (merge.merge_clients, "client_accounts", []),
         (merge.upsert_listings, "listings", ["list_price", "current_status", "updated_at"]),
         (merge.upsert_deals, "deals", ["status", "transaction_amount"]),
+        (merge.load_into_stored_tables, "deals", ["status", "transaction_amount", "commission"]),
+        (merge.load_into_stored_tables, "leases", []),
     ],
 )
-def test_a_merge_keeps_stored_rows_and_gives_unused_ids(spark, awkward_dir, tmp_path, job, table, changing):
-    job(spark, awkward_dir, str(tmp_path))
-    stored, merged = (ExportFolder(spark, folder)[table].drop(*changing) for folder in (awkward_dir, str(tmp_path)))
-    assert rows_of(merged)[: stored.count()] == rows_of(stored)
-    assert merged.count() == merged.select(EXPORTS[table].id).distinct().count() > stored.count()
+def test_a_merge_keeps_stored_rows_and_gives_unused_ids(folders_after, awkward_dir, job, table, changing):
+    columns = ", ".join(column for column in EXPORTS[table].columns if column not in changing)
+    stored, merged = (run_sql(f"SELECT {columns} FROM {table}", at)[1] for at in (awkward_dir, folders_after(job)[0]))
+    assert merged[: len(stored)] == stored
+    assert len(merged) == len({row[0] for row in merged}) > len(stored)
+
+
+@pytest.mark.parametrize(
+    "job", [merge.load_into_stored_tables, merge_duplicate_clients, repairs.delete_withdrawn_listings]
+)
+def test_a_job_makes_no_orphans(folders_after, awkward_dir, job):
+    orphans = expand("SELECT table_name, column_name, orphan_rows FROM ${check_foreign_keys}")
+    before, after = (run_sql(orphans, folder)[1] for folder in (awkward_dir, folders_after(job)[0]))
+    assert [now for was, now in zip(before, after, strict=True) if now > was] == []
+
+
+def test_the_whole_merge_repeats_no_key(folders_after, awkward_dir):
+    (merged,) = folders_after(merge.load_into_stored_tables)
+    assert run_sql(plain_sql("check_unique_keys"), merged) == run_sql(plain_sql("check_unique_keys"), awkward_dir)
+
+
+def test_merged_clients_unite_their_roles(spark, tmp_path):
+    def account(email, phone, **roles):
+        entries = [{"role_type": role, "is_active": active} for role, active in roles.items()]
+        return {"email": email, "phone": phone, "roles": entries}
+
+    accounts = [account("a@x", "1", buyer=False), account(" A@x", "2", buyer=True), account("b@x", "(2)", seller=None)]
+    data_dir = write_tables(tmp_path / "in", client_accounts=accounts, deals=[{"buyer_id": 3, "seller_id": 9}])
+    assert rows_of(merge_duplicate_clients(spark, data_dir, str(tmp_path / "out"))) == [(2, 1, 0), (3, 1, 1)]
+    out = ExportFolder(spark, str(tmp_path / "out"))
+    assert rows_of(out["client_accounts"], "client_id", "roles") == [(1, [("buyer", True), ("seller", False)])]
+    assert rows_of(out["deals"], "buyer_id", "seller_id") == [(1, 9)]
 
 
 def test_employee_numbers_continue_and_outgrow_four_digits(spark, tmp_path):
@@ -71,13 +112,6 @@ def test_employee_numbers_continue_and_outgrow_four_digits(spark, tmp_path):
     assert rows_of(merge.merge_employees(spark, data_dir), "employee_code", "employee_id") == [("A-B-10000", 6)]
 
 
-def test_the_whole_merge_adds_no_orphans_and_no_repeated_keys(spark, awkward_dir, tmp_path):
-    merge.load_into_stored_tables(spark, awkward_dir, str(tmp_path))
-    orphans = ("table_name", "column_name", "orphan_rows")
-    for check, columns in ((checks.check_foreign_keys, orphans), (checks.check_unique_keys, ())):
-        assert rows_of(check(spark, str(tmp_path)), *columns) == rows_of(check(spark, awkward_dir), *columns)
-
-
 def test_the_whole_merge_fills_the_nested_columns(spark, tmp_path):
     sold = {"status_current": "SOLD", "final_price": "1000", "closing_date": "2025-03-01"}
     crowded = ", ".join(["Nook"] * (merge.MAX_NESTED_FEATURES + 1))
@@ -118,9 +152,8 @@ def test_the_whole_merge_fills_the_nested_columns(spark, tmp_path):
     assert rows_of(table("documents"), "transaction_id", "property_id") == [(5, 1)]
 
 
-def test_status_updates_are_written_with_their_effects(spark, awkward_dir, tmp_path):
-    apply_status_updates(spark, awkward_dir, str(tmp_path))
-    out = ExportFolder(spark, str(tmp_path))
+def test_status_updates_are_written_with_their_effects(spark, folders_after, awkward_dir):
+    out = ExportFolder(spark, *folders_after(apply_status_updates))
     deals = """
         SELECT transaction_id, final.status, amount AS transaction_amount,
             coalesce(booked.total_amount, commission.total_amount) AS total_amount
@@ -138,7 +171,7 @@ def test_status_updates_are_written_with_their_effects(spark, awkward_dir, tmp_p
         "SELECT email, notes FROM client_accounts UNION ALL SELECT email, notes FROM ${convert_leads_to_clients}": (
             out["client_accounts"].dropDuplicates(["client_id"]).select("email", "notes")
         ),
-        unknown: spark.read.parquet(str(tmp_path / "unknown_updates.parquet")),
+        unknown: spark.read.parquet(f"{out.folder}/unknown_updates.parquet"),
     }
     for statement, result in expectations.items():
         assert_matches_sql(result, expand(statement), awkward_dir)
