@@ -1,4 +1,4 @@
-"""The jobs that run on a data folder, grouped by what they are for."""
+"""All jobs by name: those that run on a data folder, grouped by what they are for, and the streams."""
 
 from deedworks.changes import closings, jobs
 from deedworks.feed import clients, deals, employees, offices, parsing, properties, side_records, validation
@@ -8,6 +8,7 @@ from deedworks.plans import load, merge, preview, publish
 from deedworks.reports import amenities, market, pricing, rentals, staff
 from deedworks.reports.clients import lead_segment_conversion
 from deedworks.reports.offices import approx_office_reach
+from deedworks.streaming import attribution, dashboards, feed, status
 
 JOB_GROUPS = {
     "Inspect the feed": (
@@ -52,6 +53,7 @@ JOB_GROUPS = {
     "Check and repair": (
         checks.check_row_constraints,
         checks.check_column_domains,
+        checks.check_required_columns,
         checks.check_foreign_keys,
         checks.check_unique_keys,
         conflicts.overlapping_leases,
@@ -89,3 +91,19 @@ JOB_GROUPS = {
 }
 
 JOBS = {job.__name__: job for group in JOB_GROUPS.values() for job in group}
+
+# Stream name -> (job, the tables whose arriving files it reads).
+STREAMS = {
+    job.__name__: (job, sources)
+    for job, *sources in (
+        (feed.load_arriving_files, "deal_feed"),
+        (feed.close_listings, "deals"),
+        (status.track_status, "status_updates"),
+        (status.book_commissions, "status_updates"),
+        (status.convert_leads, "status_updates"),
+        (dashboards.count_daily_updates, "status_updates"),
+        (dashboards.count_weekly_inquiries, "leads"),
+        (dashboards.total_rent_by_office, "lease_payments"),
+        (attribution.match_inquiries, "campaigns", "leads"),
+    )
+}

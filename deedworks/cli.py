@@ -1,37 +1,47 @@
 """The command line. ``deedworks --help`` lists the commands, ``deedworks jobs`` the jobs."""
 
+import logging
 from argparse import ArgumentParser, Namespace
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import getdoc, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.catalog import JOB_GROUPS, JOBS
+from deedworks.catalog import JOB_GROUPS, JOBS, STREAMS
 from deedworks.concurrency import spread
 from deedworks.plans.load import load_deliveries, load_feed, table_counts
+from deedworks.schema import DEAL_FEED
 from deedworks.session import build_session
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.deal_files import read_deal_files, read_unnumbered_files, stream_deal_files
 from deedworks.sources.store import Store
-from deedworks.streaming.feed import load_arriving_files
-from deedworks.streaming.io import FILES_PER_BATCH
+from deedworks.sources.tables import open_tables
+from deedworks.streaming.io import FILES_PER_BATCH, stream_table
 
 _DATE_PARAMETERS = ("as_of", "load_date", "today")
 
 
 def _list_jobs() -> None:
-    for title, group in JOB_GROUPS.items():
+    for title, group in (JOB_GROUPS | {"Streams, for `watch`": [job for job, _ in STREAMS.values()]}).items():
         print(f"\n{title}")
         for job in group:
             print(f"  {job.__name__:<30}{getdoc(job).splitlines()[0].replace('``', '')}")
 
 
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in signature(job).parameters
+
+
+def _arguments(job: Callable, business_date: date, **offered: object) -> dict:
+    """Those of the offered arguments that the job takes, with the business date under whichever name it uses."""
+    offered |= dict.fromkeys(_DATE_PARAMETERS, business_date)
+    return {name: value for name, value in offered.items() if _takes(job, name)}
+
+
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     job = JOBS[options.job]
-    offered = dict.fromkeys(_DATE_PARAMETERS, options.date) | {"target": options.target}
-    taken = {name: value for name, value in offered.items() if name in signature(job).parameters}
-    return job(spark, options.data, **taken)
+    return job(spark, options.data, **_arguments(job, options.date, target=options.target))
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -49,8 +59,16 @@ def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
-    feed = stream_deal_files(spark, options.source, FILES_PER_BATCH)
-    load_arriving_files(feed, Store(spark, options.store), options.date, options.every).awaitTermination()
+    job, sources = STREAMS[options.stream]
+    streams = [
+        stream_deal_files(spark, f"{options.inbox}/{name}", FILES_PER_BATCH)
+        if name == DEAL_FEED.name
+        else stream_table(spark, f"{options.inbox}/{name}", name)
+        for name in sources
+    ]
+    tables = open_tables(spark, options.data) if options.data else None
+    arguments = _arguments(job, options.date, store=Store(spark, options.store), tables=tables, every=options.every)
+    job(*streams, **arguments).awaitTermination()
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -67,7 +85,7 @@ def _compact(spark: SparkSession, options: Namespace) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="deedworks", description="Spark jobs for a property brokerage.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the jobs that `run` offers")
+    commands.add_parser("jobs", help="list the jobs for `run` and the streams for `watch`")
 
     def command(name: str, action, summary: str, *positionals: str) -> ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
@@ -87,7 +105,11 @@ def _parser() -> ArgumentParser:
     load.add_argument("--strict", action="store_true", help="enforce every declared constraint")
     load.add_argument("--unnumbered", action="store_true", help="the files have no row_seq and file_date")
     command("catch-up", _catch_up, "load the delivery subfolders that the store's ledger lacks", "source", "store")
-    watch = command("watch", _watch, "load deal files as they arrive", "source", "store")
+    watch = command("watch", _watch, "keep a store current as files arrive in <inbox>/<table>")
+    watch.add_argument("stream", choices=STREAMS, metavar="stream")
+    watch.add_argument("inbox")
+    watch.add_argument("store")
+    watch.add_argument("--data", help="the export folder or store in which the stream looks things up")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '1 minute'")
     command("query", _query, "run Spark SQL on the tables of a store", "store", "sql")
     command("compact", _compact, "rewrite a store's tables and list the folders that are no longer needed", "store")
@@ -101,8 +123,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "jobs":
         _list_jobs()
         return
-    if options.command == "run" and options.target and "target" not in signature(JOBS[options.job]).parameters:
+    if options.command == "run" and options.target and not _takes(JOBS[options.job], "target"):
         parser.error(f"{options.job} writes no tables; use --save to keep its result")
+    if options.command == "watch" and not options.data and _takes(STREAMS[options.stream][0], "tables"):
+        parser.error(f"{options.stream} needs --data")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = options.action(SparkSession.getActiveSession() or build_session(), options)
     if result is not None and options.save:
         result.write.parquet(options.save)

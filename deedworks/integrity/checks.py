@@ -1,7 +1,7 @@
 """Finding rows that break the constraints declared in ``deedworks.schema``.
 
-Each check scans a table once, however many of its columns are checked, and combines repeated values
-before anything is shuffled.
+The checks cover the ten tables of an export folder or all flat tables of a store. Each scans a table once,
+however many of its columns are checked, and combines repeated values before anything is shuffled.
 """
 
 from collections.abc import Callable, Iterable
@@ -9,30 +9,30 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import inline_table, literal, named, one_of, project
-from deedworks.operators.keyed import union_all
-from deedworks.schema import EXPORTS, Field, Table
-from deedworks.sources.tables import Tables, open_tables
+from deedworks.operators.keyed import union_all, union_padded
+from deedworks.schema import CLIENT_ROLES, Field, Table
+from deedworks.sources.tables import open_tables
 
+Stored = list[tuple[Table, DataFrame]]
 
-def _unpivot(tables: Tables, names: str, cells: Callable[[Table], Iterable[tuple[str, ...]]]) -> DataFrame:
+
+def _unpivot(stored: Stored, names: str, cells: Callable[[Table], Iterable[tuple[str, ...]]]) -> DataFrame:
     """Every row of every table once per tuple of expressions that ``cells`` gives for the table.
 
     The columns are ``table_name``, ``row_id`` and ``names``.
     """
     frames = []
-    for table in EXPORTS.values():
+    for table, rows in stored:
         if entries := [", ".join(cell) for cell in cells(table)]:
             stacked = f"stack({len(entries)}, {', '.join(entries)}) AS ({names})"
-            frames.append(
-                tables[table.name].selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", stacked)
-            )
+            frames.append(rows.selectExpr(f"'{table.name}' AS table_name", f"{table.id} AS row_id", stacked))
     return union_all(frames)
 
 
 def check_row_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored row and row check that it breaks. As in SQL, a check that is null is not broken."""
     verdicts = _unpivot(
-        open_tables(spark, data_dir),
+        open_tables(spark, data_dir).as_stored(),
         "rule, holds",
         lambda table: ((literal(rule), f"({condition})") for rule, condition in table.checks.items()),
     )
@@ -49,7 +49,7 @@ def _domain_cell(column: Field) -> tuple[str, str, str]:
 def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per text column that holds values outside its value list or over its length."""
     values = _unpivot(
-        open_tables(spark, data_dir),
+        open_tables(spark, data_dir).as_stored(),
         "column_name, rule, bad_value",
         lambda table: (_domain_cell(column) for column in table.fields if column.values or column.length),
     )
@@ -60,14 +60,32 @@ def check_column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _gap_cell(column: Field) -> tuple[str, str, str]:
+    return literal(column.name), f"{column.name} IS NULL", f"{column.name} = ''" if column.type == "string" else "false"
+
+
+def check_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per required column that has nulls, or empty text standing in for a value."""
+    gaps = _unpivot(
+        open_tables(spark, data_dir).as_stored(),
+        "column_name, is_null, is_empty",
+        lambda table: (_gap_cell(column) for column in table.fields if column.required),
+    )
+    return (
+        gaps.where("is_null OR is_empty")
+        .groupBy("table_name", "column_name")
+        .agg(*named(null_rows="count_if(is_null)", empty_rows="count_if(is_empty)", first_row_id="min(row_id)"))
+    )
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per reference between tables, clean ones too, counting the values that point at no row."""
-    tables = open_tables(spark, data_dir)
-    links = [(table.name, link.name, link.parent) for table in EXPORTS.values() for link in table.links]
+    stored = open_tables(spark, data_dir).as_stored()
+    links = [(table.name, link.name, link.parent) for table, _ in stored for link in table.links]
     link_columns = ("table_name", "column_name", "parent_table")
     references = (
         _unpivot(
-            tables,
+            stored,
             "column_name, parent_table, id",
             lambda table: ((literal(link.name), literal(link.parent), link.name) for link in table.links),
         )
@@ -75,15 +93,16 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*link_columns, "id")
         .agg(*named(uses="count(*)", first_row_id="min(row_id)"))
     )
+    parents = {parent for _, _, parent in links}
     ids = union_all(
-        project(tables[parent], parent_table=literal(parent), id=EXPORTS[parent].id, found="true")
-        for parent in sorted({parent for _, _, parent in links})
+        project(rows, parent_table=literal(table.name), id=table.id, found="true")
+        for table, rows in stored
+        if table.name in parents
     )
     # One weightless row per link keeps a link in the report even if its column is all null.
     unused = project(inline_table(spark, links, **dict.fromkeys(link_columns, "string")), "*", uses="0L", found="true")
     return (
-        references.join(ids, ["parent_table", "id"], "left")
-        .unionByName(unused, allowMissingColumns=True)
+        union_padded(references.join(ids, ["id", "parent_table"], "left"), unused)
         .groupBy(*link_columns)
         .agg(
             *named(
@@ -96,18 +115,27 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _held_roles(stored: Stored) -> DataFrame:
+    """``client_id`` and ``role_type`` of at least those roles that might repeat."""
+    frames = {table.name: rows for table, rows in stored}
+    if CLIENT_ROLES.name in frames:
+        return frames[CLIENT_ROLES.name]
+    repeating = frames["client_accounts"].where("array_size(array_distinct(roles.role_type)) < array_size(roles)")
+    return repeating.selectExpr("client_id", "explode(roles.role_type) AS role_type")
+
+
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per business key that occurs more than once, and per role that a client holds more than once."""
-    tables = open_tables(spark, data_dir)
+    stored = open_tables(spark, data_dir).as_stored()
     keys = _unpivot(
-        tables,
+        stored,
         "column_name, key_value",
-        lambda table: ((literal(column.name), column.name) for column in table.fields if column.unique),
+        lambda table: ((literal(column.name), f"string({column.name})") for column in table.fields if column.unique),
     )
-    repeating = tables["client_accounts"].where("array_size(array_distinct(roles.role_type)) < array_size(roles)")
+    (clients,) = (table.name for table, _ in stored if table.id == "client_id")
     roles = project(
-        repeating.selectExpr("client_id", "explode(roles.role_type) AS role_type"),
-        table_name="'client_accounts'",
+        _held_roles(stored),
+        table_name=literal(clients),
         row_id="client_id",
         column_name="'roles'",
         key_value="client_id || ':' || role_type",

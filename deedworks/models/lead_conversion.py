@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import first_label, midnight, project
-from deedworks.models.linear import TRAINING_CUTOFF, traits, with_prediction
+from deedworks.models.linear import TRAINING_CUTOFF, traits, with_probability
 from deedworks.reports.clients import BUDGET_BAND
 from deedworks.sources.tables import open_tables
 
@@ -28,4 +28,4 @@ def lead_conversion_model(spark: SparkSession, data_dir: str, cutoff: date = TRA
             **{f"lacks_{column}": f"{column} IS NULL" for column in ("budget_min", "email", "phone", "property_id")},
         ),
     )
-    return project(with_prediction(leads, "binomial", "traits"), "lead_id", "subset", "label", probability="prediction")
+    return project(with_probability(leads, "traits"), "lead_id", "subset", "label", probability="prediction")

@@ -1,12 +1,19 @@
-"""The generalised linear model that all predictions share."""
+"""The linear models that all predictions share.
 
-from collections.abc import Sequence
+Both functions learn ``label`` from the rows whose ``subset`` is ``train`` and add a ``prediction`` to every
+row. Their inputs are ``words``, an array of traits that a row either has or lacks, and ``numbers`` of about
+unit size. Unseen words are ignored and null numbers count as zero.
+"""
+
+from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Model, Pipeline, Predictor
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import extend, project
 from deedworks.sources.scratch import checkpoint_with
@@ -18,39 +25,52 @@ MAX_TRAITS = 1000
 # The ridge penalty, expressed as the weight of so many training rows.
 PRIOR_ROWS = 4.0
 
-_TRAINING = "subset = 'train'"
-
 
 def traits(**values: str) -> str:
     """An array of ``name=value`` words, one per keyword. A null value is a trait of its own."""
     return "array(" + ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in values.items()) + ")"
 
 
-def with_prediction(rows: DataFrame, family: str, words: str, numbers: Sequence[str] = ()) -> DataFrame:
-    """Learn ``label`` from the rows whose ``subset`` is ``train``, and add a ``prediction`` to every row.
+def _with_score(rows: DataFrame, words: str, vocabulary: list[str], numbers: Iterable[str], model: Model) -> DataFrame:
+    """Add the model's linear ``_score`` as a plain expression, so that executors need neither vectors nor the model."""
+    weights = model.coefficients.toArray().tolist()
+    word_weights, number_weights = weights[: len(vocabulary)], weights[len(vocabulary) :]
+    terms = [
+        f"{model.intercept}D",
+        f"aggregate(array_distinct({words}), 0D, (score, word) -> score + coalesce(_weights[word], 0))",
+        *(f"{weight}D * {number}" for weight, number in zip(number_weights, numbers, strict=True)),
+    ]
+    # The words come from the data, so they travel as values and never as SQL text.
+    weighted = rows.withColumn("_weights", F.map_from_arrays(F.lit(vocabulary), F.lit(word_weights)))
+    return project(weighted, "* EXCEPT (_weights)", _score=" + ".join(terms))
 
-    Fitting takes one pass over the training rows for the ``gaussian`` family and a handful for
-    ``binomial``. Unseen words are ignored. With nothing to learn from, every row gets the same guess.
 
-    :param words: an array of words, each of which a row either has or lacks.
-    :param numbers: numeric inputs of about unit size; nulls count as zero.
-    """
-    inputs = {f"_number_{index}": f"coalesce(CAST({number} AS DOUBLE), 0)" for index, number in enumerate(numbers)}
-    examples, labels = checkpoint_with(
-        project(rows, "*", _words=words, **inputs),
-        **{measure: f"{measure}(IF({_TRAINING}, label, NULL))" for measure in ("count", "min", "max")},
+def _predict(rows: DataFrame, words: str, numbers: Sequence[str], learner: Predictor, prediction: str) -> DataFrame:
+    inputs = {f"number_{index}": f"coalesce(CAST({number} AS DOUBLE), 0)" for index, number in enumerate(numbers)}
+    examples = project(rows.where("subset = 'train'"), "label", words=words, **inputs)
+    # Equal examples fold into one weighted row, so the passes of the fit go over distinct examples only.
+    training, labels = checkpoint_with(
+        examples.groupBy(*examples.columns).count(), rows="sum(count)", lowest="min(label)", highest="max(label)"
     )
-    if labels["min"] == labels["max"]:
-        guess = labels["min"] if labels["count"] else 0.5
-        return extend(examples, prediction=f"double({guess})").selectExpr(*rows.columns, "prediction")
-
-    pipeline = Pipeline(
-        stages=[
-            CountVectorizer(inputCol="_words", outputCol="_traits", vocabSize=MAX_TRAITS, binary=True),
-            VectorAssembler(inputCols=["_traits", *inputs], outputCol="_features"),
-            GeneralizedLinearRegression(
-                featuresCol="_features", family=family, regParam=PRIOR_ROWS / labels["count"], tol=1e-3
-            ),
-        ]
-    )
-    return pipeline.fit(examples.where(_TRAINING)).transform(examples).selectExpr(*rows.columns, "prediction")
+    if labels["lowest"] == labels["highest"]:
+        # With one outcome or none there is nothing to learn, and every row gets the same guess.
+        return extend(rows, prediction=f"double({labels['lowest'] if labels['rows'] else 0.5})")
+
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="traits", vocabSize=MAX_TRAITS, binary=True),
+        VectorAssembler(inputCols=["traits", *inputs], outputCol="features"),
+        learner.setParams(weightCol="count", regParam=PRIOR_ROWS / labels["rows"]),
+    ]
+    vectorizer, _, model = Pipeline(stages=stages).fit(training).stages
+    scored = _with_score(rows, words, vectorizer.vocabulary, inputs.values(), model)
+    return project(scored, "* EXCEPT (_score)", prediction=prediction)
+
+
+def with_probability(rows: DataFrame, words: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """Predict the chance that ``label`` is 1, by logistic regression."""
+    return _predict(rows, words, numbers, LogisticRegression(tol=1e-4), "1 / (1 + exp(-_score))")
+
+
+def with_estimate(rows: DataFrame, words: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """Predict ``label`` by ridge regression, which is solved in one pass."""
+    return _predict(rows, words, numbers, GeneralizedLinearRegression(family="gaussian"), "_score")

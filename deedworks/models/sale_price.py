@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import extend, first_label, literal, named, project
-from deedworks.models.linear import TRAINING_CUTOFF, traits, with_prediction
+from deedworks.models.linear import TRAINING_CUTOFF, traits, with_estimate
 from deedworks.operators.keyed import lookup
 from deedworks.rules import PRICED_SALE
 from deedworks.sources.scratch import checkpoint
@@ -54,7 +54,8 @@ def sale_price_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING
     """
     tables = open_tables(spark, data_dir)
     numbers = ["5 * ln(square_footage / 1500)", "bedrooms - 2", "bathrooms - 2", "(year_built - 1980) / 30"]
-    homes = with_prediction(_examples(tables["listings"], tables["deals"], cutoff), "gaussian", "traits", numbers)
+    homes = with_estimate(_examples(tables["listings"], tables["deals"], cutoff), "traits", numbers)
+    homes = checkpoint(homes.drop("traits", *_PLAUSIBLE))
     residuals = checkpoint(
         homes.where("subset = 'train'")
         .groupBy("state", "city", "zip_code")

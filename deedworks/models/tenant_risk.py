@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import literal, named, project
-from deedworks.models.linear import TRAINING_CUTOFF, traits, with_prediction
+from deedworks.models.linear import TRAINING_CUTOFF, traits, with_probability
 from deedworks.sources.tables import open_tables
 
 
@@ -34,10 +34,7 @@ def tenant_risk_model(spark: SparkSession, data_dir: str, cutoff: date = TRAININ
         subset=f"IF(payment_date < {literal(cutoff)}, 'train', 'test')",
         label="int(status = 'failed')",
     )
-    scored = with_prediction(
-        with_payment_history(payments),
-        "binomial",
-        traits(method="payment_method"),
-        ["ln(failed + 1)", "ln(paid + 4)"],
-    )
+    # A weighted difference of these two is the log odds of the renter's own, smoothed, failure rate.
+    record = ["ln(failed + 1)", "ln(paid + 4)"]
+    scored = with_probability(with_payment_history(payments), traits(method="payment_method"), record)
     return project(scored, "payment_id", "renter_id", "subset", "label", probability="prediction")

@@ -68,6 +68,22 @@ def _records(mentioned: DataFrame, known: list[DataFrame]) -> DataFrame:
     return places.agg(*named(key="max(key)", forced="max(forced)"))
 
 
+def _with_new_ids(records: DataFrame, last_ids: list[int]) -> DataFrame:
+    """Fill in the missing ids, counting on from each kind's last id, and flag those records as ``creates``."""
+    kinds = range(len(last_ids))
+    # New records sort first, kind by kind, so one running number serves all once each kind's start is known.
+    ordered = in_order(
+        records,
+        [],
+        [f"IF(id IS NULL, kind, {len(kinds)})", "row_seq", "second"],
+        **{f"new_{kind}": f"count_if(id IS NULL AND kind = {kind})" for kind in kinds},
+    )
+    starts = accumulate((ordered.seen[f"new_{kind}"] for kind in kinds[:-1]), initial=0)
+    shifts = ", ".join(f"{last_id - start}L" for last_id, start in zip(last_ids, starts, strict=True))
+    numbered = ordered.with_numbers("number").result()
+    return extend(numbered, creates="id IS NULL", id=f"coalesce(id, number + array({shifts})[kind])")
+
+
 def get_or_create(
     rows: DataFrame, mentions: Mapping[str, Mention], known: Mapping[str, DataFrame], last_ids: Mapping[str, int]
 ) -> DataFrame:
@@ -80,34 +96,23 @@ def get_or_create(
     :param known: by table, its stored records as two columns, key and id.
     :return: ``row_seq``, and for each mention the id and ``creates_<name>``, true on the row that creates it.
     """
+    # In the data a mention is known by its table's number, `kind`, and whether it is the row's `second` of it.
     tables = list(dict.fromkeys(mention.table for mention in mentions.values()))
     seats: dict[str, tuple[int, bool]] = {}
+    cells = []
     for name, mention in mentions.items():
         kind = tables.index(mention.table)
-        seats[name] = (kind, (kind, False) in seats.values())
-    cells = ", ".join(f"{seats[name][0]}, {seats[name][1]}, {it.key}, {it.reuse}" for name, it in mentions.items())
-    mentioned = rows.selectExpr("row_seq", f"stack({len(mentions)}, {cells}) AS (kind, second, key, reuse)")
+        second = (kind, False) in seats.values()
+        seats[name] = kind, second
+        cells.append(f"{kind}, {second}, {mention.key}, {mention.reuse}")
+    mentioned = rows.selectExpr("row_seq", f"stack({len(cells)}, {', '.join(cells)}) AS (kind, second, key, reuse)")
     mentioned = mentioned.where("key IS NOT NULL")
-    stored = [project(keys.toDF("key", "id"), "*", kind=str(tables.index(table))) for table, keys in known.items()]
-
-    # New records sort first, table by table, so one running number serves all once each table's start is known.
-    ordered = in_order(
-        _records(mentioned, stored),
-        [],
-        [f"IF(id IS NULL, kind, {len(tables)})", "row_seq", "second"],
-        **{table: f"count_if(id IS NULL AND kind = {kind})" for kind, table in enumerate(tables)},
-    )
-    starts = accumulate((ordered.seen[table] for table in tables), initial=0)
-    shifts = ", ".join(f"{last_ids.get(table, 0) - start}L" for table, start in zip(tables, starts, strict=False))
-    records = project(
-        ordered.with_numbers("number").rows,
-        "kind", "key", "row_seq", "second", "forced",
-        creates="id IS NULL",
-        id=f"coalesce(id, number + array({shifts})[kind])",
-    )
 
+    stored = [project(keys.toDF("key", "id"), "*", kind=str(tables.index(table))) for table, keys in known.items()]
+    records = _with_new_ids(_records(mentioned, stored), [last_ids.get(table, 0) for table in tables])
     by_key = project(records, "kind", "key", "id", creator="IF(creates, struct(row_seq, second), NULL)")
     found = extend(mentioned.where("reuse").join(by_key, ["kind", "key"]), creates="creator <=> (row_seq, second)")
+
     columns = {}
     for name, (kind, second) in seats.items():
         columns[name] = f"max(IF(kind = {kind} AND second = {second}, id, NULL))"

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import inline_table, literal, named, project
@@ -23,11 +23,6 @@ def union_padded(*frames: DataFrame) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), frames)
 
 
-def same_keys(keys: Sequence[str], left: str, right: str) -> Column:
-    """Join condition between two aliased frames under which null keys match each other."""
-    return F.expr(" AND ".join(f"{left}.{key} <=> {right}.{key}" for key in keys))
-
-
 def top_rows_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """The first ``count`` rows of each key.
 
@@ -78,9 +73,9 @@ def lowest_ids(table: DataFrame, key: str, id_column: str) -> DataFrame:
 
 
 def replace_rows(table: DataFrame, newer: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All ``newer`` rows, and the rows of ``table`` whose key is not among them."""
-    kept = table.alias("old").join(newer.selectExpr(*keys).alias("new"), same_keys(keys, "old", "new"), "left_anti")
-    return kept.unionByName(newer)
+    """All ``newer`` rows, and the rows of ``table`` whose key is not among them. Null keys match each other."""
+    same_key = F.expr(" AND ".join(f"old.{key} <=> new.{key}" for key in keys))
+    return table.alias("old").join(newer.selectExpr(*keys).alias("new"), same_key, "left_anti").unionByName(newer)
 
 
 def update_rows(table: DataFrame, changes: DataFrame, key: str, how: str = "left") -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import extend, named, project
-from deedworks.operators.keyed import same_keys
 from deedworks.sources.scratch import checkpoint_with
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+# A key is the last one in each of its earlier slices, or it would not continue after them.
+_EARLIER_SLICES = f"PARTITION BY _key ORDER BY _slice {_EARLIER}"
 # monotonically_increasing_id() keeps a row's position within its partition in the lower 33 bits.
 _POSITION_MASK = 2**33 - 1
 
@@ -35,41 +36,47 @@ class Ordered:
         return self.seen["_last_slice"] + 1
 
     @property
-    def _inside(self) -> str:
-        return f"PARTITION BY _slice, {', '.join(self.keys)}"
+    def _key(self) -> str:
+        return f"struct({', '.join(self.keys)})"
 
     @property
-    def _across(self) -> str:
-        return f"PARTITION BY {', '.join(self.keys)}"
+    def _inside(self) -> str:
+        return f"PARTITION BY _slice, {', '.join(self.keys)}"
 
     def _by_slice(self) -> DataFrame:
         """The rows with one slice per task, in a way that Spark knows, since a checkpoint forgets it."""
         return self.rows.repartitionById(self.slices, "_slice") if self.slices > 1 else self.rows
 
+    def _at_edge(self, extreme: str, value: str) -> str:
+        """Aggregate over a slice: the ``max`` of ``value`` under its last key, or the ``min`` under its first."""
+        return f"{extreme}(named_struct('key', {self._key}, 'value', {value})).value"
+
     def _with_carry(self, rows: DataFrame, per_slice: dict[str, str], carried: dict[str, str]) -> DataFrame:
-        """Add ``_carry``, computed over the slices of the row's key, to the rows of keys that span slices."""
-        summaries = self.rows.groupBy("_slice", *self.keys).agg(*named(**per_slice))
-        summaries = project(summaries, "_slice", *self.keys, **carried, _spans=f"count(*) OVER ({self._across})")
-        carry = project(summaries.where("_spans > 1"), "_slice", *self.keys, _carry=f"struct({', '.join(carried)})")
-        # Only the first and the last key of a slice can span: at most two rows per slice are broadcast.
-        condition = same_keys(["_slice", *self.keys], "own", "other")
-        joined = rows.alias("own").join(F.broadcast(carry).alias("other"), condition, "left")
-        return joined.selectExpr("own.*", "_carry")
+        """Add ``_carry`` to the rows of each slice's first and last key; no other key can span slices.
+
+        :param per_slice: aggregates over each slice.
+        :param carried: window expressions over those, for the slices that begin or end with a ``_key``.
+        """
+        ends = self.rows.groupBy("_slice").agg(
+            *named(_first=f"min({self._key})", _last=f"max({self._key})", **per_slice)
+        )
+        edges = ends.selectExpr("*", "explode(array_distinct(array(_first, _last))) AS _key")
+        carry = project(project(edges, "_slice", "_key", **carried), _carry="struct(*)")
+        # At most two rows per slice are broadcast, whatever the size of the data.
+        return rows.join(F.broadcast(carry), F.expr(f"_slice = _carry._slice AND {self._key} = _carry._key"), "left")
 
     def with_earlier_max(self, **values: str) -> "Ordered":
         """Add the largest of each value among the key's earlier rows, null if there is none.
 
         A struct that starts with ``_rank`` makes this "the latest earlier row", like ``lag``.
         """
-        rows = extend(
-            self._by_slice(),
-            **{name: f"max({value}) OVER ({self._inside} ORDER BY _rank {_EARLIER})" for name, value in values.items()},
-        )
+        earlier = f"OVER ({self._inside} ORDER BY _rank {_EARLIER})"
+        rows = extend(self._by_slice(), **{name: f"max({value}) {earlier}" for name, value in values.items()})
         if self.slices > 1:
             rows = self._with_carry(
                 rows,
-                {name: f"max({value})" for name, value in values.items()},
-                {name: f"max({name}) OVER ({self._across} ORDER BY _slice {_EARLIER})" for name in values},
+                {name: self._at_edge("max", value) for name, value in values.items()},
+                {name: f"max({name}) OVER ({_EARLIER_SLICES})" for name in values},
             )
             rows = extend(rows, **{name: f"greatest({name}, _carry.{name})" for name in values}).drop("_carry")
         return replace(self, rows=rows)
@@ -84,10 +91,13 @@ class Ordered:
         if self.slices > 1:
             rows = self._with_carry(
                 rows,
-                {"_size": "count(*)"},
                 {
-                    "earlier": f"sum(_size) OVER ({self._across} ORDER BY _slice {_EARLIER})",
-                    "total": f"sum(_size) OVER ({self._across})",
+                    "first_size": f"1 - {self._at_edge('min', '-_rank')} - min(_rank)",
+                    "last_size": f"1 + {self._at_edge('max', '-_rank')} + max(_rank)",
+                },
+                {
+                    "earlier": f"sum(last_size) OVER ({_EARLIER_SLICES})",
+                    "total": "sum(IF(_key = _last, last_size, first_size)) OVER (PARTITION BY _key)",
                 },
             )
             rows = extend(

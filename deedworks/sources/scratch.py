@@ -12,7 +12,11 @@ from deedworks.sources.files import shared_folder, working_folder
 
 
 def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
-    """Have aggregates computed on the side by whichever action consumes the rows."""
+    """Have aggregates computed on the side by the action that consumes the rows.
+
+    Make this the last step before a write or checkpoint. Only in a job's final stage does Spark count
+    each partition once, however often its task is retried.
+    """
     observation = Observation()
     return rows.observe(observation, *named(**aggregates)), observation
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import named
-from deedworks.schema import DEAL_FEED, EXPORT_NAMES, EXPORTS, NESTED_COMMISSION, STATUS_UPDATES
+from deedworks.schema import DEAL_FEED, EXPORT_NAMES, EXPORTS, NESTED_COMMISSION, STATUS_UPDATES, TABLES, Table
 from deedworks.sources.files import target_or_trial
 from deedworks.sources.store import Snapshot, Store
 
@@ -23,6 +23,10 @@ class Tables(ABC):
     def __getitem__(self, name: str) -> DataFrame:
         """A table in its export shape."""
 
+    @abstractmethod
+    def as_stored(self) -> list[tuple[Table, DataFrame]]:
+        """The business tables in the shape in which they lie there, each with its declaration."""
+
     @abstractmethod
     def listing_features(self, featureless: bool = False) -> DataFrame:
         """Each listing once per feature. With ``featureless``, one without any appears once, with nulls."""
@@ -41,6 +45,9 @@ class ExportFolder(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         return self.spark.read.schema(DECLARED[name].ddl).parquet(self._path(name))
 
+    def as_stored(self) -> list[tuple[Table, DataFrame]]:
+        return [(table, self[name]) for name, table in EXPORTS.items()]
+
     def listing_features(self, featureless: bool = False) -> DataFrame:
         entries = "inline_outer(features)" if featureless else "inline(features)"
         return self["listings"].selectExpr("* EXCEPT (features)", entries)
@@ -82,6 +89,10 @@ class StoreTables(Tables):
             rows = rows.join(self.snapshot[child].groupBy(table.id).agg(*named(**column)), table.id, "left")
         return rows.selectExpr(*table.columns)
 
+    def as_stored(self) -> list[tuple[Table, DataFrame]]:
+        declared = ((TABLES.get(_MODEL_NAMES.get(name, name)), name) for name in self.snapshot.tables)
+        return [(table, self.snapshot[name]) for table, name in declared if table]
+
     def listing_features(self, featureless: bool = False) -> DataFrame:
         features = self.snapshot["property_features"].select("property_id", *_FEATURE_FIELDS)
         return self._flat("listings").join(features, "property_id", "left" if featureless else "inner")

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.changes.closings import closing_rows, last_closings
+from deedworks.concurrency import spread
 from deedworks.functions.expressions import extend
 from deedworks.operators.keyed import only_keys_of, update_rows
 from deedworks.plans.load import write_batch
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.scratch import checkpoint
 from deedworks.sources.store import Draft, Store
+from deedworks.sources.tables import Tables
 from deedworks.streaming.io import write_to_store
 
 
@@ -24,15 +26,15 @@ def load_arriving_files(
     """
 
     def load(batch: DataFrame, draft: Draft) -> dict:
-        return write_batch(draft, batch, load_date, "stream")
+        return write_batch(draft, spread(batch), load_date, "stream")
 
     return write_to_store(feed, store, "feed_load", load, every)
 
 
 def close_listings(
-    deals: DataFrame, listings: DataFrame, store: Store, today: date = BUSINESS_DATE, every: str | None = None
+    deals: DataFrame, tables: Tables, store: Store, today: date = BUSINESS_DATE, every: str | None = None
 ) -> StreamingQuery:
-    """Keep a copy of ``listings`` in the store, marked sold or rented as completed deals arrive.
+    """Keep a copy of the ``listings`` in the store, marked sold or rented as completed deals arrive.
 
     The copy also counts each listing's ``closings`` and names the deal it is ``closed_by``. The highest
     deal id wins, so the order of arrival does not matter.
@@ -40,7 +42,7 @@ def close_listings(
 
     def close(batch: DataFrame, draft: Draft) -> None:
         if "listings" not in draft:
-            draft.overwrite("listings", extend(listings, closings="0L", closed_by="CAST(NULL AS BIGINT)"))
+            draft.overwrite("listings", extend(tables["listings"], closings="0L", closed_by="CAST(NULL AS BIGINT)"))
         arrived = closing_rows(batch)
         affected = checkpoint(only_keys_of(draft["listings"], arrived, ["property_id"]))
         earlier = affected.where("closings > 0").selectExpr(*arrived.columns)

@@ -4,21 +4,35 @@ import csv
 
 import pytest
 
-from deedworks.catalog import JOBS
+from deedworks.catalog import JOBS, STREAMS
 from deedworks.cli import main
 from deedworks.schema import FEED_FIELDS
-from tests.support import GOOD_FEED_ROW, rows_of
+from deedworks.sources.store import Store
+from tests.support import GOOD_FEED_ROW, rows_of, table_frame, write_tables
 
 
 def test_every_job_is_listed(capsys):
     main(["jobs"])
-    assert set(JOBS) <= set(capsys.readouterr().out.split())
+    assert {*JOBS, *STREAMS} <= set(capsys.readouterr().out.split())
 
 
-def test_a_target_is_refused_for_a_job_that_writes_nothing(capsys):
+@pytest.mark.parametrize(
+    ("command", "advice"),
+    [("run campaign_roi data --target out", "use --save"), ("watch book_commissions inbox store", "needs --data")],
+)
+def test_arguments_that_do_not_fit_the_job_are_refused(capsys, command, advice):
     with pytest.raises(SystemExit):
-        main(["run", "campaign_roi", "data", "--target", "out"])
-    assert "--save" in capsys.readouterr().err
+        main(command.split())
+    assert advice in capsys.readouterr().err
+
+
+def test_watch_and_compact(spark, tmp_path, capsys):
+    data_dir, store = write_tables(tmp_path / "data", leases=[{}], listings=[{}]), str(tmp_path / "store")
+    table_frame(spark, "lease_payments", {"amount": 900}).write.parquet(str(tmp_path / "inbox" / "lease_payments"))
+    main(["watch", "total_rent_by_office", str(tmp_path / "inbox"), store, "--data", data_dir])
+    main(["compact", store])
+    assert "rent_by_office/v1-" in capsys.readouterr().out
+    assert rows_of(Store(spark, store).snapshot()["rent_by_office"], "office_id", "rental_income") == [(1, 900)]
 
 
 def test_load_a_spreadsheet_then_query_and_report(spark, tmp_path, capsys):

@@ -17,7 +17,7 @@ from deedworks.reports.pricing import approx_price_quantiles
 from tests.support import frame, rows_of, run_sql, write_tables
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+@pytest.fixture(params=["large_dir", "awkward_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -44,6 +44,11 @@ def test_price_quantiles(spark, data_dir):
             assert min(abs(place - share * len(prices)) for place in places) <= 1 + len(prices) / 1000
 
 
+@pytest.fixture(params=["sample_dir", "large_dir"])
+def training_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def held_out_ranking(scored) -> float:
     """The share of test pairs in which the positive row outscores the negative one."""
     positives, negatives = (
@@ -54,12 +59,12 @@ def held_out_ranking(scored) -> float:
 
 
 @pytest.mark.parametrize(("model", "at_least"), [(lead_conversion_model, 0.68), (tenant_risk_model, 0.64)])
-def test_classifiers_rank_held_out_rows(spark, sample_dir, model, at_least):
-    assert held_out_ranking(model(spark, sample_dir).collect()) >= at_least
+def test_classifiers_rank_held_out_rows(spark, training_dir, model, at_least):
+    assert held_out_ranking(model(spark, training_dir).collect()) >= at_least
 
 
-def test_prices_beat_the_median_on_held_out_sales(spark, sample_dir):
-    valued = sale_price_model(spark, sample_dir).collect()
+def test_prices_beat_the_median_on_held_out_sales(spark, training_dir):
+    valued = sale_price_model(spark, training_dir).collect()
     typical = median(float(row.actual_price) for row in valued if row.subset == "train")
     held_out = [row for row in valued if row.subset == "test"]
     error = median(abs(row.predicted_price / float(row.actual_price) - 1) for row in held_out)

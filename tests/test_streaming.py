@@ -38,7 +38,7 @@ def streamed(cluster, awkward_dir, tmp_path_factory):
     """The table that each stream keeps, after all of the awkward rows. Where order must not matter, it is odd."""
     tables = ExportFolder(cluster, awkward_dir)
     runs = {
-        "listings": (partial(feed.close_listings, listings=tables["listings"]), {"deals": ["offer_amount"]}),
+        "listings": (partial(feed.close_listings, tables=tables), {"deals": ["offer_amount"]}),
         "current_status": (status.track_status, BY_ARRIVAL),
         "booked_commissions": (partial(status.book_commissions, tables=tables), BY_ARRIVAL),
         "converted_clients": (partial(status.convert_leads, tables=tables), BY_ARRIVAL),
