@@ -21,6 +21,7 @@ _ENTITIES = {
     "lead": ("leads", "lead_id", "lead_status", f"CAST(NULL AS {PRICE})"),
 }
 _IS_START = "update_id IS NULL"
+_AMOUNT = "coalesce(new_amount, priced.new_amount) AS amount"
 
 
 def entity_updates(log: DataFrame, *entities: str) -> DataFrame:
@@ -47,7 +48,8 @@ def _timeline(updates: DataFrame, starts: DataFrame | None, order: list[str]) ->
     if starts is not None:
         starts = starts.withColumnsRenamed({"status": "new_status", "amount": "new_amount"})
         updates = updates.unionByName(starts, allowMissingColumns=True)
-    return in_order(updates, ENTITY_KEY, [f"NOT {_IS_START}", *order])
+    # The id goes first: Spark sorts fastest when the first column tells most rows apart.
+    return in_order(updates, ["entity_id", "entity"], [f"NOT {_IS_START}", *order])
 
 
 def _outcomes(timeline: Ordered, *extra: str) -> DataFrame:
@@ -60,7 +62,6 @@ def _outcomes(timeline: Ordered, *extra: str) -> DataFrame:
         *extra,
         step="_rank",
         old_status="previous.new_status",
-        amount="coalesce(new_amount, priced.new_amount)",
     )
 
 
@@ -77,23 +78,25 @@ def replay_by_change_time(log: DataFrame, tables: Tables, *entities: str) -> Dat
         priced="IF(new_amount IS NULL, NULL, struct(_rank, new_amount))",
         started=_IS_START,
     )
-    return _outcomes(timeline, "started IS TRUE AS is_stored")
+    return _outcomes(timeline, _AMOUNT, "started IS TRUE AS is_stored")
 
 
-def replay_by_arrival(updates: DataFrame, starts: DataFrame | None) -> DataFrame:
+def replay_by_arrival(updates: DataFrame, starts: DataFrame | None, with_amount: bool) -> DataFrame:
     """Apply distinct ``entity_updates`` as they arrived, on top of ``starts`` (status, amount, changed_at).
 
     An update is ``stale``, and has no effect, if a later change was applied before it. ``is_first``
-    marks an update with nothing before it. The other columns are those of ``replay_by_change_time``.
+    marks an update with nothing before it. The other columns are those of ``replay_by_change_time``;
+    ``amount`` takes a second pass, over the updates that are not stale, and comes only ``with_amount``.
     """
     stale = "coalesce(previous.changed_at > changed_at, false)"
-    timeline = (
-        _timeline(updates, starts, ["received_at", "update_id", "changed_at"])
-        # The last update that was applied is the one with the latest change, and of those the last to arrive.
-        .with_earlier_max(previous="struct(changed_at, _rank, new_status)")
-        .with_earlier_max(priced=f"IF(new_amount IS NULL OR {stale}, NULL, struct(_rank, new_amount))")
-    )
-    return _outcomes(timeline, "received_at", f"{stale} AS stale", "previous IS NULL AS is_first")
+    columns = ["received_at", f"{stale} AS stale", "previous IS NULL AS is_first"]
+    timeline = _timeline(updates, starts, ["received_at", "update_id", "changed_at"])
+    # The last update that was applied is the one with the latest change, and of those the last to arrive.
+    timeline = timeline.with_earlier_max(previous="struct(changed_at, _rank, new_status)")
+    if not with_amount:
+        return _outcomes(timeline, *columns)
+    priced = f"IF(new_amount IS NULL OR {stale}, NULL, struct(_rank, new_amount))"
+    return _outcomes(timeline.with_earlier_max(priced=priced), *columns, _AMOUNT)
 
 
 def turns(status: str) -> str:

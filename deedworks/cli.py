@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.catalog import JOB_GROUPS, JOBS, STREAMS
 from deedworks.concurrency import spread
 from deedworks.plans.load import load_deliveries, load_feed, table_counts
-from deedworks.schema import DEAL_FEED
+from deedworks.schema import DEAL_FEED, REPORTING_DATES
 from deedworks.session import build_session
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.deal_files import read_deal_files, read_unnumbered_files, stream_deal_files
@@ -78,7 +78,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.store)
-    store.compact()
+    store.compact(REPORTING_DATES)
     print(*store.unused_folders(), sep="\n")
 
 

@@ -15,7 +15,7 @@ from deedworks.functions.expressions import inline_table, literal, named, projec
 from deedworks.operators.keyed import row_counts, union_padded
 from deedworks.operators.ordering import number_rows
 from deedworks.reports import amenities, clients, market, marketing, offices, rentals, staff
-from deedworks.schema import EXPORT_NAMES, TABLES
+from deedworks.schema import EXPORT_NAMES, REPORTING_DATES, TABLES
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.files import target_or_trial
 from deedworks.sources.store import Snapshot, Store
@@ -98,7 +98,10 @@ def publish_normalized_store(
 
     def publish(model_name: str) -> DataFrame:
         table, name = TABLES[model_name], EXPORT_NAMES.get(model_name, model_name)
-        draft.overwrite(name, table.conform(flat[model_name], today))
+        rows = table.conform(flat[model_name], today)
+        if model_name in REPORTING_DATES:
+            rows = rows.sortWithinPartitions(REPORTING_DATES[model_name])
+        draft.overwrite(name, rows)
         return project(draft[name], table_name=literal(name), id=table.id, weight="1")
 
     ids = for_each(spark, publish, flat).values()

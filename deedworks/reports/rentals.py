@@ -5,14 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import band, literal, named, project
+from deedworks.functions.expressions import first_label, literal, named, project
 from deedworks.functions.rounding import money_sum, per, percent, round_double, whole_mean, whole_ratio
 from deedworks.reports.clients import has_active_role
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.tables import open_tables
 
-# Lease terms by their exclusive upper bound in days, and the label of the rest.
-LEASE_TERMS = {"Short-term (≤6 months)": 181, "Standard (6-12 months)": 366}
+# Lease terms by their longest duration in days, and the label of the rest.
+LEASE_TERMS = {"Short-term (≤6 months)": 180, "Standard (6-12 months)": 365}
 LONGEST_LEASE_TERM = "Long-term (>12 months)"
 
 
@@ -97,10 +97,11 @@ def tenant_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 def lease_term_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rent and deposit of short, standard and long leases, among those that are active or ran their course."""
     days = "datediff(lease_end_date, lease_start_date)"
+    terms = {label: f"{days} <= {longest}" for label, longest in LEASE_TERMS.items()}
     return (
         open_tables(spark, data_dir)["leases"]
         .where("lease_status IN ('active', 'expired')")
-        .groupBy(*named(lease_term_category=band(days, LEASE_TERMS, LONGEST_LEASE_TERM)))
+        .groupBy(*named(lease_term_category=first_label(terms, LONGEST_LEASE_TERM)))
         .agg(
             *named(
                 lease_count="count(*)",

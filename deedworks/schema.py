@@ -297,13 +297,11 @@ TRANSACTIONS = Table(
         _stamp(),
     ),
     {
-        "transaction_parties": """
-            transaction_type IN ('sale', 'rental')
-            AND isnotnull(buyer_id) = (transaction_type = 'sale')
-            AND isnotnull(seller_id) = (transaction_type = 'sale')
-            AND isnotnull(renter_id) = (transaction_type = 'rental')
-            AND isnotnull(landlord_id) = (transaction_type = 'rental')""",
-        "amounts": "least(transaction_amount, offer_amount) > 0",
+        "transaction_parties": """CASE transaction_type
+            WHEN 'sale' THEN isnotnull(buyer_id) AND isnotnull(seller_id) AND isnull(coalesce(renter_id, landlord_id))
+            WHEN 'rental' THEN isnotnull(renter_id) AND isnotnull(landlord_id) AND isnull(coalesce(buyer_id, seller_id))
+            ELSE false END""",
+        "amounts": "transaction_amount > 0 AND offer_amount > 0",
     },
 )
 COMMISSIONS = Table(
@@ -438,6 +436,15 @@ TABLES = {
     )
 }
 
+# The date by which reports cut each large table. Files sorted by it let Parquet skip what lies outside.
+REPORTING_DATES = {
+    "transactions": "closing_date",
+    "payments": "payment_date",
+    "appointments": "scheduled_datetime",
+    "campaigns": "start_date",
+    "leads": "created_at",
+}
+
 # The ten tables that the exports hold, with the name that each goes by there.
 EXPORT_NAMES = {
     "offices": "offices",

@@ -7,6 +7,7 @@ ever overwritten or deleted. A store takes one writer at a time.
 """
 
 import json
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -113,10 +114,11 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits = f"{self.root}/_store/commits"
 
     def commit_path(self, version: int) -> str:
         """The file that describes a version."""
-        return f"{self.root}/_commits/{version:010d}.json"
+        return f"{self._commits}/{version:010d}.json"
 
     def write_folder(self, folder: str, rows: DataFrame) -> None:
         """Write one new data folder."""
@@ -149,14 +151,18 @@ class Store:
     def history(self, entry_schema: str) -> DataFrame:
         """One row per commit that carries an entry: its version and the entry's fields."""
         reader = self.spark.read.schema(f"version bigint, entry struct<{entry_schema}>")
-        commits = reader.json([f"{self.root}/_commits"] if self.latest_version() else [], pathGlobFilter="*.json")
+        commits = reader.json([self._commits] if self.latest_version() else [], pathGlobFilter="*.json")
         return commits.where("entry IS NOT NULL").selectExpr("version", "entry.*")
 
-    def compact(self, *names: str) -> Snapshot:
-        """Rewrite tables, by default all, into one folder each. Worth running after many small batches."""
+    def compact(self, sort_by: Mapping[str, str] | None = None) -> Snapshot:
+        """Rewrite each table into one folder of evenly sized files. Worth running after many small batches.
+
+        ``sort_by`` gives tables a column to sort by. Their first column breaks ties, which spreads a common value.
+        """
         draft = self.draft()
-        for name in names or list(draft.tables):
-            draft.overwrite(name, draft[name].hint("rebalance"))
+        for name in list(draft.tables):
+            rows, column = draft[name], (sort_by or {}).get(name)
+            draft.overwrite(name, rows.orderBy(column, rows.columns[0]) if column else rows.hint("rebalance"))
         return draft.commit()
 
     def unused_folders(self) -> list[str]:

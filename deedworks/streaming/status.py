@@ -5,6 +5,8 @@ skipped. Each entity's state lives in a table of the store and is committed toge
 Unlike per-key state in a task, this lets a very busy entity spread over many tasks.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,52 +20,61 @@ from deedworks.sources.store import Draft, Store
 from deedworks.sources.tables import Tables
 from deedworks.streaming.io import once_per_update, staged, write_to_store
 
-_LATEST = ("status", "amount", "changed_at")
-_COUNTERS = {
-    "applied": "NOT stale",
-    "stale": "stale",
-    "transitions": "NOT stale AND NOT is_first AND NOT (old_status <=> new_status)",
-    "completions": f"NOT stale AND {turns('completed')}",
-}
 
+@dataclass(frozen=True)
+class _StateTable:
+    """One row per entity: the ``latest`` values of its applied updates, and ``counters`` of updates by condition."""
 
-class _Step:
-    """One batch of updates applied to the state table ``table``.
+    name: str
+    latest: tuple[str, ...]
+    counters: dict[str, str]
 
-    An entity that the table lacks starts from its row in ``stored``, if that is given.
-    """
+    def read(self, draft: Draft, updates: DataFrame) -> DataFrame | None:
+        """The state so far of the entities that ``updates`` name; ``None`` in the first batch."""
+        return checkpoint(only_keys_of(draft[self.name], updates, ENTITY_KEY)) if self.name in draft else None
 
-    def __init__(self, updates: DataFrame, draft: Draft, table: str, stored: DataFrame | None = None):
-        self.draft = draft
-        self.table = table
-        self.before = checkpoint(only_keys_of(draft[table], updates, ENTITY_KEY)) if table in draft else None
+    def replay(self, updates: DataFrame, before: DataFrame | None, stored: DataFrame | None = None) -> DataFrame:
+        """Apply updates to the state ``before``. An entity without one starts from its ``stored`` row, if given."""
         # A stored row has no change time, so a state row of the same entity supersedes it.
         starts = [] if stored is None else [only_keys_of(stored, updates, ENTITY_KEY)]
-        if self.before is not None:
-            starts.append(self.before.selectExpr(*ENTITY_KEY, *_LATEST))
-        self.history = checkpoint(replay_by_arrival(updates, union_padded(*starts) if starts else None))
-        self.applied = self.history.where("NOT stale")
-
-    def save_state(self) -> None:
-        """Write the new state of the entities in the batch."""
-        counters = {name: f"IF({condition}, 1L, 0L)" for name, condition in _COUNTERS.items()}
-        rows = project(self.history, *ENTITY_KEY, "amount", "changed_at", "step", status="new_status", **counters)
-        if self.before is not None:
-            rows = rows.unionByName(extend(self.before, step="-1L"))
+        if before is not None:
+            starts.append(before.selectExpr(*ENTITY_KEY, *self.latest))
+        return replay_by_arrival(updates, union_padded(*starts) if starts else None, "amount" in self.latest)
+
+    def write(self, draft: Draft, before: DataFrame | None, history: DataFrame) -> None:
+        """Save the state in which ``history`` leaves its entities."""
+        counted = {name: f"IF({condition}, 1L, 0L)" for name, condition in self.counters.items()}
+        rows = project(extend(history, status="new_status"), *ENTITY_KEY, *self.latest, "step", **counted)
+        if before is not None:
+            rows = rows.unionByName(extend(before, step="-1L"))
         state = rows.groupBy(*ENTITY_KEY).agg(
             *named(
-                **{column: f"max_by({column}, struct(changed_at, step))" for column in _LATEST},
-                **{counter: f"sum({counter})" for counter in _COUNTERS},
+                **{column: f"max_by({column}, struct(changed_at, step))" for column in self.latest},
+                **{counter: f"sum({counter})" for counter in self.counters},
             )
         )
-        self.draft.upsert(self.table, state, ENTITY_KEY)
+        draft.upsert(self.name, state, ENTITY_KEY)
+
+
+_TALLY = {"applied": "NOT stale", "stale": "stale"}
+_CURRENT_STATUS = _StateTable(
+    "current_status",
+    ("status", "changed_at"),
+    _TALLY | {"transitions": "NOT stale AND NOT is_first AND NOT (old_status <=> new_status)"},
+)
+_DEAL_STATUS = _StateTable(
+    "deal_status", ("status", "amount", "changed_at"), _TALLY | {"completions": f"NOT stale AND {turns('completed')}"}
+)
+_LEAD_STATUS = _StateTable("lead_status", ("status", "changed_at"), _TALLY)
 
 
 def track_status(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``current_status``: each deal's and lead's live status, with counts of applied and stale updates."""
 
     def track(batch: DataFrame, draft: Draft) -> None:
-        _Step(entity_updates(batch, "deal", "lead"), draft, "current_status").save_state()
+        updates = entity_updates(batch, "deal", "lead")
+        before = _CURRENT_STATUS.read(draft, updates)
+        _CURRENT_STATUS.write(draft, before, _CURRENT_STATUS.replay(updates, before))
 
     return write_to_store(once_per_update(log), store, "current_status", staged(track), every)
 
@@ -72,13 +83,15 @@ def book_commissions(log: DataFrame, tables: Tables, store: Store, every: str |
     """Append to ``booked_commissions`` when a deal without a commission first turns completed."""
 
     def book(batch: DataFrame, draft: Draft) -> None:
-        step = _Step(entity_updates(batch, "deal"), draft, "deal_status", stored_entities(tables, "deal"))
-        completions = first_turns(step.applied, "deal", "completed", "amount")
-        if step.before is not None:
-            completions = completions.join(step.before.where("completions > 0"), "entity_id", "left_anti")
+        updates = entity_updates(batch, "deal")
+        before = _DEAL_STATUS.read(draft, updates)
+        history = checkpoint(_DEAL_STATUS.replay(updates, before, stored_entities(tables, "deal")))
+        completions = first_turns(history.where("NOT stale"), "deal", "completed", "amount")
+        if before is not None:
+            completions = completions.join(before.where("completions > 0"), "entity_id", "left_anti")
         together(
             store.spark,
-            step.save_state,
+            lambda: _DEAL_STATUS.write(draft, before, history),
             lambda: draft.append("booked_commissions", commissions_for(completions, tables)),
         )
 
@@ -89,14 +102,16 @@ def convert_leads(log: DataFrame, tables: Tables, store: Store, every: str | Non
     """Append to ``converted_clients`` when a lead turns converted and no client has its email yet."""
 
     def convert(batch: DataFrame, draft: Draft) -> None:
-        step = _Step(entity_updates(batch, "lead"), draft, "lead_status", stored_entities(tables, "lead"))
-        conversions = first_turns(step.applied, "lead", "converted", "received_at")
+        updates = entity_updates(batch, "lead")
+        before = _LEAD_STATUS.read(draft, updates)
+        history = checkpoint(_LEAD_STATUS.replay(updates, before, stored_entities(tables, "lead")))
+        conversions = first_turns(history.where("NOT stale"), "lead", "converted", "received_at")
         leads, clients = tables["leads"], tables["client_accounts"].select("email")
         if "converted_clients" in draft:
             clients = clients.unionByName(draft["converted_clients"].select("email"))
         together(
             store.spark,
-            step.save_state,
+            lambda: _LEAD_STATUS.write(draft, before, history),
             lambda: draft.append("converted_clients", clients_for(conversions, "received_at", leads, clients)),
         )
 

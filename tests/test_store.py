@@ -64,11 +64,11 @@ def test_the_second_of_two_writers_fails(store):
     assert rows_of(store.history("writer: string")) == [(1, "first")]
 
 
-def test_compaction_keeps_the_rows_and_deletes_nothing(store):
+def test_compaction_sorts_the_rows_and_deletes_nothing(store):
     commit(store, "append", (1, "a"), (2, "b"))
     commit(store, "upsert", (1, "c"), key=["id"])
     assert store.unused_folders() == []
-    assert rows_of(store.compact()["things"]) == [(1, "c"), (2, "b")]
+    assert store.compact({"things": "value"})["things"].collect() == [(2, "b"), (1, "c")]
     assert [Path(folder).is_dir() for folder in store.unused_folders()] == [True, True]
 
 
