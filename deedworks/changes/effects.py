@@ -30,6 +30,8 @@ def commissions_for(completions: DataFrame, tables: Tables) -> DataFrame:
         priced.where(f"listing_amount IS NOT NULL AND {bookable('total_amount')}"),
         "transaction_id",
         "update_id",
+        "listing_agent_id",
+        "selling_agent_id",
         **{amount: f"try_cast({amount} AS {NESTED_COMMISSION[amount]})" for amount in amounts},
         payout_status="'pending'",
     )

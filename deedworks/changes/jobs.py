@@ -1,5 +1,6 @@
 """Batch jobs over the change log. Updates apply in the order of ``changed_at``; arrival order never matters."""
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,7 +42,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_on_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission that each deal without one earns when it first turns completed."""
     tables = ExportFolder(spark, data_dir)
-    return _commissions(_history(tables, "deal"), tables)
+    return _commissions(_history(tables, "deal"), tables).drop("listing_agent_id", "selling_agent_id")
 
 
 def convert_leads_to_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,11 +51,45 @@ def convert_leads_to_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clients(_history(tables, "lead"), tables).drop("update_id", "changed_at")
 
 
-def _unknown_updates(log: DataFrame, history: DataFrame) -> DataFrame:
-    """The updates that name no id, or an id that is not stored."""
-    unknown = history.where("NOT is_stored").select("update_id")
+@dataclass(frozen=True)
+class LogOutcome:
+    """Everything that a change log does to the tables.
+
+    :ivar latest: each updated entity with its number of ``updates`` and its final ``status`` and ``amount``.
+    :ivar clients: the clients to append, with ids.
+    :ivar unknown_updates: the updates that name no id, or an id that is not stored.
+    """
+
+    latest: DataFrame
+    commissions: DataFrame
+    clients: DataFrame
+    unknown_updates: DataFrame
+
+    def update_deals(self, deals: DataFrame, how: str = "left") -> DataFrame:
+        """The deals with their final status and amount; with ``how="inner"``, only the updated ones."""
+        changes = self.latest.where("entity = 'deal'")
+        changes = project(changes, "status", transaction_id="entity_id", transaction_amount="amount")
+        return update_rows(deals, changes, "transaction_id", how)
+
+    def update_leads(self, leads: DataFrame, how: str = "left") -> DataFrame:
+        """The leads with their final status; with ``how="inner"``, only the updated ones."""
+        changes = project(self.latest.where("entity = 'lead'"), lead_id="entity_id", lead_status="status")
+        return update_rows(leads, changes, "lead_id", how)
+
+
+def outcome_of(log: DataFrame, tables: Tables, last_client_id: int) -> LogOutcome:
+    """Replay a change log once against the tables, and derive all of its effects from that."""
+    history = checkpoint(replay_by_change_time(log, tables, "deal", "lead"))
+    final = {"status": "max_by(new_status, step)", "amount": "max_by(IF(entity = 'deal', amount, NULL), step)"}
+    latest, commissions, clients = together(
+        log.sparkSession,
+        lambda: checkpoint(history.groupBy(*ENTITY_KEY).agg(*named(updates="count(*)", **final))),
+        lambda: checkpoint(_commissions(history, tables)),
+        lambda: number_rows(_clients(history, tables), ["changed_at", "update_id"], "client_id", last_client_id),
+    )
+    misaddressed = log.join(history.where("NOT is_stored").select("update_id"), "update_id", "left_semi")
     unaddressed = log.where("transaction_id IS NULL AND lead_id IS NULL")
-    return log.join(unknown, "update_id", "left_semi").unionByName(unaddressed).distinct()
+    return LogOutcome(latest, commissions, clients, misaddressed.unionByName(unaddressed).distinct())
 
 
 def apply_status_updates(
@@ -68,35 +103,23 @@ def apply_status_updates(
     """
     tables = ExportFolder(spark, data_dir)
     accounts = tables["client_accounts"]
-    history = checkpoint(_history(tables, "deal", "lead"))
-    final = {"status": "max_by(new_status, step)", "amount": "max_by(IF(entity = 'deal', amount, NULL), step)"}
-    latest, commissions, clients = together(
-        spark,
-        lambda: checkpoint(history.groupBy(*ENTITY_KEY).agg(*named(updates="count(*)", **final))),
-        lambda: checkpoint(_commissions(history, tables)),
-        lambda: number_rows(_clients(history, tables), ["changed_at", "update_id"], "client_id", highest_id(accounts)),
-    )
-
-    deal_changes = project(
-        latest.where("entity = 'deal'"), "status", transaction_id="entity_id", transaction_amount="amount"
-    )
-    lead_changes = project(latest.where("entity = 'lead'"), lead_id="entity_id", lead_status="status")
-    deals = update_rows(tables["deals"], deal_changes, "transaction_id")
+    outcome = outcome_of(tables["status_updates"], tables, highest_id(accounts))
+    booked = nested_commissions(outcome.commissions, today)
     output_folder(spark, target).write_all(
         {
-            "deals": update_rows(deals, nested_commissions(commissions, today), "transaction_id"),
-            "leads": update_rows(tables["leads"], lead_changes, "lead_id"),
-            "client_accounts": accounts.unionByName(EXPORTS["client_accounts"].conform(clients, today)),
-            "unknown_updates": _unknown_updates(tables["status_updates"], history),
+            "deals": update_rows(outcome.update_deals(tables["deals"]), booked, "transaction_id"),
+            "leads": outcome.update_leads(tables["leads"]),
+            "client_accounts": accounts.unionByName(EXPORTS["client_accounts"].conform(outcome.clients, today)),
+            "unknown_updates": outcome.unknown_updates,
         }
     )
 
-    causes = project(commissions, entity="'deal'", entity_id="transaction_id", caused="true").unionByName(
-        project(clients, entity="'lead'", entity_id="lead_id", caused="true")
+    causes = project(outcome.commissions, entity="'deal'", entity_id="transaction_id", caused="true").unionByName(
+        project(outcome.clients, entity="'lead'", entity_id="lead_id", caused="true")
     )
     before = stored_entities(tables, "deal", "lead").toDF(*ENTITY_KEY, "stored_status", "stored_amount")
     return project(
-        before.join(latest, ENTITY_KEY, "left").join(causes, ENTITY_KEY, "left"),
+        before.join(outcome.latest, ENTITY_KEY, "left").join(causes, ENTITY_KEY, "left"),
         *ENTITY_KEY,
         updates="coalesce(updates, 0)",
         status="IF(updates IS NULL, stored_status, status)",

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.catalog import JOB_GROUPS, JOBS, STREAMS
 from deedworks.concurrency import spread
 from deedworks.plans.load import load_deliveries, load_feed, table_counts
-from deedworks.schema import DEAL_FEED, REPORTING_DATES
+from deedworks.plans.update import update_store
+from deedworks.schema import DEAL_FEED, REPORTING_DATES, STATUS_UPDATES
 from deedworks.session import build_session
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.deal_files import read_deal_files, read_unnumbered_files, stream_deal_files
@@ -71,6 +72,11 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     job(*streams, **arguments).awaitTermination()
 
 
+def _update(spark: SparkSession, options: Namespace) -> None:
+    log = spark.read.schema(STATUS_UPDATES.ddl).parquet(options.log)
+    update_store(Store(spark, options.store), log, options.date)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     Store(spark, options.store).snapshot().create_views()
     return spark.sql(options.sql)
@@ -87,7 +93,7 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the jobs for `run` and the streams for `watch`")
 
-    def command(name: str, action, summary: str, *positionals: str) -> ArgumentParser:
+    def command(name: str, action: Callable, summary: str, *positionals: str) -> ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
         for positional in positionals:
@@ -105,11 +111,12 @@ def _parser() -> ArgumentParser:
     load.add_argument("--strict", action="store_true", help="enforce every declared constraint")
     load.add_argument("--unnumbered", action="store_true", help="the files have no row_seq and file_date")
     command("catch-up", _catch_up, "load the delivery subfolders that the store's ledger lacks", "source", "store")
+    command("update", _update, "apply a change log in Parquet to a loaded store", "log", "store")
     watch = command("watch", _watch, "keep a store current as files arrive in <inbox>/<table>")
     watch.add_argument("stream", choices=STREAMS, metavar="stream")
     watch.add_argument("inbox")
     watch.add_argument("store")
-    watch.add_argument("--data", help="the export folder or store in which the stream looks things up")
+    watch.add_argument("--data", help="the export folder, or store as of now, in which the stream looks things up")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '1 minute'")
     command("query", _query, "run Spark SQL on the tables of a store", "store", "sql")
     command("compact", _compact, "rewrite a store's tables and list the folders that are no longer needed", "store")

@@ -5,6 +5,7 @@ tables to ``target`` in the same layout, where any other job can pick them up. S
 and stored rows that the feed does not match stay exactly as they are, faults included.
 """
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -202,7 +203,8 @@ def load_into_stored_tables(
         normaliser = Normaliser(stage, stored | {"commissions": booked}, last_ids, load_date)
         changes = normaliser.changes(spread(read_feed(spark, data_dir)))
         matched = for_each(spark, lambda name: stage.keep_with(changes.updated[name], rows="count(*)"), changes.updated)
-        changes.updated.update({name: rows for name, (rows, _) in matched.items()})
+        changes = replace(changes, updated={name: rows for name, (rows, _) in matched.items()})
+        rows_updated = {name: seen["rows"] for name, (_, seen) in matched.items()}
         written = output_folder(spark, target).write_all(_merged_exports(stored, changes, stage, load_date))
 
     def summary(name: str) -> DataFrame:
@@ -212,7 +214,7 @@ def load_into_stored_tables(
             table_name=literal(EXPORT_NAMES[name]),
             rows_before=f"count_if(NOT {is_new})",
             rows_inserted=f"count_if({is_new})",
-            rows_updated=f"{matched[name][1]['rows'] if name in matched else 0}L",
+            rows_updated=f"{rows_updated.get(name, 0)}L",
             rows_after="count(*)",
         )
 

@@ -35,8 +35,8 @@ def test_watch_and_compact(spark, tmp_path, capsys):
     assert rows_of(Store(spark, store).snapshot()["rent_by_office"], "office_id", "rental_income") == [(1, 900)]
 
 
-def test_load_a_spreadsheet_then_query_and_report(spark, tmp_path, capsys):
-    source, store, saved = (str(tmp_path / name) for name in ("deals.csv", "store", "report"))
+def test_load_a_spreadsheet_then_query_update_and_report(spark, tmp_path, capsys):
+    source, log, store, saved = (str(tmp_path / name) for name in ("deals.csv", "log", "store", "report"))
     with open(source, "w", newline="", encoding="utf-8") as file:
         writer = csv.DictWriter(file, FEED_FIELDS)
         writer.writeheader()
@@ -45,5 +45,15 @@ def test_load_a_spreadsheet_then_query_and_report(spark, tmp_path, capsys):
     main(["load", source, store, "--unnumbered"])
     main(["query", store, "SELECT employee_code FROM employees"])
     assert "ZEOsk-0001" in capsys.readouterr().out
-    main(["run", "days_on_market_by_type", store, "--date", "2025-01-20", "--save", saved])
-    assert rows_of(spark.read.parquet(saved)) == [("Condominium", 10.0, 1)]
+
+    completion = {"transaction_id": 1, "new_status": "completed", "new_amount": 490_000}
+    table_frame(spark, "status_updates", completion, {"lead_id": 77}).write.parquet(log)
+    main(["update", log, store, "--date", "2020-05-01"])
+    tables = Store(spark, store).snapshot()
+    assert rows_of(tables["transactions"], "status", "transaction_amount") == [("completed", 490_000)]
+    assert rows_of(tables["commissions"], "commission_id", "listing_agent_id", "listing_amount") == [(1, 1, 1176)]
+    assert rows_of(tables["unknown_updates"], "lead_id") == [(77,)]
+    assert tables.notes["last_ids"]["commissions"] == 1
+
+    main(["run", "top_agents_by_commission", store, "--date", "2020-06-01", "--save", saved])
+    assert rows_of(spark.read.parquet(saved)) == [(1, 1, "Ada", "Lister", 29_400, 1)]

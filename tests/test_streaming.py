@@ -11,7 +11,7 @@ from deedworks.sources.store import Store
 from deedworks.sources.tables import ExportFolder
 from deedworks.streaming import attribution, dashboards, feed, status
 from deedworks.streaming.io import stream_table
-from tests.support import assert_matches_sql, rows_of, side_by_side, write_tables
+from tests.support import assert_matches_sql, rows_of, side_by_side, table_frame, write_tables
 
 BY_ARRIVAL = {"status_updates": ["received_at", "update_id"]}
 
@@ -53,9 +53,9 @@ def streamed(cluster, awkward_dir, tmp_path_factory):
 
 
 @pytest.mark.parametrize(
-    "table", ["daily_status_counts", "inquiries_by_channel", "rent_by_office", "campaign_inquiries"]
+    "table", ["current_status", "daily_status_counts", "inquiries_by_channel", "rent_by_office", "campaign_inquiries"]
 )
-def test_totals_and_matches(streamed, awkward_dir, table):
+def test_a_table_that_is_kept_current(streamed, awkward_dir, table):
     assert_matches_sql(streamed(table), plain_sql(table), awkward_dir)
 
 
@@ -68,14 +68,10 @@ def test_only_closed_listings_change(cluster, streamed, awkward_dir):
     assert rows_of(listings.where("closings = 0"), *untouched.columns) == rows_of(untouched)
 
 
-def test_current_status(streamed, awkward_dir):
-    current = streamed("current_status").drop("amount", "completions")
-    assert_matches_sql(current, plain_sql("current_status"), awkward_dir)
-
-
 def test_commissions(streamed, awkward_dir):
     statement = "SELECT * FROM ${commission_on_completion applied_updates=updates_as_they_arrived}"
-    assert_matches_sql(streamed("booked_commissions"), expand(statement), awkward_dir)
+    booked = streamed("booked_commissions").drop("listing_agent_id", "selling_agent_id")
+    assert_matches_sql(booked, expand(statement), awkward_dir)
 
 
 def test_lead_conversions(streamed, awkward_dir):
@@ -106,3 +102,20 @@ def test_repeats_stale_updates_and_second_completions_across_batches(spark, tmp_
     store = replay(spark, job, BY_ARRIVAL, data_dir, tmp_path)
     assert rows_of(store["booked_commissions"], "transaction_id", "update_id", "total_amount") == [(2, 9, 12)]
     assert rows_of(store["deal_status"], "entity_id", "applied", "stale") == [(1, 3, 0), (2, 5, 1)]
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), Store(spark, str(tmp_path / "store"))
+    lead = table_frame(spark, "leads", {"created_at": datetime(2025, 3, 9, 2, 30)})
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    lead.write.parquet(inbox)
+    query = dashboards.count_weekly_inquiries(stream_table(spark, inbox, "leads"), store, every="200 milliseconds")
+    try:
+        assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
+        query.processAllAvailable()
+        lead.write.parquet(inbox, mode="append")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    windows = rows_of(store.snapshot()["inquiries_by_channel"], "day(window_start)", "inquiries")
+    assert windows == [(day, 2) for day in range(3, 10)]
