@@ -58,7 +58,9 @@ def write_to_store(
     def commit_once(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft()
         done = draft.notes.setdefault("stream_batches", {})
-        if batch_id <= done.get(job, -1):
+        if batch_id < done.get(job, 0):
+            raise RuntimeError(f"The saved progress of {job} is behind the tables in {store.root}; restore it.")
+        if batch_id == done.get(job):
             # Stateful operators upstream save their state only if the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return

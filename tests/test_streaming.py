@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from deedworks.plain_sql import expand, plain_sql
 from deedworks.sources.store import Store
@@ -119,3 +120,13 @@ def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(sp
         query.stop()
     windows = rows_of(store.snapshot()["inquiries_by_channel"], "day(window_start)", "inquiries")
     assert windows == [(day, 2) for day in range(3, 10)]
+
+
+def test_a_stream_that_lost_its_progress_fails_instead_of_skipping_rows(spark, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), Store(spark, str(tmp_path / "store"))
+    table_frame(spark, "leads", {}).write.parquet(inbox)
+    draft = store.draft()
+    draft.notes["stream_batches"] = {"inquiries_by_channel": 5}
+    draft.commit()
+    with pytest.raises(StreamingQueryException, match="is behind the tables"):
+        dashboards.count_weekly_inquiries(stream_table(spark, inbox, "leads"), store).awaitTermination()
