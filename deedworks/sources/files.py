@@ -35,16 +35,21 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
     system, location = _locate(spark, path)
     pending = location.suffix(f".{uuid4().hex}.pending")
     with closing(system.create(pending)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
     if system.exists(location) or not system.rename(pending, location):
         raise FileExistsError(path)
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_file`` for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 

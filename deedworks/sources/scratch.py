@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from deedworks.functions.expressions import named
-from deedworks.sources.files import shared_folder, working_folder
+from deedworks.sources.files import new_folder, shared_folder, working_folder
 
 
 def observed(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
@@ -61,3 +61,8 @@ def staging(spark: SparkSession) -> Iterator[Stage]:
     """A stage whose tables last until the block ends."""
     with working_folder(spark, "stage") as folder:
         yield Stage(spark, folder)
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """Stage rows that a job returns, or that its result reads. They last as long as the application's shared folder."""
+    return Stage(rows.sparkSession, new_folder(rows.sparkSession, "result")).keep(rows)
