@@ -1,0 +1,297 @@
+"""Substring deduplication: finding and cutting passages that repeat, exactly or nearly, those of earlier documents.
+
+1. Under each of several hash functions, the compact windows of a text group its passages by their least shingle.
+2. An interval join across the hashes of a band gives the runs of passages that share the band's whole signature.
+3. Spark brings equal signatures together and pairs each run with the earliest one, never with all the others.
+4. Each pair is verified on the words themselves, by the exact Jaccard similarity of every passage in the run.
+5. Passages that differ from that earliest one are grouped by their exact content. Two equal passages always have the
+   same signatures and fail together, so no verbatim repeat is missed. A near repeat is found with high probability.
+"""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from deedworks.functions.expressions import extend, named, project
+from deedworks.llm.compact_windows import BORDER, compact_windows, join_intervals
+from deedworks.llm.support.arrays import merge_spans, mix, offsets_of, random_words, slices_within, unfold
+from deedworks.llm.support.buckets import followers
+from deedworks.llm.support.staging import steps, texts_of
+from deedworks.llm.support.tasks import map_chunks, text_function, utf8
+from deedworks.llm.support.words import AT_WHITE_SPACE, rolling_hashes, split_words
+from deedworks.operators.keyed import union_padded
+from deedworks.sources.scratch import Stage, keep
+
+# A run crosses the large shuffle as one bigint. These are the lowest bit and the width of each of its fields.
+_RUN_FIELDS = {"first": (32, 31), "further": (20, 12), "to_centre": (8, 12), "band": (0, 8)}
+_WORD = np.dtype("<u4")
+_VERDICT = {
+    "doc_id": "bigint",
+    "text_hash": "bigint",
+    "source_id": "bigint",
+    "start": "bigint",
+    "end": "bigint",
+    "shift": "bigint",
+    "similarity": "double",
+    "content": "bigint",
+}
+
+
+@dataclass(frozen=True)
+class PassageSearch:
+    """A repeat is ``min_words`` in a row whose shingles have ``min_percent`` Jaccard similarity with earlier ones.
+
+    Passages are compared if they agree in all ``band_size`` min-hashes of one of the ``bands``. With the defaults that
+    holds for 96 % of the shortest passages right at the threshold, and for nearly all longer ones.
+    """
+
+    min_words: int = 50
+    shingle_words: int = 5
+    min_percent: int = 75
+    bands: int = 4
+    band_size: int = 2
+    seed: int = 1
+
+    def __post_init__(self):
+        if not (1 <= self.width <= 2**12 and 1 <= self.bands <= 2**8 and 0 < self.min_percent <= 100):
+            raise ValueError("Expected passages of 1 to 4096 shingles, 1 to 256 bands, and a percentage above 0.")
+
+    @property
+    def width(self) -> int:
+        """How many shingles the shortest passage has."""
+        return self.min_words - self.shingle_words + 1
+
+
+def _runs(search: PassageSearch, chunk: pa.RecordBatch) -> dict:
+    """The index entries of some texts: one for each band and each run of passages with the same signature."""
+    words = split_words(utf8(chunk["text"]), AT_WHITE_SPACE)
+    shingles, whole = words.grams(search.shingle_words), words.begins_gram(search.shingle_words)
+    multipliers = random_words(search.bands * search.band_size, search.seed).reshape(search.bands, -1) | np.uint64(1)
+    keys, owners, packed = [], [], []
+    for band, band_multipliers in enumerate(multipliers):
+        hashed = (np.where(whole, shingles * multiplier >> 32 | 1, BORDER) for multiplier in band_multipliers)
+        first, last, centres = join_intervals([compact_windows(each, search.width) for each in hashed], search.width)
+        owners.append(words.owners[first])
+        keys.append(mix(shingles[centres] + band_multipliers[:, None]).sum(axis=0))
+        fields = (first - words.bounds[owners[-1]], last - first, centres[0] - first, band)
+        packed.append(sum(field << lowest for field, (lowest, _) in zip(fields, _RUN_FIELDS.values(), strict=True)))
+    return {
+        "key": np.concatenate(keys).view(np.int64),
+        "doc_id": chunk["doc_id"].take(np.concatenate(owners)),
+        "run": np.concatenate(packed),
+    }
+
+
+def _field(run: str, name: str) -> str:
+    lowest, bits = _RUN_FIELDS[name]
+    return f"(shiftright({run}, {lowest}) & {2**bits - 1})"
+
+
+def _candidates(docs: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+    """One row per document and source, with the ``runs`` to compare. ``shift`` lines a run up with the source."""
+    entries = map_chunks(docs, partial(_runs, search), "key bigint, doc_id bigint, run bigint")
+    centre, source_centre = (f"({_field(run, 'first')} + {_field(run, 'to_centre')})" for run in ("run", "leader_run"))
+    runs = project(
+        followers(entries, stage),
+        "doc_id",
+        source_id="leader_doc_id",
+        first=_field("run", "first"),
+        last=f"{_field('run', 'first')} + {_field('run', 'further')}",
+        shift=f"{source_centre} - {centre}",
+        # Equal passages meet in every band, so one band is enough to follow up on those that fail.
+        follow_up=f"CAST({_field('run', 'band')} = 0 AS BIGINT)",
+    )
+    pairs = runs.where("doc_id <> source_id OR follow_up = 1").groupBy("doc_id", "source_id")
+    extents = named(
+        own_from="min(first)",
+        own_to=f"max(last) + {search.min_words}",
+        source_from="greatest(min(first + shift), 0)",
+        source_to=f"max(last + shift) + {search.min_words}",
+    )
+    return stage.keep(pairs.agg(*named(runs="collect_list(struct(first, last, shift, follow_up))"), *extents))
+
+
+def _word_hashes(chunk: pa.RecordBatch) -> dict:
+    words = split_words(utf8(chunk["text"]), AT_WHITE_SPACE)
+    by_text = np.split(words.hashes.astype(_WORD), words.bounds[1:-1])
+    return {"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], "words": [each.tobytes() for each in by_text]}
+
+
+def _with_words(candidates: DataFrame, docs: DataFrame, stage: Stage) -> DataFrame:
+    """Add the stretches of both texts that the runs touch, so a long, popular source is not copied whole."""
+    texts = texts_of(docs, project(candidates, doc_id="explode(array(doc_id, source_id))"), stage)
+    texts = extend(texts, text_hash="xxhash64(text)")
+    hashed = map_chunks(texts, _word_hashes, "doc_id bigint, text_hash bigint, words binary")
+    hashed = stage.keep(hashed.dropDuplicates(["doc_id", "text_hash"]))
+
+    def with_stretch(rows: DataFrame, side: str) -> DataFrame:
+        start, end = (f"CAST({side}_{edge} * {_WORD.itemsize} AS INT)" for edge in ("from", "to"))
+        return extend(rows, **{side: f"substring(words, {start} + 1, {end} - {start})"}).drop("words", f"{side}_to")
+
+    sources = project(hashed, "words", source_id="doc_id")
+    sourced = with_stretch(candidates.join(sources, "source_id"), "source")
+    return with_stretch(sourced.join(hashed, "doc_id"), "own")
+
+
+def _gather(pairs: pa.RecordBatch, side: str, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The words of one side at these positions, and 0 where its text has none."""
+    stretches = utf8(pairs[side])
+    offsets = offsets_of([len(stretch) // _WORD.itemsize for stretch in stretches])
+    at = offsets[rows] + positions - pairs[f"{side}_from"].to_numpy()[rows]
+    words = np.append(np.frombuffer(b"".join(stretches), _WORD) + np.uint64(1), np.uint64(0))
+    return words[np.where((at >= offsets[rows]) & (at < offsets[rows + 1]), at, -1)]
+
+
+def _distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
+    """How many different values each ``width`` consecutive ones hold."""
+    order = np.argsort(values, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    close = (values[earlier] == values[later]) & (later - earlier < width)
+    # A value repeats in those windows that also hold its previous occurrence.
+    entering = np.bincount(np.maximum(later[close] - width + 1, 0), minlength=len(values))
+    leaving = np.bincount(earlier[close] + 1, minlength=len(values))
+    return width - np.cumsum(entering - leaving)[: len(values) - width + 1]
+
+
+def sliding_overlap(first: np.ndarray, second: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes of intersection and union of the sets in each window of ``width`` over two equally long sequences."""
+    union = _distinct_in_windows(np.column_stack([first, second]).ravel(), 2 * width)[::2]
+    return _distinct_in_windows(first, width) + _distinct_in_windows(second, width) - union, union
+
+
+def _segments(pairs: pa.RecordBatch) -> np.ndarray:
+    """Adjoining runs as one, in rows of pair number, shift, follow-up flag, first start and number of starts."""
+    first, last, shift, follow_up = (field.to_numpy() for field in pairs["runs"].flatten().flatten())
+    rows, _ = unfold(pairs["runs"].value_lengths().to_numpy())
+    _, sample, line = np.unique((rows * 2**33 + shift) * 2 + follow_up, return_index=True, return_inverse=True)
+    starts, ends = merge_spans(line << 32 | first, (line << 32 | last) + 1)
+    of = sample[starts >> 32]
+    return np.column_stack([rows[of], shift[of], follow_up[of], starts & 0xFFFFFFFF, ends - starts])
+
+
+def _judge(search: PassageSearch, pairs: pa.RecordBatch, segments: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """The columns of ``_VERDICT``: for the verified spans, and then, with similarity 0, for passages to follow up."""
+    row, shift, follow_up, first, count = segments.T
+    segment, step = unfold(count + search.min_words)
+    positions = first[segment] + step
+    own_words = _gather(pairs, "own", row[segment], positions)
+    own = rolling_hashes(own_words, search.shingle_words)
+    source = rolling_hashes(_gather(pairs, "source", row[segment], positions + shift[segment]), search.shingle_words)
+    shared, union = sliding_overlap(own, source, search.width)
+
+    ids = [pairs[name].to_numpy()[row] for name in ("doc_id", "text_hash", "source_id")]
+    passages = np.flatnonzero(step < count[segment])
+    passages = passages[own_words[passages + search.min_words - 1] != 0]
+    repeats = (100 * shared >= search.min_percent * union)[passages] & (ids[0] != ids[2])[segment[passages]]
+
+    def verdicts(at: np.ndarray, words: np.ndarray | int, similarity: np.ndarray, content: np.ndarray) -> list:
+        of_segment = [column[segment[at]] for column in ids]
+        return [*of_segment, positions[at], positions[at] + words, shift[segment[at]], similarity, content]
+
+    # A span ends with the last shingle that the source has too, so that new words next to a repeat stay.
+    verified = passages[repeats]
+    starts, ends = merge_spans(verified, verified + search.width)
+    lowest = np.minimum.reduceat(shared[verified] / union[verified], np.searchsorted(verified, starts))
+    apart = segment[: len(own)].view(np.uint64)
+    common = own == source
+    common[~common] = np.isin((own + apart)[~common], source + apart)
+    common = np.flatnonzero(common)
+    starts, lasts = common[np.searchsorted(common, starts)], common[np.searchsorted(common, ends) - 1]
+    yield verdicts(starts, lasts - starts + search.shingle_words, lowest, np.zeros(len(starts), np.int64))
+
+    failed = passages[~repeats & (follow_up == 1)[segment[passages]]]
+    content = np.zeros(len(failed), np.uint64)
+    for offset in (*range(0, search.width, search.shingle_words), search.width - 1):
+        content = mix(content + own[failed + offset])
+    yield verdicts(failed, search.min_words, np.zeros(len(failed)), content.view(np.int64))
+
+
+def _verify(search: PassageSearch, pairs: pa.RecordBatch) -> dict:
+    segments = _segments(pairs)
+    portions = slices_within(segments[:, -1] + search.min_words, 2**16)
+    parts = [part for portion in portions for part in _judge(search, pairs, segments[portion])]
+    return dict(zip(_VERDICT, map(np.concatenate, zip(*parts, strict=True)), strict=True))
+
+
+def _merged(spans: DataFrame) -> DataFrame:
+    """Unite the spans that overlap along the same alignment with the same source."""
+    line = ["doc_id", "text_hash", "source_id", "shift"]
+    along = f"PARTITION BY {', '.join(line)} ORDER BY start, `end`"
+    reach = f"max(`end`) OVER ({along} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    islands = extend(extend(spans, opens=f"start > {reach}"), island=f"count_if(opens) OVER ({along})")
+    merged = islands.groupBy(*line, "island").agg(
+        *named(start="min(start)", end="max(`end`)", similarity="min(similarity)")
+    )
+    return project(merged, *line[:2], "start", "`end`", "source_id", "similarity", source_start="start + shift")
+
+
+def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
+    """One row per passage that repeats one in a document with a lower id.
+
+    It has ``doc_id``, ``start`` and the exclusive ``end`` in words from 0, ``source_id``, ``source_start``, and the
+    lowest verified ``similarity`` along it. Words lie between ASCII white space, and A to Z are lower-cased. Texts
+    count in full; null has no words. Rows without an id take no part. Rows that share an id never repeat each other,
+    and ``text_hash``, the ``xxhash64`` of the text, tells them apart. Other columns are ignored.
+    """
+    docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    with steps(docs.sparkSession) as stage:
+        pairs = _with_words(_candidates(docs, search, stage), docs, stage)
+        columns = ", ".join(f"`{name}` {sql_type}" for name, sql_type in _VERDICT.items())
+        verdicts = stage.keep(map_chunks(pairs, partial(_verify, search), columns, sized_by="own"))
+        failed = verdicts.where("similarity = 0").selectExpr("content AS key", "doc_id", "start", "text_hash")
+        verbatim = project(
+            followers(failed, stage).where("doc_id <> leader_doc_id"),
+            *("doc_id", "text_hash", "start"),
+            source_id="leader_doc_id",
+            end=f"start + {search.min_words}",
+            shift="leader_start - start",
+            similarity="1D",
+        )
+        return keep(_merged(verdicts.where("similarity > 0").drop("content").unionByName(verbatim)))
+
+
+def _cut(texts: list[bytes], repeats: pa.Array) -> dict:
+    words = split_words(texts, AT_WHITE_SPACE)
+    removed, rests = np.zeros(len(texts), np.int64), [None] * len(texts)
+    for row, spans in enumerate(repeats.to_pylist()):
+        if spans:
+            starts, ends = merge_spans(*(np.array([span[edge] for span in spans]) for edge in ("start", "end")))
+            own = words.starts[words.bounds[row] : words.bounds[row + 1]] - words.origins[row]
+            offsets = np.append(own, len(texts[row]))
+            kept = zip([0, *offsets[ends]], [*offsets[starts], offsets[-1]], strict=True)
+            removed[row], rests[row] = (ends - starts).sum(), b"".join(texts[row][start:end] for start, end in kept)
+    return {"n_words": words.counts, "removed_words": removed, "rest": rests}
+
+
+def remove_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
+    """Cut the passages of ``find_repeats`` out of the texts, so that each stays only where it first occurs.
+
+    Returns for each row ``doc_id``, ``n_words``, ``removed_words``, the ``source_ids`` that it repeats, ``n_repeaters``
+    (the documents that repeat it), ``shares_passage`` (either of the two), the ``spans`` cut, and the remaining
+    ``text``. A text without repeats, null included, is unchanged; a complete copy becomes empty.
+    """
+    repeats = find_repeats(docs, search)
+    as_copy = project(repeats, "doc_id", span="struct(start, `end`, source_id, source_start, similarity, text_hash)")
+    as_source = project(repeats.select("source_id", "doc_id").distinct(), doc_id="source_id", repeater="doc_id")
+    per_doc = union_padded(as_copy, as_source).groupBy("doc_id")
+    found = keep(per_doc.agg(*named(spans="sort_array(collect_list(span))", n_repeaters="count(repeater)")))
+    own_spans = "filter(coalesce(spans, array()), span -> span.text_hash = text_hash)"
+    joined = extend(
+        project(docs, "doc_id", "text", text_hash="xxhash64(text)").join(found, "doc_id", "left"),
+        spans=f"transform({own_spans}, s -> struct(s.start, s.end, s.source_id, s.source_start, s.similarity))",
+        n_repeaters="coalesce(n_repeaters, 0)",
+    )
+    cut = text_function(docs.sparkSession, _cut, "n_words bigint, removed_words bigint, rest binary")
+    return project(
+        joined.withColumn("cut", cut("text", "spans")),
+        *("doc_id", "cut.n_words", "cut.removed_words"),
+        source_ids="array_sort(array_distinct(spans.source_id))",
+        n_repeaters="n_repeaters",
+        shares_passage="cut.removed_words > 0 OR n_repeaters > 0",
+        spans="spans",
+        text="coalesce(CAST(cut.rest AS STRING), text)",
+    )
