@@ -4,7 +4,7 @@
 2. An interval join across the hashes of a band gives the runs of passages that share the band's whole signature.
 3. Spark brings equal signatures together and pairs each run with the earliest one, never with all the others.
 4. Each pair is verified on the words themselves, by the exact Jaccard similarity of every passage in the run.
-5. Passages that differ from that earliest one are grouped by their exact content. Two equal passages always have the
+5. Passages that the earliest one does not cover are grouped by their exact content. Two equal passages always have the
    same signatures and fail together, so no verbatim repeat is missed. A near repeat is found with high probability.
 """
 
@@ -203,7 +203,8 @@ def _judge(search: PassageSearch, pairs: pa.RecordBatch, segments: np.ndarray) -
     starts, lasts = common[np.searchsorted(common, starts)], common[np.searchsorted(common, ends) - 1]
     yield verdicts(starts, lasts - starts + search.shingle_words, lowest, np.zeros(len(starts), np.int64))
 
-    failed = passages[~repeats & (follow_up == 1)[segment[passages]]]
+    whole = repeats & (own == source)[passages] & (own == source)[passages + search.width - 1]
+    failed = passages[~whole & (follow_up == 1)[segment[passages]]]
     content = np.zeros(len(failed), np.uint64)
     for offset in (*range(0, search.width, search.shingle_words), search.width - 1):
         content = mix(content + own[failed + offset])

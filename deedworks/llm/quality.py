@@ -74,7 +74,7 @@ def _thresholds(free: np.ndarray) -> np.ndarray:
     return np.cumsum(np.concatenate([free[:1], np.logaddexp(0, free[1:])]))
 
 
-def _likelihood(scores: np.ndarray, free: np.ndarray, levels: np.ndarray, counts_as: np.ndarray) -> tuple:
+def log_loss(scores: np.ndarray, free: np.ndarray, levels: np.ndarray, counts_as: np.ndarray) -> tuple:
     """The negative log-likelihood of the grade numbers ``levels``, and its gradients for the scores and ``free``."""
     cuts = np.concatenate([[-np.inf], _thresholds(free), [np.inf]])
     upper, lower = cuts[levels + 1] - scores, cuts[levels] - scores
@@ -90,11 +90,14 @@ def _likelihood(scores: np.ndarray, free: np.ndarray, levels: np.ndarray, counts
 
 def _relevance(blocks: Sequence[SparseRows], levels: np.ndarray) -> np.ndarray:
     """For each feature, how unevenly it occurs on the two sides of a threshold, as the largest log ratio."""
-    present = [replace(block, values=np.ones_like(block.values)) for block in blocks]
+    everyone = np.ones(len(levels))
+    texts_with = weighted_sum([replace(block, values=np.float32(1)) for block in blocks], everyone, 2**_BITS)
+    # A text counts by how strong the feature is in it, against those that have it at all.
+    per_value = texts_with / np.maximum(weighted_sum(blocks, everyone, 2**_BITS), 1e-12)
     relevance = np.zeros(2**_BITS)
     for level in range(1, levels.max() + 1):
         sides = [levels < level, levels >= level]
-        below, above = (weighted_sum(present, side, 2**_BITS) + _PRIOR * side.mean() for side in sides)
+        below, above = (weighted_sum(blocks, side, 2**_BITS) * per_value + _PRIOR * side.mean() for side in sides)
         ratio = np.abs(np.log(below / sides[0].sum()) - np.log(above / sides[1].sum()))
         relevance = np.maximum(relevance, ratio)
     return relevance
@@ -118,7 +121,7 @@ def fit_sample(sample: Sample, penalty: float) -> QualityModel:
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
         unscaled, free = np.split(point, [len(scale)])
-        loss, by_score, by_free = _likelihood(scores_of(blocks, scale * unscaled), free, levels, counts_as)
+        loss, by_score, by_free = log_loss(scores_of(blocks, scale * unscaled), free, levels, counts_as)
         by_weight = scale * weighted_sum(blocks, by_score, len(scale)) + penalty * unscaled
         return loss + penalty * (unscaled @ unscaled) / 2, np.concatenate([by_weight, by_free])
 
