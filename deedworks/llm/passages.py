@@ -93,10 +93,10 @@ def _field(run: str, name: str) -> str:
 
 def _candidates(docs: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
     """One row per document and source, with the ``runs`` to compare. ``shift`` lines a run up with the source."""
-    entries = map_chunks(docs, partial(_runs, search), "key bigint, doc_id bigint, run bigint")
+    entries_of = partial(map_chunks, function=partial(_runs, search), columns="key bigint, doc_id bigint, run bigint")
     centre, source_centre = (f"({_field(run, 'first')} + {_field(run, 'to_centre')})" for run in ("run", "leader_run"))
     runs = project(
-        followers(entries, stage),
+        followers(docs, entries_of, stage),
         "doc_id",
         source_id="leader_doc_id",
         first=_field("run", "first"),
@@ -245,7 +245,7 @@ def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> Da
         verdicts = stage.keep(map_chunks(pairs, partial(_verify, search), columns, sized_by="own"))
         failed = verdicts.where("similarity = 0").selectExpr("content AS key", "doc_id", "start", "text_hash")
         verbatim = project(
-            followers(failed, stage).where("doc_id <> leader_doc_id"),
+            followers(failed, lambda entries: entries, stage).where("doc_id <> leader_doc_id"),
             *("doc_id", "text_hash", "start"),
             source_id="leader_doc_id",
             end=f"start + {search.min_words}",

@@ -1,69 +1,79 @@
 """Joining hashed entries with the first entry of their bucket, in one shuffle and whatever the bucket sizes.
 
-Nearly all keys of a similarity index occur once, so grouping them and joining back would shuffle every entry
-twice, while a window would put a crowded bucket into one task. Range partitions over the whole entry cut a crowded
-bucket into slices. Only a partition's first and last key can then continue elsewhere, and only those are settled
-by a second step.
+Nearly all keys of a similarity index occur once, so grouping them and joining back would shuffle every entry twice,
+while a window would put a crowded bucket into one task. Here entries are sorted by key and scanned. The few crowded
+keys, which a sample reveals, are scattered over all tasks instead and get their first entry from an aggregation. The
+sample decides only where rows go, never what comes out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import named, project
+from deedworks.functions.expressions import named, one_of, project
 from deedworks.llm.support.arrays import runs_of
 from deedworks.llm.support.tasks import supply_library
 from deedworks.sources.scratch import Stage
 
+_SAMPLED_SHARE = 1 / 64
+# With so many of the most frequent keys scattered for each partition, no other key can fill half a partition.
+_CROWDED_PER_PARTITION = 2
+_LEAST_SAMPLED_ENTRIES = 8
 
-def _behind_leaders(entries: np.ndarray) -> np.ndarray:
-    """For whole buckets in key order: every entry but the least of its bucket, next to that least one."""
+
+def _crowded_keys(sample: DataFrame) -> list[int]:
+    most = _CROWDED_PER_PARTITION * int(sample.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frequent = sample.groupBy("key").count().where(f"count >= {_LEAST_SAMPLED_ENTRIES}")
+    return [row.key for row in frequent.orderBy(F.desc("count"), "key").limit(most).collect()]
+
+
+def _behind_leaders(entries: np.ndarray) -> list:
+    """For whole buckets in key order, as columns: a null key, every entry but its bucket's least, and that one."""
     sizes = runs_of(entries[:, 0])[1]
     shared = entries[np.repeat(sizes > 1, sizes)]
     shared = shared[np.lexsort(shared.T[::-1])]
     leaders = shared[np.repeat(*runs_of(shared[:, 0]))]
-    return np.hstack([shared, leaders[:, 1:]])[(shared != leaders).any(axis=1)]
+    pairs = np.hstack([shared[:, 1:], leaders[:, 1:]])[(shared != leaders).any(axis=1)]
+    return [pa.nulls(len(pairs), pa.int64()), *pairs.T]
 
 
-def _scan_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, bool]]:
-    """Entries next to their leaders, and whether those are final. The two outer buckets stay open."""
-    held, first_key = None, None
-    for batch in filter(len, batches):
+def _scan(batches: Iterator[pa.RecordBatch], crowded: np.ndarray) -> Iterator[list]:
+    """Columns of entries next to their leaders. Those of crowded keys stand next to themselves, and keep their key."""
+    held = []
+    for batch in batches:
         entries = np.column_stack([column.to_numpy() for column in batch.columns])
-        if held is None:
-            first_key = entries[0, 0]
-        else:
-            entries = np.concatenate([held, entries])
-        complete, held = np.split(entries, [np.searchsorted(entries[:, 0], entries[-1, 0])])
-        opening, inner = np.split(complete, [np.searchsorted(complete[:, 0], first_key, "right")])
-        yield np.hstack([opening, opening[:, 1:]]), False
-        yield _behind_leaders(inner), True
-    if held is not None:
-        yield np.hstack([held, held[:, 1:]]), False
-
-
-def followers(entries: DataFrame, stage: Stage) -> DataFrame:
+        scattered = np.searchsorted(crowded, entries[:, 0], "right") > np.searchsorted(crowded, entries[:, 0])
+        if scattered.any():
+            yield [*entries[scattered].T, *entries[scattered, 1:].T]
+            entries = entries[~scattered]
+        if len(entries):
+            entries = np.concatenate([*held, entries])
+            complete, *held = np.split(entries, [np.searchsorted(entries[:, 0], entries[-1, 0])])
+            yield _behind_leaders(complete)
+    yield from map(_behind_leaders, held)
+
+
+def followers(rows: DataFrame, entries_of: Callable[[DataFrame], DataFrame], stage: Stage) -> DataFrame:
     """The entries that are not the least of their bucket, each with that least one in columns named ``leader_*``.
 
-    ``entries`` has the bucket's ``key`` first; all its columns are bigints and never null.
+    ``entries_of`` turns rows into entries. These have the bucket's ``key`` first, and only bigints that are never null.
     """
-    supply_library(entries.sparkSession)
+    supply_library(rows.sparkSession)
+    entries, crowded = entries_of(rows), sorted(_crowded_keys(entries_of(rows.sample(_SAMPLED_SHARE, seed=0))))
     columns = entries.columns[1:]
-    leaders = [f"leader_{column}" for column in columns]
-    names = ["key", *columns, *leaders]
+    names = ["key", *columns, *(f"leader_{column}" for column in columns)]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, settled in _scan_partition(batches):
-            if len(rows):
-                yield pa.record_batch([*rows.T, np.full(len(rows), settled)], [*names, "settled"])
-
-    ordered = entries.repartitionByRange(*entries.columns).sortWithinPartitions("key")
-    scanned = stage.keep(ordered.mapInArrow(scan, "".join(f"{name} bigint, " for name in names) + "settled boolean"))
-    unsettled = project(scanned.where("NOT settled"), "key", entry=f"struct({', '.join(columns)})")
-    # At most two keys of each partition are broadcast.
-    least = F.broadcast(unsettled.groupBy("key").agg(*named(leader="min(entry)")))
-    late = unsettled.join(least, "key").where("entry <> leader").select("entry.*", "leader.*")
-    return scanned.where("settled").select(*columns, *leaders).union(late)
+        return (pa.record_batch(found, names) for found in _scan(batches, np.array(crowded, np.int64)))
+
+    place = f"IF({one_of('key', crowded)}, xxhash64({', '.join(columns)}), key)" if crowded else "key"
+    ordered = entries.repartition(F.expr(place)).sortWithinPartitions("key")
+    scanned = stage.keep(ordered.mapInArrow(scan, ", ".join(f"{name} bigint" for name in names)))
+    scattered = project(scanned.where("key IS NOT NULL"), "key", entry=f"struct({', '.join(columns)})")
+    # Only the crowded keys are broadcast.
+    least = F.broadcast(scattered.groupBy("key").agg(*named(leader="min(entry)")))
+    late = scattered.join(least, "key").where("entry <> leader").select("entry.*", "leader.*")
+    return scanned.where("key IS NULL").drop("key").union(late)

@@ -121,9 +121,11 @@ def _links(index: SimilarityIndex, seats: DataFrame, texts: DataFrame) -> DataFr
 
 
 def _circles(index: SimilarityIndex, originals: DataFrame, stage: Stage) -> DataFrame:
-    entries = map_chunks(originals, partial(_entries, index), "key bigint, doc_id bigint", sized_by="signature")
-    members = project(followers(entries, stage), circle="leader_doc_id", doc_id="explode(array(doc_id, leader_doc_id))")
-    return stage.keep(members.distinct())
+    def entries_of(rows: DataFrame) -> DataFrame:
+        return map_chunks(rows, partial(_entries, index), "key bigint, doc_id bigint", sized_by="signature")
+
+    led = followers(originals, entries_of, stage)
+    return stage.keep(project(led, circle="leader_doc_id", doc_id="explode(array(doc_id, leader_doc_id))").distinct())
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:

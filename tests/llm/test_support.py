@@ -69,10 +69,11 @@ def test_min_hashes_agree_as_often_and_as_independently_as_in_theory():
 
 def test_followers_find_their_leader_across_partitions_and_batches(cluster):
     rng = random.Random(2)
-    entries = [(7 if number % 3 else rng.randrange(-90, 90), rng.randrange(500), number) for number in range(900)]
-    least = {key: min(entry[1:] for entry in entries if entry[0] == key) for key, _, _ in entries}
+    entries = [(7 if number % 3 else rng.randrange(-400, 400), rng.randrange(500), number) for number in range(4000)]
+    least = {entry[0]: entry[1:] for entry in sorted(entries, reverse=True)}
+    rows = frame(cluster, entries, "key bigint, doc_id bigint, place bigint")
     with overridden(cluster, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}), staging.steps(cluster) as stage:
-        found = rows_of(followers(frame(cluster, entries, "key bigint, doc_id bigint, place bigint"), stage))
+        found = rows_of(followers(rows, lambda same: same, stage))
     assert found == sorted((*entry[1:], *least[entry[0]]) for entry in entries if entry[1:] != least[entry[0]])
 
 
