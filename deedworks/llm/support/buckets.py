@@ -72,8 +72,9 @@ def followers(rows: DataFrame, entries_of: Callable[[DataFrame], DataFrame], sta
     place = f"IF({one_of('key', crowded)}, xxhash64({', '.join(columns)}), key)" if crowded else "key"
     ordered = entries.repartition(F.expr(place)).sortWithinPartitions("key")
     scanned = stage.keep(ordered.mapInArrow(scan, ", ".join(f"{name} bigint" for name in names)))
-    scattered = project(scanned.where("key IS NOT NULL"), "key", entry=f"struct({', '.join(columns)})")
+    aliased = [f"leader_{column} AS {column}" for column in columns]
+    paired = project(scanned, "key", entry=f"struct({', '.join(columns)})", leader=f"struct({', '.join(aliased)})")
     # Only the crowded keys are broadcast.
-    least = F.broadcast(scattered.groupBy("key").agg(*named(leader="min(entry)")))
-    late = scattered.join(least, "key").where("entry <> leader").select("entry.*", "leader.*")
-    return scanned.where("key IS NULL").drop("key").union(late)
+    least = F.broadcast(paired.where("key IS NOT NULL").groupBy("key").agg(*named(least="min(entry)")))
+    led = project(paired.join(least, "key", "left"), "entry", leader="coalesce(least, leader)")
+    return led.where("entry <> leader").select("entry.*", "leader.*").toDF(*names[1:])
