@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedworks.concurrency import spread
 from deedworks.sources.files import read_text
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -14,6 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``documents`` of a data folder, for costly work: spread over all cores even if they are a single file."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def read_tokenizer(spark: SparkSession, path: str | None = None) -> str:
     """A tokenizer's JSON, from any file system of Spark. The default is a local file in ``TOKENIZER_DIR``."""
     return read_text(spark, path or f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}/{TOKENIZER_FILE}")

@@ -7,7 +7,7 @@ compared cheaply.
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import extend, one_of, project
-from deedworks.llm.corpus import read_table, read_tokenizer
+from deedworks.llm.corpus import read_documents, read_table, read_tokenizer
 from deedworks.llm.decontamination import find_contamination
 from deedworks.llm.language import fit_language_model, identify_languages
 from deedworks.llm.license_scan import find_licenses
@@ -29,7 +29,7 @@ GRADE = f"CASE WHEN toxic = 1 THEN {TOXIC} WHEN quality = 0 THEN {POOR} WHEN tox
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages of 50 words or more that an earlier one has, and where they came from."""
-    return remove_repeats(read_table(spark, data_dir, "documents"))
+    return remove_repeats(read_documents(spark, data_dir))
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, at 75 % of five-word shingles, and whether it is the one to keep."""
-    return find_near_duplicates(read_table(spark, data_dir, "documents"))
+    return find_near_duplicates(read_documents(spark, data_dir))
 
 
 def shard_assignment(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
@@ -110,13 +110,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return project(guessed, "doc_id", held_out=HELD_OUT, lang_pred="lang_pred", score="score")
 
 
-def packing_plan(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """Where each piece of these documents lies in sequences of 4096 tokens, with a checksum in place of its ids."""
-    pieces = cut_documents(docs, read_tokenizer(docs.sparkSession, tokenizer))
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens, with a checksum in place of its ids."""
+    docs = read_documents(spark, data_dir)
+    pieces = cut_documents(docs, read_tokenizer(spark, tokenizer))
     summed = project(pieces, "doc_id", "start", "length", ids_crc32="crc32(ids)", doc_tokens="doc_tokens")
     return pack_pieces(summed, groups_for(docs))
-
-
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """The ``packing_plan`` of all documents."""
-    return packing_plan(read_table(spark, data_dir, "documents"), tokenizer)

@@ -28,7 +28,8 @@ def test_likeness_estimates_the_similarity(spark):
 
 def test_fingerprints_are_equal_exactly_for_equal_shingle_sets(spark):
     texts = [*ODD_TEXTS, *ODD_TEXTS]
-    found = [value for _, value in rows_of(documents(spark, enumerate(texts)).select("doc_id", fingerprint(spark, "text")))]
+    printed = documents(spark, enumerate(texts)).select("doc_id", fingerprint(spark, "text"))
+    found = [value for _, value in rows_of(printed)]
     sets = [frozenset(shingles(spaced_words(text))) for text in texts]
     assert {len(value) for value in found} == {512}
     assert len(set(zip(sets, map(bytes, found), strict=True))) == len(set(sets)) == len(set(map(bytes, found)))

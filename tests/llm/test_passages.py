@@ -21,7 +21,8 @@ def tree_by_recursion(values: list[int], left: int, right: int, width: int) -> l
         return []
     centre = min(range(left, right + 1), key=values.__getitem__)
     node = [] if values[centre] == BORDER else [(left, centre, right)]
-    return tree_by_recursion(values, left, centre - 1, width) + node + tree_by_recursion(values, centre + 1, right, width)
+    before, after = (tree_by_recursion(values, *side, width) for side in ((left, centre - 1), (centre + 1, right)))
+    return before + node + after
 
 
 @quickly

@@ -14,8 +14,8 @@ VOCABULARY = prose("vocabulary", 300).split()
 
 
 def essay(grade: int, seed: int, words: int = 200) -> str:
-    rng = random.Random(seed)
-    return " ".join(rng.choice(["um", "er"] if rng.random() < FILLER_SHARES[grade] else VOCABULARY) for _ in range(words))
+    rng, share = random.Random(seed), FILLER_SHARES[grade]
+    return " ".join(rng.choice(["um", "er"] if rng.random() < share else VOCABULARY) for _ in range(words))
 
 
 def grade_of(number: int) -> int:

@@ -10,12 +10,13 @@ import numpy as np
 import pytest
 
 from deedworks.llm import queries
+from deedworks.llm.__main__ import main
 from deedworks.llm.license_templates import KEY_PHRASES
 from deedworks.plain_sql import plain_sql
 from tests.llm.test_license_scan import places_by_brute_force
 from tests.llm.test_packing import ids_of
 from tests.llm.test_secret_scan import secrets_by_brute_force
-from tests.llm.texts import bare_words, read_rows, spaced_words, write_corpus
+from tests.llm.texts import bare_words, read_rows, shingles, spaced_words, write_corpus
 from tests.support import in_any_order, rows_of, side_by_side
 
 BUILT_IN_ONLY = [queries.shard_assignment, queries.secret_findings, queries.license_findings]
@@ -26,8 +27,8 @@ ALL = [queries.repeated_passages, *WITH_SQL, *LEARNING, *BUILT_IN_ONLY, queries.
 
 @pytest.fixture(scope="module")
 def result_of(compiling, sample_dir):
-    outcomes = side_by_side(lambda query: sorted(query(compiling(), sample_dir).collect(), key=lambda row: row[:2]), ALL)
-    return lambda query: outcomes[query].result()
+    outcomes = side_by_side(lambda query: query(compiling(), sample_dir).collect(), ALL)
+    return lambda query: sorted(outcomes[query].result(), key=lambda row: row[:2])
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,7 @@ def test_a_query_matches_its_sql(result_of, sample_dir, query):
         assert list(result_of(query)[0].asDict()) == [column[0] for column in database.description]
 
 
-def test_no_passage_is_left_in_two_documents_and_little_else_is_cut(result_of, texts):
+def test_no_passage_is_left_in_two_documents(result_of, texts):
     def repeated_words(all_texts) -> int:
         first, repeated = {}, set()
         for number, words in enumerate(map(spaced_words, all_texts)):
@@ -55,14 +56,26 @@ def test_no_passage_is_left_in_two_documents_and_little_else_is_cut(result_of, t
 
     result, verbatim = result_of(queries.repeated_passages), repeated_words(texts.values())
     assert repeated_words(row.text for row in result) == 0
-    assert 0 < verbatim <= sum(row.removed_words for row in result) < 1.25 * verbatim
-    assert all(row.text == texts[row.doc_id] for row in result if not row.removed_words)
+    assert 0 < verbatim <= sum(row.removed_words for row in result)
+
+
+def test_every_cut_word_lies_in_a_passage_that_its_source_largely_has(result_of, texts):
+    for row in result_of(queries.repeated_passages):
+        words, justified = spaced_words(texts[row.doc_id]), set()
+        for source in (shingles(spaced_words(texts[source_id])) for source_id in row.source_ids):
+            for start in range(len(words) - 49):
+                if len((passage := shingles(words[start : start + 50])) & source) >= 0.75 * len(passage):
+                    justified.update(range(start, start + 50))
+        cut = {word for span in row.spans for word in range(span.start, span.end)}
+        assert cut <= justified and len(cut) == row.removed_words
+        assert spaced_words(row.text) == [word for place, word in enumerate(words) if place not in cut]
+        assert cut or row.text == texts[row.doc_id]
 
 
 def test_held_out_quality(spark, large_dir):
     grades = queries.quality_grades(spark, large_dir).join(spark.read.parquet(f"{large_dir}/labels.parquet"), "doc_id")
-    kept = dict(grades.where("held_out").selectExpr("IF(toxic = 1, -1, quality) AS kind", "int(keep) AS keep")
-                .groupBy("kind").avg("keep").collect())
+    unseen = grades.where("held_out").selectExpr("IF(toxic = 1, -1, quality) AS kind", "int(keep) AS keep")
+    kept = dict(unseen.groupBy("kind").avg("keep").collect())
     assert kept[-1] < 0.05 and kept[0] < 0.1 and kept[1] > 0.98
 
 
@@ -74,7 +87,8 @@ def test_held_out_languages(result_of, sample_dir):
 
 def test_held_out_labels_are_never_learned(spark, tmp_path):
     rows = [(n, "aaa", "xx") if crc32(str(n).encode()) % 5 else (n, "zzz", "leak") for n in range(50)]
-    assert set(rows_of(queries.document_languages(spark, write_corpus(tmp_path, documents=rows)), "lang_pred")) == {("xx",)}
+    guessed = queries.document_languages(spark, write_corpus(tmp_path, documents=rows))
+    assert set(rows_of(guessed, "lang_pred")) == {("xx",)}
 
 
 def test_shard_assignment(result_of, texts):
@@ -89,7 +103,8 @@ def test_secret_findings(result_of, texts):
     for row, text in zip(result_of(queries.secret_findings), texts.values(), strict=True):
         secrets = secrets_by_brute_force(text)
         listed, counts = ",".join(":".join(map(str, secret)) for secret in secrets), Counter(s[0] for s in secrets)
-        assert row[1:] == (counts["assign"], counts["access"], counts["hex"], sha256(listed.encode()).hexdigest(), listed)
+        assert row[1:4] == (counts["assign"], counts["access"], counts["hex"])
+        assert row[4:] == (sha256(listed.encode()).hexdigest(), listed)
 
 
 def test_license_findings(result_of, texts):
@@ -122,3 +137,11 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
     data_dir = write_corpus(tmp_path)
     outcomes = side_by_side(lambda query: query(spark.newSession(), data_dir).collect(), ALL)
     assert [outcome.result() for outcome in outcomes.values()] == [[]] * len(ALL)
+
+
+def test_the_command_line(spark, tiny_dir, tmp_path, capsys):
+    main(["shard_assignment", tiny_dir, "--save", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(read_rows(tiny_dir, "documents", "doc_id"))
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert {query.__name__ for query in ALL} <= set(capsys.readouterr().out.split())

@@ -20,14 +20,15 @@ from tests.llm.texts import bare_words, documents, prose, shingles, spaced_words
 from tests.support import frame, rows_of
 
 quickly = settings(deadline=None, database=None)
+FOLDINGS = {spaced_words: AT_WHITE_SPACE, bare_words: AT_PUNCTUATION}
 TEXTS = st.lists(st.text("aAbé家 \t\n.\x00\x1c", max_size=60), max_size=6)
 
 
 @quickly
 @given(TEXTS)
-@pytest.mark.parametrize(("folding", "plainly"), [(AT_WHITE_SPACE, spaced_words), (AT_PUNCTUATION, bare_words)], ids="ab")
-def test_words_get_equal_hashes_exactly_if_they_are_equal(folding, plainly, texts):
-    words = split_words([text.encode() for text in texts], folding)
+@pytest.mark.parametrize("plainly", FOLDINGS)
+def test_words_get_equal_hashes_exactly_if_they_are_equal(plainly, texts):
+    words = split_words([text.encode() for text in texts], FOLDINGS[plainly])
     expected = [word for text in texts for word in plainly(text)]
     assert words.counts.tolist() == [len(plainly(text)) for text in texts]
     assert len(set(zip(expected, words.hashes, strict=True))) == len(set(expected)) == len(set(words.hashes))
@@ -57,7 +58,8 @@ def test_merged_spans_cover_the_same_places(spans):
 
 
 def test_slices_keep_to_the_budget_and_lose_no_row():
-    assert list(slices_within(np.array([4, 6, 1, 30, 0, 2]), 10)) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 6)]
+    found = slices_within(np.array([4, 6, 1, 30, 0, 2]), 10)
+    assert list(found) == [slice(0, 2), slice(2, 3), slice(3, 4), slice(4, 6)]
 
 
 def test_min_hashes_agree_as_often_and_as_independently_as_in_theory():

@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tests.support import frame
 
 # Names that the operators use in their results or on the way there.
-CLASHING = "doc row key kept keep score scores guess start length words size label rank spans secrets file blob_id".split()
+CLASHING = """
+    doc row key kept keep score scores guess start length words size label rank spans secrets file blob_id
+""".split()
 
 
 def prose(seed: object, words: int) -> str:
