@@ -1,8 +1,8 @@
 """The linear models that all predictions share.
 
 Both functions learn ``label`` from the rows whose ``subset`` is ``train`` and add a ``prediction`` to every
-row. Their inputs are ``words``, an array of traits that a row either has or lacks, and ``numbers`` of about
-unit size. Unseen words are ignored and null numbers count as zero.
+row. Their inputs are ``slots``, an array of the hashed traits that a row has, and ``numbers`` of about unit
+size. Traits that no training row has count as nothing, and so do null numbers.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.ml import Model, Pipeline, Predictor
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,57 +20,69 @@ from deedworks.sources.scratch import checkpoint_with
 
 TRAINING_CUTOFF = date(2025, 1, 1)
 
-# The most frequent traits get a coefficient each; this bounds the model whatever the data holds.
-MAX_TRAITS = 1000
+# Every trait, however rare, is hashed to one of so many coefficients. That bounds the model whatever the data holds.
+TRAIT_SLOTS = 2**16
 # The ridge penalty, expressed as the weight of so many training rows.
 PRIOR_ROWS = 4.0
 
 
+def trait(name: str, value: str) -> str:
+    """The slot of the trait that ``name`` has this value. A null value is a trait of its own."""
+    return f"int(pmod(xxhash64('{name}', string({value})), {TRAIT_SLOTS}))"
+
+
 def traits(**values: str) -> str:
-    """An array of ``name=value`` words, one per keyword. A null value is a trait of its own."""
-    return "array(" + ", ".join(f"concat_ws('=', '{name}', string({value}))" for name, value in values.items()) + ")"
+    """An array with one ``trait`` per keyword."""
+    return f"array({', '.join(trait(name, value) for name, value in values.items())})"
 
 
-def _with_score(rows: DataFrame, words: str, vocabulary: list[str], numbers: Iterable[str], model: Model) -> DataFrame:
+def _with_score(rows: DataFrame, slots: str, used: list[str], numbers: Iterable[str], model: Model) -> DataFrame:
     """Add the model's linear ``_score`` as a plain expression, so that executors need neither vectors nor the model."""
     weights = model.coefficients.toArray().tolist()
-    word_weights, number_weights = weights[: len(vocabulary)], weights[len(vocabulary) :]
+    by_slot = dict(zip(map(int, used), weights, strict=False))
     terms = [
         f"{model.intercept}D",
-        f"aggregate(array_distinct({words}), 0D, (score, word) -> score + coalesce(_weights[word], 0))",
-        *(f"{weight}D * {number}" for weight, number in zip(number_weights, numbers, strict=True)),
+        f"aggregate(array_distinct({slots}), 0D, (score, slot) -> score + _weights[slot])",
+        *(f"{weight}D * {number}" for weight, number in zip(weights[len(used) :], numbers, strict=True)),
     ]
-    # The words come from the data, so they travel as values and never as SQL text.
-    weighted = rows.withColumn("_weights", F.map_from_arrays(F.lit(vocabulary), F.lit(word_weights)))
-    return project(weighted, "* EXCEPT (_weights)", _score=" + ".join(terms))
+    # As a subquery the weights stay out of the plan's expressions, which Spark would copy and print many times.
+    listed = F.lit(",".join(str(by_slot.get(slot, 0)) for slot in range(TRAIT_SLOTS)))
+    table = rows.sparkSession.range(1, numPartitions=1).agg(F.split(F.max(listed), ",").cast("array<double>"))
+    return project(rows.withColumn("_weights", table.scalar()), "* EXCEPT (_weights)", _score=" + ".join(terms))
 
 
-def _predict(rows: DataFrame, words: str, numbers: Sequence[str], learner: Predictor, prediction: str) -> DataFrame:
+def _predict(rows: DataFrame, slots: str, numbers: Sequence[str], learner: Predictor, prediction: str) -> DataFrame:
     inputs = {f"number_{index}": f"coalesce(CAST({number} AS DOUBLE), 0)" for index, number in enumerate(numbers)}
-    examples = project(rows.where("subset = 'train'"), "label", words=words, **inputs)
+    examples = project(rows.where("subset = 'train'"), "label", words=f"CAST({slots} AS ARRAY<STRING>)", **inputs)
     # Equal examples fold into one weighted row, so the passes of the fit go over distinct examples only.
     training, labels = checkpoint_with(
-        examples.groupBy(*examples.columns).count(), rows="sum(count)", lowest="min(label)", highest="max(label)"
+        examples.groupBy(*examples.columns).count(),
+        rows="sum(count)",
+        lowest="min(label)",
+        highest="max(label)",
+        spread="sqrt(abs(sum(count * label * label) / sum(count) - pow(sum(count * label) / sum(count), 2)))",
     )
     if labels["lowest"] == labels["highest"]:
         # With one outcome or none there is nothing to learn, and every row gets the same guess.
         return extend(rows, prediction=f"double({labels['lowest'] if labels['rows'] else 0.5})")
 
+    # Spark divides the penalty of a linear regression by the spread of its labels.
+    penalty = PRIOR_ROWS / labels["rows"] * (labels["spread"] if isinstance(learner, LinearRegression) else 1)
     stages = [
-        CountVectorizer(inputCol="words", outputCol="traits", vocabSize=MAX_TRAITS, binary=True),
+        CountVectorizer(inputCol="words", outputCol="traits", vocabSize=TRAIT_SLOTS, binary=True),
         VectorAssembler(inputCols=["traits", *inputs], outputCol="features"),
-        learner.setParams(weightCol="count", regParam=PRIOR_ROWS / labels["rows"]),
+        learner.setParams(weightCol="count", regParam=penalty),
     ]
     vectorizer, _, model = Pipeline(stages=stages).fit(training).stages
-    scored = _with_score(rows, words, vectorizer.vocabulary, inputs.values(), model)
+    scored = _with_score(rows, slots, vectorizer.vocabulary, inputs.values(), model)
     return project(scored, "* EXCEPT (_score)", prediction=prediction)
 
 
-def with_probability(rows: DataFrame, words: str, numbers: Sequence[str] = ()) -> DataFrame:
+def with_probability(rows: DataFrame, slots: str, numbers: Sequence[str] = ()) -> DataFrame:
     """Predict the chance that ``label`` is 1, by logistic regression."""
-    return _predict(rows, words, numbers, LogisticRegression(tol=1e-4), "1 / (1 + exp(-_score))")
+    return _predict(rows, slots, numbers, LogisticRegression(tol=1e-4), "1 / (1 + exp(-_score))")
 
 
-def with_estimate(rows: DataFrame, words: str, numbers: Sequence[str] = ()) -> DataFrame:
-    """Predict ``label`` by ridge regression, which is solved in one pass."""
-    return _predict(rows, words, numbers, GeneralizedLinearRegression(family="gaussian"), "_score")
+def with_estimate(rows: DataFrame, slots: str, numbers: Sequence[str] = ()) -> DataFrame:
+    """Predict ``label`` by ridge regression. With up to 4096 slots in use that takes a single pass."""
+    return _predict(rows, slots, numbers, LinearRegression(standardization=False), "_score")

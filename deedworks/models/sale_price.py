@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.functions.expressions import extend, first_label, literal, named, project
-from deedworks.models.linear import TRAINING_CUTOFF, traits, with_estimate
+from deedworks.models.linear import TRAINING_CUTOFF, trait, traits, with_estimate
 from deedworks.operators.keyed import lookup
 from deedworks.rules import PRICED_SALE
+from deedworks.schema import PROPERTY_FEATURES
 from deedworks.sources.scratch import checkpoint
-from deedworks.sources.tables import open_tables
+from deedworks.sources.tables import Tables, open_tables
 
 # From wide to narrow. An area's price level leans on the wider area's as if that were this many more sales.
 _AREAS = (["state"], ["state", "city"], ["zip_code"])
@@ -24,13 +25,27 @@ _PLAUSIBLE = {
 }
 
 
+def _with_amenities(tables: Tables) -> DataFrame:
+    """The listings with the trait slots of their features. However many features there are, the slots are bounded."""
+
+    def slot(name: str) -> str:
+        return trait("amenity", f"lower(trim({name}))")
+
+    nested = f"transform(array_compact(features.feature_name), name -> {slot('name')})"
+    listings = extend(tables["listings"], amenities=f"coalesce({nested}, array())")
+    if (flat := tables.flat(PROPERTY_FEATURES.name)) is None:
+        return listings
+    more = flat.where("feature_name IS NOT NULL").groupBy("property_id")
+    listings = listings.join(more.agg(*named(more=f"collect_set({slot('feature_name')})")), "property_id", "left")
+    return extend(listings, amenities="coalesce(amenities || more, amenities)")
+
+
 def _examples(listings: DataFrame, deals: DataFrame, cutoff: date) -> DataFrame:
     sales = (
         deals.where(f"{PRICED_SALE} AND closing_date IS NOT NULL")
         .groupBy("property_id")
         .agg(*named(sale="max(struct(closing_date, transaction_id, transaction_amount))"))
     )
-    amenities = "transform(array_compact(features.feature_name), name -> 'amenity=' || lower(trim(name)))"
     known = {column: f"{column} BETWEEN {low} AND {high}" for column, (low, high) in _PLAUSIBLE.items()}
     described = traits(type="lower(type_name)", **{column: f"({test}) IS TRUE" for column, test in known.items()})
     return project(
@@ -38,7 +53,7 @@ def _examples(listings: DataFrame, deals: DataFrame, cutoff: date) -> DataFrame:
         "property_id",
         **{column: f"lower(trim({column}))" for column in ("state", "city", "zip_code")},
         **{column: f"IF({test}, {column}, NULL)" for column, test in known.items()},
-        traits=f"concat({described}, coalesce({amenities}, array()))",
+        traits=f"concat({described}, amenities)",
         subset=first_label({"unsold": "sale IS NULL", "train": f"sale.closing_date < {literal(cutoff)}"}, "test"),
         actual_price="sale.transaction_amount",
         label="ln(sale.transaction_amount)",
@@ -54,7 +69,7 @@ def sale_price_model(spark: SparkSession, data_dir: str, cutoff: date = TRAINING
     """
     tables = open_tables(spark, data_dir)
     numbers = ["5 * ln(square_footage / 1500)", "bedrooms - 2", "bathrooms - 2", "(year_built - 1980) / 30"]
-    homes = with_estimate(_examples(tables["listings"], tables["deals"], cutoff), "traits", numbers)
+    homes = with_estimate(_examples(_with_amenities(tables), tables["deals"], cutoff), "traits", numbers)
     homes = checkpoint(homes.drop("traits", *_PLAUSIBLE))
     residuals = checkpoint(
         homes.where("subset = 'train'")

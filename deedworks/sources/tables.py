@@ -1,19 +1,31 @@
 """The brokerage's tables by their export names, whether they lie in an export folder or in a store."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each
-from deedworks.functions.expressions import named
-from deedworks.schema import DEAL_FEED, EXPORT_NAMES, EXPORTS, NESTED_COMMISSION, STATUS_UPDATES, TABLES, Table
-from deedworks.sources.files import target_or_trial
+from deedworks.functions.expressions import extend, named
+from deedworks.schema import (
+    DEAL_FEED,
+    EXPORT_NAMES,
+    EXPORTS,
+    NESTED_COMMISSION,
+    PROPERTY_FEATURES,
+    STATUS_UPDATES,
+    TABLES,
+    Table,
+)
+from deedworks.sources.files import exists, target_or_trial
 from deedworks.sources.store import Snapshot, Store
 
 DECLARED = EXPORTS | {table.name: table for table in (DEAL_FEED, STATUS_UPDATES)}
 
+# What loads add to listings and deals grows without bound, so it is never nested, not even in an export folder.
+FLAT_TABLES = (PROPERTY_FEATURES.name, "property_media", "documents")
+
 _MODEL_NAMES = {export_name: name for name, export_name in EXPORT_NAMES.items()}
-_FEATURE_FIELDS = ("feature_type", "feature_name", "feature_value")
 
 
 class Tables(ABC):
@@ -28,8 +40,21 @@ class Tables(ABC):
         """The business tables in the shape in which they lie there, each with its declaration."""
 
     @abstractmethod
+    def flat(self, name: str) -> DataFrame | None:
+        """One of the ``FLAT_TABLES``, or ``None`` if it is not there."""
+
     def listing_features(self, featureless: bool = False) -> DataFrame:
-        """Each listing once per feature. With ``featureless``, one without any appears once, with nulls."""
+        """Each listing once per feature, nested or flat. With ``featureless``, one without any appears with nulls."""
+        listings, flat = self["listings"], self.flat(PROPERTY_FEATURES.name)
+        if flat is None:
+            return listings.selectExpr("* EXCEPT (features)", f"inline{'_outer' if featureless else ''}(features)")
+        nested = listings.where("features IS NOT NULL").selectExpr("property_id", "inline(features)")
+        features = nested.unionByName(flat.select(*nested.columns))
+        return listings.drop("features").join(features, "property_id", "left" if featureless else "inner")
+
+
+# What will do for a step that only asks for tables by their export names.
+ByName = Tables | Mapping[str, DataFrame]
 
 
 class ExportFolder(Tables):
@@ -48,9 +73,13 @@ class ExportFolder(Tables):
     def as_stored(self) -> list[tuple[Table, DataFrame]]:
         return [(table, self[name]) for name, table in EXPORTS.items()]
 
-    def listing_features(self, featureless: bool = False) -> DataFrame:
-        entries = "inline_outer(features)" if featureless else "inline(features)"
-        return self["listings"].selectExpr("* EXCEPT (features)", entries)
+    def flat(self, name: str) -> DataFrame | None:
+        path = self._path(name)
+        if not exists(self.spark, path):
+            return None
+        # A folder may use the same name for something else, such as a text corpus called documents.
+        rows = self.spark.read.parquet(path)
+        return rows if rows.columns == TABLES[name].columns else None
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that does not exist yet, and return it as read back."""
@@ -63,27 +92,29 @@ class ExportFolder(Tables):
 
 
 class StoreTables(Tables):
-    """A normalised store seen in the export shape. Spark drops the joins of nested columns that go unread."""
+    """A normalised store seen in the export shape, except that all features are flat and none nested.
+
+    Spark drops the joins of nested columns that go unread.
+    """
 
     def __init__(self, snapshot: Snapshot):
         self.snapshot = snapshot
 
-    def _flat(self, name: str) -> DataFrame:
+    def _parent(self, name: str) -> DataFrame:
         rows = self.snapshot[name if name in self.snapshot else _MODEL_NAMES[name]]
         if name == "listings":
             types = self.snapshot["property_types"].selectExpr("type_id AS property_type_id", "type_name")
-            rows = rows.join(
-                types.groupBy("property_type_id").agg(*named(type_name="min(type_name)")), "property_type_id", "left"
-            )
+            types = types.groupBy("property_type_id").agg(*named(type_name="min(type_name)"))
+            no_features = f"CAST(NULL AS {EXPORTS[name]['features'].type})"
+            rows = extend(rows.join(types, "property_type_id", "left"), features=no_features)
         return rows
 
     def __getitem__(self, name: str) -> DataFrame:
         nested = {
             "client_accounts": ("client_roles", {"roles": "collect_list(struct(role_type, is_active))"}),
-            "listings": ("property_features", {"features": f"collect_list(struct({', '.join(_FEATURE_FIELDS)}))"}),
             "deals": ("commissions", {"commission": f"min(struct({', '.join(NESTED_COMMISSION)}))"}),
         }
-        table, rows = EXPORTS[name], self._flat(name)
+        table, rows = EXPORTS[name], self._parent(name)
         if name in nested:
             child, column = nested[name]
             rows = rows.join(self.snapshot[child].groupBy(table.id).agg(*named(**column)), table.id, "left")
@@ -93,14 +124,13 @@ class StoreTables(Tables):
         declared = ((TABLES.get(_MODEL_NAMES.get(name, name)), name) for name in self.snapshot.tables)
         return [(table, self.snapshot[name]) for table, name in declared if table]
 
-    def listing_features(self, featureless: bool = False) -> DataFrame:
-        features = self.snapshot["property_features"].select("property_id", *_FEATURE_FIELDS)
-        return self._flat("listings").join(features, "property_id", "left" if featureless else "inner")
+    def flat(self, name: str) -> DataFrame | None:
+        return self.snapshot[name] if name in self.snapshot else None
 
 
-def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables in ``data_dir``, which is either an export folder or a loaded or published store."""
-    snapshot = Store(spark, str(data_dir)).snapshot()
+def open_tables(spark: SparkSession, data_dir: str | Snapshot) -> Tables:
+    """The tables in ``data_dir``: an export folder, a loaded or published store, or one version of a store."""
+    snapshot = data_dir if isinstance(data_dir, Snapshot) else Store(spark, str(data_dir)).snapshot()
     return StoreTables(snapshot) if snapshot.version else ExportFolder(spark, data_dir)
 
 

@@ -105,6 +105,22 @@ def test_held_out_outcomes_do_not_move_lead_scores(spark, tiny_dir, tmp_path):
     assert after == pytest.approx(before)
 
 
+@pytest.mark.parametrize("common_amenities", [1500, 5000])
+def test_a_rare_amenity_among_thousands_moves_the_price(spark, tmp_path, common_amenities):
+    def home(number, *extra):
+        names = [f"amenity {(number * 37 + step * step) % common_amenities}" for step in range(30)]
+        return {"features": [{"feature_name": name} for name in (*names, *extra)]}
+
+    sold = [home(number, *["Helipad"] * (number < 5)) for number in range(2000)]
+    sales = [
+        {"property_id": n, "status": "completed", "closing_date": date(2024, 1, 1), "transaction_amount": price}
+        for n, price in enumerate([400_000] * 5 + [100_000] * 1995, 1)
+    ]
+    data_dir = write_tables(tmp_path, listings=[*sold, home(7000), home(7000, "Helipad")], deals=sales)
+    (_, plain), (_, special) = rows_of(sale_price_model(spark, data_dir), "property_id", "predicted_price")[-2:]
+    assert special > 1.1 * plain
+
+
 def test_payment_history_sees_only_earlier_days(spark):
     days_and_labels = [(1, 1), (1, 0), (2, 1), (3, 0)]
     payments = [(index, 7, date(2024, 1, day), label) for index, (day, label) in enumerate(days_and_labels)]
