@@ -4,13 +4,18 @@ Fields may hold line breaks, so Spark cannot split a file: it reads with one tas
 deliveries should therefore come as many files, as ``write_deal_files`` makes them.
 """
 
+import re
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.functions.expressions import literal, project
+from deedworks.concurrency import for_each
+from deedworks.functions.expressions import extend, literal
+from deedworks.operators.keyed import union_all
 from deedworks.operators.ordering import number_rows
 from deedworks.schema import DEAL_FEED, FEED_FIELDS
+from deedworks.sources.files import read_head
 
 # Holds the raw record if it has the wrong number of fields or an unreadable row_seq or file_date.
 MALFORMED = "malformed_record"
@@ -25,11 +30,35 @@ _DIALECT = {
 }
 # Without enforceSchema, a file whose header differs from the schema fails instead of shifting columns.
 _READING = _DIALECT | {"multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
+_FAILING = _READING | {"mode": "FAILFAST"}
 _KEEPING_MALFORMED = _READING | {
     "schema": f"{DEAL_FEED.ddl}, {MALFORMED} string",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": MALFORMED,
 }
+_HEADER_BYTES = 8192
+_HEADER_LINE = re.compile(rb"[^\r\n\x00]*(\r?\n)")
+
+
+def _read(spark: SparkSession, folder: str, *columns: str, **options: object) -> DataFrame:
+    """Read each file with the line ending of its header.
+
+    Spark can detect the ending by itself, but then turns every CRLF inside quotes into a bare line feed.
+    """
+
+    def line_ending(path: str) -> str | None:
+        header = _HEADER_LINE.match(read_head(spark, path, _HEADER_BYTES))
+        return header and header[1].decode()
+
+    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
+    by_ending: dict[str | None, list[str]] = {}
+    for path, ending in for_each(spark, line_ending, map(unquote, listed)).items():
+        by_ending.setdefault(ending, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
+    if len(by_ending) <= 1:
+        by_ending = {next(iter(by_ending), None): [folder]}
+    return union_all(
+        spark.read.csv(paths, lineSep=ending, **options).selectExpr(*columns) for ending, paths in by_ending.items()
+    )
 
 
 def write_deal_files(feed: DataFrame, folder: str, *partition_by: str) -> None:
@@ -44,13 +73,17 @@ def read_deal_files(spark: SparkSession, folder: str, keep_malformed: bool = Fal
     A malformed record fails the read, unless ``keep_malformed`` asks for it in the column ``MALFORMED``.
     """
     if keep_malformed:
-        return spark.read.csv(folder, **_KEEPING_MALFORMED)
-    return spark.read.csv(folder, schema=DEAL_FEED.ddl, mode="FAILFAST", **_READING)
+        return _read(spark, folder, "*", **_KEEPING_MALFORMED)
+    return _read(spark, folder, "*", schema=DEAL_FEED.ddl, **_FAILING)
+
 
+def stream_deal_files(spark: SparkSession, folder: str, files_per_batch: int, crlf: bool = False) -> DataFrame:
+    """The rows of deal files as they arrive in ``folder``, oldest file first, malformed records kept.
 
-def stream_deal_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The rows of deal files as they arrive in ``folder``, oldest file first, malformed records kept."""
-    options = dict(_KEEPING_MALFORMED, maxFilesPerTrigger=files_per_batch)
+    A stream cannot look at its files beforehand. Set ``crlf`` if their records end that way; without it such files
+    are read too, but a CRLF inside quotes becomes a line feed.
+    """
+    options = dict(_KEEPING_MALFORMED, maxFilesPerTrigger=files_per_batch) | ({"lineSep": "\r\n"} if crlf else {})
     return spark.readStream.schema(options.pop("schema")).options(**options).csv(folder)
 
 
@@ -59,11 +92,6 @@ def read_unnumbered_files(spark: SparkSession, folder: str, file_date: date) ->
 
     Rows are numbered by file name and then by their place in the file.
     """
-    rows = project(
-        spark.read.csv(folder, mode="FAILFAST", **_READING),
-        *FEED_FIELDS,
-        file_date=literal(file_date),
-        _file="_metadata.file_path",
-        _place="monotonically_increasing_id()",
-    )
+    origin = ("_metadata.file_path AS _file", "monotonically_increasing_id() AS _place")
+    rows = extend(_read(spark, folder, *FEED_FIELDS, *origin, **_FAILING), file_date=literal(file_date))
     return number_rows(rows, ["_file", "_place"], "row_seq").selectExpr(*DEAL_FEED.columns)

@@ -35,6 +35,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def read_head(spark: SparkSession, path: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, or all if it has fewer."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
     system, location = _locate(spark, path)

@@ -31,6 +31,16 @@ def test_round_trip(spark, awkward_dir, tmp_path, files):
     assert rows_of(read_deal_files(spark, str(tmp_path))) == expected
 
 
+@pytest.mark.parametrize("endings", [["\r\n"], ["\n"], ["\r\n", "\n"]])
+def test_line_breaks_inside_quotes_survive_either_record_ending(spark, tmp_path, endings):
+    middle = "," * (len(FEED_FIELDS) - 1)
+    records = [",".join(DEAL_FEED.columns), f'1,2025-01-01,"a\r\nb"{middle}last', f'2,2025-01-01,"c\nd"{middle}"e\r"']
+    for number, ending in enumerate(endings):
+        (tmp_path / f"day [{number}].csv").write_bytes(ending.join([*records, f"3,2025-01-01,f{middle}", ""]).encode())
+    found = rows_of(read_deal_files(spark, str(tmp_path)), "row_seq", FEED_FIELDS[0], FEED_FIELDS[-1])
+    assert found == sorted([(1, "a\r\nb", "last"), (2, "c\nd", "e\r"), (3, "f", None)] * len(endings))
+
+
 def test_malformed_records_fail_the_read_unless_they_are_asked_for(spark, tmp_path):
     texts = ["x"] * len(FEED_FIELDS)
     records = [[1, "2025-01-01", *texts], [2, "2025-01-01", "cut short"], ["three", "2025-01-01", *texts]]
