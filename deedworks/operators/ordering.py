@@ -29,6 +29,7 @@ class Ordered:
     rows: DataFrame
     keys: Sequence[str]
     seen: dict
+    dealt: bool = False
 
     @property
     def slices(self) -> int:
@@ -45,7 +46,7 @@ class Ordered:
 
     def _by_slice(self) -> DataFrame:
         """The rows with one slice per task, in a way that Spark knows, since a checkpoint forgets it."""
-        return self.rows.repartitionById(self.slices, "_slice") if self.slices > 1 else self.rows
+        return self.rows.repartitionById(self.slices, "_slice") if self.slices > 1 and not self.dealt else self.rows
 
     def _at_edge(self, extreme: str, value: str) -> str:
         """Aggregate over a slice: the ``max`` of ``value`` under its last key, or the ``min`` under its first."""
@@ -79,7 +80,7 @@ class Ordered:
                 {name: f"max({name}) OVER ({_EARLIER_SLICES})" for name in values},
             )
             rows = extend(rows, **{name: f"greatest({name}, _carry.{name})" for name in values}).drop("_carry")
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, dealt=True)
 
     def with_positions(self) -> "Ordered":
         """Add each row's ``position`` within its key, from 1, and the key's ``group_size``."""
@@ -103,7 +104,7 @@ class Ordered:
             rows = extend(
                 rows, position="position + coalesce(_carry.earlier, 0)", group_size="coalesce(_carry.total, group_size)"
             ).drop("_carry")
-        return replace(self, rows=rows)
+        return replace(self, rows=rows, dealt=True)
 
     def with_numbers(self, name: str, after: int = 0) -> "Ordered":
         """Number all rows, across keys, without gaps and starting one above ``after``."""

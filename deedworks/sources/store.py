@@ -12,12 +12,13 @@ from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedworks.operators.keyed import first_row_per_key, replace_rows, union_all
 from deedworks.sources import files
 
-# Upserts write only the changed rows. After this many, the table is rewritten to keep reads cheap.
+# Upserts write only the changed rows. After this many they are merged into one, to keep reads cheap.
 MAX_PATCHES = 16
 
 
@@ -46,15 +47,16 @@ class Snapshot:
     def __getitem__(self, name: str) -> DataFrame:
         table = self.tables[name]
         rows = self._read(table, table.parts)
-        if not table.patches:
-            return rows
+        return replace_rows(rows, self._patched_rows(table), table.key) if table.patches else rows
+
+    def _patched_rows(self, table: TableFiles) -> DataFrame:
         if len(table.patches) == 1:
-            return replace_rows(rows, self._read(table, table.patches), table.key)
+            return self._read(table, table.patches)
         layers = union_all(
             self._read(table, [folder]).selectExpr("*", f"{age} AS _age")
             for age, folder in enumerate(reversed(table.patches))
         )
-        return replace_rows(rows, first_row_per_key(layers, table.key, ["_age"]).drop("_age"), table.key)
+        return first_row_per_key(layers, table.key, ["_age"]).drop("_age")
 
     def last_appended(self, name: str) -> DataFrame:
         """Only the rows that the most recent append added to a table."""
@@ -96,7 +98,8 @@ class Draft(Snapshot):
         if table is None:
             self.overwrite(name, rows)
         elif len(table.patches) >= MAX_PATCHES:
-            self.overwrite(name, replace_rows(self[name], rows, key))
+            merged = replace_rows(self._patched_rows(table), rows, key).sortWithinPartitions(key[-1])
+            self.tables[name] = replace(table, patches=[self._write(name, merged)])
         else:
             self.tables[name] = replace(table, patches=[*table.patches, self._write(name, rows)], key=key)
 
@@ -157,12 +160,14 @@ class Store:
     def compact(self, sort_by: Mapping[str, str] | None = None) -> Snapshot:
         """Rewrite each table into one folder of evenly sized files. Worth running after many small batches.
 
-        ``sort_by`` gives tables a column to sort by. Their first column breaks ties, which spreads a common value.
+        Tables are sorted by their column in ``sort_by``, if any, and then by their first one.
         """
         draft = self.draft()
         for name in list(draft.tables):
-            rows, column = draft[name], (sort_by or {}).get(name)
-            draft.overwrite(name, rows.orderBy(column, rows.columns[0]) if column else rows.hint("rebalance"))
+            rows = draft[name]
+            order = dict.fromkeys([(sort_by or {}).get(name, rows.columns[0]), rows.columns[0]])
+            # The hash lets a very common value spread over several files.
+            draft.overwrite(name, rows.orderBy(*order, F.xxhash64(*rows.columns)))
         return draft.commit()
 
     def unused_folders(self) -> list[str]:
