@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import extend, inline_table, literal, named, project
 from deedworks.operators.keyed import union_all, union_padded
-from deedworks.schema import EXPORTS
+from deedworks.schema import EXPORTS, PROPERTY_FEATURES
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.scratch import checkpoint, observed
-from deedworks.sources.tables import open_tables, output_folder
+from deedworks.sources.tables import ExportFolder, open_tables, output_folder
 
 # Tables without a business key, to which a repeated load appends the same records again.
 _APPENDED = ("appointments", "campaigns", "lease_payments")
@@ -59,20 +59,37 @@ def delete_withdrawn_listings(spark: SparkSession, data_dir: str, target: str |
         for link in table.fields
         if link.parent == "listings"
     )
-    blockers = references.groupBy("property_id").count()
+    references, affected = extend(references, blocks="true"), {"listings": listings}
+    if (flat := tables.flat(PROPERTY_FEATURES.name)) is not None:
+        references = references.unionByName(project(flat, "property_id", blocks="false"))
+        affected[PROPERTY_FEATURES.name] = flat
+    uses = references.groupBy("property_id").agg(*named(blockers="count_if(blocks)", flat="count_if(NOT blocks)"))
     verdicts = checkpoint(
         project(
-            listings.where("current_status = 'withdrawn'").join(blockers, "property_id", "left"),
+            listings.where("current_status = 'withdrawn'").join(uses, "property_id", "left"),
             "property_id",
-            blocking_rows="coalesce(count, 0)",
-            deleted="count IS NULL",
-            features_deleted="IF(count IS NULL, coalesce(array_size(features), 0), 0)",
+            blocking_rows="coalesce(blockers, 0)",
+            deleted="blocking_rows = 0",
+            features_deleted="IF(deleted, coalesce(array_size(features), 0) + coalesce(int(flat), 0), 0)",
         )
     )
-    output_folder(spark, target).write("listings", listings.join(verdicts.where("deleted"), "property_id", "left_anti"))
+    gone = verdicts.where("deleted")
+    output_folder(spark, target).write_all(
+        {name: rows.join(gone, "property_id", "left_anti").select(*rows.columns) for name, rows in affected.items()}
+    )
     return verdicts
 
 
+def _remove_flat_repeats(flat: DataFrame, listings: DataFrame, output: ExportFolder) -> DataFrame:
+    """Write the flat features that repeat neither an earlier nor a nested one, and count what each listing ``shed``."""
+    nested = listings.selectExpr("property_id", "inline(features)")
+    firsts = named(feature_id="min(feature_id)", created_at="min_by(created_at, feature_id)")
+    counts = named(copies="count(feature_id)", stays="count(feature_id) = count(*)")
+    folded = checkpoint(union_padded(flat, nested).groupBy(*nested.columns).agg(*firsts, *counts))
+    output.write(PROPERTY_FEATURES.name, folded.where("stays").select(*flat.columns))
+    return folded.groupBy("property_id").agg(*named(shed="sum(copies - int(stays))"))
+
+
 def remove_repeated_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Drop the repeats that loading the same rows twice leaves behind.
 
@@ -90,6 +107,9 @@ def remove_repeated_records(spark: SparkSession, data_dir: str, target: str | No
         else:
             surplus = "CAST(array_size(features) - array_size(array_distinct(features)) AS BIGINT)"
             rows = extend(tables[name], features="array_distinct(features)", removed=surplus)
+            if (flat := tables.flat(PROPERTY_FEATURES.name)) is not None:
+                shed = _remove_flat_repeats(flat, tables[name], output)
+                rows = extend(rows.join(shed, table.id, "left"), removed="coalesce(removed, 0) + coalesce(shed, 0)")
         output.write(name, rows.selectExpr(*table.columns))
         return project(rows.where("removed > 0"), table_name=literal(name), kept_id=table.id, removed="removed")
 

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import band, first_label, named, project
+from deedworks.functions.expressions import band, extend, first_label, named, project
 from deedworks.functions.rounding import per, percent, round_double, whole_mean, whole_ratio
 from deedworks.operators.keyed import lookup, with_totals
 from deedworks.rules import PRICED_SALE
+from deedworks.schema import PROPERTY_FEATURES
 from deedworks.sources.scratch import checkpoint
 from deedworks.sources.tables import open_tables
 
@@ -36,9 +37,8 @@ def amenities_by_price_band(spark: SparkSession, data_dir: str, min_count: int =
         .agg(*named(feature_count="count(*)"))
         .where(f"feature_count >= {min_count}")
     )
-    one_per_band = counts.groupBy("price_range").agg(*named(band_count="sum(feature_count)"))
     shares = project(
-        counts.join(F.broadcast(one_per_band), "price_range"),
+        extend(counts, band_count="sum(feature_count) OVER (PARTITION BY price_range)"),
         "* EXCEPT (band_count)",
         percentage_in_range=percent("feature_count", "band_count"),
     )
@@ -114,13 +114,26 @@ def neighborhood_security_index(spark: SparkSession, data_dir: str, min_count: i
 
 
 def pool_and_garage_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings whose features mention both a pool and a garage, with all their features in one line."""
-    listings = project(
-        open_tables(spark, data_dir)["listings"],
-        "property_id", "address", "city", "state",
-        features="array_join(sort_array(features.feature_name), ', ')",
-    )
-    return listings.where(f"{_mentions('features', 'pool')} AND {_mentions('features', 'garage')}")
+    """The listings whose features mention both a pool and a garage, with all their features in one line.
+
+    Flat features are counted by name first, and gathered only for the listings that qualify.
+    """
+    tables, words = open_tables(spark, data_dir), ("pool", "garage")
+    names = "coalesce(features.feature_name, array())"
+    listings = project(tables["listings"], "property_id", "address", "city", "state", names=names)
+    found = {word: _mentions("array_join(names, ', ')", word) for word in words}
+    if (flat := tables.flat(PROPERTY_FEATURES.name)) is None:
+        listings = listings.where(" AND ".join(found.values()))
+    else:
+        flags = {word: f"max({_mentions('feature_name', word)})" for word in words}
+        flagged = flat.where(_mentions("feature_name", *words)).groupBy("property_id").agg(*named(**flags))
+        listings = listings.join(flagged, "property_id", "left")
+        listings = checkpoint(listings.where(" AND ".join(f"({word} OR {found[word]})" for word in words)))
+        counts = flat.groupBy("property_id", "feature_name").count().join(listings, "property_id", "left_semi")
+        tallies = counts.groupBy("property_id").agg(*named(tally="collect_list(struct(feature_name, count))"))
+        more = "flatten(transform(tally, each -> array_repeat(each.feature_name, CAST(each.count AS INT))))"
+        listings = extend(listings.join(tallies, "property_id", "left"), names=f"coalesce(names || {more}, names)")
+    return project(listings, "property_id", "address", "city", "state", features="array_join(sort_array(names), ', ')")
 
 
 def amenity_sale_premium(spark: SparkSession, data_dir: str, min_sales: int = 3) -> DataFrame:

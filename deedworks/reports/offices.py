@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import first_label, named, project
+from deedworks.functions.expressions import first_label, inline_table, named, project
 from deedworks.functions.rounding import percent, whole_ratio
 from deedworks.operators.keyed import union_padded
 from deedworks.reports.market import CLOSING_SUMS, DAYS_TO_CLOSINGS
@@ -156,7 +156,7 @@ def approx_office_reach(spark: SparkSession, data_dir: str, sketch_bits: int = 1
     instead of reading the appointments again. The default size has a standard error under 1%.
     """
     tables = open_tables(spark, data_dir)
-    return (
+    totals = (
         tables["appointments"]
         .join(tables["employees"].selectExpr("employee_id AS agent_id", "office_id"), "agent_id")
         .groupBy("office_id", *named(year="year(scheduled_datetime)"))
@@ -164,3 +164,7 @@ def approx_office_reach(spark: SparkSession, data_dir: str, sketch_bits: int = 1
         .cube("office_id", "year")
         .agg(*named(appointments="sum(appointments)", distinct_clients="hll_sketch_estimate(hll_union_agg(clients))"))
     )
+    # A cube of no rows has no grand total, so a weightless row stands in for it.
+    nothing = inline_table(spark, [(0, 0)], appointments="bigint", distinct_clients="bigint")
+    sums = named(appointments="sum(appointments)", distinct_clients="sum(distinct_clients)")
+    return union_padded(totals, nothing).groupBy("office_id", "year").agg(*sums)

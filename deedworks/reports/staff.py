@@ -43,6 +43,33 @@ def top_agents_by_commission(
     return leaders.select(rank, "agent_id", "first_name", "last_name", "total_commission", "transactions_count")
 
 
+def agent_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each employee stands now: completed deals and commissions as listing agent, converted leads, clients."""
+    tables = open_tables(spark, data_dir)
+    work = union_padded(
+        project(tables["employees"], "employee_id", employed="true"),
+        project(
+            tables["deals"],
+            employee_id="listing_agent_id",
+            completed="IF(status = 'completed', transaction_amount, NULL)",
+            has_commission="commission IS NOT NULL",
+            earned="commission.total_amount",
+        ),
+        project(tables["leads"].where("lead_status = 'converted'"), "lead_id", employee_id="assigned_agent_id"),
+        project(tables["client_accounts"], "client_id", employee_id="assigned_agent_id"),
+    )
+    figures = named(
+        completed_deals="count(completed)",
+        completed_amount=money_sum("completed"),
+        commissions="count_if(has_commission)",
+        commission_total=money_sum("earned"),
+        converted_leads="count(lead_id)",
+        clients="count(client_id)",
+        employed="max(employed)",
+    )
+    return work.groupBy("employee_id").agg(*figures).where("employed").drop("employed")
+
+
 def agent_scorecard(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Each employee's listings, viewings, closings and earnings in the year before ``as_of``, ranked in the office.
 
