@@ -2,9 +2,10 @@
 
 from deedworks.changes import closings, jobs
 from deedworks.feed import clients, deals, employees, offices, parsing, properties, side_records, validation
-from deedworks.integrity import checks, conflicts, duplicates, repairs
+from deedworks.integrity import checks, conflicts, duplicates, enforcement, repairs
 from deedworks.models import lead_conversion, sale_price, tenant_risk
-from deedworks.plans import load, merge, preview, publish
+from deedworks.plans import cycle, load, merge, preview, publish
+from deedworks.plans.normalise import SOUGHT_COLUMNS
 from deedworks.reports import amenities, market, pricing, rentals, staff
 from deedworks.reports.clients import lead_segment_conversion
 from deedworks.reports.offices import approx_office_reach
@@ -49,6 +50,8 @@ JOB_GROUPS = {
         merge.merge_clients,
         merge.upsert_listings,
         merge.upsert_deals,
+        merge.grant_client_roles,
+        cycle.load_update_and_report,
     ),
     "Check and repair": (
         checks.check_row_constraints,
@@ -64,6 +67,7 @@ JOB_GROUPS = {
         repairs.apply_column_defaults,
         repairs.delete_withdrawn_listings,
         repairs.remove_repeated_records,
+        enforcement.enforce_store_constraints,
     ),
     "Apply changes": (
         closings.close_listings_on_deals,
@@ -83,6 +87,7 @@ JOB_GROUPS = {
         lead_segment_conversion,
         approx_office_reach,
         staff.agent_scorecard,
+        staff.agent_positions,
         staff.management_chains,
         staff.team_sales_rollup,
     ),
@@ -98,6 +103,7 @@ STREAMS = {
     for job, *sources in (
         (feed.load_arriving_files, "deal_feed"),
         (feed.close_listings, "deals"),
+        (status.apply_updates, "status_updates"),
         (status.track_status, "status_updates"),
         (status.book_commissions, "status_updates"),
         (status.convert_leads, "status_updates"),
@@ -107,3 +113,9 @@ STREAMS = {
         (attribution.match_inquiries, "campaigns", "leads"),
     )
 }
+
+# The column by which small batches look into a table, where that is not its first one.
+LOOKUP_COLUMNS = {
+    **SOUGHT_COLUMNS,
+    **dict.fromkeys(("current_status", "deal_status", "lead_status", "last_changes"), "entity_id"),
+}

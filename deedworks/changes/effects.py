@@ -8,7 +8,7 @@ from deedworks.operators.keyed import first_row_per_key, only_keys_of
 from deedworks.rules import bookable, with_completion_amounts
 from deedworks.schema import NESTED_COMMISSION
 from deedworks.sources.scratch import checkpoint
-from deedworks.sources.tables import Tables
+from deedworks.sources.tables import ByName
 
 
 def first_turns(history: DataFrame, entity: str, status: str, *columns: str) -> DataFrame:
@@ -17,7 +17,7 @@ def first_turns(history: DataFrame, entity: str, status: str, *columns: str) ->
     return history.where(f"entity = '{entity}' AND {turns(status)}").groupBy("entity_id").agg(*named(**firsts))
 
 
-def commissions_for(completions: DataFrame, tables: Tables) -> DataFrame:
+def commissions_for(completions: DataFrame, tables: ByName) -> DataFrame:
     """The commissions for ``completions`` (entity_id, update_id, amount) of deals that have none.
 
     None is booked if the listing agent's rate is unknown or the total is out of range.

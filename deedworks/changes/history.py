@@ -7,11 +7,12 @@ never joined row by row and never lands in one task.
 
 from pyspark.sql import DataFrame
 
+from deedworks.concurrency import for_each
 from deedworks.functions.expressions import literal, project
-from deedworks.operators.keyed import only_keys_of, union_all
+from deedworks.operators.keyed import narrowed, only_keys_of, union_all
 from deedworks.operators.ordering import Ordered, in_order
 from deedworks.schema import PRICE
-from deedworks.sources.tables import Tables
+from deedworks.sources.tables import ByName, Tables
 
 ENTITY_KEY = ["entity", "entity_id"]
 
@@ -34,7 +35,17 @@ def entity_updates(log: DataFrame, *entities: str) -> DataFrame:
     return updates.where("entity_id IS NOT NULL")
 
 
-def stored_entities(tables: Tables, *entities: str) -> DataFrame:
+def tables_for(log: DataFrame, tables: Tables, *names: str) -> dict[str, DataFrame]:
+    """The tables of these names, with the scans of deals and leads narrowed to the ids that the log has."""
+    ids = {table: id_column for table, id_column, _, _ in _ENTITIES.values()}
+
+    def read(name: str) -> DataFrame:
+        return narrowed(tables[name], ids[name], log.select(ids[name])) if name in ids else tables[name]
+
+    return for_each(log.sparkSession, read, names)
+
+
+def stored_entities(tables: ByName, *entities: str) -> DataFrame:
     """The stored ``status`` and ``amount`` of every entity of the given kinds."""
 
     def stored(entity: str) -> DataFrame:
@@ -65,7 +76,7 @@ def _outcomes(timeline: Ordered, *extra: str) -> DataFrame:
     )
 
 
-def replay_by_change_time(log: DataFrame, tables: Tables, *entities: str) -> DataFrame:
+def replay_by_change_time(log: DataFrame, tables: ByName, *entities: str) -> DataFrame:
     """Apply each update once, by ``changed_at`` and then ``update_id``, whenever it arrived.
 
     Returns one row per entity and update with the ``old_status`` that it found, the ``amount`` that it

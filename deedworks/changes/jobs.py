@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.changes.effects import clients_for, commissions_for, first_turns
-from deedworks.changes.history import ENTITY_KEY, replay_by_change_time, stored_entities
+from deedworks.changes.history import ENTITY_KEY, entity_updates, replay_by_change_time, stored_entities
 from deedworks.concurrency import together
 from deedworks.functions.expressions import named, project
 from deedworks.operators.identity import highest_id
@@ -16,20 +16,16 @@ from deedworks.rules import nested_commissions
 from deedworks.schema import EXPORTS
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.scratch import checkpoint
-from deedworks.sources.tables import ExportFolder, Tables, output_folder
+from deedworks.sources.tables import ByName, ExportFolder, Tables, output_folder
 
 
 def _history(tables: Tables, *entities: str) -> DataFrame:
     return replay_by_change_time(tables["status_updates"], tables, *entities)
 
 
-def _commissions(history: DataFrame, tables: Tables) -> DataFrame:
-    return commissions_for(first_turns(history, "deal", "completed", "amount"), tables)
-
-
-def _clients(history: DataFrame, tables: Tables) -> DataFrame:
-    conversions = first_turns(history, "lead", "converted", "changed_at")
-    return clients_for(conversions, "changed_at", tables["leads"], tables["client_accounts"])
+def _clients(history: DataFrame, tables: ByName, ordered_by: str = "changed_at") -> DataFrame:
+    conversions = first_turns(history, "lead", "converted", ordered_by)
+    return clients_for(conversions, ordered_by, tables["leads"], tables["client_accounts"])
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +38,8 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_on_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission that each deal without one earns when it first turns completed."""
     tables = ExportFolder(spark, data_dir)
-    return _commissions(_history(tables, "deal"), tables).drop("listing_agent_id", "selling_agent_id")
+    completions = first_turns(_history(tables, "deal"), "deal", "completed", "amount")
+    return commissions_for(completions, tables).drop("listing_agent_id", "selling_agent_id")
 
 
 def convert_leads_to_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +54,7 @@ class LogOutcome:
 
     :ivar latest: each updated entity with its number of ``updates`` and its final ``status`` and ``amount``.
     :ivar clients: the clients to append, with ids.
-    :ivar unknown_updates: the updates that name no id, or an id that is not stored.
+    :ivar unknown_updates: the updates that reach neither a stored deal nor a stored lead.
     """
 
     latest: DataFrame
@@ -77,19 +74,36 @@ class LogOutcome:
         return update_rows(leads, changes, "lead_id", how)
 
 
-def outcome_of(log: DataFrame, tables: Tables, last_client_id: int) -> LogOutcome:
-    """Replay a change log once against the tables, and derive all of its effects from that."""
-    history = checkpoint(replay_by_change_time(log, tables, "deal", "lead"))
+def outcome_of(
+    log: DataFrame,
+    applied: DataFrame,
+    tables: ByName,
+    last_client_id: int,
+    ordered_by: str = "changed_at",
+    completed_before: DataFrame | None = None,
+) -> LogOutcome:
+    """Derive all effects of a change log from the checkpointed replay of its ``applied`` updates.
+
+    :param ordered_by: the time by which they were applied.
+    :param completed_before: the ``entity_id`` of deals whose first completion lies in an earlier log.
+    """
     final = {"status": "max_by(new_status, step)", "amount": "max_by(IF(entity = 'deal', amount, NULL), step)"}
+    completions = first_turns(applied, "deal", "completed", "amount")
+    if completed_before is not None:
+        completions = completions.join(completed_before, "entity_id", "left_anti")
+    order = [ordered_by, "update_id"]
     latest, commissions, clients = together(
         log.sparkSession,
-        lambda: checkpoint(history.groupBy(*ENTITY_KEY).agg(*named(updates="count(*)", **final))),
-        lambda: checkpoint(_commissions(history, tables)),
-        lambda: number_rows(_clients(history, tables), ["changed_at", "update_id"], "client_id", last_client_id),
+        lambda: checkpoint(applied.groupBy(*ENTITY_KEY).agg(*named(updates="count(*)", **final))),
+        lambda: checkpoint(commissions_for(completions, tables)),
+        lambda: number_rows(_clients(applied, tables, ordered_by), order, "client_id", last_client_id),
+    )
+    strays = entity_updates(log, "deal", "lead").join(stored_entities(tables, "deal", "lead"), ENTITY_KEY, "left_anti")
+    stray_ids = strays.groupBy("update_id").agg(*named(stray_ids="count(DISTINCT entity)"))
+    unknown = log.join(stray_ids, "update_id", "left").where(
+        "coalesce(stray_ids, 0) = int(transaction_id IS NOT NULL) + int(lead_id IS NOT NULL)"
     )
-    misaddressed = log.join(history.where("NOT is_stored").select("update_id"), "update_id", "left_semi")
-    unaddressed = log.where("transaction_id IS NULL AND lead_id IS NULL")
-    return LogOutcome(latest, commissions, clients, misaddressed.unionByName(unaddressed).distinct())
+    return LogOutcome(latest, commissions, clients, unknown.drop("stray_ids").distinct())
 
 
 def apply_status_updates(
@@ -103,7 +117,8 @@ def apply_status_updates(
     """
     tables = ExportFolder(spark, data_dir)
     accounts = tables["client_accounts"]
-    outcome = outcome_of(tables["status_updates"], tables, highest_id(accounts))
+    history = checkpoint(_history(tables, "deal", "lead"))
+    outcome = outcome_of(tables["status_updates"], history, tables, highest_id(accounts))
     booked = nested_commissions(outcome.commissions, today)
     output_folder(spark, target).write_all(
         {

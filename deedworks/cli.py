@@ -5,12 +5,15 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 from inspect import getdoc, signature
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.catalog import JOB_GROUPS, JOBS, STREAMS
+from deedworks.catalog import JOB_GROUPS, JOBS, LOOKUP_COLUMNS, STREAMS
 from deedworks.concurrency import spread
-from deedworks.plans.load import load_deliveries, load_feed, table_counts
+from deedworks.integrity.cascade import delete_from_store
+from deedworks.plans.imports import import_exports
+from deedworks.plans.load import Roles, load_deliveries, load_feed, table_counts
 from deedworks.plans.update import update_store
 from deedworks.schema import DEAL_FEED, REPORTING_DATES, STATUS_UPDATES
 from deedworks.session import build_session
@@ -51,18 +54,18 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     else:
         feed = read_deal_files(spark, options.source, keep_malformed=True)
     store = Store(spark, options.store)
-    return table_counts(load_feed(store, spread(feed), options.date, options.source, options.strict))
+    return table_counts(load_feed(store, spread(feed), options.date, options.source, options.strict, options.roles))
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
-    ledger = load_deliveries(Store(spark, options.store), options.source, options.date)
+    ledger = load_deliveries(Store(spark, options.store), options.source, options.date, options.roles)
     return ledger.drop("table_rows").orderBy("version", ascending=False)
 
 
 def _watch(spark: SparkSession, options: Namespace) -> None:
     job, sources = STREAMS[options.stream]
     streams = [
-        stream_deal_files(spark, f"{options.inbox}/{name}", FILES_PER_BATCH)
+        stream_deal_files(spark, f"{options.inbox}/{name}", FILES_PER_BATCH, options.crlf)
         if name == DEAL_FEED.name
         else stream_table(spark, f"{options.inbox}/{name}", name)
         for name in sources
@@ -77,6 +80,15 @@ def _update(spark: SparkSession, options: Namespace) -> None:
     update_store(Store(spark, options.store), log, options.date)
 
 
+def _import(spark: SparkSession, options: Namespace) -> None:
+    import_exports(open_tables(spark, options.data), Store(spark, options.store), options.date)
+
+
+def _delete(spark: SparkSession, options: Namespace) -> DataFrame:
+    properties, clients = (path and spark.read.parquet(path) for path in (options.properties, options.clients))
+    return delete_from_store(Store(spark, options.store), properties, clients)
+
+
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     Store(spark, options.store).snapshot().create_views()
     return spark.sql(options.sql)
@@ -84,7 +96,7 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.store)
-    store.compact(REPORTING_DATES)
+    store.compact(REPORTING_DATES | LOOKUP_COLUMNS | (REPORTING_DATES if options.sort_for == "reports" else {}))
     print(*store.unused_folders(), sep="\n")
 
 
@@ -110,16 +122,24 @@ def _parser() -> ArgumentParser:
     load = command("load", _load, "load a folder of deal files into a store", "source", "store")
     load.add_argument("--strict", action="store_true", help="enforce every declared constraint")
     load.add_argument("--unnumbered", action="store_true", help="the files have no row_seq and file_date")
-    command("catch-up", _catch_up, "load the delivery subfolders that the store's ledger lacks", "source", "store")
-    command("update", _update, "apply a change log in Parquet to a loaded store", "log", "store")
+    catch_up = command("catch-up", _catch_up, "load the delivery subfolders that the ledger lacks", "source", "store")
+    for loading in (load, catch_up):
+        loading.add_argument("--roles", choices=get_args(Roles), default="first", help="which roles clients are given")
+    command("import", _import, "fill an empty store from an export folder", "data", "store")
+    command("update", _update, "apply the unseen updates of a change log in Parquet to a store", "log", "store")
+    delete = command("delete", _delete, "delete what nothing refers to, with its features, media and roles", "store")
+    delete.add_argument("--properties", metavar="PARQUET", help="a table with the property_id values to delete")
+    delete.add_argument("--clients", metavar="PARQUET", help="a table with the client_id values to delete")
     watch = command("watch", _watch, "keep a store current as files arrive in <inbox>/<table>")
     watch.add_argument("stream", choices=STREAMS, metavar="stream")
     watch.add_argument("inbox")
     watch.add_argument("store")
     watch.add_argument("--data", help="the export folder, or store as of now, in which the stream looks things up")
     watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '1 minute'")
+    watch.add_argument("--crlf", action="store_true", help="the records of the deal files end in CRLF")
     command("query", _query, "run Spark SQL on the tables of a store", "store", "sql")
-    command("compact", _compact, "rewrite a store's tables and list the folders that are no longer needed", "store")
+    compact = command("compact", _compact, "rewrite a store's tables and list the folders no longer needed", "store")
+    compact.add_argument("--sort-for", choices=("reports", "lookups"), default="reports", help="where the two differ")
     return parser
 
 

@@ -1,6 +1,6 @@
 """Clients and their roles. Only an email that a buyer gives can identify a returning client.
 
-Sellers come without contact details, so every seller is a new client. A returning client gains no role.
+Sellers come without contact details, so every seller is a new client. By default a returning client gains no role.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from deedworks.functions.expressions import literal, project
 from deedworks.functions.text import or_else, piece, pieces, present
 from deedworks.operators.identity import Mention
 from deedworks.operators.keyed import first_row_per_key
+from deedworks.schema import CLIENT_ROLES
 from deedworks.settings import CLIENT_EMAIL_SUFFIX, STAND_IN_PHONE
 
 # How the rows of `with_client_emails` refer to their two clients.
@@ -63,17 +64,25 @@ def client_offers(rows: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def linked_clients(rows: DataFrame) -> DataFrame:
+def linked_clients(rows: DataFrame, *carry: str) -> DataFrame:
     """``client_offers`` with ``client_id`` and ``is_new``, for rows in which ``CLIENT_MENTIONS`` are resolved."""
     links = ("buyer_id", "creates_buyer_id", "seller_id")
     return project(
-        client_offers(rows, *links),
+        client_offers(rows, *links, *carry),
         f"* EXCEPT ({', '.join(links)})",
         is_new="side = 'seller' OR creates_buyer_id",
         client_id="IF(side = 'buyer', buyer_id, seller_id)",
     )
 
 
+def played_roles(deals: DataFrame, *carry: str) -> DataFrame:
+    """``client_id`` and ``role_type`` of every party of stored deals."""
+    roles = CLIENT_ROLES["role_type"].values
+    parties = ", ".join(f"'{role}', {role}_id" for role in roles)
+    played = deals.selectExpr(*carry, f"stack({len(roles)}, {parties}) AS (role_type, client_id)")
+    return played.where("client_id IS NOT NULL")
+
+
 def build_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients that the feed creates: all parties but the buyers whose given email was offered before."""
     offers = client_offers(with_client_emails(parsed_feed(spark, data_dir)))

@@ -10,19 +10,20 @@ from deedworks.functions.codes import PAYOUT_STATUS
 from deedworks.functions.expressions import extend, literal, named, project
 from deedworks.functions.text import pieces, present
 from deedworks.functions.values import amount
-from deedworks.operators.keyed import first_row_per_key, for_lookup, regroup
-from deedworks.rules import bookable, with_completion_amounts
-from deedworks.schema import PRICE
+from deedworks.operators.keyed import first_row_per_key, for_lookup
+from deedworks.operators.ordering import in_order
+from deedworks.rules import COMMISSION_AMOUNTS, COMMISSION_FITS, bookable, with_completion_amounts
+from deedworks.schema import COMMISSION_AMOUNT, PRICE
 from deedworks.settings import BUSINESS_DATE
+from deedworks.sources.scratch import keep
 
-_AMOUNTS = ("total_amount", "listing_amount", "selling_amount")
+_AGENTS = ("listing_agent_id", "selling_agent_id")
 
 
 def transaction_rows(rows: DataFrame, load_date: date, *carry: str) -> DataFrame:
     """One row per deal code: the first deal row fixes it and its ``carry`` columns, the last sets status and amount.
 
-    Also tells how the deal began (``row_seq``, ``first_status``, ``first_price``) and, as ``open_from``,
-    its first row that is not completed.
+    Also tells how the deal began: ``row_seq``, ``first_status`` and ``first_price``.
     """
     fixed = {
         **{column: column for column in ("mls_number", "transaction_type", *carry)},
@@ -41,7 +42,6 @@ def transaction_rows(rows: DataFrame, load_date: date, *carry: str) -> DataFrame
                 **{name: f"min_by({value}, row_seq)" for name, value in fixed.items()},
                 transaction_amount="max_by(price, row_seq)",
                 status="max_by(deal_status, row_seq)",
-                open_from="min(row_seq) FILTER (WHERE deal_status <> 'completed')",
                 row_seq="min(row_seq)",
             )
         )
@@ -55,21 +55,14 @@ def _stated_share(label: str, condition: str) -> str:
     return f"nullif(try_element_at({amounts}, -1), 0BD)"
 
 
-def stated_commission_rows(rows: DataFrame, *carry: str) -> DataFrame:
-    """One row per deal code, from its first row with a bookable commission total.
+def stated_commissions(rows: DataFrame, *carry: str) -> DataFrame:
+    """The commission of each deal row that states a bookable total.
 
     Without a stated listing share the listing agent gets everything, unless a selling agent and their
     share are named: then each gets half. Stated shares are kept even if they do not add up.
     """
-    kept = ("commission_amount", "commission_split_info", "selling_agent_name", "payout_status", *carry)
-    firsts = (
-        rows.where(f"{bookable('commission_amount')} AND is_deal")
-        .groupBy("transaction_code")
-        .agg(*named(first=f"min(struct(row_seq, {', '.join(kept)}))"))
-        .selectExpr("transaction_code", "first.*")
-    )
     shares = extend(
-        firsts,
+        rows.where(f"{bookable('commission_amount')} AND is_deal"),
         listing_share=_stated_share("Listing:", "part LIKE '%Listing:%'"),
         selling_share=_stated_share("Selling:", "part LIKE '%Selling:%' AND part NOT LIKE '%Listing:%'"),
     )
@@ -86,59 +79,71 @@ def stated_commission_rows(rows: DataFrame, *carry: str) -> DataFrame:
     )
 
 
-def commission_ledger_rows(rows: DataFrame, deals: DataFrame, rates: DataFrame, *carry: str) -> DataFrame:
-    """The one commission that each deal keeps: the stated one, or the one booked on turning completed.
+def completing_rows(rows: DataFrame, *carry: str) -> DataFrame:
+    """The completed deal rows that do not directly follow another one. ``is_first`` marks those that follow none."""
+    steps = project(rows.where("is_deal"), "transaction_code", "row_seq", "price", *carry, status="deal_status")
+    timeline = in_order(steps, ["transaction_code"], ["row_seq"]).with_earlier_max(previous="struct(_rank, status)")
+    completing = timeline.result().where("status = 'completed' AND NOT (previous.status <=> 'completed')")
+    return project(completing, "* EXCEPT (status, previous)", is_first="previous IS NULL")
+
 
-    Whichever comes first wins, and within one row the completion does; ``origin`` tells which.
+def commission_offers(
+    rows: DataFrame, completing: DataFrame, deals: DataFrame, rates: DataFrame, *carry: str
+) -> DataFrame:
+    """Every commission that a row states or books by turning its deal completed; ``origin`` tells which.
 
     :param rows: parsed rows with ``listing_agent_id`` and ``selling_agent_id``.
-    :param deals: per ``transaction_code``, the deal's own two agents, ``open_from`` and ``was_open``,
-        which is true if it was stored in a status other than completed before these rows.
+    :param completing: their ``completing_rows``.
+    :param deals: per ``transaction_code``, the deal's own two agents and ``was_open``, which is true if it was
+        stored in a status other than completed before these rows.
     :param rates: ``employee_id`` and ``commission_rate``.
-    :param carry: columns to keep from the row that books the commission.
+    :param carry: columns to keep from the row that makes the offer.
     """
-    agents, turn = ("listing_agent_id", "selling_agent_id"), ("price", *carry, "row_seq")
-    # A row is either completed or open. So the first completed row after any open one directly follows
-    # an open one, and an aggregation finds the turn without ordering each deal's rows.
-    completed = project(rows.where("deal_status = 'completed' AND is_deal"), "transaction_code", *turn)
-    standing = project(deals, "transaction_code", "open_from", "was_open", *agents)
-    completions = regroup(
-        completed.join(standing, "transaction_code").where("was_open OR row_seq > open_from"),
-        ["transaction_code", *agents],
-        **{column: f"min_by({column}, row_seq)" for column in turn},
-    )
-    booked = project(with_completion_amounts(completions, "price", rates), "*", payout_status="'pending'")
-    candidates = extend(booked.drop("price"), origin="'completion'").unionByName(
-        extend(stated_commission_rows(rows, *agents, *carry), origin="'feed'")
-    )
-    return first_row_per_key(candidates, ["transaction_code"], ["row_seq", "origin = 'feed'"])
+    turns = completing.join(deals.select("transaction_code", "was_open", *_AGENTS), "transaction_code")
+    booked = with_completion_amounts(turns.where("was_open OR NOT is_first"), "price", rates)
+    booked = project(booked, "* EXCEPT (price, was_open, is_first)", payout_status="'pending'", origin="'completion'")
+    return booked.unionByName(extend(stated_commissions(rows, *_AGENTS, *carry), origin="'feed'"))
+
+
+def commission_ledger_rows(offers: DataFrame) -> DataFrame:
+    """The one commission that each deal keeps: its earliest offer that fits, and within a row the completion."""
+    return first_row_per_key(offers.where(COMMISSION_FITS), ["transaction_code"], ["row_seq", "origin = 'feed'"])
 
 
 def build_transactions(spark: SparkSession, data_dir: str, load_date: date = BUSINESS_DATE) -> DataFrame:
     """The feed's deals in their latest state."""
     deals = transaction_rows(parsed_feed(spark, data_dir), load_date)
-    return deals.drop("first_status", "first_price", "open_from", "row_seq")
+    return deals.drop("first_status", "first_price", "row_seq")
 
 
 def build_commissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commissions that the feed states, with each agent's share."""
-    return stated_commission_rows(parsed_feed(spark, data_dir)).drop("row_seq")
+    stated = stated_commissions(parsed_feed(spark, data_dir))
+    return first_row_per_key(stated, ["transaction_code"], ["row_seq"]).drop("row_seq")
+
 
+def build_commission_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The commission that each deal of the feed would keep after a load. Emails stand in for agent ids.
 
-def build_commission_ledger(spark: SparkSession, data_dir: str, load_date: date = BUSINESS_DATE) -> DataFrame:
-    """The commission that each deal of the feed would keep after a load. Emails stand in for agent ids."""
-    rows = extend(
-        parsed_feed(spark, data_dir),
-        listing_agent_id="listing_agent_email",
-        selling_agent_id=f"IF({present('selling_agent_name')}, coalesce(selling_agent_email, ''), NULL)",
+    The feed is scanned and parsed once, into a narrow table.
+    """
+    rows = keep(
+        project(
+            parsed_feed(spark, data_dir),
+            *("row_seq", "transaction_code", "is_deal", "deal_status", "price", "listing_office_name", "listing_rate"),
+            *("commission_amount", "commission_split_info", "payout_status"),
+            *(f"{side}_agent_{detail}" for side in ("listing", "selling") for detail in ("name", "email", "phone")),
+            listing_agent_id="listing_agent_email",
+            selling_agent_id=f"IF({present('selling_agent_name')}, coalesce(selling_agent_email, ''), NULL)",
+        )
     )
-    agents = ("listing_agent_id", "selling_agent_id")
-    deals = transaction_rows(rows, load_date, *agents)
-    deals = project(deals, "transaction_code", "open_from", *agents, was_open="false")
+    own_agents = {agent: f"min_by({agent}, row_seq)" for agent in _AGENTS}
+    deals = rows.where("is_deal").groupBy("transaction_code").agg(*named(**own_agents, was_open="false"))
     rates = (
         unstored_agent_offers(rows)
         .groupBy(*named(employee_id="email"))
         .agg(*named(commission_rate="min_by(commission_rate, struct(row_seq, seat))"))
     )
-    ledger = commission_ledger_rows(rows, for_lookup(deals), for_lookup(rates))
-    return project(ledger, "transaction_code", "origin", *_AMOUNTS)
+    offers = commission_offers(rows, completing_rows(rows), for_lookup(deals), for_lookup(rates))
+    amounts = {column: f"CAST({column} AS {COMMISSION_AMOUNT})" for column in COMMISSION_AMOUNTS}
+    return project(commission_ledger_rows(offers), "transaction_code", "origin", **amounts)

@@ -6,7 +6,7 @@ from deedworks.functions import codes
 from deedworks.functions.expressions import literal, named, project
 from deedworks.functions.text import first_name, last_name, piece, pieces, present, squeeze, trim
 from deedworks.functions.values import amount, day, is_number, number, whole_number
-from deedworks.schema import DEAL_FEED, PRICE
+from deedworks.schema import DEAL_FEED, PRICE, Table
 from deedworks.sources.tables import ExportFolder
 
 # Feed field -> (name of its typed column, reader). The text stays available under the field's own name.
@@ -114,6 +114,29 @@ def room_counts(text: str) -> dict[str, str]:
     }
 
 
+def oversized_counts(listings: Table) -> dict[str, str]:
+    """For the counts that describe a home: true if the row states one that its column of ``listings`` cannot hold."""
+    stated = dict.fromkeys(("bedrooms", "bathrooms"), f"bed_bath_info RLIKE {_ROOMS}")
+    stated["square_footage"] = is_number("square_feet")
+    values = room_counts("bed_bath_info") | {"square_footage": "square_footage"}
+    return {name: f"{stated[name]} AND try_cast({values[name]} AS {listings[name].type}) IS NULL" for name in values}
+
+
+def unstored_values(rows: DataFrame, listings: Table) -> DataFrame:
+    """The fields of parsed rows with a value that is unreadable, or too large, and so would be stored as null.
+
+    Returns ``row_seq``, ``field`` and the field's ``text``.
+    """
+    lost = {field: f"{name} IS NULL" for field, (name, _) in TYPED_FIELDS.items()}
+    lost["bed_bath_info"] = " OR ".join(
+        f"try_cast({count} AS {listings[name].type}) IS NULL" for name, count in room_counts("bed_bath_info").items()
+    )
+    lost["client_buyer_info"] = "client_buyer_info LIKE '% | Budget%' AND (budget_min IS NULL OR budget_max IS NULL)"
+    cells = ", ".join(f"'{field}', IF({condition}, {field}, NULL)" for field, condition in lost.items())
+    detailed = with_party_details(rows, "client_buyer_info")
+    return detailed.selectExpr("row_seq", f"stack({len(lost)}, {cells}) AS (field, text)").where(present("text"))
+
+
 def with_party_details(rows: DataFrame, packed: str) -> DataFrame:
     """Unpack ``name | profession | Budget 450K-1.2M | note``.
 

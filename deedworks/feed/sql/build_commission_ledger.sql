@@ -15,6 +15,8 @@ WITH stages AS (
     UNION ALL
     SELECT transaction_code, row_seq, 'feed', total_amount, listing_amount, selling_amount FROM ${stated_commissions}
 )
-SELECT DISTINCT ON (transaction_code) transaction_code, origin, CAST(total AS DECIMAL(12, 2)) AS total_amount,
-    CAST(listing_share AS DECIMAL(12, 2)) AS listing_amount, CAST(selling_share AS DECIMAL(12, 2)) AS selling_amount
-FROM candidates ORDER BY row_seq, origin
+SELECT DISTINCT ON (transaction_code) transaction_code, origin, CAST(total AS DECIMAL(10, 2)) AS total_amount,
+    CAST(listing_share AS DECIMAL(10, 2)) AS listing_amount, CAST(selling_share AS DECIMAL(10, 2)) AS selling_amount
+FROM candidates
+WHERE total > 0 AND total < 1e8 AND coalesce(abs(listing_share), 0) < 1e8 AND coalesce(abs(selling_share), 0) < 1e8
+ORDER BY row_seq, origin

@@ -1 +1 @@
-SELECT * EXCLUDE (row_seq) FROM ${stated_commissions}
+SELECT DISTINCT ON (transaction_code) * EXCLUDE (row_seq) FROM ${stated_commissions} ORDER BY row_seq

@@ -1,7 +1,7 @@
--- The commission that the feed states for each deal, with the row that states it.
+-- Every commission that the feed states, with the row that states it.
 WITH counting AS (
-    SELECT DISTINCT ON (transaction_id) * FROM ${typed_feed}
-    WHERE is_deal AND total > 0 AND total < 100000000 ORDER BY row_seq
+    SELECT * FROM ${typed_feed}
+    WHERE is_deal AND total > 0 AND total < 100000000
 ), parts AS (
     SELECT *, IF(contains(part, 'Listing:'), 'Listing:', IF(contains(part, 'Selling:'), 'Selling:', NULL)) AS label
     FROM (SELECT row_seq, generate_subscripts(string_split(commission_split_info, ', '), 1) AS place,

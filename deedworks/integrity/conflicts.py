@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deedworks.feed.clients import played_roles
 from deedworks.functions.expressions import named, project
 from deedworks.operators.intervals import overlaps
-from deedworks.schema import APPOINTMENTS, CLIENT_ROLES
+from deedworks.schema import APPOINTMENTS
 from deedworks.sources.tables import open_tables
 
 
@@ -52,16 +53,12 @@ def double_booked_appointments(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_client_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The roles that clients play in deals but that their accounts do not list.
 
-    The load gives a client a role only when it creates them, so a buyer who later rents is missed by
-    every report that goes by roles. This is the list to add.
+    By default the load gives a client a role only when it creates them, so a buyer who later rents is missed by
+    every report that goes by roles. ``grant_client_roles`` adds them.
     """
     tables = open_tables(spark, data_dir)
-    roles = CLIENT_ROLES["role_type"].values
-    parties = ", ".join(f"'{role}', {role}_id" for role in roles)
     played = (
-        tables["deals"]
-        .selectExpr("transaction_id", f"stack({len(roles)}, {parties}) AS (role_type, client_id)")
-        .where("client_id IS NOT NULL")
+        played_roles(tables["deals"], "transaction_id")
         .groupBy("client_id", "role_type")
         .agg(*named(deals="count(*)", first_transaction_id="min(transaction_id)"))
     )

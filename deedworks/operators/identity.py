@@ -5,11 +5,16 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import extend, literal, named, project
 from deedworks.operators.keyed import lowest_ids, only_keys_of, union_all, union_padded
 from deedworks.operators.ordering import in_order, number_rows
 
+# The records of a table with few keys are broadcast if they take no more than this.
+MAX_BROADCAST_BYTES = 10 * 2**20
+_RECORD_BYTES = 100
+
 
 def highest_ids(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The largest value in each table's first column, 0 for an empty table."""
@@ -43,11 +48,13 @@ class Mention:
     """How a row refers to a record of ``table``: by the text expression ``key``, null where it does not.
 
     Where ``reuse`` is false the row always creates a record, which later rows can still find by its key.
+    ``few`` marks a table whose handful of keys would make a very uneven shuffle; it must always ``reuse``.
     """
 
     table: str
     key: str
     reuse: str = "true"
+    few: bool = False
 
 
 def _records(mentioned: DataFrame, known: list[DataFrame]) -> DataFrame:
@@ -68,8 +75,11 @@ def _records(mentioned: DataFrame, known: list[DataFrame]) -> DataFrame:
     return places.agg(*named(key="max(key)", forced="max(forced)"))
 
 
-def _with_new_ids(records: DataFrame, last_ids: list[int]) -> DataFrame:
-    """Fill in the missing ids, counting on from each kind's last id, and flag those records as ``creates``."""
+def _with_new_ids(records: DataFrame, last_ids: list[int]) -> tuple[DataFrame, list[int]]:
+    """Fill in the missing ids, counting on from each kind's last id, and flag those records as ``creates``.
+
+    Also returns how many bytes the records of each kind take.
+    """
     kinds = range(len(last_ids))
     # New records sort first, kind by kind, so one running number serves all once each kind's start is known.
     ordered = in_order(
@@ -77,11 +87,13 @@ def _with_new_ids(records: DataFrame, last_ids: list[int]) -> DataFrame:
         [],
         [f"IF(id IS NULL, kind, {len(kinds)})", "row_seq", "second"],
         **{f"new_{kind}": f"count_if(id IS NULL AND kind = {kind})" for kind in kinds},
+        **{f"bytes_{kind}": f"sum(IF(kind = {kind}, {_RECORD_BYTES} + octet_length(key), 0))" for kind in kinds},
     )
     starts = accumulate((ordered.seen[f"new_{kind}"] for kind in kinds[:-1]), initial=0)
     shifts = ", ".join(f"{last_id - start}L" for last_id, start in zip(last_ids, starts, strict=True))
     numbered = ordered.with_numbers("number").result()
-    return extend(numbered, creates="id IS NULL", id=f"coalesce(id, number + array({shifts})[kind])")
+    numbered = extend(numbered, creates="id IS NULL", id=f"coalesce(id, number + array({shifts})[kind])")
+    return numbered, [ordered.seen[f"bytes_{kind}"] or 0 for kind in kinds]
 
 
 def get_or_create(
@@ -94,7 +106,7 @@ def get_or_create(
 
     :param mentions: by the name of the id column to return; at most two for one table.
     :param known: by table, its stored records as two columns, key and id.
-    :return: ``row_seq``, and for each mention the id and ``creates_<name>``, true on the row that creates it.
+    :return: the rows with each mention's id and ``creates_<name>``, true on its creator.
     """
     # In the data a mention is known by its table's number, `kind`, and whether it is the row's `second` of it.
     tables = list(dict.fromkeys(mention.table for mention in mentions.values()))
@@ -109,12 +121,21 @@ def get_or_create(
     mentioned = mentioned.where("key IS NOT NULL")
 
     stored = [project(keys.toDF("key", "id"), "*", kind=str(tables.index(table))) for table, keys in known.items()]
-    records = _with_new_ids(_records(mentioned, stored), [last_ids.get(table, 0) for table in tables])
+    records, sizes = _with_new_ids(_records(mentioned, stored), [last_ids.get(table, 0) for table in tables])
     by_key = project(records, "kind", "key", "id", creator="IF(creates, struct(row_seq, second), NULL)")
-    found = extend(mentioned.where("reuse").join(by_key, ["kind", "key"]), creates="creator <=> (row_seq, second)")
 
-    columns = {}
+    columns, shuffled = {}, mentioned.where("reuse")
     for name, (kind, second) in seats.items():
-        columns[name] = f"max(IF(kind = {kind} AND second = {second}, id, NULL))"
-        columns[f"creates_{name}"] = f"max(kind = {kind} AND second = {second} AND creates)"
-    return union_padded(found, records.where("forced")).groupBy("row_seq").agg(*named(**columns))
+        if mentions[name].few:
+            own = project(by_key.where(f"kind = {kind}"), _record="struct(*)")
+            own = F.broadcast(own) if sizes[kind] <= MAX_BROADCAST_BYTES else own
+            resolved = {name: "_record.id", f"creates_{name}": f"_record.creator <=> (row_seq, {second} AS second)"}
+            rows = rows.join(own, F.expr(f"_record.key = {mentions[name].key}"), "left")
+            rows, shuffled = project(rows, "* EXCEPT (_record)", **resolved), shuffled.where(f"kind <> {kind}")
+        else:
+            columns[name] = f"max(IF(kind = {kind} AND second = {second}, id, NULL))"
+            columns[f"creates_{name}"] = f"max(kind = {kind} AND second = {second} AND creates)"
+    found = extend(shuffled.join(by_key, ["kind", "key"]), creates="creator <=> (row_seq, second)")
+    links = union_padded(found, records.where("forced")).groupBy("row_seq").agg(*named(**columns))
+    flags = {name: f"{name} IS TRUE" for name in columns if name not in mentions}
+    return extend(rows.join(links, "row_seq", "left"), **flags)

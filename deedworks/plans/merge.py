@@ -1,39 +1,41 @@
 """Merging the feed into exported tables, one table at a time or all at once.
 
-Every job reads ``deal_feed`` and the exports in ``data_dir``, leaves them untouched, and writes the merged
-tables to ``target`` in the same layout, where any other job can pick them up. Stored ids never change,
-and stored rows that the feed does not match stay exactly as they are, faults included.
+Every job reads ``deal_feed`` and the exports in ``data_dir``, leaves them untouched, and writes the tables that it
+changes to ``target`` in the same layout. Stored ids never change, and stored rows that the feed does not match stay
+exactly as they are, faults included.
 """
 
+from collections.abc import Iterable
 from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.concurrency import for_each, spread, together
-from deedworks.feed.clients import CLIENT_MENTIONS, linked_clients, with_client_emails
+from deedworks.concurrency import for_each, spread
+from deedworks.feed.clients import CLIENT_MENTIONS, linked_clients, played_roles, with_client_emails
 from deedworks.feed.deals import transaction_rows
 from deedworks.feed.employees import agent_offers, employee_rows, first_offers
 from deedworks.feed.offices import resolve_offices
 from deedworks.feed.parsing import parsed_feed, read_feed
 from deedworks.feed.properties import DESCRIBES_PROPERTY, property_rows
-from deedworks.functions.expressions import extend, literal, midnight, project
+from deedworks.functions.expressions import extend, first_label, literal, midnight, named, project
 from deedworks.operators.identity import assign_ids, get_or_create, highest_id, highest_ids
-from deedworks.operators.keyed import first_row_per_key, lookup, regroup, replace_rows, union_all, update_rows
-from deedworks.plans.load import QUARANTINE, REFUSED_SIDE_RECORDS
-from deedworks.plans.normalise import Changes, Normaliser
-from deedworks.rules import COMMISSION_LIMIT, nested_commissions
+from deedworks.operators.keyed import first_row_per_key, lowest_ids, only_keys_of, replace_rows, union_all, update_rows
+from deedworks.plans.load import Roles, grants_all, left_out
+from deedworks.plans.normalise import BUSINESS_KEYS, Changes, Normaliser
+from deedworks.reports.clients import has_active_role
+from deedworks.rules import nested_commissions
 from deedworks.schema import EXPORT_NAMES, EXPORTS, TABLES
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.scratch import Stage, checkpoint, staging
-from deedworks.sources.tables import ExportFolder, output_folder
+from deedworks.sources.scratch import Stage, checkpoint, keep, staging
+from deedworks.sources.tables import FLAT_TABLES, ExportFolder, output_folder
 
-# A nested list must fit in one row. If a batch brings more features than this for one listing, they
-# all go to the flat table `overflow_features` instead.
-MAX_NESTED_FEATURES = 10_000
+_ACTIVE_ROLE = "named_struct('role_type', role_type, 'is_active', true)"
 
-_ONE_ROLE = "array(named_struct('role_type', role_type, 'is_active', true))"
-_ACTION = "CASE WHEN is_new THEN 'inserted' WHEN NOT is_new THEN 'updated' ELSE 'kept' END"
+
+def _stored(exports: ExportFolder, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Some of the exports, by their names in the normalised model."""
+    return for_each(exports.spark, lambda name: exports[EXPORT_NAMES[name]], names)
 
 
 def _with_inserts(name: str, stored: DataFrame, new: DataFrame, load_date: date) -> DataFrame:
@@ -70,33 +72,90 @@ def merge_employees(
     return project(new, "email", "office_name", "employee_code", "employee_id")
 
 
+def _parties(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every buyer and seller of rows with client emails, resolved against the stored clients."""
+    known, last_ids = {"clients": stored.select("email", "client_id")}, {"clients": highest_id(stored)}
+    return checkpoint(linked_clients(get_or_create(rows, CLIENT_MENTIONS, known, last_ids)))
+
+
 def merge_clients(
     spark: SparkSession, data_dir: str, target: str | None = None, load_date: date = BUSINESS_DATE
 ) -> DataFrame:
     """Add the feed's new clients with one role each. Returns the client id of every buyer and seller."""
     stored = ExportFolder(spark, data_dir)["client_accounts"]
-    rows = with_client_emails(parsed_feed(spark, data_dir))
-    known, last_ids = {"clients": stored.select("email", "client_id")}, {"clients": highest_id(stored)}
-    parties = checkpoint(linked_clients(rows.join(get_or_create(rows, CLIENT_MENTIONS, known, last_ids), "row_seq")))
-    merged = _with_inserts("client_accounts", stored, extend(parties.where("is_new"), roles=_ONE_ROLE), load_date)
-    output_folder(spark, target).write("client_accounts", merged)
+    parties = _parties(with_client_emails(parsed_feed(spark, data_dir)), stored)
+    new = extend(parties.where("is_new"), roles=f"array({_ACTIVE_ROLE})")
+    output_folder(spark, target).write("client_accounts", _with_inserts("client_accounts", stored, new, load_date))
     return project(parties, "row_seq", "side", "email", "is_new", "client_id")
 
 
-def _upsert(
-    name: str, key: str, stored: DataFrame, latest: DataFrame, changed: list[str], output: ExportFolder, today: date
+def _with_roles(accounts: DataFrame, played: DataFrame) -> DataFrame:
+    """Append, as active, each ``role_type`` played by a ``client_id`` that the account has no entry for."""
+    per_client = played.groupBy("client_id").agg(*named(played="sort_array(collect_set(role_type))"))
+    granted = f"transform(array_except(played, coalesce(roles.role_type, array())), role_type -> {_ACTIVE_ROLE})"
+    joined = extend(accounts.join(per_client, "client_id", "left"), granted=granted)
+    return extend(joined, roles="coalesce(roles || granted, roles, granted)").drop("played", "granted")
+
+
+def grant_client_roles(
+    spark: SparkSession, data_dir: str, target: str | None = None, load_date: date = BUSINESS_DATE
 ) -> DataFrame:
-    """Write table ``name`` with ``latest`` upserted on ``key``, setting only the ``changed`` columns on a match.
+    """Add the clients of the loadable feed rows, and give all clients every role they play there or in stored deals.
+
+    Stored entries never change, so an inactive role stays inactive. Returns each client's distinct roles, whether
+    they are active and were ``added``, and whether the client now ``buys_and_sells``.
+    """
+    stored = _stored(ExportFolder(spark, data_dir), ["offices", "clients", "transactions"])
+    with staging(spark) as stage:
+        accepted, _, _ = Normaliser(stage, stored, {}, load_date).screen(spread(read_feed(spark, data_dir)))
+        parties = _parties(accepted, stored["clients"])
+    # The deals come first, so that a dangling id in one of them cannot reach a new client.
+    accounts = _with_roles(stored["clients"], played_roles(stored["transactions"]))
+    accounts = _with_roles(_with_inserts("client_accounts", accounts, parties.where("is_new"), load_date), parties)
+    written = output_folder(spark, target).write("client_accounts", accounts)
+    roles = project(
+        written.join(project(stored["clients"], "client_id", held="roles.role_type"), "client_id", "left"),
+        "*",
+        role_type="explode(array_compact(array_distinct(roles.role_type)))",
+    )
+    return project(
+        roles,
+        "client_id",
+        "role_type",
+        is_active=f"array_contains(roles, {_ACTIVE_ROLE}) IS TRUE",
+        added="array_contains(held, role_type) IS NOT TRUE",
+        buys_and_sells=f"({has_active_role('buyer')} AND {has_active_role('seller')}) IS TRUE",
+    )
+
+
+def _upsert(
+    name: str, latest: DataFrame, linked: list[str], exports: ExportFolder, target: str | None, today: date
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Set the columns of ``latest`` on table ``name`` by its business key, and insert the keys that a load would.
 
-    Where stored rows share a key, the one with the lowest id is matched. Returns one written row per
-    key, with its ``action``.
+    Where stored rows share a key, the one with the lowest id is matched. The ``linked`` tables gain the records that
+    new rows refer to. Returns one row per key with its ``action`` and ``agent_email``, and the written tables.
     """
-    id_column = EXPORTS[name].id
-    latest = assign_ids(latest, key, id_column, stored, highest_id(stored))
-    updated = update_rows(stored, latest.select(id_column, *changed), id_column)
-    written = output.write(name, _with_inserts(name, updated, latest.where("is_new"), today))
-    shown = first_row_per_key(written.where(f"{key} IS NOT NULL"), [key], [id_column])
-    return extend(shown.join(latest.select(id_column, "is_new"), id_column, "left"), action=_ACTION)
+    key, id_column, spark = BUSINESS_KEYS[name], TABLES[name].id, exports.spark
+    stored, latest = _stored(exports, [name, *linked]), keep(latest)
+    last_ids = highest_ids(stored)
+    matched = latest.join(lowest_ids(stored[name], key, id_column), key).drop(key)
+    kept = stored | {name: update_rows(stored[name], matched, id_column)}
+    with staging(spark) as stage:
+        new = Normaliser(stage, stored, last_ids, today).changes(spread(exports["deal_feed"])).inserted
+        if name == "properties":
+            new[name] = new[name].drop("date_sold", "sold_price")
+        else:
+            new["clients"] = only_keys_of(new["clients"], played_roles(new[name]), ["client_id"])
+        new[name] = update_rows(new[name], latest, key, "inner")
+        written = output_folder(spark, target).write_all(
+            {EXPORT_NAMES[table]: _with_inserts(EXPORT_NAMES[table], kept[table], new[table], today) for table in kept}
+        )
+    shown = first_row_per_key(written[EXPORT_NAMES[name]].where(f"{key} IS NOT NULL"), [key], [id_column])
+    agents = project(written["employees"], listing_agent_id="employee_id", agent_email="email")
+    shown = shown.join(project(latest, key, fed="true"), key, "full").join(agents, "listing_agent_id", "left")
+    actions = {"refused": f"{id_column} IS NULL", "kept": "fed IS NULL", "inserted": f"{id_column} > {last_ids[name]}"}
+    return extend(shown, action=first_label(actions, "updated")), written
 
 
 def upsert_listings(
@@ -104,15 +163,18 @@ def upsert_listings(
 ) -> DataFrame:
     """Upsert the feed's listings by number; a match changes only price, status and the change time.
 
-    Returns each listing number as kept, updated or inserted. This job resolves no offices or agents, so
-    inserted listings lack those links; ``load_into_stored_tables`` sets them.
+    A new listing comes from its first loadable row and brings its office and agent along; without such a row it is
+    refused. Returns each listing number as kept, updated, inserted or refused.
     """
-    stored = ExportFolder(spark, data_dir)["listings"]
+    changed = ("list_price", "current_status", "updated_at")
     latest = property_rows(parsed_feed(spark, data_dir).where(DESCRIBES_PROPERTY))
-    latest = extend(latest, updated_at=midnight(load_date))
-    changed = ["list_price", "current_status", "updated_at"]
-    listings = _upsert("listings", "mls_number", stored, latest, changed, output_folder(spark, target), load_date)
-    return project(listings, "mls_number", "action", "property_id", "date_listed", *changed)
+    latest = extend(latest, updated_at=midnight(load_date)).select("mls_number", *changed)
+    exports, linked = ExportFolder(spark, data_dir), ["offices", "employees"]
+    listings, written = _upsert("properties", latest, linked, exports, target, load_date)
+    offices = project(written["offices"], "office_name", listing_office_id="office_id")
+    return listings.join(offices, "listing_office_id", "left").select(
+        "mls_number", "action", "property_id", "date_listed", *changed, "office_name", "agent_email"
+    )
 
 
 def upsert_deals(
@@ -120,87 +182,60 @@ def upsert_deals(
 ) -> DataFrame:
     """Upsert the feed's deals by code; a match changes only status and amount.
 
-    Returns each code as kept, updated or inserted. This job resolves no listings, agents or clients, so
-    inserted deals lack those links; ``load_into_stored_tables`` sets them.
+    A new deal comes from its first loadable row and brings its listing, agents and parties along; without such a row
+    it is refused. Returns each code as kept, updated, inserted or refused.
     """
-    stored = ExportFolder(spark, data_dir)["deals"]
-    latest = transaction_rows(parsed_feed(spark, data_dir), load_date)
-    changed = ["status", "transaction_amount"]
-    deals = _upsert("deals", "transaction_code", stored, latest, changed, output_folder(spark, target), load_date)
-    deals = deals.join(stored.selectExpr("transaction_id", "status AS previous_status"), "transaction_id", "left")
-    fixed = ("transaction_id", "transaction_type", "closing_date")
-    return project(deals, "transaction_code", "action", *fixed, "previous_status", *changed)
-
-
-def _nest_features(listings: DataFrame, features: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Append features to their listings' lists. Returns the listings, and the features that overflow."""
-    crowded = features.groupBy("property_id").count().where(f"count > {MAX_NESTED_FEATURES}")
-    entry = "named_struct('feature_type', feature_type, 'feature_name', feature_name, 'feature_value', feature_value)"
-    added = regroup(
-        lookup(features, crowded, "property_id", "left_anti"),
-        ["property_id"],
-        added=f"sort_array(collect_list(named_struct('id', feature_id, 'entry', {entry}))).entry",
-    )
-    nested = extend(
-        listings.join(added, "property_id", "left"), features="coalesce(concat(features, added), features, added)"
+    changed = ("status", "transaction_amount")
+    latest = transaction_rows(parsed_feed(spark, data_dir), load_date).select("transaction_code", *changed)
+    exports, linked = ExportFolder(spark, data_dir), ["offices", "employees", "clients", "properties"]
+    deals, written = _upsert("transactions", latest, linked, exports, target, load_date)
+    deals = deals.join(project(exports["deals"], "transaction_id", previous_status="status"), "transaction_id", "left")
+    return deals.join(written["listings"].select("property_id", "mls_number"), "property_id", "left").select(
+        *("transaction_code", "action", "transaction_id", "transaction_type", "closing_date", "previous_status"),
+        *(*changed, "mls_number", "agent_email"),
     )
-    return nested.drop("added"), lookup(features, crowded, "property_id", "left_semi")
 
 
 def _merged_exports(stored: dict[str, DataFrame], changes: Changes, stage: Stage, today: date) -> dict[str, DataFrame]:
-    """Fold a batch's changes into the nested exports, with side tables for what they have no place for."""
-    inserted = changes.inserted | {"clients": extend(changes.inserted["clients"], roles=_ONE_ROLE)}
+    """Fold a batch's changes into the exports: roles and commissions nested, the ``FLAT_TABLES`` beside them."""
 
     def merge(name: str) -> DataFrame:
+        if name in FLAT_TABLES:
+            new = TABLES[name].conform(changes.inserted[name], today)
+            return stored[name].unionByName(new) if name in stored else new
         kept = stored[name]
         if name in changes.updated:
             kept = replace_rows(kept, changes.updated[name], [TABLES[name].id])
-        return _with_inserts(EXPORT_NAMES[name], kept, inserted[name], today)
-
-    def flat(name: str) -> DataFrame:
-        return TABLES[name].conform(inserted[name], today)
+        return _with_inserts(EXPORT_NAMES[name], kept, changes.inserted[name], today)
 
-    tables, commissions, features = together(
-        stage.spark,
-        lambda: {EXPORT_NAMES[name]: rows for name, rows in for_each(stage.spark, merge, EXPORT_NAMES).items()},
-        lambda: stage.keep(inserted["commissions"]),
-        lambda: stage.keep(flat("property_features")),
-    )
-    fits = f"greatest(abs(total_amount), abs(listing_amount), abs(selling_amount)) < {COMMISSION_LIMIT}"
-    oversized = project(
-        commissions.where(f"NOT {fits}"),
-        "row_seq",
-        "transaction_code",
-        record_type="'commission'",
-        reason="'amount is out of range'",
-    )
-    listings, overflow = _nest_features(tables["listings"], features)
-    return tables | {
-        "listings": listings,
-        "deals": update_rows(tables["deals"], nested_commissions(commissions.where(fits), today), "transaction_id"),
-        "documents": flat("documents"),
-        "property_media": flat("property_media"),
-        "overflow_features": overflow,
-        QUARANTINE: changes.quarantine,
-        REFUSED_SIDE_RECORDS: changes.refused_side_records.unionByName(oversized),
-    }
+    merged = for_each(stage.spark, merge, [*EXPORT_NAMES, *FLAT_TABLES])
+    commissions = nested_commissions(changes.inserted["commissions"], today)
+    merged["transactions"] = update_rows(merged["transactions"], commissions, "transaction_id")
+    merged["clients"] = _with_roles(merged["clients"], changes.inserted["client_roles"])
+    return {EXPORT_NAMES.get(name, name): rows for name, rows in merged.items()} | left_out(changes)
 
 
 def load_into_stored_tables(
-    spark: SparkSession, data_dir: str, target: str | None = None, load_date: date = BUSINESS_DATE
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    load_date: date = BUSINESS_DATE,
+    roles: Roles = "first",
 ) -> DataFrame:
     """Run the whole load against the ten exports. Returns each table's rows before, inserted, updated and after.
 
-    New rows are linked to stored and new ids alike. Roles, features and commissions go into the nested
-    columns; documents, media and everything that was set aside get tables of their own.
+    New rows are linked to stored and new ids alike. Roles and commissions go into the nested columns. Features,
+    media, documents and everything that was set aside get tables of their own; all feature readers include those rows.
+    With ``roles="all"`` a returning client gains each role that they play.
     """
     exports = ExportFolder(spark, data_dir)
-    stored = for_each(spark, lambda name: exports[EXPORT_NAMES[name]], EXPORT_NAMES)
+    stored = _stored(exports, EXPORT_NAMES)
+    stored |= {name: rows for name in FLAT_TABLES if (rows := exports.flat(name)) is not None}
     last_ids = highest_ids(stored)
-    booked = stored["transactions"].where("commission IS NOT NULL")
+    booked = {"commissions": stored["transactions"].where("commission IS NOT NULL")}
 
     with staging(spark) as stage:
-        normaliser = Normaliser(stage, stored | {"commissions": booked}, last_ids, load_date)
+        normaliser = Normaliser(stage, stored | booked, last_ids, load_date, grants_all(roles), EXPORTS["listings"])
         changes = normaliser.changes(spread(read_feed(spark, data_dir)))
         matched = for_each(spark, lambda name: stage.keep_with(changes.updated[name], rows="count(*)"), changes.updated)
         changes = replace(changes, updated={name: rows for name, (rows, _) in matched.items()})

@@ -10,16 +10,15 @@ from inspect import signature
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each
-from deedworks.feed.properties import describe_types
 from deedworks.functions.expressions import inline_table, literal, named, project
 from deedworks.operators.keyed import row_counts, union_padded
-from deedworks.operators.ordering import number_rows
+from deedworks.plans.imports import flatten_exports
 from deedworks.reports import amenities, clients, market, marketing, offices, rentals, staff
 from deedworks.schema import EXPORT_NAMES, REPORTING_DATES, TABLES
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.files import target_or_trial
 from deedworks.sources.store import Snapshot, Store
-from deedworks.sources.tables import ExportFolder, Tables
+from deedworks.sources.tables import ExportFolder
 
 Report = Callable[..., DataFrame]
 
@@ -48,38 +47,6 @@ MANAGEMENT_REPORTS = (
     marketing.campaign_roi,
 )
 
-# Unique without a shuffle. It is safe under retries only as the last step before a write, and only for
-# ids that nothing else refers to.
-_ANY_UNIQUE_ID = "monotonically_increasing_id() + 1"
-
-
-def flatten_exports(exports: Tables) -> dict[str, DataFrame]:
-    """The fourteen tables of the normalised model that the ten exports hold, by their model names."""
-    flat = {name: exports[export_name] for name, export_name in EXPORT_NAMES.items()}
-    types = number_rows(flat["properties"].select("type_name").distinct(), ["type_name"], "type_id")
-    roles = flat["clients"].selectExpr("*", "explode(array_distinct(roles.role_type)) AS role_type")
-    features = exports.listing_features().select("property_id", "feature_type", "feature_name", "feature_value")
-    return flat | {
-        "property_types": describe_types(types, "type_id"),
-        "properties": flat["properties"].join(types.withColumnRenamed("type_id", "property_type_id"), "type_name"),
-        "property_features": project(features.where("feature_name IS NOT NULL"), "*", feature_id=_ANY_UNIQUE_ID),
-        "client_roles": project(
-            roles.where("role_type IS NOT NULL"),
-            "client_id",
-            "role_type",
-            is_active="array_contains(roles, named_struct('role_type', role_type, 'is_active', true))",
-            client_role_id=_ANY_UNIQUE_ID,
-        ),
-        "commissions": project(
-            flat["transactions"].where("commission IS NOT NULL"),
-            "transaction_id",
-            "listing_agent_id",
-            "selling_agent_id",
-            "commission.*",
-            commission_id=_ANY_UNIQUE_ID,
-        ),
-    }
-
 
 def publish_normalized_store(
     spark: SparkSession,
@@ -94,7 +61,7 @@ def publish_normalized_store(
     session's SQL as ``<view_prefix><name>``.
     """
     draft = Store(spark, target_or_trial(spark, target)).draft()
-    flat = flatten_exports(ExportFolder(spark, data_dir))
+    flat = flatten_exports(ExportFolder(spark, data_dir), tidy=True)
 
     def publish(model_name: str) -> DataFrame:
         table, name = TABLES[model_name], EXPORT_NAMES.get(model_name, model_name)

@@ -1,14 +1,22 @@
-SELECT transaction_code,
-    IF(first_row IS NULL, 'kept', IF(stored.transaction_id IS NULL, 'inserted', 'updated')) AS action,
-    coalesce(stored.transaction_id, (SELECT coalesce(max(transaction_id), 0) FROM deals)
-             + row_number() OVER (PARTITION BY stored.transaction_id ORDER BY first_row)) AS transaction_id,
-    coalesce(stored.transaction_type, fed.transaction_type) AS transaction_type,
-    IF(stored.transaction_id IS NULL, fed.closing_date, stored.closing_date) AS closing_date,
-    stored.status AS previous_status, coalesce(fed.status, stored.status) AS status,
-    coalesce(fed.transaction_amount, stored.transaction_amount) AS transaction_amount
-FROM (SELECT DISTINCT ON (transaction_code) * FROM deals ORDER BY transaction_id) AS stored
-FULL JOIN (
-    SELECT * FROM ${build_transactions}
-    JOIN (SELECT transaction_id AS transaction_code, min(row_seq) AS first_row FROM ${typed_feed} WHERE is_deal GROUP BY ALL)
-        USING (transaction_code)
-) AS fed USING (transaction_code)
+WITH stored AS (
+    SELECT DISTINCT ON (transaction_code) deals.*, mls_number, email AS agent_email
+    FROM deals LEFT JOIN listings USING (property_id) LEFT JOIN employees ON employee_id = deals.listing_agent_id
+    ORDER BY transaction_id
+), inserting AS (
+    SELECT DISTINCT ON (transaction_id) * FROM ${typed_feed} SEMI JOIN ${merged_feed} USING (row_seq)
+    WHERE is_deal AND transaction_id NOT IN (SELECT transaction_code FROM deals) ORDER BY row_seq
+), held AS (
+    SELECT * FROM stored
+    UNION ALL BY NAME
+    SELECT inserting.transaction_id AS transaction_code, true AS is_new, transaction_type, closing_on AS closing_date,
+        mls_listing_number AS mls_number, listing_agent_email AS agent_email,
+        (SELECT coalesce(max(transaction_id), 0) FROM deals) + row_number() OVER (ORDER BY row_seq) AS transaction_id
+    FROM inserting
+)
+SELECT transaction_code, IF(fed.status IS NULL, 'kept', IF(is_new, 'inserted', 'updated')) AS action, transaction_id,
+    held.transaction_type, held.closing_date, held.status AS previous_status,
+    coalesce(fed.status, held.status) AS status,
+    coalesce(fed.transaction_amount, held.transaction_amount) AS transaction_amount, held.mls_number, agent_email
+FROM held LEFT JOIN ${build_transactions} AS fed USING (transaction_code)
+UNION ALL BY NAME
+SELECT transaction_code, 'refused' AS action FROM ${build_transactions} ANTI JOIN held USING (transaction_code)

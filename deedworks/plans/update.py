@@ -1,33 +1,74 @@
-"""Applying a change log to a loaded store, so that loads, changes and reports all share one set of tables."""
+"""Applying a change log to a store, so that loads, changes and reports all share one set of tables."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from deedworks.changes.jobs import outcome_of
+from deedworks.changes.history import replay_by_change_time, tables_for
+from deedworks.changes.jobs import LogOutcome, outcome_of
+from deedworks.changes.repeats import unseen_updates
 from deedworks.concurrency import together
 from deedworks.operators.ordering import number_rows
 from deedworks.plans.load import append_records
-from deedworks.schema import CLIENTS, COMMISSIONS
+from deedworks.schema import CLIENTS, COMMISSIONS, EXPORT_NAMES, LEADS, TRANSACTIONS, Table
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.store import Snapshot, Store
-from deedworks.sources.tables import StoreTables
+from deedworks.sources.scratch import checkpoint, staging
+from deedworks.sources.store import Draft, Snapshot, Store
+from deedworks.sources.tables import ByName, StoreTables
 
+# The batch job and the stream go by one name, so neither applies an update that the other has had.
+UPDATE_JOB = "updates"
+UNKNOWN_UPDATES = "unknown_updates"
 
-def update_store(store: Store, log: DataFrame, today: date = BUSINESS_DATE) -> Snapshot:
-    """Do to a store, in one commit, what ``apply_status_updates`` does to exports. Only changed rows are written."""
-    draft = store.draft()
+
+def tables_to_update(draft: Draft, log: DataFrame) -> dict[str, DataFrame]:
+    """What a change log needs of the store that ``draft`` starts from."""
     if "last_ids" not in draft.notes:
-        raise ValueError(f"Nothing has been loaded into {store.root}.")
-    before, last_ids = store.snapshot(draft.version - 1), draft.notes["last_ids"]
-    outcome = outcome_of(log, StoreTables(before), last_ids.get(CLIENTS.name, 0))
-    booked = number_rows(outcome.commissions, ["transaction_id"], COMMISSIONS.id, last_ids.get(COMMISSIONS.name, 0))
+        raise ValueError(f"Nothing has been loaded or imported into {draft.store.root}.")
+    return tables_for(log, StoreTables(draft), "deals", "leads", "employees", "client_accounts")
+
+
+def last_client_id(draft: Draft) -> int:
+    """The highest client id that the store has ever given."""
+    return draft.notes["last_ids"].get(CLIENTS.name, 0)
+
+
+def write_outcome(draft: Draft, outcome: LogOutcome, tables: ByName, today: date) -> None:
+    """Write just the changed deals and leads, with the commissions and clients that they cause."""
+
+    def book() -> None:
+        last_id = draft.notes["last_ids"].get(COMMISSIONS.name, 0)
+        booked = number_rows(outcome.commissions, ["transaction_id"], COMMISSIONS.id, last_id)
+        append_records(draft, COMMISSIONS, booked, today)
+
+    def change(table: Table, rows: DataFrame) -> None:
+        draft.upsert(table.name, rows.select(*table.columns).sortWithinPartitions(table.id), [table.id])
+
     together(
-        store.spark,
-        lambda: draft.upsert("transactions", outcome.update_deals(before["transactions"], "inner"), ["transaction_id"]),
-        lambda: draft.upsert("leads", outcome.update_leads(before["leads"], "inner"), ["lead_id"]),
-        lambda: append_records(draft, COMMISSIONS, booked, today),
+        draft.store.spark,
+        book,
+        lambda: change(TRANSACTIONS, outcome.update_deals(tables["deals"], "inner")),
+        lambda: change(LEADS, outcome.update_leads(tables["leads"], "inner")),
         lambda: append_records(draft, CLIENTS, outcome.clients, today),
-        lambda: draft.append("unknown_updates", outcome.unknown_updates),
+        lambda: draft.append(UNKNOWN_UPDATES, outcome.unknown_updates),
     )
+
+
+def update_store(
+    store: Store, log: DataFrame, today: date = BUSINESS_DATE, written_for: Snapshot | None = None
+) -> Snapshot:
+    """Do to a store, in one commit, what ``apply_status_updates`` does to exports.
+
+    Updates that the store has seen are skipped, so submitting a log again changes nothing. If the log was
+    ``written_for`` an earlier version, its ids do not reach the deals and leads that the store has numbered since.
+    """
+    draft = store.draft()
+    with staging(store.spark) as stage:
+        log = unseen_updates(log, draft, UPDATE_JOB, stage)
+        tables = tables_to_update(draft, log)
+        for table in (TRANSACTIONS, LEADS) if written_for else ():
+            name, last_id = EXPORT_NAMES[table.name], written_for.notes["last_ids"].get(table.name)
+            tables[name] = tables[name].where("false" if last_id is None else f"{table.id} <= {last_id}")
+        history = checkpoint(replay_by_change_time(log, tables, "deal", "lead"))
+        write_outcome(draft, outcome_of(log, history, tables, last_client_id(draft)), tables, today)
     return draft.commit()

@@ -17,6 +17,16 @@ CLOSED_STATUS = "CASE transaction_type WHEN 'sale' THEN 'sold' WHEN 'rental' THE
 # A commission total must stay below this to be booked.
 COMMISSION_LIMIT = 100_000_000
 
+COMMISSION_AMOUNTS = ("total_amount", "listing_amount", "selling_amount")
+COMMISSION_FITS = (
+    f"(total_amount > 0 AND greatest(total_amount, abs(listing_amount), abs(selling_amount)) < {COMMISSION_LIMIT})"
+)
+
+
+def completion_total(price: str) -> str:
+    """The commission that is due when a deal of this price turns completed, in cents."""
+    return f"CAST({price} * {COMPLETION_COMMISSION} AS {PRICE})"
+
 
 def bookable(total: str) -> str:
     """True if a commission of this total can be booked."""
@@ -32,7 +42,7 @@ def with_completion_amounts(deals: DataFrame, price: str, employees: DataFrame)
     for side in ("listing", "selling"):
         rates = employees.selectExpr(f"employee_id AS {side}_agent_id", f"commission_rate AS {side}_rate")
         deals = deals.join(rates, f"{side}_agent_id", "left")
-    total = f"CAST({price} * {COMPLETION_COMMISSION} AS {PRICE})"
+    total = completion_total(price)
     return project(
         deals,
         "* EXCEPT (listing_rate, selling_rate)",

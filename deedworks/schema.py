@@ -31,11 +31,10 @@ class Field:
     parent: str | None = None
     default: object = None
 
-    @property
-    def violation(self) -> str:
-        """The condition for a value that is wrongly null, too long or not listed; empty if any value will do."""
+    def violation(self, nulls: bool = True) -> str:
+        """The condition for a value that is too long, not listed or wrongly null; empty if any value will do."""
         faults = {
-            f"{self.name} IS NULL": self.required,
+            f"{self.name} IS NULL": self.required and nulls,
             f"length({self.name}) > {self.length}": self.length,
             f"NOT {one_of(self.name, self.values)}": self.values,
         }
@@ -79,13 +78,13 @@ class Table:
 
     def violations(self, columns: Collection[str]) -> dict[str, str]:
         """For those of ``columns`` that are constrained: ``table.column`` and the condition for a bad value."""
-        constrained = (column for column in self.fields if column.name in columns and column.violation)
-        return {f"{self.name}.{column.name}": column.violation for column in constrained}
+        constrained = (column for column in self.fields if column.name in columns and column.violation())
+        return {f"{self.name}.{column.name}": column.violation() for column in constrained}
 
     def conform(self, rows: DataFrame, today: date) -> DataFrame:
         """Shape rows like an insert would: declared columns and types, defaults for the columns left out.
 
-        A number that is too large for its column becomes null.
+        A number that is too large for its column becomes null; loads list those in ``unstored_values``.
         """
         given = set(rows.columns)
         return rows.selectExpr(
@@ -119,6 +118,7 @@ def _stamp(name: str = "created_at") -> Field:
 
 
 PRICE = "decimal(12,2)"
+COMMISSION_AMOUNT = "decimal(10,2)"
 SMALL_AMOUNT = "decimal(8,2)"
 SMALL_AMOUNT_LIMIT = 1_000_000
 RATE = "decimal(4,2)"
@@ -217,7 +217,7 @@ PROPERTIES = Table(
         _text("zip_code", 10),
         Field("list_price", PRICE, required=True),
         Field("square_footage", "int"),
-        Field("bedrooms", "smallint"),
+        Field("bedrooms", "int"),
         Field("bathrooms", "decimal(3,1)"),
         Field("year_built", "int"),
         Field("lot_size", "decimal(8,2)"),
@@ -309,11 +309,11 @@ COMMISSIONS = Table(
     (
         _id("commission_id"),
         replace(_link("transaction_id", "transactions"), unique=True),
-        Field("total_amount", PRICE, required=True),
+        Field("total_amount", COMMISSION_AMOUNT, required=True),
         _link("listing_agent_id", "employees"),
-        Field("listing_amount", PRICE, required=True),
+        Field("listing_amount", COMMISSION_AMOUNT, required=True),
         _link("selling_agent_id", "employees", required=False),
-        Field("selling_amount", PRICE),
+        Field("selling_amount", COMMISSION_AMOUNT),
         Field("office_split_percentage", RATE, default=Decimal("50.00")),
         _choice("payout_status", "pending approved paid", default="pending"),
         Field("payout_date", "date"),
@@ -461,14 +461,16 @@ EXPORT_NAMES = {
 
 # The fields of the commission that an exported deal carries.
 NESTED_COMMISSION = {
-    "total_amount": "decimal(10,2)",
-    "listing_amount": "decimal(10,2)",
-    "selling_amount": "decimal(10,2)",
+    "total_amount": COMMISSION_AMOUNT,
+    "listing_amount": COMMISSION_AMOUNT,
+    "selling_amount": COMMISSION_AMOUNT,
     "office_split_percentage": RATE,
     "payout_status": "string",
     "payout_date": "date",
     "created_at": "timestamp_ntz",
 }
+# Columns in which the operational database has less room than a store.
+_NARROWER = {"bedrooms": "smallint"}
 _NESTED = {
     "clients": Field("roles", "array<struct<role_type:string,is_active:boolean>>"),
     "properties": Field("features", "array<struct<feature_type:string,feature_name:string,feature_value:string>>"),
@@ -480,7 +482,7 @@ def _exported(table: Table) -> Table:
     fields = [
         _text("type_name", PROPERTY_TYPES["type_name"].length)
         if column.parent == PROPERTY_TYPES.name
-        else replace(column, parent=EXPORT_NAMES.get(column.parent))
+        else replace(column, parent=EXPORT_NAMES.get(column.parent), type=_NARROWER.get(column.name, column.type))
         for column in table.fields
     ]
     if table.name in _NESTED:

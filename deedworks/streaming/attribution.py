@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import literal, project
 from deedworks.operators.intervals import join_days_to_ranges
-from deedworks.operators.keyed import union_padded
+from deedworks.operators.keyed import rows_for, union_padded
 from deedworks.settings import BUSINESS_DATE
+from deedworks.sources.scratch import checkpoint
 from deedworks.sources.store import Draft, Store
 from deedworks.streaming.io import staged, write_to_store
 
@@ -37,7 +38,7 @@ def match_inquiries(
 
     An open-ended campaign runs until ``today``. Either side may arrive first, by any margin, so no
     watermark could ever clear the state of a stream-to-stream join. Both streams are kept in the table
-    ``campaigns_and_leads`` instead, and each batch joins only what is new against it.
+    ``campaigns_and_leads`` instead, sorted by listing, and each batch meets only the history of its own listings.
     """
     arrivals = union_padded(
         project(campaigns, *_CAMPAIGN[:3], first_day="start_date", last_day=f"coalesce(end_date, {literal(today)})"),
@@ -46,11 +47,11 @@ def match_inquiries(
 
     def match(new: DataFrame, draft: Draft) -> None:
         if "campaigns_and_leads" in draft:
-            old = draft["campaigns_and_leads"]
+            old = checkpoint(rows_for(draft["campaigns_and_leads"], new, ["property_id"]))
             found = _matches(new, old.unionByName(new), today).unionByName(_matches(old, new, today))
         else:
             found = _matches(new, new, today)
-        appended = {"campaign_inquiries": found, "campaigns_and_leads": new}
+        appended = {"campaign_inquiries": found, "campaigns_and_leads": new.sortWithinPartitions("property_id")}
         for_each(store.spark, lambda name: draft.append(name, appended[name]), appended)
 
     return write_to_store(arrivals, store, "campaign_inquiries", staged(match), every)

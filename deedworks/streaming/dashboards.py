@@ -10,14 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.functions.expressions import named, project
 from deedworks.functions.rounding import money_sum
+from deedworks.operators.keyed import narrowed
+from deedworks.sources.scratch import keep
 from deedworks.sources.store import Draft, Store
 from deedworks.sources.tables import Tables
-from deedworks.streaming.io import once_per_update, write_to_store
+from deedworks.streaming.io import follow_log, write_to_store
 
 
-def _keep_current(totals: DataFrame, key: list[str], store: Store, table: str, every: str | None) -> StreamingQuery:
-    """Upsert the groups that each batch changes."""
-    return write_to_store(totals, store, table, lambda rows, draft: draft.upsert(table, rows, key), every, "update")
+def _add_to(draft: Draft, table: str, rows: DataFrame, key: list[str], **sums: str) -> None:
+    """Add rows to a table of totals, which is small enough to be rewritten."""
+    if table in draft:
+        rows = rows.unionByName(draft[table])
+    draft.overwrite(table, rows.groupBy(*key).agg(*named(**sums)))
 
 
 def count_daily_updates(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -27,12 +31,14 @@ def count_daily_updates(log: DataFrame, store: Store, every: str | None = None)
         "entity": "IF(transaction_id IS NULL, 'lead', 'deal')",
         "new_status": "new_status",
     }
-    counts = (
-        once_per_update(log)
-        .groupBy(*named(**groups))
-        .agg(*named(updates="count(*)", late_updates="count_if(received_at > changed_at + INTERVAL 24 HOURS)"))
-    )
-    return _keep_current(counts, list(groups), store, "daily_status_counts", every)
+
+    def add(batch: DataFrame, draft: Draft) -> None:
+        late = "IF(received_at > changed_at + INTERVAL 24 HOURS, 1L, 0L)"
+        rows = project(batch, **groups, updates="1L", late_updates=late)
+        sums = {column: f"sum({column})" for column in ("updates", "late_updates")}
+        _add_to(draft, "daily_status_counts", rows, list(groups), **sums)
+
+    return follow_log(log, store, "daily_status_counts", add, every)
 
 
 def count_weekly_inquiries(leads: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -48,15 +54,23 @@ def count_weekly_inquiries(leads: DataFrame, store: Store, every: str | None = N
         )
         .selectExpr("CAST(window.start AS DATE) AS window_start", "* EXCEPT (window)")
     )
-    return _keep_current(counts, ["window_start", "lead_source"], store, "inquiries_by_channel", every)
+
+    def save(changed: DataFrame, draft: Draft) -> None:
+        draft.upsert("inquiries_by_channel", changed, ["window_start", "lead_source"])
+
+    return write_to_store(counts, store, "inquiries_by_channel", save, every, "update")
 
 
 def total_rent_by_office(payments: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``rent_by_office``: rent entered and collected per office and month, for payments of stored leases.
 
-    Payments are summed per lease, and then per listing, before each lookup, so no join sees a busy key twice.
+    Each lease's office is worked out once, when the stream starts, and a batch reads only the part of that table
+    with its own leases. Payments are summed per lease before the lookup, so the join never sees a busy key twice.
     """
-    sums = named(payments="sum(payments)", rental_income=money_sum("rental_income"), collected=money_sum("collected"))
+    listings = project(tables["listings"], "property_id", office_id="listing_office_id")
+    offices = tables["leases"].join(listings, "property_id", "left").select("lease_id", "office_id")
+    offices = keep(offices.orderBy("lease_id"))
+    sums = {"payments": "sum(payments)"} | {column: money_sum(column) for column in ("rental_income", "collected")}
 
     def add(batch: DataFrame, draft: Draft) -> None:
         rents = project(
@@ -67,17 +81,8 @@ def total_rent_by_office(payments: DataFrame, tables: Tables, store: Store, ever
             rental_income="amount",
             collected="IF(status = 'completed', amount, NULL)",
         )
-        totals = (
-            rents.groupBy("lease_id", "month")
-            .agg(*sums)
-            .join(tables["leases"].select("lease_id", "property_id"), "lease_id")
-            .groupBy("property_id", "month")
-            .agg(*sums)
-            .join(tables["listings"].selectExpr("property_id", "listing_office_id AS office_id"), "property_id", "left")
-            .drop("property_id")
-        )
-        if "rent_by_office" in draft:
-            totals = totals.unionByName(draft["rent_by_office"])
-        draft.overwrite("rent_by_office", totals.groupBy("office_id", "month").agg(*sums))
+        per_lease = rents.groupBy("lease_id", "month").agg(*named(**sums))
+        located = per_lease.join(narrowed(offices, "lease_id", rents.select("lease_id")), "lease_id")
+        _add_to(draft, "rent_by_office", located.drop("lease_id"), ["office_id", "month"], **sums)
 
     return write_to_store(payments, store, "rent_by_office", add, every)

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from deedworks.changes.closings import closing_rows, last_closings
 from deedworks.concurrency import spread
 from deedworks.functions.expressions import extend
-from deedworks.operators.keyed import only_keys_of, update_rows
-from deedworks.plans.load import write_batch
+from deedworks.operators.keyed import rows_for, update_rows
+from deedworks.plans.load import Roles, write_batch
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.scratch import checkpoint
 from deedworks.sources.store import Draft, Store
@@ -18,7 +18,7 @@ from deedworks.streaming.io import write_to_store
 
 
 def load_arriving_files(
-    feed: DataFrame, store: Store, load_date: date = BUSINESS_DATE, every: str | None = None
+    feed: DataFrame, store: Store, load_date: date = BUSINESS_DATE, every: str | None = None, roles: Roles = "first"
 ) -> StreamingQuery:
     """Merge each batch of ``stream_deal_files`` into the sixteen tables, the quarantine and the ledger.
 
@@ -26,7 +26,7 @@ def load_arriving_files(
     """
 
     def load(batch: DataFrame, draft: Draft) -> dict:
-        return write_batch(draft, spread(batch), load_date, "stream")
+        return write_batch(draft, spread(batch), load_date, "stream", roles=roles)
 
     return write_to_store(feed, store, "feed_load", load, every)
 
@@ -44,7 +44,7 @@ def close_listings(
         if "listings" not in draft:
             draft.overwrite("listings", extend(tables["listings"], closings="0L", closed_by="CAST(NULL AS BIGINT)"))
         arrived = closing_rows(batch)
-        affected = checkpoint(only_keys_of(draft["listings"], arrived, ["property_id"]))
+        affected = checkpoint(rows_for(draft["listings"], arrived, ["property_id"]))
         earlier = affected.where("closings > 0").selectExpr(*arrived.columns)
         closings = last_closings(earlier.unionByName(arrived), today)
         draft.upsert("listings", update_rows(affected, closings, "property_id", "inner"), ["property_id"])

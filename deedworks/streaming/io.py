@@ -6,7 +6,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deedworks.functions.expressions import extend
+from deedworks.changes.repeats import unseen_updates
 from deedworks.session import overridden
 from deedworks.sources.scratch import staging
 from deedworks.sources.store import Draft, Store
@@ -27,18 +27,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return spark.readStream.schema(DECLARED[name].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def once_per_update(log: DataFrame, remembered_for: str = "7 days") -> DataFrame:
-    """Drop repeated deliveries of an update.
-
-    Ids are forgotten a while after they were *read*, which bounds the state. The watermark is on that
-    reading time and not on a time in the data, so no update is ever dropped for being late.
-    """
-    stamped = extend(log, _read_at="current_timestamp()").withWatermark("_read_at", remembered_for)
-    return stamped.dropDuplicatesWithinWatermark(["update_id"]).drop("_read_at")
-
-
-def _query_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for a stream that should not follow those of the batch jobs.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a stream with state in Spark, which should not follow those of the batch jobs.
 
     Every state partition is opened and saved in every batch, and adaptive execution cannot merge them, so
     there is one per core. No stream here emits rows on a timeout, so batches without input are pointless.
@@ -69,20 +59,26 @@ def write_to_store(
 
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_progress/{job}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts.
-    with _STARTING, overridden(store.spark, _query_settings(store.spark)):
+    # A query copies the session's settings when it starts. Only those that update their output hold state.
+    with _STARTING, overridden(store.spark, _state_settings(store.spark) if output_mode == "update" else {}):
         return writer.foreachBatch(commit_once).start()
 
 
 def staged(write: BatchWriter) -> BatchWriter:
-    """Hand ``write`` a stored copy of each batch.
-
-    The copy can be read many times without running the stream's stateful operators again. It also belongs
-    to the store's session, where adaptive execution splits skewed joins; stateful streams switch that off.
-    """
+    """Hand ``write`` a stored copy of each batch, which is cheap to read many times and has a known size."""
 
     def write_copy(batch: DataFrame, draft: Draft) -> dict | None:
         with staging(draft.store.spark) as stage:
             return write(stage.keep(batch), draft)
 
     return write_copy
+
+
+def follow_log(log: DataFrame, store: Store, job: str, write: BatchWriter, every: str | None) -> StreamingQuery:
+    """``write_to_store`` for the change log: ``write`` gets each update once, however late it is delivered again."""
+
+    def write_unseen(batch: DataFrame, draft: Draft) -> dict | None:
+        with staging(store.spark) as stage:
+            return write(unseen_updates(batch, draft, job, stage), draft)
+
+    return write_to_store(log, store, job, write_unseen, every)

@@ -6,19 +6,23 @@ Unlike per-key state in a task, this lets a very busy entity spread over many ta
 """
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.changes.effects import clients_for, commissions_for, first_turns
-from deedworks.changes.history import ENTITY_KEY, entity_updates, replay_by_arrival, stored_entities, turns
+from deedworks.changes.history import ENTITY_KEY, entity_updates, replay_by_arrival, stored_entities, tables_for, turns
+from deedworks.changes.jobs import outcome_of
 from deedworks.concurrency import together
 from deedworks.functions.expressions import extend, named, project
-from deedworks.operators.keyed import only_keys_of, union_padded
+from deedworks.operators.keyed import only_keys_of, rows_for, union_padded
+from deedworks.plans.update import UPDATE_JOB, last_client_id, tables_to_update, write_outcome
+from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.scratch import checkpoint
 from deedworks.sources.store import Draft, Store
 from deedworks.sources.tables import Tables
-from deedworks.streaming.io import once_per_update, staged, write_to_store
+from deedworks.streaming.io import follow_log
 
 
 @dataclass(frozen=True)
@@ -31,7 +35,7 @@ class _StateTable:
 
     def read(self, draft: Draft, updates: DataFrame) -> DataFrame | None:
         """The state so far of the entities that ``updates`` name; ``None`` in the first batch."""
-        return checkpoint(only_keys_of(draft[self.name], updates, ENTITY_KEY)) if self.name in draft else None
+        return checkpoint(rows_for(draft[self.name], updates, ENTITY_KEY)) if self.name in draft else None
 
     def replay(self, updates: DataFrame, before: DataFrame | None, stored: DataFrame | None = None) -> DataFrame:
         """Apply updates to the state ``before``. An entity without one starts from its ``stored`` row, if given."""
@@ -53,7 +57,7 @@ class _StateTable:
                 **{counter: f"sum({counter})" for counter in self.counters},
             )
         )
-        draft.upsert(self.name, state, ENTITY_KEY)
+        draft.upsert(self.name, state.sortWithinPartitions("entity_id"), ENTITY_KEY)
 
 
 _TALLY = {"applied": "NOT stale", "stale": "stale"}
@@ -62,9 +66,9 @@ _CURRENT_STATUS = _StateTable(
     ("status", "changed_at"),
     _TALLY | {"transitions": "NOT stale AND NOT is_first AND NOT (old_status <=> new_status)"},
 )
-_DEAL_STATUS = _StateTable(
-    "deal_status", ("status", "amount", "changed_at"), _TALLY | {"completions": f"NOT stale AND {turns('completed')}"}
-)
+_COMPLETIONS = {"completions": f"NOT stale AND entity = 'deal' AND {turns('completed')}"}
+_DEAL_STATUS = _StateTable("deal_status", ("status", "amount", "changed_at"), _TALLY | _COMPLETIONS)
+_LAST_CHANGES = _StateTable("last_changes", ("changed_at",), _TALLY | _COMPLETIONS)
 _LEAD_STATUS = _StateTable("lead_status", ("status", "changed_at"), _TALLY)
 
 
@@ -76,37 +80,37 @@ def track_status(log: DataFrame, store: Store, every: str | None = None) -> Stre
         before = _CURRENT_STATUS.read(draft, updates)
         _CURRENT_STATUS.write(draft, before, _CURRENT_STATUS.replay(updates, before))
 
-    return write_to_store(once_per_update(log), store, "current_status", staged(track), every)
+    return follow_log(log, store, "current_status", track, every)
 
 
 def book_commissions(log: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Append to ``booked_commissions`` when a deal without a commission first turns completed."""
 
     def book(batch: DataFrame, draft: Draft) -> None:
-        updates = entity_updates(batch, "deal")
+        updates, reached = entity_updates(batch, "deal"), tables_for(batch, tables, "deals", "employees")
         before = _DEAL_STATUS.read(draft, updates)
-        history = checkpoint(_DEAL_STATUS.replay(updates, before, stored_entities(tables, "deal")))
+        history = checkpoint(_DEAL_STATUS.replay(updates, before, stored_entities(reached, "deal")))
         completions = first_turns(history.where("NOT stale"), "deal", "completed", "amount")
         if before is not None:
             completions = completions.join(before.where("completions > 0"), "entity_id", "left_anti")
         together(
             store.spark,
             lambda: _DEAL_STATUS.write(draft, before, history),
-            lambda: draft.append("booked_commissions", commissions_for(completions, tables)),
+            lambda: draft.append("booked_commissions", commissions_for(completions, reached)),
         )
 
-    return write_to_store(once_per_update(log), store, "commissions", staged(book), every)
+    return follow_log(log, store, "commissions", book, every)
 
 
 def convert_leads(log: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Append to ``converted_clients`` when a lead turns converted and no client has its email yet."""
 
     def convert(batch: DataFrame, draft: Draft) -> None:
-        updates = entity_updates(batch, "lead")
+        updates, reached = entity_updates(batch, "lead"), tables_for(batch, tables, "leads")
         before = _LEAD_STATUS.read(draft, updates)
-        history = checkpoint(_LEAD_STATUS.replay(updates, before, stored_entities(tables, "lead")))
+        history = checkpoint(_LEAD_STATUS.replay(updates, before, stored_entities(reached, "lead")))
         conversions = first_turns(history.where("NOT stale"), "lead", "converted", "received_at")
-        leads, clients = tables["leads"], tables["client_accounts"].select("email")
+        leads, clients = reached["leads"], tables["client_accounts"].select("email")
         if "converted_clients" in draft:
             clients = clients.unionByName(draft["converted_clients"].select("email"))
         together(
@@ -115,4 +119,31 @@ def convert_leads(log: DataFrame, tables: Tables, store: Store, every: str | Non
             lambda: draft.append("converted_clients", clients_for(conversions, "received_at", leads, clients)),
         )
 
-    return write_to_store(once_per_update(log), store, "lead_conversions", staged(convert), every)
+    return follow_log(log, store, "lead_conversions", convert, every)
+
+
+def apply_updates(
+    log: DataFrame, store: Store, today: date = BUSINESS_DATE, every: str | None = None
+) -> StreamingQuery:
+    """Carry live changes into the deals and leads of a loaded or imported store, where all reports see them.
+
+    The commissions and clients that a batch causes are part of the same commit.
+    """
+
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        updates, tables = entity_updates(batch, "deal", "lead"), tables_to_update(draft, batch)
+        before = _LAST_CHANGES.read(draft, updates)
+        # Status and amount come from the tables themselves, since a load may have changed them between two batches.
+        starts, completed = only_keys_of(stored_entities(tables, "deal", "lead"), updates, ENTITY_KEY), None
+        if before is not None:
+            starts = starts.join(before.select(*ENTITY_KEY, "changed_at"), ENTITY_KEY, "left")
+            completed = before.where("completions > 0")
+        history = checkpoint(replay_by_arrival(updates, starts, with_amount=True))
+        outcome = outcome_of(batch, history.where("NOT stale"), tables, last_client_id(draft), "received_at", completed)
+        together(
+            store.spark,
+            lambda: _LAST_CHANGES.write(draft, before, history),
+            lambda: write_outcome(draft, outcome, tables, today),
+        )
+
+    return follow_log(log, store, UPDATE_JOB, apply, every)

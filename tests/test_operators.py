@@ -82,7 +82,7 @@ def test_get_or_create_equals_looking_up_row_by_row(cluster, rng):
     rows = [(seq, key(), rng.random() < 0.7, key(), key()) for seq in rng.sample(range(10**12), 200)]
     mentions = {
         "first": Mention("people", "a", "identified"),
-        "home": Mention("homes", "c"),
+        "home": Mention("homes", "c", few=True),
         "other": Mention("people", "b"),
     }
     stored = [("k1", 40), ("k1", 7), ("k2", 50), ("unused", 3)]
@@ -105,9 +105,9 @@ def test_get_or_create_equals_looking_up_row_by_row(cluster, rng):
     expected = [
         (seq, *resolve("people", a, identified), *resolve("homes", c), *resolve("people", b))
         for seq, a, identified, b, c in sorted(rows)
-        if a or b or c
     ]
-    assert rows_of(resolved) == expected
+    added = [f"{prefix}{name}" for name in mentions for prefix in ("", "creates_")]
+    assert rows_of(resolved, "row_seq", *added) == expected
 
 
 def test_updates_can_set_null_and_replacements_match_null_keys(cluster):

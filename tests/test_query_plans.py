@@ -5,9 +5,13 @@ import re
 import pytest
 
 from deedworks.catalog import JOB_GROUPS, JOBS
-from deedworks.operators.keyed import first_row_per_key, lookup, regroup
+from deedworks.operators.identity import Mention, get_or_create
+from deedworks.operators.keyed import MAX_PUSHED_KEYS, first_row_per_key, lookup, narrowed, regroup
+from deedworks.plans.imports import flatten_exports
 from deedworks.session import overridden
-from tests.support import side_by_side
+from deedworks.sources.store import Store
+from deedworks.sources.tables import ExportFolder
+from tests.support import frame, rows_of, side_by_side
 
 ANALYSES = [
     job.__name__
@@ -80,3 +84,43 @@ def test_a_lookup_splits_the_popular_key_even_if_regrouped(cluster, crowded, cap
         busiest = regroup(joined, ["key"], total="sum(count)", lowest="min(id)").where("total > 1")
         assert [(row.key, row.total) for row in busiest.collect()] == [(0, 20_000**2)]
     assert "skew=true" in plan_of(busiest, capsys)
+
+
+def test_rows_are_never_shuffled_by_a_key_with_few_values(cluster, capsys):
+    rows = cluster.range(100).selectExpr("id AS row_seq", "string(id % 3) AS office", "string(id) AS home")
+    mentions = {"office_id": Mention("offices", "office", few=True), "home_id": Mention("homes", "home")}
+    plan = plan_of(get_or_create(rows, mentions, {}, {}), capsys)
+    assert "BroadcastHashJoin LeftOuter" in plan
+    assert re.search(r"NOT \(kind#\d+ = 0\)", plan)
+    assert "hashpartitioning(office" not in plan
+
+
+def test_listings_are_not_shuffled_by_their_type(spark, tiny_dir, capsys):
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        plan = plan_of(flatten_exports(ExportFolder(spark, tiny_dir))["properties"], capsys)
+    assert "hashpartitioning" not in plan
+
+
+def test_the_commission_ledger_reads_only_its_parsed_copy_of_the_feed(results):
+    assert not [path for path in results["build_commission_ledger"].result().inputFiles() if "deal_feed" in path]
+
+
+def test_a_small_batch_reads_no_more_from_a_large_table_than_from_a_small_one(spark, tmp_path):
+    def rows_read(size: int, keys: range) -> int:
+        draft = Store(spark, str(tmp_path / f"{size}-{len(keys)}")).draft()
+        draft.append("seen", spark.range(size, numPartitions=2))
+        with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+            found = narrowed(draft["seen"], "id", spark.range(keys.start, keys.stop, keys.step))
+            assert len(found.collect()) == len(keys)
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numOutputRows").value()
+
+    from_large = rows_read(4_000_000, range(7, 4_000_000, 1_400_000))
+    assert from_large <= rows_read(120_000, range(7, 120_000, 42_000)) < 70_000
+    assert rows_read(4_000_000, range(3_000_000, 3_000_001 + MAX_PUSHED_KEYS)) < 70_000
+
+
+def test_text_keys_reach_the_scan_as_plain_values(spark):
+    texts = frame(spark, [("it's",), ("${env:HOME}\\",), ("é",), ("",), (None,)], "key string")
+    assert rows_of(narrowed(texts, "key", texts.where("key <> 'é'"))) == [("",), ("${env:HOME}\\",), ("it's",)]
+    assert rows_of(narrowed(texts, "key", texts.limit(0))) == []

@@ -8,6 +8,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from deedworks.plain_sql import expand, plain_sql
+from deedworks.plans.imports import import_exports
+from deedworks.plans.update import update_store
+from deedworks.reports.staff import agent_positions
 from deedworks.sources.store import Store
 from deedworks.sources.tables import ExportFolder
 from deedworks.streaming import attribution, dashboards, feed, status
@@ -105,6 +108,27 @@ def test_repeats_stale_updates_and_second_completions_across_batches(spark, tmp_
     assert rows_of(store["deal_status"], "entity_id", "applied", "stale") == [(1, 3, 0), (2, 5, 1)]
 
 
+def test_an_update_counts_once_however_late_it_returns(spark, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), Store(spark, str(tmp_path / "store"))
+    for delivery, update_ids in enumerate([[1, 1, 2], [3], [4], [2, 5], [6], [1, 2, 3, 4, 5, 6]]):
+        updates = ({"update_id": number, "lead_id": 1} for number in update_ids)
+        table_frame(spark, "status_updates", *updates).write.parquet(inbox, mode="append")
+        dashboards.count_daily_updates(stream_table(spark, inbox, "status_updates"), store).awaitTermination()
+        if delivery == 3:
+            store.compact()
+    assert rows_of(store.snapshot()["daily_status_counts"], "updates") == [(6,)]
+    assert not list(tmp_path.glob("store/_progress/*/state"))
+
+
+def test_live_changes_reach_the_reports_together_with_their_effects(spark, awkward_dir, tmp_path):
+    exports, store = ExportFolder(spark, awkward_dir), Store(spark, str(tmp_path / "store"))
+    import_exports(exports, store, names=["deals", "leads", "employees", "client_accounts"])
+    assert replay(spark, status.apply_updates, BY_ARRIVAL, awkward_dir, tmp_path).version == 4
+    update_store(store, exports["status_updates"])
+    statement = expand("FROM ${agent_positions agent_work=updated_agent_work}")
+    assert_matches_sql(agent_positions(spark, store.root), statement, awkward_dir)
+
+
 def test_a_running_stream_picks_up_new_files_and_leaves_the_session_as_it_was(spark, tmp_path):
     inbox, store = str(tmp_path / "inbox"), Store(spark, str(tmp_path / "store"))
     lead = table_frame(spark, "leads", {"created_at": datetime(2025, 3, 9, 2, 30)})

@@ -15,6 +15,7 @@ from deedworks.schema import EXPORTS
 from deedworks.sources.tables import ExportFolder
 from tests.support import assert_matches_sql, overlay, rows_of, run_sql, side_by_side, write_tables
 
+INSERTING_JOBS = [merge.load_into_stored_tables, merge.upsert_listings, merge.upsert_deals]
 IDEMPOTENT_JOBS = [
     merge.merge_offices,
     merge.merge_employees,
@@ -74,9 +75,13 @@ def test_a_merge_keeps_stored_rows_and_gives_unused_ids(folders_after, awkward_d
     assert len(merged) == len({row[0] for row in merged}) > len(stored)
 
 
-@pytest.mark.parametrize(
-    "job", [merge.load_into_stored_tables, merge_duplicate_clients, repairs.delete_withdrawn_listings]
-)
+@pytest.mark.parametrize("job", INSERTING_JOBS)
+def test_inserted_rows_fill_every_required_column(folders_after, job):
+    nulls = expand("FROM ${check_required_columns} WHERE null_rows > 0 AND table_name IN ('listings', 'deals')")
+    assert run_sql(nulls, folders_after(job)[0])[1] == []
+
+
+@pytest.mark.parametrize("job", [*INSERTING_JOBS, merge_duplicate_clients, repairs.delete_withdrawn_listings])
 def test_a_job_makes_no_orphans(folders_after, awkward_dir, job):
     orphans = expand("SELECT table_name, column_name, orphan_rows FROM ${check_foreign_keys}")
     before, after = (run_sql(orphans, folder)[1] for folder in (awkward_dir, folders_after(job)[0]))
@@ -114,7 +119,6 @@ def test_employee_numbers_continue_and_outgrow_four_digits(spark, tmp_path):
 
 def test_the_whole_merge_fills_the_nested_columns(spark, tmp_path):
     sold = {"status_current": "SOLD", "final_price": "1000", "closing_date": "2025-03-01"}
-    crowded = ", ".join(["Nook"] * (merge.MAX_NESTED_FEATURES + 1))
     data_dir = write_tables(
         tmp_path / "in",
         employees=[{"commission_rate": 10}],
@@ -131,7 +135,7 @@ def test_the_whole_merge_fills_the_nested_columns(spark, tmp_path):
             sold | {"transaction_id": "TX-3"},
             sold | {"transaction_id": "TX-4", "final_price": "9000000000"},
             sold | {"transaction_id": "TX-5", "final_price": "777", "documents_required": "Deed"},
-            {"mls_listing_number": "ML2", "offer_amount": None, "property_features_list": crowded},
+            {"mls_listing_number": "ML2", "offer_amount": None, "bed_bath_info": "40000BR/1BA"},
         ],
     )
     merge.load_into_stored_tables(spark, data_dir, str(tmp_path / "out"))
@@ -142,12 +146,12 @@ def test_the_whole_merge_fills_the_nested_columns(spark, tmp_path):
     assert rows_of(table("deals"), "transaction_id", "commission.total_amount", "commission.listing_amount") == [
         (1, 60, 6), (2, 5, None), (3, None, None), (4, None, None), (5, None, None),
     ]
-    assert rows_of(table("refused_side_records"), "transaction_code", "record_type") == [("TX-4", "commission")]
+    assert rows_of(table("unstored_values"), "row_seq", "field") == [(4, "completion commission"), (6, "bed_bath_info")]
     assert rows_of(table("listings"), "mls_number", "current_status", "sold_price", "features.feature_name") == [
-        ("ML1", "sold", 777, ["Attic", "Pool", "Gym"]),
+        ("ML1", "sold", 777, ["Attic"]),
         ("ML2", "active", None, None),
     ]
-    assert table("overflow_features").count() == merge.MAX_NESTED_FEATURES + 1
+    assert rows_of(table("property_features"), "property_id", "feature_name") == [(1, "Gym"), (1, "Pool")]
     assert rows_of(table("client_accounts"), "roles[0].role_type") == [("buyer",)] + [("seller",)] * 6
     assert rows_of(table("documents"), "transaction_id", "property_id") == [(5, 1)]
 
@@ -161,8 +165,7 @@ def test_status_updates_are_written_with_their_effects(spark, folders_after, awk
         LEFT JOIN ${commission_on_completion} AS booked USING (transaction_id)"""
     unknown = """
         SELECT DISTINCT * FROM status_updates
-        WHERE transaction_id NOT IN (SELECT transaction_id FROM deals) OR lead_id NOT IN (SELECT lead_id FROM leads)
-            OR coalesce(transaction_id, lead_id) IS NULL"""
+        ANTI JOIN deals USING (transaction_id) ANTI JOIN leads USING (lead_id)"""
     expectations = {
         deals: out["deals"].select("transaction_id", "status", "transaction_amount", "commission.total_amount"),
         "SELECT entity_id AS lead_id, status AS lead_status FROM ${apply_status_updates} WHERE entity = 'lead'": (
