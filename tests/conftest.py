@@ -38,6 +38,18 @@ def cluster(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def compiling(spark):
+    """Makes sessions that generate code for whole stages, as in production."""
+
+    def new_session():
+        session = spark.newSession()
+        session.conf.set("spark.sql.codegen.wholeStage", "true")
+        return session
+
+    return new_session
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
