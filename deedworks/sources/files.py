@@ -1,7 +1,9 @@
 """The few file operations that jobs need, on whatever file system Spark is set up for."""
 
+import atexit
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from shutil import rmtree
 from tempfile import mkdtemp
 from uuid import uuid4
 
@@ -57,18 +59,24 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     create_file(spark, path, text.encode())
 
 
+def _folder_until_exit() -> str:
+    folder = mkdtemp(prefix="deedworks-")
+    atexit.register(rmtree, folder, ignore_errors=True)
+    return folder
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``, which every executor can reach.
 
-    Only a local session may do without the setting; it gets a temporary folder.
+    Only a local session may do without the setting; it gets a temporary folder that goes when Python ends.
     """
     context = spark.sparkContext
     if folder := context.getCheckpointDir():
         return folder
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not configured and not context.master.startswith("local"):
+    if not configured and context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(configured or mkdtemp(prefix="deedworks-"))
+    context.setCheckpointDir(configured or _folder_until_exit())
     return context.getCheckpointDir()
 
 
