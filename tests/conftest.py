@@ -51,18 +51,23 @@ def compiling(spark):
 
 
 @pytest.fixture(scope="session")
-def tiny_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples():
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("Set TEST_DATA_DIR to the folder with the sample tables.")
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def tiny_dir(samples):
+    return f"{samples}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(samples):
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_dir(samples):
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")
