@@ -17,7 +17,8 @@ from tests.llm.texts import ODD_TEXTS, documents, prose
 from tests.support import rows_of
 
 quickly = settings(deadline=None, database=None)
-DEFINITION = Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+FOLDER = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set.", allow_module_level=True)
+DEFINITION = Path(FOLDER, TOKENIZER_FILE).read_text(encoding="utf-8")
 TOKENIZER = Tokenizer.from_str(DEFINITION)
 FORGETFUL = WordEncoder(Tokenizer.from_str(DEFINITION), slot_bits=3)
 PARTS = [*"aAΣİé'sd1., \t\n\r\x0b\x00\x1c\x85 家🏠", "the", "<|endoftext|>"]
@@ -37,7 +38,7 @@ def test_remembering_words_changes_no_id(texts):
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
-    definition = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    definition = Path(FOLDER, "byte_bpe_50k.json").read_text(encoding="utf-8")
     ids, _ = encoder_for(definition).encode([b"two  words\n"])
     assert ids.tolist() == ids_of("two  words\n", Tokenizer.from_str(definition))
 
