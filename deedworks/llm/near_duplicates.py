@@ -57,7 +57,7 @@ class HammingIndex(SimilarityIndex):
         return sum(comb(self.length, d) * differs**d * (1 - differs) ** (self.length - d) for d in too_far)
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        return (min_hashes(sets, self.length, self.seed) & np.uint64(2**self.bits - 1)).astype(self.dtype)
+        return (min_hashes(sets, self.length, self.seed) & (2**self.bits - 1)).astype(self.dtype)
 
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         terms = mix(signatures + random_words(self.length, self.seed + 1)).reshape(-1, self.chunks, self.chunk_size)

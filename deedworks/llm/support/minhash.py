@@ -4,24 +4,28 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from deedworks.llm.support.arrays import random_words
+from deedworks.llm.support.arrays import offsets_of, random_words, slices_within
 
-# So many members are permuted at a time, which keeps the work inside the processor's cache.
-_BLOCK = 256
+# Sets with so many members together are permuted at a time, which keeps the work inside the processor's cache.
+_BLOCK = 2**16
 
 
 def min_hashes(sets: Sequence[np.ndarray], count: int, seed: int) -> np.ndarray:
-    """For each set of 64-bit hashes, its minimum under each of ``count`` permutations.
+    """For each set of hashes, the minimum of their lower 32 bits under each of ``count`` permutations.
 
-    The permutations ``x -> a * x + b`` modulo 2**64, with odd ``a``, are those of multiply-shift universal hashing.
+    The permutations ``x -> a * x + b`` modulo 2**32, with odd ``a``, are those of multiply-shift universal hashing.
     Two sets agree in a minimum with the probability of their Jaccard similarity. An empty set gets all ones.
     """
-    multipliers, increments = random_words(2 * count, seed).reshape(2, count)
-    multipliers = multipliers | np.uint64(1)
-    minima = np.full((len(sets), count), np.iinfo(np.uint64).max, np.uint64)
-    for row, members in zip(minima, sets, strict=True):
-        for start in range(0, len(members), _BLOCK):
-            permuted = members[start : start + _BLOCK, None] * multipliers
-            permuted += increments
-            np.minimum(row, permuted.min(axis=0), out=row)
-    return minima
+    multipliers, increments = random_words(2 * count, seed).astype(np.uint32).reshape(2, count)
+    minima = np.full((count, len(sets)), np.iinfo(np.uint32).max, np.uint32)
+    sizes = np.array([len(members) for members in sets], np.int64)
+    filled = np.flatnonzero(sizes)
+    for block in slices_within(sizes[filled], _BLOCK):
+        rows = filled[block]
+        members, starts = np.concatenate([sets[row] for row in rows]).astype(np.uint32), offsets_of(sizes[rows])[:-1]
+        permuted = np.empty_like(members)
+        for least, multiplier, increment in zip(minima, multipliers | 1, increments, strict=True):
+            np.multiply(members, multiplier, out=permuted)
+            permuted += increment
+            least[rows] = np.minimum.reduceat(permuted, starts)
+    return np.ascontiguousarray(minima.T)
