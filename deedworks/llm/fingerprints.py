@@ -3,13 +3,14 @@
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworks.llm.support.arrays import mix, random_words
 from deedworks.llm.support.linking import BLOCK_BYTES, SimilarityIndex, duplicate_classes
 from deedworks.llm.support.minhash import min_hashes
-from deedworks.llm.support.tasks import text_function
+from deedworks.llm.support.tasks import text_function, utf8
 from deedworks.llm.support.words import shingle_sets
 
 _VALUE = np.dtype("<u4")
@@ -70,6 +71,24 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     return F.aggregate(starts, F.lit(0), count) * width / F.length(first)
 
 
+def compare_texts(spark: SparkSession, *texts: Column | str, scheme: BandedMinHash = BandedMinHash()) -> Column:
+    """A struct with the ``fingerprints`` of several texts of a row, and the ``likeness`` of each to the first.
+
+    It gives what ``fingerprint`` and ``likeness`` give, but a text that nearby rows share is hashed only once.
+    """
+
+    def of_columns(first: list[bytes], *others: pa.Array) -> dict:
+        numbers: dict[bytes, int] = {}
+        cells = [[numbers.setdefault(text, len(numbers)) for text in column] for column in (first, *map(utf8, others))]
+        rows = scheme.signatures(shingle_sets(list(numbers), scheme.shingle_words))[np.transpose(cells)]
+        return {
+            "fingerprints": [[value.tobytes() for value in row] for row in rows],
+            "likeness": (rows == rows[:, :1]).mean(axis=2).tolist(),
+        }
+
+    return text_function(spark, of_columns, "fingerprints array<binary>, likeness array<double>")(*texts)
+
+
 def match_fingerprints(
     docs: DataFrame, scheme: BandedMinHash = BandedMinHash(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import pytest
 
-from deedworks.llm.fingerprints import fingerprint, likeness, match_fingerprints
+from deedworks.llm.fingerprints import compare_texts, fingerprint, likeness, match_fingerprints
 from tests.llm.texts import (
     ODD_TEXTS,
     classes_by_brute_force,
@@ -24,6 +24,9 @@ def test_likeness_estimates_the_similarity(spark):
     found = [value for _, value in rows_of(printed.select("changes", likeness("a", "b")))]
     assert found == pytest.approx([jaccard(shingles(a.split()), shingles(b.split())) for _, a, b in pairs], abs=0.12)
     assert (found[0], found[-1]) == (1, 0)
+    assert rows_of(texts.select("changes", compare_texts(spark, "a", "b").alias("both")), "changes", "both.*") == [
+        (changes, [a, b], [1, value]) for (changes, a, b), value in zip(rows_of(printed), found, strict=True)
+    ]
 
 
 def test_fingerprints_are_equal_exactly_for_equal_shingle_sets(spark):
