@@ -5,8 +5,10 @@
    share a bucket share a circle, and the hundred buckets that a few near copies share become one circle.
 3. A circle is cut into *blocks* of bounded size. One task compares the signatures in a block, confirms close ones
    on their full sets, and reports just enough links to span what it found.
-4. Blocks of one circle then meet in pairs, except where both lie wholly in the circle's largest class. A huge
-   group of near copies therefore costs work in proportion to its size times the number of its outsiders.
+4. In circles of several blocks, a count of shingles rules out the documents that have too much of their own to match
+   anything. That empties the crowds that merely share a long passage.
+5. The remaining blocks meet in pairs, except where both lie wholly in the circle's largest class. A huge group of
+   near copies therefore costs work in proportion to its size times the number of its outsiders.
 """
 
 from abc import ABC, abstractmethod
@@ -25,7 +27,7 @@ from deedworks.llm.support.staging import steps, texts_of
 from deedworks.llm.support.tasks import chunks_of, map_chunks, utf8
 from deedworks.llm.support.words import shingle_sets
 from deedworks.operators.components import connected_components
-from deedworks.operators.keyed import lookup
+from deedworks.operators.keyed import lookup, only_keys_of
 from deedworks.sources.scratch import Stage, keep
 
 BLOCK_BYTES = 2**22
@@ -134,6 +136,24 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
     return project(members, "circle", "doc_id", class_id="doc_id", tasks=tasks)
 
 
+def _shingles(index: SimilarityIndex, chunk: pa.RecordBatch) -> dict:
+    sets = shingle_sets(utf8(chunk["text"]), index.shingle_words)
+    sizes = [len(members) for members in sets]
+    per_shingle = {"owner": np.repeat(chunk["owner"].to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
+    return {"shingle": np.concatenate(sets).view(np.int64), **per_shingle}
+
+
+def could_match(index: SimilarityIndex, texts: DataFrame) -> DataFrame:
+    """The ids of the texts of which the others hold the required share of shingles, if only between them."""
+    texts = extend(texts, owner="xxhash64(doc_id, text)")
+    columns = "shingle bigint, owner bigint, size bigint"
+    shingles = map_chunks(texts.select("owner", "text"), partial(_shingles, index), columns)
+    holders = shingles.groupBy("shingle").agg(*named(owner="min(owner)", other="max(owner)", size="min(size)"))
+    own = holders.where("owner = other").groupBy("owner", "size").agg(*named(own="count(*)"))
+    hopeless = own.where(f"100 * (size - own) < {index.min_percent} * size")
+    return texts.join(hopeless, "owner", "left_anti").select("doc_id")
+
+
 def _seats_across_blocks(members: DataFrame, links: DataFrame, block_bytes: int) -> DataFrame:
     """One task for each pair of a block of outsiders with any block.
 
@@ -177,8 +197,10 @@ def duplicate_classes(docs: DataFrame, index: SimilarityIndex, block_bytes: int
         links = stage.keep(_links(index, _seats_within_blocks(members), texts))
         links = connected_components(links.union(copies)).toDF("doc_id", "other_id")
         if seen["divided"]:
-            links = stage.keep(links)
-            more = _links(index, _seats_across_blocks(members.where("blocks > 1"), links, block_bytes), texts)
+            links, crowds = stage.keep(links), members.where("blocks > 1")
+            hopeful = could_match(index, only_keys_of(texts, crowds, ["doc_id"]))
+            crowds = stage.keep(only_keys_of(crowds, hopeful, ["doc_id"]))
+            more = _links(index, _seats_across_blocks(crowds, links, block_bytes), texts)
             links = connected_components(links.union(more)).toDF("doc_id", "other_id")
         classes = sketches.join(links, "doc_id", "left")
         return keep(project(classes, "doc_id", "n_shingles", class_id="coalesce(other_id, doc_id)"))

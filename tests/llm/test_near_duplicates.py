@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from deedworks.llm.near_duplicates import HammingIndex, drop_near_duplicates, find_near_duplicates
-from deedworks.llm.support.linking import BLOCK_BYTES
+from deedworks.llm.support.linking import BLOCK_BYTES, could_match
 from tests.llm.texts import CLASHING, classes_by_brute_force, documents, near_copies, prose, reworded
 from tests.support import rows_of
 
@@ -40,6 +40,12 @@ def test_groups_equal_those_from_all_pairs_whatever_the_block_size(cluster, bloc
     assert found == [(*row, row[0] == row[2]) for row in classes_by_brute_force(rows)]
 
 
+def test_texts_that_merely_share_a_passage_are_ruled_out_before_any_pairs(spark):
+    # Each text has the passage's 75 shingles, and one of its own for every further word.
+    rows = [(number, f"{prose('passage', 79)} {prose(number, number)}") for number in range(1, 40)]
+    assert rows_of(could_match(HammingIndex(), documents(spark, rows))) == [(number,) for number in range(1, 26)]
+
+
 def test_null_and_repeated_ids(spark):
     assert rows_of(find_near_duplicates(documents(spark, ODD_ROWS))) == [
         *[(None, 76, None, True), (1, 76, 1, True), (1, 76, 1, True), (2, 76, 1, False)],
