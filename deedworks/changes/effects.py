@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from deedworks.changes.history import turns
 from deedworks.functions.expressions import named, project
-from deedworks.operators.keyed import first_row_per_key, only_keys_of
+from deedworks.operators.keyed import first_row_per_key, rows_for
 from deedworks.rules import bookable, with_completion_amounts
 from deedworks.schema import NESTED_COMMISSION
 from deedworks.sources.scratch import checkpoint
@@ -56,5 +56,5 @@ def clients_for(conversions: DataFrame, time_column: str, leads: DataFrame, clie
         notes="'Converted from lead ID: ' || lead_id",
     )
     candidates = checkpoint(first_row_per_key(converted, ["email"], [time_column, "update_id"]))
-    taken = only_keys_of(clients.select("email").distinct(), candidates, ["email"])
+    taken = rows_for(clients.select("email").distinct(), candidates, ["email"])
     return candidates.join(taken, "email", "left_anti")
