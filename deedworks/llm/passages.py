@@ -20,7 +20,7 @@ from deedworks.functions.expressions import extend, named, project
 from deedworks.llm.compact_windows import BORDER, compact_windows, join_intervals
 from deedworks.llm.support.arrays import merge_spans, mix, offsets_of, random_words, slices_within, unfold
 from deedworks.llm.support.buckets import followers
-from deedworks.llm.support.staging import steps, texts_of
+from deedworks.llm.support.staging import keep_with_texts, steps
 from deedworks.llm.support.tasks import map_chunks, text_function, utf8
 from deedworks.llm.support.words import AT_WHITE_SPACE, rolling_hashes, split_words
 from deedworks.operators.keyed import union_padded
@@ -112,7 +112,7 @@ def _candidates(docs: DataFrame, search: PassageSearch, stage: Stage) -> DataFra
         source_from="greatest(min(first + shift), 0)",
         source_to=f"max(last + shift) + {search.min_words}",
     )
-    return stage.keep(pairs.agg(*named(runs="collect_list(struct(first, last, shift, follow_up))"), *extents))
+    return pairs.agg(*named(runs="collect_list(struct(first, last, shift, follow_up))"), *extents)
 
 
 def _word_hashes(chunk: pa.RecordBatch) -> dict:
@@ -123,7 +123,7 @@ def _word_hashes(chunk: pa.RecordBatch) -> dict:
 
 def _with_words(candidates: DataFrame, docs: DataFrame, stage: Stage) -> DataFrame:
     """Add the stretches of both texts that the runs touch, so a long, popular source is not copied whole."""
-    texts = texts_of(docs, project(candidates, doc_id="explode(array(doc_id, source_id))"), stage)
+    candidates, texts = keep_with_texts(candidates, ["doc_id", "source_id"], docs, stage)
     texts = extend(texts, text_hash="xxhash64(text)")
     hashed = map_chunks(texts, _word_hashes, "doc_id bigint, text_hash bigint, words binary")
     hashed = stage.keep(hashed.dropDuplicates(["doc_id", "text_hash"]))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from deedworks.functions.expressions import extend, named, project
 from deedworks.llm.support.arrays import offsets_of
 from deedworks.llm.support.buckets import followers
-from deedworks.llm.support.staging import steps, texts_of
+from deedworks.llm.support.staging import keep_with_texts, steps
 from deedworks.llm.support.tasks import chunks_of, map_chunks, utf8
 from deedworks.llm.support.words import shingle_sets
 from deedworks.operators.components import connected_components
@@ -127,7 +127,7 @@ def _circles(index: SimilarityIndex, originals: DataFrame, stage: Stage) -> Data
         return map_chunks(rows, partial(_entries, index), "key bigint, doc_id bigint", sized_by="signature")
 
     led = followers(originals, entries_of, stage)
-    return stage.keep(project(led, circle="leader_doc_id", doc_id="explode(array(doc_id, leader_doc_id))").distinct())
+    return project(led, circle="leader_doc_id", doc_id="explode(array(doc_id, leader_doc_id))").distinct()
 
 
 def _seats_within_blocks(members: DataFrame) -> DataFrame:
@@ -189,18 +189,20 @@ def duplicate_classes(docs: DataFrame, index: SimilarityIndex, block_bytes: int
         copies = linkable.join(project(originals, "digest", other_id="doc_id"), "digest").select("doc_id", "other_id")
 
         members = _circles(index, originals.select("doc_id", "signature"), stage)
-        texts = stage.keep(extend(texts_of(docs, members, stage), weight=f"octet_length(text) + {_DOCUMENT_BYTES}L"))
+        members, texts = keep_with_texts(members, ["doc_id"], docs, stage)
+        texts = stage.keep(extend(texts, weight=f"octet_length(text) + {_DOCUMENT_BYTES}L"))
         members = members.join(texts.where("weight IS NOT NULL").select("doc_id", "weight"), "doc_id")
         sizes = members.groupBy("circle").agg(*named(blocks=f"ceil(sum(weight) / {block_bytes})"))
         members, seen = stage.keep_with(lookup(members, sizes, "circle"), divided="count_if(blocks > 1)")
 
         links = stage.keep(_links(index, _seats_within_blocks(members), texts))
         links = connected_components(links.union(copies)).toDF("doc_id", "other_id")
+        classes = extend(sketches.join(links, "doc_id", "left"), class_id="coalesce(other_id, doc_id)")
         if seen["divided"]:
-            links, crowds = stage.keep(links), members.where("blocks > 1")
+            crowds = members.where("blocks > 1")
             hopeful = could_match(index, only_keys_of(texts, crowds, ["doc_id"]))
             crowds = stage.keep(only_keys_of(crowds, hopeful, ["doc_id"]))
             more = _links(index, _seats_across_blocks(crowds, links, block_bytes), texts)
-            links = connected_components(links.union(more)).toDF("doc_id", "other_id")
-        classes = sketches.join(links, "doc_id", "left")
-        return keep(project(classes, "doc_id", "n_shingles", class_id="coalesce(other_id, doc_id)"))
+            classes = classes.join(connected_components(more).toDF("class_id", "lowest"), "class_id", "left")
+            classes = extend(classes, class_id="coalesce(lowest, class_id)")
+        return keep(classes.select("doc_id", "n_shingles", "class_id"))

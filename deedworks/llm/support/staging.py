@@ -26,7 +26,8 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame, stage: Stage) -> DataFrame:
-    """The ``doc_id`` and ``text`` of the documents whose id occurs in ``wanted``."""
-    ids, seen = stage.keep_with(wanted.select("doc_id").distinct(), ids="count(*)")
-    return docs.select("doc_id", "text").join(broadcast_if_few(ids, seen["ids"]), "doc_id", "left_semi")
+def keep_with_texts(rows: DataFrame, ids: list[str], docs: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
+    """Stage the rows, and return them with the ``doc_id`` and ``text`` of the documents in their columns ``ids``."""
+    rows, seen = stage.keep_with(rows, **{column: f"approx_count_distinct({column})" for column in ids})
+    wanted = rows.select(F.explode(F.array(*ids)).alias("doc_id")).distinct()
+    return rows, docs.select("doc_id", "text").join(broadcast_if_few(wanted, sum(seen.values())), "doc_id", "left_semi")
