@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StructType
 
 from deedworks.functions.expressions import extend, named, project
 from deedworks.llm.support.arrays import unfold
-from deedworks.llm.support.tasks import map_chunks, supply_library, utf8
+from deedworks.llm.support.tasks import map_chunks, prepare_workers, utf8
 from deedworks.llm.support.tokens import TOKEN, encoder_for
 
 CAPACITY = 4096
@@ -110,7 +110,7 @@ def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> Dat
 
     Only ``length`` is needed. All other columns pass through the one shuffle, so drop those you can do without.
     """
-    supply_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")
     dealt = extend(project(pieces, piece="struct(*)", draw="xxhash64(*)"), group=f"pmod(draw, {groups})")
     ordered = dealt.repartition("group").sortWithinPartitions("group", F.desc("piece.length"), "draw")

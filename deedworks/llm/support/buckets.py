@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import named, one_of, project
 from deedworks.llm.support.arrays import runs_of
-from deedworks.llm.support.tasks import supply_library
+from deedworks.llm.support.tasks import prepare_workers
 from deedworks.sources.scratch import Stage
 
 _SAMPLED_SHARE = 1 / 64
@@ -61,7 +61,7 @@ def followers(rows: DataFrame, entries_of: Callable[[DataFrame], DataFrame], sta
 
     ``entries_of`` turns rows into entries. These have the bucket's ``key`` first, and only bigints that are never null.
     """
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     entries, crowded = entries_of(rows), sorted(_crowded_keys(entries_of(rows.sample(_SAMPLED_SHARE, seed=0))))
     columns = entries.columns[1:]
     names = ["key", *columns, *(f"leader_{column}" for column in columns)]

@@ -17,6 +17,9 @@ import deedworks
 from deedworks.llm.support.arrays import slices_within
 from deedworks.sources.files import create_file, new_folder
 
+# A task holds several batches outside the heap at once, so Spark's default of 64 MB costs an executor hundreds of MB.
+BATCH_BYTES = 2**22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Work arrays take some dozen times the size of their texts, so Arrow's batches are cut down to chunks of this size.
 CHUNK_BYTES = 2**19
 # What a row counts at least, since some work arrays grow with the rows.
@@ -26,8 +29,10 @@ _supplied_applications: set[str] = set()
 _supplying = Lock()
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send this library to the executors once, so that they need not have it installed."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Send this library to the executors once, and keep Arrow batches small unless the session has its own limit."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     context, package = spark.sparkContext, Path(deedworks.__file__).parent
     with _supplying:
         if context.applicationId in _supplied_applications or not package.is_dir():
@@ -54,7 +59,7 @@ def map_chunks(
     rows: DataFrame, function: Callable[[pa.RecordBatch], dict], columns: str, sized_by: str = "text"
 ) -> DataFrame:
     """Replace each chunk of rows by the ``columns``, given as DDL, that ``function`` returns for it by name."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     schema = to_arrow_schema(StructType.fromDDL(columns))
 
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -70,7 +75,7 @@ def text_function(spark: SparkSession, function: Callable[..., dict], fields: st
 
     ``function`` gets a chunk of texts as bytes, then any further columns, and returns the fields by name.
     """
-    supply_library(spark)
+    prepare_workers(spark)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

@@ -1,5 +1,6 @@
 """Token ids of many texts, by a tokenizer of the ``tokenizers`` library."""
 
+import os
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import batched, chain
@@ -77,6 +78,8 @@ class WordEncoder(TextEncoder):
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
     """The fastest exact encoder for a tokenizer's JSON. A Python worker keeps it from one task to the next."""
+    # Spark runs one task per core already; further threads would only cost memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()

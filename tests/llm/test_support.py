@@ -14,6 +14,7 @@ from deedworks.llm.support.buckets import followers
 from deedworks.llm.support.linear import minimise, root_frequencies
 from deedworks.llm.support.minhash import min_hashes
 from deedworks.llm.support.sampling import labelled_sample
+from deedworks.llm.support.tasks import BATCH_BYTES, prepare_workers
 from deedworks.llm.support.words import AT_PUNCTUATION, AT_WHITE_SPACE, shingle_sets, split_words
 from deedworks.session import overridden
 from tests.llm.texts import bare_words, documents, prose, shingles, spaced_words
@@ -85,6 +86,14 @@ def test_only_few_ids_are_broadcast(cluster, capsys):
         assert ("Broadcast" in capsys.readouterr().out) == expected
 
 
+def test_arrow_batches_are_kept_small_unless_the_session_has_its_own_limit(spark):
+    setting, plain, tuned = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
+    tuned.conf.set(setting, "1g")
+    for session in (plain, tuned):
+        prepare_workers(session)
+    assert (plain.conf.get(setting), tuned.conf.get(setting)) == (str(BATCH_BYTES), "1g")
+
+
 def test_sparse_rows_multiply_like_dense_ones():
     features = root_frequencies(np.array([0, 0, 0, 0, 2]), np.array([1, 3, 3, 3, 0]), height=4, bits=2)
     dense = np.sqrt([[0, 0.25, 0, 0.75], [0, 0, 0, 0], [1, 0, 0, 0], [0, 0, 0, 0]])
