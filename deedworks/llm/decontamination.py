@@ -146,9 +146,8 @@ def _occurrences(probed: DataFrame, prefixes: DataFrame) -> DataFrame:
 
 def _hits(occurrences: DataFrame, windows: DataFrame) -> DataFrame:
     """For each row with occurrences, their union as ``spans`` and the ``item_ids`` that they come from."""
-    places = occurrences.groupBy("row").agg(
-        *named(starts="sort_array(collect_list(start))", ends="sort_array(collect_list(`end`))")
-    )
+    places = occurrences.groupBy("row").agg(*named(places="collect_set(struct(start, `end`))"))
+    places = project(places, "row", starts="sort_array(places.start)", ends="sort_array(places.end)")
     # With starts and ends sorted apart, a gap lies wherever a start comes after the end before it.
     starts = "filter(starts, (start, n) -> n = 0 OR start > get(ends, n - 1))"
     ends = "filter(ends, (stop, n) -> n = size(ends) - 1 OR get(starts, n + 1) > stop)"

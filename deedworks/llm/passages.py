@@ -112,7 +112,7 @@ def _candidates(docs: DataFrame, search: PassageSearch, stage: Stage) -> DataFra
         source_from="greatest(min(first + shift), 0)",
         source_to=f"max(last + shift) + {search.min_words}",
     )
-    return pairs.agg(*named(runs="collect_list(struct(first, last, shift, follow_up))"), *extents)
+    return pairs.agg(*named(runs="collect_set(struct(first, last, shift, follow_up))"), *extents)
 
 
 def _word_hashes(chunk: pa.RecordBatch) -> dict:

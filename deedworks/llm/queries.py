@@ -1,7 +1,6 @@
 """Each text operator applied, with its production settings, to the whole ``documents`` table of a data folder.
 
-The results are compact reports with one row per document. Long values appear as digests, so that two runs can be
-compared cheaply.
+Most results are compact reports in which long values appear as digests, so that two runs can be compared cheaply.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -118,7 +118,8 @@ def _links(index: SimilarityIndex, seats: DataFrame, texts: DataFrame) -> DataFr
     def link(task: pa.Table) -> pa.Table:
         return _link_task(index, task)
 
-    seated = project(seats.join(texts, "doc_id"), "circle", "class_id", "text", task="explode(tasks)")
+    per_id = texts.groupBy("doc_id").agg(*named(texts="collect_set(text)"))
+    seated = project(seats.join(per_id, "doc_id"), "circle", "class_id", text="explode(texts)", task="explode(tasks)")
     return seated.groupBy("circle", "task").applyInArrow(link, "doc_id bigint, other_id bigint")
 
 
@@ -191,7 +192,7 @@ def duplicate_classes(docs: DataFrame, index: SimilarityIndex, block_bytes: int
         members = _circles(index, originals.select("doc_id", "signature"), stage)
         members, texts = keep_with_texts(members, ["doc_id"], docs, stage)
         texts = stage.keep(extend(texts, weight=f"octet_length(text) + {_DOCUMENT_BYTES}L"))
-        members = members.join(texts.where("weight IS NOT NULL").select("doc_id", "weight"), "doc_id")
+        members = members.join(texts.groupBy("doc_id").agg(*named(weight="max(weight)")), "doc_id")
         sizes = members.groupBy("circle").agg(*named(blocks=f"ceil(sum(weight) / {block_bytes})"))
         members, seen = stage.keep_with(lookup(members, sizes, "circle"), divided="count_if(blocks > 1)")
 

@@ -53,6 +53,11 @@ def test_null_and_repeated_ids(spark):
     ]
 
 
+def test_a_row_that_repeats_thousands_of_times_is_compared_once(spark):
+    found = find_near_duplicates(documents(spark, [(1, TEXT), *[(2, reworded(TEXT, 1, 0))] * 5000]))
+    assert rows_of(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 1), (2, 1, 5000)]
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(documents(spark, ODD_ROWS))
     assert rows_of(kept) == [(*row, *CLASHING) for row in [(None, TEXT), (1, TEXT), (3, OTHER), (5, None)]]
