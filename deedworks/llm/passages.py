@@ -101,7 +101,8 @@ def _candidates(docs: DataFrame, search: PassageSearch, stage: Stage) -> DataFra
         source_id="leader_doc_id",
         first=_field("run", "first"),
         last=f"{_field('run', 'first')} + {_field('run', 'further')}",
-        shift=f"{source_centre} - {centre}",
+        # Runs that meet their own text are only followed up. Without a shift they join into few, long segments.
+        shift=f"IF(doc_id = leader_doc_id, 0, {source_centre} - {centre})",
         # Equal passages meet in every band, so one band is enough to follow up on those that fail.
         follow_up=f"CAST({_field('run', 'band')} = 0 AS BIGINT)",
     )
