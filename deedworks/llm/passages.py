@@ -2,10 +2,12 @@
 
 1. Under each of several hash functions, the compact windows of a text group its passages by their least shingle.
 2. An interval join across the hashes of a band gives the runs of passages that share the band's whole signature.
-3. Spark brings equal signatures together and pairs each run with the earliest one, never with all the others.
+3. Spark brings equal signatures together and pairs each run with the earliest one, the leader of its bucket.
 4. Each pair is verified on the words themselves, by the exact Jaccard similarity of every passage in the run.
 5. Passages that the earliest one does not cover are grouped by their exact content. Two equal passages always have the
-   same signatures and fail together, so no verbatim repeat is missed. A near repeat is found with high probability.
+   same signatures and fail together, so no verbatim repeat is missed.
+6. Runs that still have uncut words meet all other earlier runs of their bucket, in every band and in blocks of bounded
+   size. A count of shingles first rules out those that cannot match, which empties the crowds that merely share a line.
 """
 
 from collections.abc import Iterator
@@ -15,6 +17,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_type
 
 from deedworks.functions.expressions import extend, named, project
 from deedworks.llm.compact_windows import BORDER, compact_windows, join_intervals
@@ -23,9 +26,11 @@ from deedworks.llm.support.buckets import followers
 from deedworks.llm.support.staging import keep_with_texts, steps
 from deedworks.llm.support.tasks import map_chunks, text_function, utf8
 from deedworks.llm.support.words import AT_WHITE_SPACE, rolling_hashes, split_words
-from deedworks.operators.keyed import union_padded
+from deedworks.operators.keyed import lookup, union_padded
 from deedworks.sources.scratch import Stage, keep
 
+# A task compares about so many runs with as many sources.
+BLOCK_RUNS = 2**11
 # A run crosses the large shuffle as one bigint. These are the lowest bit and the width of each of its fields.
 _RUN_FIELDS = {"first": (32, 31), "further": (20, 12), "to_centre": (8, 12), "band": (0, 8)}
 _WORD = np.dtype("<u4")
@@ -39,6 +44,15 @@ _VERDICT = {
     "similarity": "double",
     "content": "bigint",
 }
+# ``origin`` is the word at which a run's stretch begins. ``first``, ``last`` and the flags ``uncut`` count from there.
+_RATED = (
+    "bucket bigint, doc_id bigint, text_hash bigint, origin bigint, "
+    "first int, last int, size int, room int, uncut binary"
+)
+_FIND = pa.struct(
+    dict.fromkeys(["doc_id", "text_hash", "word", "source_id", "shift", "start", "end"], pa.int64())
+    | {"similarity": pa.float64()}
+)
 
 
 @dataclass(frozen=True)
@@ -65,6 +79,11 @@ class PassageSearch:
         """How many shingles the shortest passage has."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def stretch_words(self) -> int:
+        """How many words the passages that hold one shingle cover together."""
+        return self.width - 1 + self.min_words
+
 
 def _runs(search: PassageSearch, chunk: pa.RecordBatch) -> dict:
     """The index entries of some texts: one for each band and each run of passages with the same signature."""
@@ -91,12 +110,11 @@ def _field(run: str, name: str) -> str:
     return f"(shiftright({run}, {lowest}) & {2**bits - 1})"
 
 
-def _candidates(docs: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+def _candidates(led: DataFrame, search: PassageSearch) -> DataFrame:
     """One row per document and source, with the ``runs`` to compare. ``shift`` lines a run up with the source."""
-    entries_of = partial(map_chunks, function=partial(_runs, search), columns="key bigint, doc_id bigint, run bigint")
     centre, source_centre = (f"({_field(run, 'first')} + {_field(run, 'to_centre')})" for run in ("run", "leader_run"))
     runs = project(
-        followers(docs, entries_of, stage),
+        led,
         "doc_id",
         source_id="leader_doc_id",
         first=_field("run", "first"),
@@ -122,12 +140,14 @@ def _word_hashes(chunk: pa.RecordBatch) -> dict:
     return {"doc_id": chunk["doc_id"], "text_hash": chunk["text_hash"], "words": [each.tobytes() for each in by_text]}
 
 
-def _with_words(candidates: DataFrame, docs: DataFrame, stage: Stage) -> DataFrame:
-    """Add the stretches of both texts that the runs touch, so a long, popular source is not copied whole."""
-    candidates, texts = keep_with_texts(candidates, ["doc_id", "source_id"], docs, stage)
+def _hashed(texts: DataFrame) -> DataFrame:
     texts = extend(texts, text_hash="xxhash64(text)")
     hashed = map_chunks(texts, _word_hashes, "doc_id bigint, text_hash bigint, words binary")
-    hashed = stage.keep(hashed.dropDuplicates(["doc_id", "text_hash"]))
+    return hashed.dropDuplicates(["doc_id", "text_hash"])
+
+
+def _with_words(candidates: DataFrame, hashed: DataFrame) -> DataFrame:
+    """Add the stretches of both texts that the runs touch, so a long, popular source is not copied whole."""
 
     def with_stretch(rows: DataFrame, side: str) -> DataFrame:
         start, end = (f"CAST({side}_{edge} * {_WORD.itemsize} AS INT)" for edge in ("from", "to"))
@@ -219,6 +239,210 @@ def _verify(search: PassageSearch, pairs: pa.RecordBatch) -> dict:
     return dict(zip(_VERDICT, map(np.concatenate, zip(*parts, strict=True)), strict=True))
 
 
+def _padded(texts: list[bytes], origins: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The words of the texts from their origins on, amid fillers that all differ, and which of them are real."""
+    rows, places = unfold(np.array([len(text) // _WORD.itemsize for text in texts]))
+    words = ~np.arange(length, dtype=np.uint64)
+    words[origins[rows] + places] = np.frombuffer(b"".join(texts), _WORD)
+    return words, words >> 32 == 0
+
+
+def _listed(lists: pa.Array) -> list[np.ndarray]:
+    """For lists of structs, the row of each struct and then their fields."""
+    rows, _ = unfold(lists.value_lengths().to_numpy())
+    return [rows, *(field.to_numpy() for field in lists.flatten().flatten())]
+
+
+def _covered(starts: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """Which of ``length`` places lie in one of the half-open spans."""
+    return np.cumsum(np.bincount(starts, minlength=length + 1) - np.bincount(ends, minlength=length + 1))[:-1] > 0
+
+
+class _Strip:
+    """The texts of a chunk in one row, far enough apart for any stretch, and their runs from left to right.
+
+    A run's stretch holds all passages around its centre, so the stretches of one bucket are lined up with each other.
+    """
+
+    def __init__(self, search: PassageSearch, chunk: pa.RecordBatch):
+        texts = utf8(chunk["words"])
+        lengths = np.array([len(text) // _WORD.itemsize for text in texts])
+        self.origins = offsets_of(lengths + search.min_words) + search.min_words
+        words, self.real = _padded(texts, self.origins, self.origins[-1])
+        self.shingles = rolling_hashes(words, search.shingle_words)
+        rows, buckets, packed = _listed(chunk["runs"])
+        first, further, to_centre, _ = (packed >> lowest & 2**bits - 1 for lowest, bits in _RUN_FIELDS.values())
+        # A run that does not fit belongs to another text with the same id.
+        fitting = np.flatnonzero(first + further + search.min_words <= lengths[rows])
+        first = first + self.origins[rows]
+        runs = np.array([rows, buckets, first, first + further, first + to_centre - search.width + 1])
+        self.rows, self.buckets, self.first, self.last, self.stretch = runs[:, fitting[np.argsort(first[fitting])]]
+
+
+def _stretch_shingles(search: PassageSearch, chunk: pa.RecordBatch) -> dict:
+    strip = _Strip(search, chunk)
+    at = np.flatnonzero(_covered(strip.stretch, strip.stretch + 2 * search.width - 1, len(strip.shingles)))
+    at = at[strip.real[at] & strip.real[at + search.shingle_words - 1]]
+    rows = np.searchsorted(strip.origins, at, "right") - 1
+    keys = strip.shingles[at].view(np.int64)
+    return {"key": keys, "doc_id": chunk["doc_id"].take(rows), "place": at - strip.origins[rows]}
+
+
+def _prospects(
+    search: PassageSearch, common: np.ndarray, shared: np.ndarray, sizes: np.ndarray, uncut: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each passage its room, and the start and end of the span from its first ``common`` shingle to its last.
+
+    The room is the most distinct shingles that a source can have and still match. It is 0 if none can match, or if the
+    span has no ``uncut`` word. ``sizes`` counts the distinct shingles of each passage, and ``shared`` the common ones
+    among them. ``common`` and ``shared`` may have a row per source.
+    """
+    places, count = np.arange(common.shape[-1], dtype=np.int32), len(sizes)
+    starts = np.minimum.accumulate(np.where(common, places, len(places))[..., ::-1], axis=-1)[..., ::-1][..., :count]
+    ends = np.maximum.accumulate(common * (places + search.shingle_words), axis=-1)[..., -count:]
+    uncut_before = offsets_of(uncut)
+    hopeful = (100 * shared >= search.min_percent * sizes) & (uncut_before[ends] > uncut_before[starts])
+    return hopeful * (100 * shared // search.min_percent + shared - sizes), starts, ends
+
+
+def _rate(search: PassageSearch, chunk: pa.RecordBatch) -> dict:
+    """Each run's most ``room`` against all earlier texts together, and the least ``size`` that it has as a source."""
+    strip = _Strip(search, chunk)
+    rows, places = _listed(chunk["known"])
+    known = np.zeros(len(strip.shingles), bool)
+    known.put(strip.origins[rows] + places, True, mode="clip")
+    rows, starts, ends, _ = _listed(chunk["spans"])
+    uncut = ~_covered(strip.origins[rows] + starts, strip.origins[rows] + ends, len(strip.real))
+    sizes = _distinct_in_windows(strip.shingles, search.width)
+    # All new shingles become one value, which is then taken off the count.
+    new_before = offsets_of(~known)
+    has_new = new_before[search.width :] > new_before[: -search.width]
+    shared = _distinct_in_windows(strip.shingles * known, search.width) - has_new
+
+    def over(extreme: np.ufunc, values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return extreme.reduceat(values, np.column_stack([starts, ends]).ravel())[::2]
+
+    room = over(np.maximum, _prospects(search, known, shared, sizes, uncut)[0], strip.first, strip.last + 1)
+    flags, stretches = uncut.tobytes(), zip(strip.stretch.tolist(), room.tolist(), strict=True)
+    return {
+        "bucket": strip.buckets,
+        **{name: chunk[name].take(strip.rows) for name in ("doc_id", "text_hash")},
+        "origin": strip.stretch - strip.origins[strip.rows],
+        "first": strip.first - strip.stretch,
+        "last": strip.last - strip.stretch,
+        "size": over(np.minimum, sizes, strip.stretch, strip.stretch + search.width),
+        "room": room,
+        "uncut": [flags[at : at + search.stretch_words] if hopeful else None for at, hopeful in stretches],
+    }
+
+
+def _rated_runs(led: DataFrame, hashed: DataFrame, found: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+    """The runs of all buckets that hold several documents behind their leader, with the columns of ``_RATED``."""
+    runs = project(led, "doc_id", "run", bucket="xxhash64(leader_doc_id, leader_run)")
+    shared = runs.groupBy("bucket").agg(*named(several="min(doc_id) < max(doc_id)")).where("several")
+    per_doc = lookup(runs, shared, "bucket").groupBy("doc_id").agg(*named(runs="collect_set(struct(bucket, run))"))
+    texts = stage.keep(per_doc.join(hashed, "doc_id"))
+
+    def entries_of(rows: DataFrame) -> DataFrame:
+        return map_chunks(rows, partial(_stretch_shingles, search), "key bigint, doc_id bigint, place bigint", "words")
+
+    known = project(followers(texts, entries_of, stage).where("doc_id <> leader_doc_id"), "doc_id", at="struct(place)")
+    facts = union_padded(known, project(found, "doc_id", span="struct(start, `end`, text_hash)")).groupBy("doc_id")
+    texts = extend(
+        texts.join(facts.agg(*named(known="collect_list(at)", spans="collect_list(span)")), "doc_id", "left"),
+        known="coalesce(known, array())",
+        spans="filter(coalesce(spans, array()), span -> span.text_hash = text_hash)",
+    )
+    return stage.keep(map_chunks(texts, partial(_rate, search), _RATED, sized_by="words"))
+
+
+def _compare_block(search: PassageSearch, block: pa.Table) -> Iterator[tuple]:
+    """For each uncut word of the block's runs, the span over it with the earliest source, as a row of ``_FIND``."""
+    block = block.sort_by([("doc_id", "ascending"), ("origin", "ascending")])
+    ids, origins = block["doc_id"].to_numpy(), block["origin"].to_numpy()
+    count, length, width = len(block), search.stretch_words, search.width
+
+    def per_row(values: np.ndarray, columns: int, row_length: int = length) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(values, columns)[::row_length]
+
+    def similar(shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return 100 * shared >= search.min_percent * union
+
+    words, _ = _padded(utf8(block["stretch"]), np.arange(count) * length + np.maximum(-origins, 0), count * length)
+    distinct, numbers = np.unique(rolling_hashes(words, search.shingle_words), return_inverse=True)
+    shingles, sizes = per_row(numbers, 2 * width - 1), per_row(_distinct_in_windows(numbers, width), width)
+    is_source = block["uncut"].is_null().to_numpy()
+    slots = np.full(len(distinct), -1)
+    for row, run in zip(np.flatnonzero(~is_source), block.filter(~is_source).to_pylist(), strict=True):
+        own, sources = shingles[row], np.flatnonzero(is_source & (ids < ids[row]))
+        slots[own] = np.arange(len(own))
+        held = np.zeros((len(sources), len(own) + 1), bool)
+        np.put_along_axis(held, slots[shingles[sources]], True, axis=1)
+        passages = np.arange(run["first"], run["last"] + 1)[:, None]
+        in_passage = np.zeros((len(own) + 1, width), np.float32)
+        in_passage[slots[own[passages + np.arange(width)]], passages] = 1
+        common, slots[own] = held[:, slots[own]], -1
+        at_most = (held.astype(np.float32) @ in_passage).astype(np.int32)
+        uncut, step = np.frombuffer(run["uncut"], bool).copy(), 4
+        waiting = np.flatnonzero(similar(at_most, sizes[row] + sizes[sources] - at_most).any(axis=1))
+        while len(waiting):
+            batch, waiting, step = waiting[:step], waiting[step:], step * 8
+            room, starts, ends = _prospects(search, common[batch], at_most[batch], sizes[row], uncut)
+            hopeful = (room >= sizes[sources[batch]]) & similar(sizes[sources[batch]], sizes[row])
+            if not (worth := hopeful.any(axis=1)).any():
+                continue
+            tried, starts, ends = sources[batch[worth]], starts[worth], ends[worth]
+            overlaps = sliding_overlap(np.tile(own, len(tried)), shingles[tried].ravel(), width)
+            shared, union = (per_row(counts, width, len(own)) for counts in overlaps)
+            gaining = hopeful[worth] & similar(shared, union)
+            while gaining.any():
+                at = np.unravel_index(gaining.argmax(), gaining.shape)
+                source, start, end = tried[at[0]], starts[at], ends[at]
+                span = (origins[row] + start, origins[row] + end, shared[at] / union[at])
+                for word in span[0] + np.flatnonzero(uncut[start:end]):
+                    yield ids[row], run["text_hash"], word, ids[source], origins[source] - origins[row], *span
+                uncut[start:end] = False
+                uncut_before = offsets_of(uncut)
+                gaining &= uncut_before[ends] > uncut_before[starts]
+
+
+def _behind_the_leaders(rated: DataFrame, hashed: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
+    """The runs that could gain words, and with null for ``uncut`` their sources, each with its ``stretch`` of words."""
+
+    def with_stretch(runs: DataFrame) -> DataFrame:
+        edges = ("greatest(origin, 0)", f"(origin + {search.stretch_words})")
+        start, end = (f"CAST({edge} * {_WORD.itemsize} AS INT)" for edge in edges)
+        joined = runs.join(hashed, ["doc_id", "text_hash"])
+        return extend(joined, stretch=f"substring(words, {start} + 1, {end} - {start})").drop("words")
+
+    least = rated.groupBy("bucket").agg(*named(smallest="min(size)", earliest="min(doc_id)"))
+    hopeful = lookup(rated.where("room > 0"), least, "bucket").where("room >= smallest AND doc_id > earliest")
+    hopeful = stage.keep(hopeful.drop("size", "room", "smallest", "earliest"))
+    latest = hopeful.groupBy("bucket").agg(*named(latest="max(doc_id)"))
+    sources = lookup(rated.select("bucket", "doc_id", "text_hash", "origin"), latest, "bucket").where("doc_id < latest")
+    # The earliest of equal stretches stands for all of them.
+    equal = with_stretch(sources).groupBy("bucket", "stretch", *named(lead="least(origin, 0)"))
+    folded = equal.agg(*named(source="min(struct(doc_id, origin))")).select("bucket", "stretch", "source.*")
+    return stage.keep(union_padded(with_stretch(hopeful), folded))
+
+
+def _compared_in_blocks(runs: DataFrame, search: PassageSearch, block_runs: int) -> DataFrame:
+    """The spans found when, within each bucket, every block of runs meets every block of sources."""
+
+    def compare(block: pa.Table) -> pa.Table:
+        return pa.Table.from_struct_array(pa.array(list(_compare_block(search, block)), _FIND))
+
+    sides = {"own": "uncut IS NOT NULL", "source": "uncut IS NULL"}
+    counts = {side: f"ceil(count_if({is_side}) / {block_runs})" for side, is_side in sides.items()}
+    seated = lookup(runs, runs.groupBy("bucket").agg(*named(**counts)), "bucket")
+    for side, is_side in sides.items():
+        blocks = f"IF({is_side}, array(pmod(xxhash64(doc_id, origin), {side})), sequence(0L, {side} - 1))"
+        seated = extend(seated, **{f"{side}_block": f"explode({blocks})"}).drop(side)
+    finds = seated.groupBy("bucket", "own_block", "source_block").applyInArrow(compare, from_arrow_type(_FIND))
+    earliest = named(span="min(struct(source_id, shift, start, `end`, similarity))")
+    return finds.groupBy("doc_id", "text_hash", "word").agg(*earliest).select("doc_id", "text_hash", "span.*")
+
+
 def _merged(spans: DataFrame) -> DataFrame:
     """Unite the spans that overlap along the same alignment with the same source."""
     line = ["doc_id", "text_hash", "source_id", "shift"]
@@ -228,20 +452,25 @@ def _merged(spans: DataFrame) -> DataFrame:
     merged = islands.groupBy(*line, "island").agg(
         *named(start="min(start)", end="max(`end`)", similarity="min(similarity)")
     )
-    return project(merged, *line[:2], "start", "`end`", "source_id", "similarity", source_start="start + shift")
+    return merged.select(*line[:2], "start", "end", "source_id", "similarity", "shift")
 
 
-def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
+def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch(), block_runs: int = BLOCK_RUNS) -> DataFrame:
     """One row per passage that repeats one in a document with a lower id.
 
     It has ``doc_id``, ``start`` and the exclusive ``end`` in words from 0, ``source_id``, ``source_start``, and the
     lowest verified ``similarity`` along it. Words lie between ASCII white space, and A to Z are lower-cased. Texts
     count in full; null has no words. Rows without an id take no part. Rows that share an id never repeat each other,
-    and ``text_hash``, the ``xxhash64`` of the text, tells them apart. Other columns are ignored.
+    and ``text_hash``, the ``xxhash64`` of the text, tells them apart. Other columns are ignored. ``block_runs`` bounds
+    a task's memory and never changes the result.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    entries_of = partial(map_chunks, function=partial(_runs, search), columns="key bigint, doc_id bigint, run bigint")
     with steps(docs.sparkSession) as stage:
-        pairs = _with_words(_candidates(docs, search, stage), docs, stage)
+        led = followers(docs, entries_of, stage)
+        candidates, texts = keep_with_texts(_candidates(led, search), ["doc_id", "source_id"], docs, stage)
+        hashed = stage.keep(_hashed(texts))
+        pairs = _with_words(candidates, hashed)
         columns = ", ".join(f"`{name}` {sql_type}" for name, sql_type in _VERDICT.items())
         verdicts = stage.keep(map_chunks(pairs, partial(_verify, search), columns, sized_by="own"))
         failed = verdicts.where("similarity = 0").selectExpr("content AS key", "doc_id", "start", "text_hash")
@@ -253,7 +482,10 @@ def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch()) -> Da
             shift="leader_start - start",
             similarity="1D",
         )
-        return keep(_merged(verdicts.where("similarity > 0").drop("content").unionByName(verbatim)))
+        found = stage.keep(_merged(verdicts.where("similarity > 0").drop("content").unionByName(verbatim)))
+        remaining = _behind_the_leaders(_rated_runs(led, hashed, found, search, stage), hashed, search, stage)
+        spans = _merged(found.unionByName(_compared_in_blocks(remaining, search, block_runs)))
+        return keep(extend(spans, source_start="start + shift").drop("shift"))
 
 
 def _cut(texts: list[bytes], repeats: pa.Array) -> dict:

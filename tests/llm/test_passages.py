@@ -2,14 +2,16 @@
 
 import random
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedworks.llm.compact_windows import BORDER, compact_windows, join_intervals
-from deedworks.llm.passages import find_repeats, remove_repeats, sliding_overlap
+from deedworks.llm.passages import PassageSearch, _runs, find_repeats, remove_repeats, sliding_overlap
 from tests.llm.texts import ODD_TEXTS, documents, jaccard, prose, shingles, spaced_words
 from tests.support import rows_of
 
@@ -108,6 +110,57 @@ def test_reworded_passages_are_found_and_the_rest_stays(spark):
     assert sum(result[100 + number].removed_words for number in range(60)) >= 0.97 * 60 * 70
 
 
+def changed_at(text: str, *places: int) -> str:
+    return " ".join(f"new{place}" if place in places else word for place, word in enumerate(text.split()))
+
+
+@pytest.fixture(scope="module")
+def boilerplate():
+    """Made-up texts around frequent lines of 35 to 40 words. Unrelated ones come first, then pairs of near repeats."""
+    lines = [prose(("line", words), words) for words in range(35, 41)]
+    texts = [f"{prose((number, 1), 20)} {lines[number % 6]} {prose((number, 2), 20)}" for number in range(90)]
+    passages = [" ".join(f"{lines[number % 6]} {prose((number, 3), 15)}".split()[:50]) for number in range(60)]
+    texts += [f"{prose((number, 4), number % 5)} {passage}" for number, passage in enumerate(passages)]
+    texts += [f"{changed_at(passage, 48)} {prose((number, 5), number % 7)}" for number, passage in enumerate(passages)]
+    return dict(enumerate(texts))
+
+
+def near_repeats_by_brute_force(texts: dict[int, str]) -> set[tuple]:
+    """The words, from the first shared shingle to the last, of all passages at 75 % to one in an earlier text."""
+    earlier, repeated = [], set()
+    for doc_id, text in texts.items():
+        words = spaced_words(text)
+        grams = [hash(tuple(words[start : start + 5])) for start in range(len(words) - 4)]
+        passages = [set(grams[start : start + 46]) for start in range(len(words) - 49)]
+        sources = [source for source in earlier if not source.isdisjoint(grams)]
+        for (start, passage), source in product(enumerate(passages), sources):
+            if jaccard(passage, source) >= 0.75:
+                shared = [place for place in range(start, start + 46) if grams[place] in source]
+                repeated.update((doc_id, word) for word in range(shared[0], shared[-1] + 5))
+        earlier += passages
+    return repeated
+
+
+def words_of(repeats: list) -> set[tuple]:
+    return {(repeat.doc_id, word) for repeat in repeats for word in range(repeat.start, repeat.end)}
+
+
+def signatures(text: str) -> set[int]:
+    return set(_runs(PassageSearch(), pa.record_batch({"doc_id": [0], "text": [text]}))["key"])
+
+
+def test_near_repeats_are_found_behind_unrelated_texts_with_the_same_line(cluster, boilerplate):
+    docs, expected = documents(cluster, boilerplate.items()), near_repeats_by_brute_force(boilerplate)
+    assert len(expected) == 60 * 48
+    # By chance one repeat differs from its source in every band, so no bucket holds both.
+    indexed = {copy for copy in range(150, 210) if signatures(boilerplate[copy]) & signatures(boilerplate[copy - 60])}
+    assert len(indexed) == 59
+    found = find_repeats(docs).collect()
+    assert {(repeat.doc_id, repeat.source_id) for repeat in found} == {(copy, copy - 60) for copy in indexed}
+    assert words_of(found) == {(doc_id, word) for doc_id, word in expected if doc_id in indexed}
+    assert sorted(find_repeats(docs, block_runs=4).collect()) == sorted(found)
+
+
 def test_cutting_with_odd_rows(spark):
     passage, long = prose("passage", 50), ODD_TEXTS[-1]
     rows = [
