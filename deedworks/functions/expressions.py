@@ -30,7 +30,8 @@ def months_before(day: date, months: int) -> str:
 
 def one_of(value: str, choices: Iterable[object]) -> str:
     """True if ``value`` equals one of the Python values in ``choices``."""
-    return f"{value} IN ({', '.join(map(literal, choices))})"
+    listed = ", ".join(map(literal, choices))
+    return f"{value} IN ({listed})" if listed else "false"
 
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:

@@ -1,30 +1,70 @@
 """Deleting properties and clients from a store without leaving an orphan."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import inline_table, project
 from deedworks.operators.keyed import row_counts, union_all
+from deedworks.plans.load import delete_records
 from deedworks.schema import CLIENTS, PROPERTIES, TABLES, Table
-from deedworks.sources.scratch import Stage, observed, staging
-from deedworks.sources.store import Snapshot, Store
+from deedworks.sources.scratch import Stage, staging
+from deedworks.sources.store import Draft, Snapshot, Store
 
 # The tables whose rows go along with their parent. A reference from any other table blocks the deletion.
 DEPENDANTS = {PROPERTIES.name: ("property_features", "property_media"), CLIENTS.name: ("client_roles",)}
 
 
-def _deletable(version: Snapshot, parent: Table, requested: DataFrame, stage: Stage) -> tuple[DataFrame, dict]:
-    """The requested ids that exist and that nothing blocks, and how many are ``free`` and ``blocked``."""
-    references = union_all(
-        project(version[table.name], **{parent.id: link.name}, blocked="true")
+@dataclass(frozen=True)
+class Deletion:
+    """The ``ids`` that went, their ``count``, and how many requests were ``blocked``."""
+
+    ids: DataFrame
+    count: int
+    blocked: int
+
+
+def delete_unused(draft: Draft, stage: Stage, parent: Table, ids: DataFrame) -> Deletion:
+    """Delete those of the distinct stored ``ids`` that nothing blocks, with their dependants.
+
+    The tables are only searched, never shuffled, and just the files that hold a deleted row are written again.
+    """
+    ids = ids.select(parent.id)
+    links = [
+        f"{table.name}.{link.name}"
         for table in TABLES.values()
         for link in table.links
-        if link.parent == parent.name and table.name in version and table.name not in DEPENDANTS[parent.name]
-    )
-    existing = version[parent.name].select(parent.id).join(requested.select(parent.id).distinct(), parent.id, "semi")
-    judged = existing.join(references.distinct(), parent.id, "left")
+        if link.parent == parent.name and table.name in draft and table.name not in DEPENDANTS[parent.name]
+    ]
+
+    def referred_to(link: str) -> DataFrame:
+        table, column = link.split(".")
+        return draft.rows_for(table, ids.toDF(column)).select(column).toDF(parent.id)
+
+    references = union_all([ids.limit(0), *for_each(stage.spark, referred_to, links).values()])
+    judged = ids.join(project(references.distinct(), parent.id, blocked="true"), parent.id, "left")
     judged, counts = stage.keep_with(judged, blocked="count(blocked)", free="count(*) - count(blocked)")
-    return judged.where("blocked IS NULL"), counts
+    free = judged.where("blocked IS NULL").select(parent.id)
+    if counts["free"]:
+        tables = filter(draft.__contains__, (parent.name, *DEPENDANTS[parent.name]))
+        for_each(stage.spark, lambda name: delete_records(draft, name, free), tables)
+    return Deletion(free, counts["free"], counts["blocked"])
+
+
+def _report(before: Snapshot, after: Snapshot, deletions: Mapping[str, Deletion]) -> DataFrame:
+    spark = before.store.spark
+
+    def sizes(version: Snapshot, column: str) -> DataFrame:
+        tables = for_each(spark, version.__getitem__, filter(version.__contains__, TABLES))
+        return row_counts(tables).withColumnRenamed("row_count", column)
+
+    blocked = ((name, deletions[name].blocked if name in deletions else 0) for name in TABLES)
+    report = inline_table(spark, blocked, table_name="string", rows_blocked="bigint")
+    report = report.join(sizes(before, "rows_before"), "table_name").join(sizes(after, "rows_after"), "table_name")
+    deleted = "rows_before - rows_after AS rows_deleted"
+    return report.selectExpr("table_name", "rows_before", "rows_blocked", deleted, "rows_after")
 
 
 def delete_from_store(store: Store, properties: DataFrame | None = None, clients: DataFrame | None = None) -> DataFrame:
@@ -37,31 +77,12 @@ def delete_from_store(store: Store, properties: DataFrame | None = None, clients
     before = store.snapshot(draft.version - 1)
     requests = {PROPERTIES.name: properties, CLIENTS.name: clients}
     with staging(store.spark) as stage:
-        asked = (name for name, requested in requests.items() if requested is not None)
-        judged = for_each(store.spark, lambda name: _deletable(before, TABLES[name], requests[name], stage), asked)
-        parents = {
-            name: parent
-            for parent, (_, counts) in judged.items()
-            for name in (parent, *DEPENDANTS[parent])
-            if counts["free"] and name in before
-        }
-
-        def rewrite(name: str) -> None:
-            ids, _ = judged[parents[name]]
-            rest = before[name].join(ids, TABLES[parents[name]].id, "left_anti").select(*TABLES[name].columns)
-            rest, written = observed(rest, rows="count(*)")
-            draft.overwrite(name, rest)
-            draft.notes["table_rows"][name] = written.get["rows"]
-
-        for_each(store.spark, rewrite, parents)
-    after = draft.commit() if parents else before
 
-    def sizes(version: Snapshot, column: str) -> DataFrame:
-        tables = for_each(store.spark, version.__getitem__, filter(version.__contains__, TABLES))
-        return row_counts(tables).withColumnRenamed("row_count", column)
+        def delete(name: str) -> Deletion:
+            table = TABLES[name]
+            stored = draft.rows_for(name, stage.keep(requests[name].select(table.id)))
+            return delete_unused(draft, stage, table, stage.keep(stored.select(table.id)))
 
-    blocked = ((name, judged[name][1]["blocked"] if name in judged else 0) for name in TABLES)
-    report = inline_table(store.spark, blocked, table_name="string", rows_blocked="bigint")
-    report = report.join(sizes(before, "rows_before"), "table_name").join(sizes(after, "rows_after"), "table_name")
-    deleted = "rows_before - rows_after AS rows_deleted"
-    return report.selectExpr("table_name", "rows_before", "rows_blocked", deleted, "rows_after")
+        deletions = for_each(store.spark, delete, (name for name, asked in requests.items() if asked is not None))
+    after = draft.commit() if any(deletion.count for deletion in deletions.values()) else before
+    return _report(before, after, deletions)

@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from deedworks.functions.expressions import inline_table, literal, named, project
 
-# Up to so many keys are handed to a Parquet scan one by one; more are handed over as their range.
-MAX_PUSHED_KEYS = 256
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
@@ -70,25 +67,6 @@ def only_keys_of(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Da
     return table.join(wanted.selectExpr(*keys).distinct(), list(keys), "left_semi")
 
 
-def narrowed(table: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
-    """At least the rows of ``table`` whose number or text ``key`` is in the only column of ``wanted``.
-
-    Unlike a join, this filter reaches the scan. In files sorted by the key, Parquet then skips all pages without a
-    wanted key, so a small batch reads about as much from a large table as from a small one.
-    """
-    keys = wanted.toDF("key").where("key IS NOT NULL")
-    few = [row.key for row in keys.distinct().limit(MAX_PUSHED_KEYS + 1).collect()]
-    if len(few) > MAX_PUSHED_KEYS:
-        return table.where(F.col(key).between(*keys.selectExpr("min(key)", "max(key)").first()))
-    values = (f"CAST(X'{value.encode().hex()}' AS STRING)" if isinstance(value, str) else value for value in few)
-    return table.where(" OR ".join(f"{key} = {value}" for value in values) or "false")
-
-
-def rows_for(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``only_keys_of`` for a batch that is cheap to read again, with the scan ``narrowed`` by the last key."""
-    return only_keys_of(narrowed(table, keys[-1], batch.select(keys[-1])), batch, keys)
-
-
 def lowest_ids(table: DataFrame, key: str, id_column: str) -> DataFrame:
     """The id that each business key resolves to: the lowest one, where the key repeats."""
     return table.groupBy(key).agg(*named(**{id_column: f"min({id_column})"}))

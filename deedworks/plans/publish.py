@@ -17,6 +17,7 @@ from deedworks.reports import amenities, clients, market, marketing, offices, re
 from deedworks.schema import EXPORT_NAMES, REPORTING_DATES, TABLES
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.files import target_or_trial
+from deedworks.sources.layout import PLAIN, TABLE_LAYOUTS, Layout
 from deedworks.sources.store import Snapshot, Store
 from deedworks.sources.tables import ExportFolder
 
@@ -66,9 +67,11 @@ def publish_normalized_store(
     def publish(model_name: str) -> DataFrame:
         table, name = TABLES[model_name], EXPORT_NAMES.get(model_name, model_name)
         rows = table.conform(flat[model_name], today)
-        if model_name in REPORTING_DATES:
+        # Nobody looks keys up in published tables, so they get no buckets.
+        layout = Layout(month_of=TABLE_LAYOUTS.get(model_name, PLAIN).month_of)
+        if model_name in REPORTING_DATES and layout == PLAIN:
             rows = rows.sortWithinPartitions(REPORTING_DATES[model_name])
-        draft.overwrite(name, rows)
+        draft.overwrite(name, rows, layout)
         return project(draft[name], table_name=literal(name), id=table.id, weight="1")
 
     ids = for_each(spark, publish, flat).values()

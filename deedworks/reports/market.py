@@ -13,6 +13,8 @@ from deedworks.rules import COMPLETED_SALE
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.tables import open_tables
 
+# Seasons are compared over the sales of so many months.
+SEASON_MONTHS = 24
 # Labels of the four quarters.
 SEASONS = ("Q1 (Jan-Mar)", "Q2 (Apr-Jun)", "Q3 (Jul-Sep)", "Q4 (Oct-Dec)")
 
@@ -31,7 +33,7 @@ DAYS_TO_CLOSINGS = "(closing_days - closings * unix_date(date_listed))"
 def sales_by_quarter(deals: DataFrame, listings: DataFrame, on: str, as_of: date) -> DataFrame:
     """Price, speed and price realisation of the last two years' completed sales, by quarter of the year."""
     return (
-        deals.where(f"{COMPLETED_SALE} AND closing_date >= {months_before(as_of, 24)}")
+        deals.where(f"{COMPLETED_SALE} AND closing_date >= {months_before(as_of, SEASON_MONTHS)}")
         .join(listings.select(on, "list_price", "date_listed"), on)
         .groupBy(*named(quarter="quarter(closing_date)"))
         .agg(
@@ -49,7 +51,7 @@ def sales_by_quarter(deals: DataFrame, listings: DataFrame, on: str, as_of: date
 def best_quarter_to_sell(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """In which quarter of the year homes sell fastest and best."""
     tables = open_tables(spark, data_dir)
-    quarters = sales_by_quarter(tables["deals"], tables["listings"], "property_id", as_of)
+    quarters = sales_by_quarter(tables.recent("deals", as_of, SEASON_MONTHS), tables["listings"], "property_id", as_of)
     season = f"elt(quarter, {', '.join(map(literal, SEASONS))}) AS season"
     return quarters.selectExpr("quarter", season, "* EXCEPT (quarter)").orderBy("quarter")
 
@@ -123,9 +125,9 @@ def days_on_market_by_type(spark: SparkSession, data_dir: str, as_of: date = BUS
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE) -> DataFrame:
     """Sale and rental revenue per month since a year before ``as_of``, with growth over the previous row."""
-    tables, since = open_tables(spark, data_dir), months_before(as_of, 12)
-    sales = tables["deals"].where(f"transaction_type = 'sale' AND closing_date >= {since}")
-    rents = tables["lease_payments"].where(f"payment_type = 'rent' AND payment_date >= {since}")
+    tables = open_tables(spark, data_dir)
+    sales = tables.recent("deals", as_of, 12).where("transaction_type = 'sale'")
+    rents = tables.recent("lease_payments", as_of, 12).where("payment_type = 'rent'")
     rents = rents.join(tables["leases"], "lease_id", "left_semi")
     months = (
         project(sales, day="closing_date", sale="transaction_amount", rent="0BD")

@@ -51,7 +51,7 @@ def campaign_roi(spark: SparkSession, data_dir: str, as_of: date = BUSINESS_DATE
         first_day="start_date",
         last_day=f"coalesce(end_date, {literal(as_of)})",
     )
-    closed = tables["deals"].where(f"closing_date >= {since}")
+    closed = tables.recent("deals", as_of, 12)
     revenue = sum_over_ranges(runs, project(closed, key="property_id", day="closing_date", value="transaction_amount"))
     return project(
         campaigns.join(revenue.withColumnRenamed("id", "campaign_id"), "campaign_id", "left"),

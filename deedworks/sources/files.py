@@ -23,6 +23,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder last changed, in milliseconds."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getModificationTime()
+
+
 def list_folders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the folders in ``path``, without those that Spark treats as hidden."""
     system, location = _locate(spark, path)
@@ -37,17 +55,11 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def read_head(spark: SparkSession, path: str, size: int) -> bytes:
-    """The first ``size`` bytes of a file, or all if it has fewer."""
-    system, location = _locate(spark, path)
-    with closing(system.open(location)) as stream:
-        return bytes(stream.readNBytes(size))
-
-
 def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
     system, location = _locate(spark, path)
-    pending = location.suffix(f".{uuid4().hex}.pending")
+    # Spark's readers and streams pass over names that start with an underscore.
+    pending = location.getParent().suffix(f"/_{uuid4().hex}.pending")
     with closing(system.create(pending)) as stream:
         stream.write(content)
     if system.exists(location) or not system.rename(pending, location):

@@ -2,35 +2,68 @@
 
 Plain Parquet has neither MERGE nor transactions. So every write goes to a new folder, and a small JSON
 commit, written last, lists the folders that make up each table. Readers follow the newest commit: they
-never see half a load, and a job that stops early leaves only files that nothing refers to. Nothing is
+never see half a load, and a job that stops early leaves only files that nothing refers to. No file is
 ever overwritten or deleted. A store takes one writer at a time.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field, replace
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from deedworks.operators.keyed import first_row_per_key, replace_rows, union_all
+from deedworks.functions.expressions import extend, one_of
+from deedworks.operators.keyed import first_row_per_key, replace_rows
 from deedworks.sources import files
+from deedworks.sources.layout import PLAIN, Layout
+from deedworks.sources.scratch import observed
 
-# Upserts write only the changed rows. After this many they are merged into one, to keep reads cheap.
-MAX_PATCHES = 16
+# So many small folders of like size are merged into one. A folder is small below so many bytes per bucket.
+MERGED_AT = 8
+SMALL_BYTES = 32 * 2**20
+
+# Every stored row has this column. Of the rows with one key, that with the highest value is the current one.
+_WRITTEN = "_written"
+
+
+@dataclass(frozen=True)
+class Folder:
+    """One write. A patch holds whole rows that replace those of their key. ``dropped`` files no longer count."""
+
+    name: str
+    size: int
+    is_patch: bool
+    dropped: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table's rows are: ``parts``, overlaid in order by ``patches`` of whole rows matched on ``key``."""
+    """A table's columns and where its rows are. ``key`` is what its patches match on."""
 
     schema: dict
-    parts: list[str] = field(default_factory=list)
-    patches: list[str] = field(default_factory=list)
+    layout: Layout
+    folders: list[Folder] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
 
+    @classmethod
+    def from_json(cls, table: dict) -> "TableFiles":
+        """The table as a commit describes it."""
+        return cls(table["schema"], Layout(**table["layout"]), [Folder(**it) for it in table["folders"]], table["key"])
+
+    @property
+    def columns(self) -> list[str]:
+        """The column names in order."""
+        return [column["name"] for column in self.schema["fields"]]
+
+    def of_kind(self, is_patch: bool) -> list[Folder]:
+        """The patches, or the other folders."""
+        return [folder for folder in self.folders if folder.is_patch == is_patch]
+
 
 @dataclass
 class Snapshot:
@@ -45,26 +78,44 @@ class Snapshot:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self.read(name)
+
+    def read(self, name: str, since: date | None = None) -> DataFrame:
+        """A table's rows. Those of the months before ``since`` may be left out, if it is partitioned by month."""
+        table = self.tables[name]
+        rows = self._scan(name, table.of_kind(is_patch=False))
+        rows = (table.layout.from_month(rows, since) if since else rows).selectExpr(*table.columns)
+        if patches := table.of_kind(is_patch=True):
+            patched = self._scan(name, patches)
+            patched = self._newest(name, patched) if len(patches) > 1 else patched
+            return replace_rows(rows, patched.selectExpr(*table.columns), table.key)
+        return rows
+
+    def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
+        """The rows with a value that ``keys`` has in its only column, found without shuffling the table.
+
+        ``keys`` is read twice. Upserts must not change that column.
+        """
+        table = self.tables[name]
+        found = table.layout.matching(self._scan(name, table.folders), keys)
+        return self._newest(name, found).selectExpr(*table.columns)
+
+    def new_rows(self, name: str) -> DataFrame:
+        """Only the rows that this very version appended or upserted."""
         table = self.tables[name]
-        rows = self._read(table, table.parts)
-        return replace_rows(rows, self._patched_rows(table), table.key) if table.patches else rows
-
-    def _patched_rows(self, table: TableFiles) -> DataFrame:
-        if len(table.patches) == 1:
-            return self._read(table, table.patches)
-        layers = union_all(
-            self._read(table, [folder]).selectExpr("*", f"{age} AS _age")
-            for age, folder in enumerate(reversed(table.patches))
-        )
-        return first_row_per_key(layers, table.key, ["_age"]).drop("_age")
-
-    def last_appended(self, name: str) -> DataFrame:
-        """Only the rows that the most recent append added to a table."""
-        return self._read(self.tables[name], self.tables[name].parts[-1:])
-
-    def _read(self, table: TableFiles, folders: list[str]) -> DataFrame:
-        reader = self.store.spark.read.schema(StructType.fromJson(table.schema))
-        return reader.parquet(*(f"{self.store.root}/{folder}" for folder in folders))
+        own = [folder for folder in table.folders if folder.name.startswith(f"v{self.version}-")]
+        return self._scan(name, own).where(f"{_WRITTEN} >= {2 * self.version}").selectExpr(*table.columns)
+
+    def _newest(self, name: str, rows: DataFrame) -> DataFrame:
+        table = self.tables[name]
+        return first_row_per_key(rows, table.key, [f"{_WRITTEN} DESC"]) if table.of_kind(is_patch=True) else rows
+
+    def _scan(self, name: str, folders: list[Folder]) -> DataFrame:
+        table, store = self.tables[name], self.store
+        schema = StructType.fromJson(table.schema).add(_WRITTEN, "long")
+        rows = table.layout.read(store.spark, f"{store.root}/{name}", schema, [folder.name for folder in folders])
+        dropped = [file for folder in folders for file in folder.dropped]
+        return rows.where(f"NOT {one_of(table.layout.file, dropped)}") if dropped else rows
 
     def create_views(self, prefix: str = "") -> None:
         """Make every table readable by name in ``spark.sql``."""
@@ -75,33 +126,85 @@ class Snapshot:
 class Draft(Snapshot):
     """The next version while it is being written. Different tables may be written from different threads."""
 
-    def _write(self, name: str, rows: DataFrame) -> str:
-        folder = f"{name}/v{self.version}-{uuid4().hex[:12]}"
-        self.store.write_folder(folder, rows)
-        return folder
+    def declare(self, name: str, columns: str | StructType, layout: Layout = PLAIN) -> None:
+        """Start an empty table, unless there is one of that name."""
+        if name not in self:
+            schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+            self.tables[name] = TableFiles(schema.jsonValue(), layout.sized_for(self.store.spark))
 
-    def overwrite(self, name: str, rows: DataFrame) -> None:
+    def overwrite(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Make ``rows`` the whole table."""
-        self.tables[name] = TableFiles(rows.schema.jsonValue(), [self._write(name, rows)])
-
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows. If the table also takes upserts, their keys must be new."""
-        if name in self:
-            table = self.tables[name]
-            self.tables[name] = replace(table, parts=[*table.parts, self._write(name, rows)])
-        else:
-            self.overwrite(name, rows)
-
-    def upsert(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        """Add rows, one per key, in place of any stored rows with that key."""
-        table = self.tables.get(name)
-        if table is None:
-            self.overwrite(name, rows)
-        elif len(table.patches) >= MAX_PATCHES:
-            merged = replace_rows(self._patched_rows(table), rows, key).sortWithinPartitions(key[-1])
-            self.tables[name] = replace(table, patches=[self._write(name, merged)])
-        else:
-            self.tables[name] = replace(table, patches=[*table.patches, self._write(name, rows)], key=key)
+        self.tables[name] = TableFiles(rows.schema.jsonValue(), layout.sized_for(self.store.spark))
+        self.append(name, rows)
+
+    def append(self, name: str, rows: DataFrame, /, **aggregates: str) -> dict:
+        """Add rows, and return their number as ``rows`` along with the ``aggregates`` over them.
+
+        If the table also takes upserts, their keys must be new.
+        """
+        self.declare(name, rows.schema)
+        return self._add(name, rows, False, aggregates)
+
+    def upsert(self, name: str, rows: DataFrame, /, key: list[str], **aggregates: str) -> dict:
+        """``append`` rows, one per key, in place of any stored rows with that key; once per table and draft."""
+        self.declare(name, rows.schema)
+        self.tables[name] = replace(self.tables[name], key=key)
+        return self._add(name, rows, bool(self.tables[name].folders), aggregates)
+
+    def delete(self, name: str, keys: DataFrame) -> int:
+        """Remove the ``rows_for`` these keys, earlier states included, by rewriting only the files that hold them.
+
+        Returns how many appended rows went; the patches over them do not count again.
+        """
+        table, (column,) = self.tables[name], keys.columns
+        located = extend(self._scan(name, table.folders), _file=table.layout.file, _size="_metadata.file_size")
+        hits = defaultdict(list)
+        for hit in table.layout.matching(located, keys).groupBy("_file", "_size").count().collect():
+            hits[hit["_file"].partition("/")[0]].append(hit)
+
+        def without_hits(folder: Folder) -> Folder:
+            size = folder.size - sum(hit["_size"] for hit in hits[folder.name])
+            return replace(folder, size=size, dropped=[*folder.dropped, *(hit["_file"] for hit in hits[folder.name])])
+
+        self.tables[name] = replace(table, folders=[rest for rest in map(without_hits, table.folders) if rest.size])
+        for is_patch in (False, True):
+            affected = [folder for folder in table.of_kind(is_patch) if hits[folder.name]]
+            if holding := [hit["_file"] for folder in affected for hit in hits[folder.name]]:
+                rows = self._scan(name, affected).where(one_of(table.layout.file, holding))
+                self._write(name, rows.join(keys, column, "left_anti"), is_patch, {})
+        return sum(hit["count"] for folder in table.of_kind(is_patch=False) for hit in hits[folder.name])
+
+    def _add(self, name: str, rows: DataFrame, is_patch: bool, aggregates: dict[str, str]) -> dict:
+        written = self._write(name, extend(rows, **{_WRITTEN: f"{2 * self.version + is_patch}L"}), is_patch, aggregates)
+        self._merge_small_folders(name, is_patch)
+        return written
+
+    def _write(self, name: str, rows: DataFrame, is_patch: bool, aggregates: dict[str, str]) -> dict:
+        table, folder = self.tables[name], f"v{self.version}-{uuid4().hex[:12]}"
+        # Readers need all patches whatever their months, so dividing those would only make more files.
+        dealt = table.layout.deal(rows.selectExpr(*table.columns, _WRITTEN), by_month=not is_patch)
+        dealt, observation = observed(dealt, rows="count(*)", **aggregates)
+        self.store.write_folder(f"{name}/{folder}", dealt, table.layout)
+        written = observation.get
+        if written["rows"]:
+            size = files.size_of(self.store.spark, f"{self.store.root}/{name}/{folder}")
+            self.tables[name] = replace(table, folders=[*table.folders, Folder(folder, size, is_patch)])
+        return written
+
+    def _merge_small_folders(self, name: str, is_patch: bool) -> None:
+        """Keep the folders few however many batches come, without ever rewriting much.
+
+        No folder is merged with others that together are smaller, so a row's folder at least doubles each time.
+        """
+        table = self.tables[name]
+        small = [folder for folder in table.of_kind(is_patch) if folder.size < SMALL_BYTES * table.layout.buckets]
+        small.sort(key=lambda folder: folder.size)
+        while small and small[-1].size > sum(folder.size for folder in small[:-1]):
+            small.pop()
+        if len(small) >= MERGED_AT:
+            rows = self._newest(name, self._scan(name, small)) if is_patch else self._scan(name, small)
+            self.tables[name] = replace(table, folders=[folder for folder in table.folders if folder not in small])
+            self._write(name, rows.hint("rebalance") if table.layout == PLAIN else rows, is_patch, {})
 
     def commit(self, entry: dict | None = None) -> Snapshot:
         """Show all writes to readers at once. ``entry`` is kept for ``Store.history``."""
@@ -123,9 +226,9 @@ class Store:
         """The file that describes a version."""
         return f"{self._commits}/{version:010d}.json"
 
-    def write_folder(self, folder: str, rows: DataFrame) -> None:
+    def write_folder(self, folder: str, rows: DataFrame, layout: Layout) -> None:
         """Write one new data folder."""
-        rows.write.parquet(f"{self.root}/{folder}")
+        layout.write(rows, f"{self.root}/{folder}")
 
     def latest_version(self) -> int:
         """The newest version, 0 for an empty store. Versions have no gaps, so a few probes find it."""
@@ -143,7 +246,7 @@ class Store:
         if version == 0:
             return Snapshot(self)
         commit = json.loads(files.read_text(self.spark, self.commit_path(version)))
-        tables = {name: TableFiles(**table) for name, table in commit["tables"].items()}
+        tables = {name: TableFiles.from_json(table) for name, table in commit["tables"].items()}
         return Snapshot(self, version, tables, commit["notes"])
 
     def draft(self) -> Draft:
@@ -158,24 +261,27 @@ class Store:
         return commits.where("entry IS NOT NULL").selectExpr("version", "entry.*")
 
     def compact(self, sort_by: Mapping[str, str] | None = None) -> Snapshot:
-        """Rewrite each table into one folder of evenly sized files. Worth running after many small batches.
+        """Rewrite each table into one folder without patches, with as many buckets as the session now asks for.
 
-        Tables are sorted by their column in ``sort_by``, if any, and then by their first one.
+        Tables without a layout are sorted by their column in ``sort_by``, if any, and then by their first one.
         """
         draft = self.draft()
-        for name in list(draft.tables):
+        for name, table in list(draft.tables.items()):
             rows = draft[name]
-            order = dict.fromkeys([(sort_by or {}).get(name, rows.columns[0]), rows.columns[0]])
-            # The hash lets a very common value spread over several files.
-            draft.overwrite(name, rows.orderBy(*order, F.xxhash64(*rows.columns)))
+            if table.layout == PLAIN:
+                order = dict.fromkeys([(sort_by or {}).get(name, rows.columns[0]), rows.columns[0]])
+                # The hash lets a very common value spread over several files.
+                rows = rows.orderBy(*order, F.xxhash64(*rows.columns))
+            draft.overwrite(name, rows, table.layout)
         return draft.commit()
 
-    def unused_folders(self) -> list[str]:
-        """Data folders that the newest version does not refer to, for a retention policy to act on."""
-        used = {folder for table in self.snapshot().tables.values() for folder in table.parts + table.patches}
+    def unused_paths(self) -> list[str]:
+        """Data folders and files that the newest version does not refer to, for a retention policy to act on."""
+        tables = self.snapshot().tables
+        used = {(name, folder.name): folder for name, table in tables.items() for folder in table.folders}
         return [
-            f"{self.root}/{name}/{folder}"
+            f"{self.root}/{name}/{path}"
             for name in files.list_folders(self.spark, self.root)
             for folder in files.list_folders(self.spark, f"{self.root}/{name}")
-            if f"{name}/{folder}" not in used
+            for path in (used[name, folder].dropped if (name, folder) in used else [folder])
         ]

@@ -2,22 +2,24 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deedworks.concurrency import for_each
-from deedworks.functions.expressions import extend, named
+from deedworks.functions.expressions import extend, months_before, named
 from deedworks.schema import (
     DEAL_FEED,
     EXPORT_NAMES,
     EXPORTS,
     NESTED_COMMISSION,
     PROPERTY_FEATURES,
+    REPORTING_DATES,
     STATUS_UPDATES,
     TABLES,
     Table,
 )
-from deedworks.sources.files import exists, target_or_trial
+from deedworks.sources.files import exists, modified_at, size_of, target_or_trial
 from deedworks.sources.store import Snapshot, Store
 
 DECLARED = EXPORTS | {table.name: table for table in (DEAL_FEED, STATUS_UPDATES)}
@@ -43,6 +45,20 @@ class Tables(ABC):
     def flat(self, name: str) -> DataFrame | None:
         """One of the ``FLAT_TABLES``, or ``None`` if it is not there."""
 
+    @abstractmethod
+    def edition(self, name: str) -> str:
+        """A text that changes whenever the table does."""
+
+    def _from_month(self, name: str, month: date) -> DataFrame:
+        """At least the rows whose reporting date lies in that month or later."""
+        return self[name]
+
+    def recent(self, name: str, as_of: date, months: int) -> DataFrame:
+        """The rows dated from so many months before ``as_of`` on. A store opens only those months' partitions."""
+        year, month = divmod(12 * as_of.year + as_of.month - 1 - months, 12)
+        rows = self._from_month(name, date(year, month + 1, 1))
+        return rows.where(f"{REPORTING_DATES[_MODEL_NAMES[name]]} >= {months_before(as_of, months)}")
+
     def listing_features(self, featureless: bool = False) -> DataFrame:
         """Each listing once per feature, nested or flat. With ``featureless``, one without any appears with nulls."""
         listings, flat = self["listings"], self.flat(PROPERTY_FEATURES.name)
@@ -81,6 +97,10 @@ class ExportFolder(Tables):
         rows = self.spark.read.parquet(path)
         return rows if rows.columns == TABLES[name].columns else None
 
+    def edition(self, name: str) -> str:
+        path = self._path(name)
+        return f"{path} {modified_at(self.spark, path)} {size_of(self.spark, path)}"
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a table that does not exist yet, and return it as read back."""
         rows.write.parquet(self._path(name))
@@ -100,8 +120,11 @@ class StoreTables(Tables):
     def __init__(self, snapshot: Snapshot):
         self.snapshot = snapshot
 
-    def _parent(self, name: str) -> DataFrame:
-        rows = self.snapshot[name if name in self.snapshot else _MODEL_NAMES[name]]
+    def _stored_name(self, name: str) -> str:
+        return name if name in self.snapshot else _MODEL_NAMES[name]
+
+    def _parent(self, name: str, since: date | None) -> DataFrame:
+        rows = self.snapshot.read(self._stored_name(name), since)
         if name == "listings":
             types = self.snapshot["property_types"].selectExpr("type_id AS property_type_id", "type_name")
             types = types.groupBy("property_type_id").agg(*named(type_name="min(type_name)"))
@@ -110,11 +133,17 @@ class StoreTables(Tables):
         return rows
 
     def __getitem__(self, name: str) -> DataFrame:
+        return self._from_month(name, None)
+
+    def edition(self, name: str) -> str:
+        return f"{self.snapshot.store.root} {self.snapshot.version}"
+
+    def _from_month(self, name: str, month: date | None) -> DataFrame:
         nested = {
             "client_accounts": ("client_roles", {"roles": "collect_list(struct(role_type, is_active))"}),
             "deals": ("commissions", {"commission": f"min(struct({', '.join(NESTED_COMMISSION)}))"}),
         }
-        table, rows = EXPORTS[name], self._parent(name)
+        table, rows = EXPORTS[name], self._parent(name, month)
         if name in nested:
             child, column = nested[name]
             rows = rows.join(self.snapshot[child].groupBy(table.id).agg(*named(**column)), table.id, "left")

@@ -1,14 +1,18 @@
 """The store shows whole commits only, and scratch space is shared and cleaned up."""
 
+import random
+import shutil
+from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from deedworks.sources import files
+from deedworks.sources.layout import BUCKETS_SETTING, PLAIN, Layout
 from deedworks.sources.scratch import staging
-from deedworks.sources.store import MAX_PATCHES, Store
-from tests.support import frame, rows_of
+from deedworks.sources.store import MERGED_AT, Store
+from tests.support import frame, in_any_order, rows_of, side_by_side
 
 
 @pytest.fixture
@@ -45,15 +49,89 @@ def test_earlier_versions_stay_readable(store):
 
 
 def test_the_latest_upsert_wins_and_patches_stay_few(store):
-    expected = {}
-    for step in range(MAX_PATCHES + 4):
+    expected, steps = {}, 2 * MERGED_AT + 4
+    for step in range(steps):
         changed = {step % 3: f"v{step}", 100 + step: "new"}
         expected |= changed
         snapshot = commit(store, "upsert", *changed.items(), key=["id"])
         assert store.latest_version() == step + 1
-        assert len(snapshot.tables["things"].patches) <= MAX_PATCHES
-        if step in (1, 4, MAX_PATCHES + 3):
+        assert len(snapshot.tables["things"].folders) <= MERGED_AT + 1
+        if step in (1, 4, MERGED_AT, steps - 1):
             assert dict(rows_of(store.snapshot()["things"])) == expected
+            assert dict(rows_of(snapshot.new_rows("things"))) == changed
+
+
+def test_small_batches_never_have_a_large_folder_rewritten(store):
+    draft = store.draft()
+    draft.append("things", store.spark.range(100, 50_000).selectExpr("int(id) AS id", "sha(string(id)) AS value"))
+    (large,) = draft.commit().tables["things"].folders
+    for step in range(MERGED_AT):
+        folders = commit(store, "append", (step, "small")).tables["things"].folders
+    assert len(folders) == 2 and large in folders
+    assert store.snapshot()["things"].count() == 49_900 + MERGED_AT
+
+
+def test_every_layout_holds_what_a_dictionary_does(cluster, tmp_path):
+    columns = "id int, code string, day date, step int"
+
+    def play(layout: Layout) -> None:
+        store = Store(cluster, str(tmp_path / f"by {layout.bucket_by} {layout.month_of}"))
+        rng, expected = random.Random(3), {}
+
+        def rows(ids: list[int], step: int):
+            days = [None, date(1400, 1, 1), date(2024, 12, 31), date(2025, 1, 1)]
+            for number in ids:
+                expected[number] = (number, f"c'{number % 9}" if number % 7 else None, rng.choice(days), step)
+            return frame(cluster, map(expected.get, ids), columns)
+
+        for step in range(4):
+            draft = store.draft()
+            draft.declare("things", columns, layout)
+            draft.upsert("things", rows(rng.sample(sorted(expected), len(expected) // 2), step), ["id"])
+            draft.append("things", rows(rng.sample(sorted(set(range(40)) - set(expected)), 9), step))
+            gone = [expected.pop(number) for number in rng.sample(sorted(expected), 3)]
+            assert draft.delete("things", frame(cluster, gone, columns).select("id")) == 3
+            draft.commit()
+        version = Store(cluster, shutil.copytree(store.root, f"{store.root} moved")).snapshot()
+        assert rows_of(version["things"]) == in_any_order(expected.values())
+        codes = frame(cluster, [("c'1",), ("c'1",), ("c'5",), ("é",), (None,)], "code string")
+        wanted = in_any_order(row for row in expected.values() if row[1] in ("c'1", "c'5"))
+        assert rows_of(version.rows_for("things", codes)) == wanted
+        assert rows_of(version.rows_for("things", codes.limit(0))) == []
+        recent = version.read("things", since=date(2025, 1, 20)).where("year(day) = 2025")
+        assert rows_of(recent) == in_any_order(row for row in expected.values() if row[2] == date(2025, 1, 1))
+
+    for outcome in side_by_side(play, [PLAIN, Layout("code"), Layout(month_of="day"), Layout("code", "day")]).values():
+        outcome.result()
+
+
+def test_a_deletion_rewrites_only_the_files_that_hold_the_row(store):
+    draft = store.draft()
+    draft.overwrite("things", pairs(store, *((number, "old") for number in range(200))), Layout("id"))
+    draft.commit()
+    commit(store, "upsert", *((number, "new") for number in range(100)), key=["id"])
+    before = set(Path(store.root).rglob("*.parquet"))
+    draft = store.draft()
+    assert draft.delete("things", pairs(store, (7, "")).select("id")) == 1
+    assert rows_of(draft.commit()["things"].groupBy("value").count()) == [("new", 99), ("old", 100)]
+    assert len(set(Path(store.root).rglob("*.parquet")) - before) == len(store.unused_paths()) == 2
+
+    for path in store.unused_paths():
+        Path(path).unlink()
+    left = store.spark.read.parquet(f"{store.root}/things", recursiveFileLookup=True)
+    assert (left.count(), left.where("id = 7").count(), store.snapshot()["things"].count()) == (298, 0, 199)
+
+
+def test_compaction_gives_a_table_the_buckets_that_the_session_asks_for(spark, tmp_path):
+    store = Store(spark.newSession(), str(tmp_path))
+    store.spark.conf.set(BUCKETS_SETTING, 2)
+    draft = store.draft()
+    draft.overwrite("things", pairs(store, *((number, "a") for number in range(50))), Layout("id"))
+    assert len(draft.commit()["things"].inputFiles()) == 2
+    store.spark.conf.set(BUCKETS_SETTING, 5)
+    assert len(store.compact()["things"].inputFiles()) == 5
+    for version in (1, 2):
+        assert rows_of(store.snapshot(version).rows_for("things", spark.range(49, 60))) == [(49, "a")]
 
 
 def test_the_second_of_two_writers_fails(store):
@@ -67,9 +145,9 @@ def test_the_second_of_two_writers_fails(store):
 def test_compaction_sorts_the_rows_and_deletes_nothing(store):
     commit(store, "append", (1, "a"), (2, "b"))
     commit(store, "upsert", (1, "c"), key=["id"])
-    assert store.unused_folders() == []
+    assert store.unused_paths() == []
     assert store.compact({"things": "value"})["things"].collect() == [(2, "b"), (1, "c")]
-    assert [Path(folder).is_dir() for folder in store.unused_folders()] == [True, True]
+    assert [Path(folder).is_dir() for folder in store.unused_paths()] == [True, True]
 
 
 def test_a_stage_is_removed_even_after_a_failure(spark):
