@@ -1,23 +1,15 @@
-"""Deal files: headered UTF-8 CSV whose fields come back character for character.
+"""Deal files: headered UTF-8 CSV of any size, with LF or CRLF, whose fields come back character for character."""
 
-Fields may hold line breaks, so Spark cannot split a file: it reads with one task per file. Large
-deliveries should therefore come as many files, as ``write_deal_files`` makes them.
-"""
-
-import re
+from collections.abc import Sequence
 from datetime import date
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.concurrency import for_each
-from deedworks.functions.expressions import extend, literal
-from deedworks.operators.keyed import union_all
-from deedworks.operators.ordering import number_rows
+from deedworks.functions.expressions import literal, project
 from deedworks.schema import DEAL_FEED, FEED_FIELDS
-from deedworks.sources.files import read_head
+from deedworks.sources.csv_records import read_csv
 
-# Holds the raw record if it has the wrong number of fields or an unreadable row_seq or file_date.
+# Holds the raw record if it has the wrong number of fields, broken quoting or an unreadable row_seq or file_date.
 MALFORMED = "malformed_record"
 ROWS_PER_FILE = 250_000
 
@@ -28,37 +20,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-# Without enforceSchema, a file whose header differs from the schema fails instead of shifting columns.
-_READING = _DIALECT | {"multiLine": True, "enforceSchema": False, "recursiveFileLookup": True}
-_FAILING = _READING | {"mode": "FAILFAST"}
-_KEEPING_MALFORMED = _READING | {
-    "schema": f"{DEAL_FEED.ddl}, {MALFORMED} string",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": MALFORMED,
-}
-_HEADER_BYTES = 8192
-_HEADER_LINE = re.compile(rb"[^\r\n\x00]*(\r?\n)")
-
-
-def _read(spark: SparkSession, folder: str, *columns: str, **options: object) -> DataFrame:
-    """Read each file with the line ending of its header.
-
-    Spark can detect the ending by itself, but then turns every CRLF inside quotes into a bare line feed.
-    """
-
-    def line_ending(path: str) -> str | None:
-        header = _HEADER_LINE.match(read_head(spark, path, _HEADER_BYTES))
-        return header and header[1].decode()
-
-    listed = spark.read.text(folder, recursiveFileLookup=True).inputFiles()
-    by_ending: dict[str | None, list[str]] = {}
-    for path, ending in for_each(spark, line_ending, map(unquote, listed)).items():
-        by_ending.setdefault(ending, []).append(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))
-    if len(by_ending) <= 1:
-        by_ending = {next(iter(by_ending), None): [folder]}
-    return union_all(
-        spark.read.csv(paths, lineSep=ending, **options).selectExpr(*columns) for ending, paths in by_ending.items()
-    )
+_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def write_deal_files(feed: DataFrame, folder: str, *partition_by: str) -> None:
@@ -67,31 +29,37 @@ def write_deal_files(feed: DataFrame, folder: str, *partition_by: str) -> None:
     writer.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(folder, mode="append")
 
 
-def read_deal_files(spark: SparkSession, folder: str, keep_malformed: bool = False) -> DataFrame:
-    """All rows of the deal files under ``folder``. Empty fields are null; no other text is.
+def read_deal_files(spark: SparkSession, paths: str | Sequence[str], keep_malformed: bool = False) -> DataFrame:
+    """All rows of the deal files in a folder or a list. Empty fields are null; no other text is.
 
     A malformed record fails the read, unless ``keep_malformed`` asks for it in the column ``MALFORMED``.
     """
+    typed = {name: f"try_cast({name} AS {DEAL_FEED[name].type})" for name in ("row_seq", "file_date")}
+    unreadable = " OR ".join(f"({name} IS NOT NULL AND {value} IS NULL)" for name, value in typed.items())
+    malformed = f"is_broken OR field_count < {len(DEAL_FEED.columns)} OR {unreadable}"
+    columns = typed | {field: field for field in FEED_FIELDS}
     if keep_malformed:
-        return _read(spark, folder, "*", **_KEEPING_MALFORMED)
-    return _read(spark, folder, "*", schema=DEAL_FEED.ddl, **_FAILING)
+        columns[MALFORMED] = f"IF({malformed}, record, NULL)"
+    else:
+        columns["row_seq"] = f"IF({malformed}, raise_error('MALFORMED record: ' || record), {typed['row_seq']})"
+    return project(read_csv(spark, paths, DEAL_FEED.columns, exact=True), **columns)
 
 
-def stream_deal_files(spark: SparkSession, folder: str, files_per_batch: int, crlf: bool = False) -> DataFrame:
-    """The rows of deal files as they arrive in ``folder``, oldest file first, malformed records kept.
+def stream_deal_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The ``path`` of each file as it arrives in ``folder``, oldest first. Each batch goes to ``read_deal_files``."""
+    reader = spark.readStream.format("binaryFile").schema(_FILE_COLUMNS)
+    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).load(folder).select("path")
 
-    A stream cannot look at its files beforehand. Set ``crlf`` if their records end that way; without it such files
-    are read too, but a CRLF inside quotes becomes a line feed.
-    """
-    options = dict(_KEEPING_MALFORMED, maxFilesPerTrigger=files_per_batch) | ({"lineSep": "\r\n"} if crlf else {})
-    return spark.readStream.schema(options.pop("schema")).options(**options).csv(folder)
+
+def numbered_by_place(records: DataFrame, file_date: date) -> DataFrame:
+    """Records of ``read_csv`` as feed rows. Only a broken one is malformed, not one that is merely cut short."""
+    numbering = ("record_no AS row_seq", f"{literal(file_date)} AS file_date")
+    return project(records, *numbering, *FEED_FIELDS, **{MALFORMED: "IF(is_broken, record, NULL)"})
 
 
 def read_unnumbered_files(spark: SparkSession, folder: str, file_date: date) -> DataFrame:
     """Read spreadsheet exports that have the feed's text fields, in any order, but no ``row_seq``.
 
-    Rows are numbered by file name and then by their place in the file.
+    Rows are numbered by file name and then by their place in the file, without a shuffle.
     """
-    origin = ("_metadata.file_path AS _file", "monotonically_increasing_id() AS _place")
-    rows = extend(_read(spark, folder, *FEED_FIELDS, *origin, **_FAILING), file_date=literal(file_date))
-    return number_rows(rows, ["_file", "_place"], "row_seq").selectExpr(*DEAL_FEED.columns)
+    return numbered_by_place(read_csv(spark, folder, FEED_FIELDS), file_date)

@@ -62,6 +62,6 @@ def test_unnumbered_files_are_read_by_column_name_in_file_order(spark, tmp_path)
         records = [[f"{name}{line} {field}" for field in reversed(FEED_FIELDS)] for line in range(3)]
         write_csv(tmp_path / f"{name}.csv", reversed(FEED_FIELDS), *records)
     feed = read_unnumbered_files(spark, str(tmp_path), date(2025, 1, 1))
-    assert feed.columns == DEAL_FEED.columns
+    assert feed.columns == [*DEAL_FEED.columns, MALFORMED]
     expected = [f"{name}{line} list_price" for name in "ab" for line in range(3)]
     assert rows_of(feed, "row_seq", "list_price") == list(enumerate(expected, 1))
