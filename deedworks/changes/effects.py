@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame
 
 from deedworks.changes.history import turns
 from deedworks.functions.expressions import named, project
-from deedworks.operators.keyed import first_row_per_key, rows_for
+from deedworks.operators.keyed import first_row_per_key
 from deedworks.rules import bookable, with_completion_amounts
 from deedworks.schema import NESTED_COMMISSION
-from deedworks.sources.scratch import checkpoint
-from deedworks.sources.tables import ByName
 
 
 def first_turns(history: DataFrame, entity: str, status: str, *columns: str) -> DataFrame:
@@ -17,14 +15,14 @@ def first_turns(history: DataFrame, entity: str, status: str, *columns: str) ->
     return history.where(f"entity = '{entity}' AND {turns(status)}").groupBy("entity_id").agg(*named(**firsts))
 
 
-def commissions_for(completions: DataFrame, tables: ByName) -> DataFrame:
-    """The commissions for ``completions`` (entity_id, update_id, amount) of deals that have none.
+def commissions_for(completions: DataFrame, unbooked: DataFrame, employees: DataFrame) -> DataFrame:
+    """The commissions for those ``completions`` (entity_id, update_id, amount) whose deal is among the ``unbooked``.
 
     None is booked if the listing agent's rate is unknown or the total is out of range.
     """
-    deals = tables["deals"].where("commission IS NULL").select("transaction_id", "listing_agent_id", "selling_agent_id")
+    deals = unbooked.select("transaction_id", "listing_agent_id", "selling_agent_id")
     completed = completions.withColumnRenamed("entity_id", "transaction_id").join(deals, "transaction_id")
-    priced = with_completion_amounts(completed, "amount", tables["employees"])
+    priced = with_completion_amounts(completed, "amount", employees)
     amounts = ("total_amount", "listing_amount", "selling_amount")
     return project(
         priced.where(f"listing_amount IS NOT NULL AND {bookable('total_amount')}"),
@@ -37,13 +35,13 @@ def commissions_for(completions: DataFrame, tables: ByName) -> DataFrame:
     )
 
 
-def clients_for(conversions: DataFrame, time_column: str, leads: DataFrame, clients: DataFrame) -> DataFrame:
-    """The clients that ``conversions`` (entity_id, update_id, ``time_column``) create: one per new email.
+def client_offers(conversions: DataFrame, time_column: str, leads: DataFrame) -> DataFrame:
+    """The client that each of ``conversions`` (entity_id, update_id, ``time_column``) would create.
 
-    The lead must have an email and a phone. Where leads share an email, the earliest conversion wins.
+    The lead must have an email and a phone.
     """
     reachable = leads.where("email IS NOT NULL AND phone IS NOT NULL")
-    converted = project(
+    return project(
         conversions.withColumnRenamed("entity_id", "lead_id").join(reachable, "lead_id"),
         "email",
         "lead_id",
@@ -55,6 +53,9 @@ def clients_for(conversions: DataFrame, time_column: str, leads: DataFrame, clie
         client_type="'individual'",
         notes="'Converted from lead ID: ' || lead_id",
     )
-    candidates = checkpoint(first_row_per_key(converted, ["email"], [time_column, "update_id"]))
-    taken = rows_for(clients.select("email").distinct(), candidates, ["email"])
-    return candidates.join(taken, "email", "left_anti")
+
+
+def new_clients(offers: DataFrame, time_column: str, clients: DataFrame) -> DataFrame:
+    """For each email that none of the ``clients`` has, the earliest of its ``client_offers``."""
+    earliest = first_row_per_key(offers, ["email"], [time_column, "update_id"])
+    return earliest.join(clients.select("email").distinct(), "email", "left_anti")

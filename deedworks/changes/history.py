@@ -7,12 +7,11 @@ never joined row by row and never lands in one task.
 
 from pyspark.sql import DataFrame
 
-from deedworks.concurrency import for_each
-from deedworks.functions.expressions import literal, project
-from deedworks.operators.keyed import narrowed, only_keys_of, union_all
+from deedworks.functions.expressions import literal, named, project
+from deedworks.operators.keyed import only_keys_of, union_all
 from deedworks.operators.ordering import Ordered, in_order
 from deedworks.schema import PRICE
-from deedworks.sources.tables import ByName, Tables
+from deedworks.sources.tables import ByName
 
 ENTITY_KEY = ["entity", "entity_id"]
 
@@ -35,16 +34,6 @@ def entity_updates(log: DataFrame, *entities: str) -> DataFrame:
     return updates.where("entity_id IS NOT NULL")
 
 
-def tables_for(log: DataFrame, tables: Tables, *names: str) -> dict[str, DataFrame]:
-    """The tables of these names, with the scans of deals and leads narrowed to the ids that the log has."""
-    ids = {table: id_column for table, id_column, _, _ in _ENTITIES.values()}
-
-    def read(name: str) -> DataFrame:
-        return narrowed(tables[name], ids[name], log.select(ids[name])) if name in ids else tables[name]
-
-    return for_each(log.sparkSession, read, names)
-
-
 def stored_entities(tables: ByName, *entities: str) -> DataFrame:
     """The stored ``status`` and ``amount`` of every entity of the given kinds."""
 
@@ -55,10 +44,19 @@ def stored_entities(tables: ByName, *entities: str) -> DataFrame:
     return union_all(map(stored, entities))
 
 
-def _timeline(updates: DataFrame, starts: DataFrame | None, order: list[str]) -> Ordered:
-    if starts is not None:
-        starts = starts.withColumnsRenamed({"status": "new_status", "amount": "new_amount"})
-        updates = updates.unionByName(starts, allowMissingColumns=True)
+def unknown_updates(log: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct updates that reach none of the ``stored_entities``."""
+    strays = entity_updates(log, *_ENTITIES).join(stored, ENTITY_KEY, "left_anti")
+    stray_ids = strays.groupBy("update_id").agg(*named(stray_ids="count(DISTINCT entity)"))
+    unknown = log.join(stray_ids, "update_id", "left").where(
+        "coalesce(stray_ids, 0) = int(transaction_id IS NOT NULL) + int(lead_id IS NOT NULL)"
+    )
+    return unknown.drop("stray_ids").distinct()
+
+
+def _timeline(updates: DataFrame, starts: DataFrame, order: list[str]) -> Ordered:
+    starts = starts.withColumnsRenamed({"status": "new_status", "amount": "new_amount"})
+    updates = updates.unionByName(starts, allowMissingColumns=True)
     # The id goes first: Spark sorts fastest when the first column tells most rows apart.
     return in_order(updates, ["entity_id", "entity"], [f"NOT {_IS_START}", *order])
 
@@ -76,34 +74,43 @@ def _outcomes(timeline: Ordered, *extra: str) -> DataFrame:
     )
 
 
-def replay_by_change_time(log: DataFrame, tables: ByName, *entities: str) -> DataFrame:
-    """Apply each update once, by ``changed_at`` and then ``update_id``, whenever it arrived.
+def replay_in_order(updates: DataFrame, starts: DataFrame, *carry: str) -> DataFrame:
+    """Apply distinct ``entity_updates`` by ``changed_at``, then ``update_id``, on top of ``starts`` (status, amount).
 
     Returns one row per entity and update with the ``old_status`` that it found, the ``amount`` that it
-    left, a ``step`` that grows in order of application, and whether the entity ``is_stored`` at all.
+    left, a ``step`` that grows in order of application, and whether the entity ``is_stored``, that is, has a start.
     """
-    updates = entity_updates(log, *entities).drop("received_at")
-    starts = only_keys_of(stored_entities(tables, *entities), updates, ENTITY_KEY)
-    timeline = _timeline(updates.distinct(), starts, ["changed_at", "update_id"]).with_earlier_max(
+    timeline = _timeline(updates, starts, ["changed_at", "update_id"]).with_earlier_max(
         previous="struct(_rank, new_status)",
         priced="IF(new_amount IS NULL, NULL, struct(_rank, new_amount))",
         started=_IS_START,
     )
-    return _outcomes(timeline, _AMOUNT, "started IS TRUE AS is_stored")
+    return _outcomes(timeline, *carry, _AMOUNT, "started IS TRUE AS is_stored")
+
+
+def replay_by_change_time(log: DataFrame, tables: ByName, *entities: str) -> DataFrame:
+    """``replay_in_order`` for a whole log against the stored tables: each update once, whenever it arrived."""
+    updates = entity_updates(log, *entities).drop("received_at")
+    return replay_in_order(updates.distinct(), only_keys_of(stored_entities(tables, *entities), updates, ENTITY_KEY))
+
 
+def replay_by_arrival(updates: DataFrame, starts: DataFrame, with_amount: bool) -> DataFrame:
+    """Apply distinct ``entity_updates`` as they arrived, on top of ``starts``.
 
-def replay_by_arrival(updates: DataFrame, starts: DataFrame | None, with_amount: bool) -> DataFrame:
-    """Apply distinct ``entity_updates`` as they arrived, on top of ``starts`` (status, amount, changed_at).
+    A start has a ``status``, and may have an ``amount`` and the ``changed_at``, ``received_at`` and ``last_update_id``
+    of the update that set it. Of an entity's two starts, one with a change time supersedes one without.
 
     An update is ``stale``, and has no effect, if a later change was applied before it. ``is_first``
-    marks an update with nothing before it. The other columns are those of ``replay_by_change_time``;
+    marks an update with nothing before it. The other columns are those of ``replay_in_order``;
     ``amount`` takes a second pass, over the updates that are not stale, and comes only ``with_amount``.
     """
-    stale = "coalesce(previous.changed_at > changed_at, false)"
-    columns = ["received_at", f"{stale} AS stale", "previous IS NULL AS is_first"]
-    timeline = _timeline(updates, starts, ["received_at", "update_id", "changed_at"])
+    set_by = "coalesce(update_id, last_update_id)" if "last_update_id" in starts.columns else "update_id"
+    moment = f"struct(changed_at, received_at, {set_by} AS update_id)"
+    stale = f"coalesce(previous.moment > {moment}, false)"
+    columns = ["received_at", "new_amount", f"{stale} AS stale", "previous IS NULL AS is_first"]
+    timeline = _timeline(updates, starts, ["received_at", "update_id"])
     # The last update that was applied is the one with the latest change, and of those the last to arrive.
-    timeline = timeline.with_earlier_max(previous="struct(changed_at, _rank, new_status)")
+    timeline = timeline.with_earlier_max(previous=f"struct({moment} AS moment, new_status)")
     if not with_amount:
         return _outcomes(timeline, *columns)
     priced = f"IF(new_amount IS NULL OR {stale}, NULL, struct(_rank, new_amount))"

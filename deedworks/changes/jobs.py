@@ -1,12 +1,11 @@
 """Batch jobs over the change log. Updates apply in the order of ``changed_at``; arrival order never matters."""
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.changes.effects import clients_for, commissions_for, first_turns
-from deedworks.changes.history import ENTITY_KEY, entity_updates, replay_by_change_time, stored_entities
+from deedworks.changes.effects import client_offers, commissions_for, first_turns, new_clients
+from deedworks.changes.history import ENTITY_KEY, replay_by_change_time, stored_entities, unknown_updates
 from deedworks.concurrency import together
 from deedworks.functions.expressions import named, project
 from deedworks.operators.identity import highest_id
@@ -16,16 +15,21 @@ from deedworks.rules import nested_commissions
 from deedworks.schema import EXPORTS
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.scratch import checkpoint
-from deedworks.sources.tables import ByName, ExportFolder, Tables, output_folder
+from deedworks.sources.tables import ExportFolder, Tables, output_folder
 
 
 def _history(tables: Tables, *entities: str) -> DataFrame:
     return replay_by_change_time(tables["status_updates"], tables, *entities)
 
 
-def _clients(history: DataFrame, tables: ByName, ordered_by: str = "changed_at") -> DataFrame:
-    conversions = first_turns(history, "lead", "converted", ordered_by)
-    return clients_for(conversions, ordered_by, tables["leads"], tables["client_accounts"])
+def _commissions(history: DataFrame, tables: Tables) -> DataFrame:
+    completions = first_turns(history, "deal", "completed", "amount")
+    return commissions_for(completions, tables["deals"].where("commission IS NULL"), tables["employees"])
+
+
+def _clients(history: DataFrame, tables: Tables) -> DataFrame:
+    offers = client_offers(first_turns(history, "lead", "converted", "changed_at"), "changed_at", tables["leads"])
+    return new_clients(offers, "changed_at", tables["client_accounts"])
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,8 +42,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 def commission_on_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The commission that each deal without one earns when it first turns completed."""
     tables = ExportFolder(spark, data_dir)
-    completions = first_turns(_history(tables, "deal"), "deal", "completed", "amount")
-    return commissions_for(completions, tables).drop("listing_agent_id", "selling_agent_id")
+    return _commissions(_history(tables, "deal"), tables).drop("listing_agent_id", "selling_agent_id")
 
 
 def convert_leads_to_clients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,64 +51,6 @@ def convert_leads_to_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clients(_history(tables, "lead"), tables).drop("update_id", "changed_at")
 
 
-@dataclass(frozen=True)
-class LogOutcome:
-    """Everything that a change log does to the tables.
-
-    :ivar latest: each updated entity with its number of ``updates`` and its final ``status`` and ``amount``.
-    :ivar clients: the clients to append, with ids.
-    :ivar unknown_updates: the updates that reach neither a stored deal nor a stored lead.
-    """
-
-    latest: DataFrame
-    commissions: DataFrame
-    clients: DataFrame
-    unknown_updates: DataFrame
-
-    def update_deals(self, deals: DataFrame, how: str = "left") -> DataFrame:
-        """The deals with their final status and amount; with ``how="inner"``, only the updated ones."""
-        changes = self.latest.where("entity = 'deal'")
-        changes = project(changes, "status", transaction_id="entity_id", transaction_amount="amount")
-        return update_rows(deals, changes, "transaction_id", how)
-
-    def update_leads(self, leads: DataFrame, how: str = "left") -> DataFrame:
-        """The leads with their final status; with ``how="inner"``, only the updated ones."""
-        changes = project(self.latest.where("entity = 'lead'"), lead_id="entity_id", lead_status="status")
-        return update_rows(leads, changes, "lead_id", how)
-
-
-def outcome_of(
-    log: DataFrame,
-    applied: DataFrame,
-    tables: ByName,
-    last_client_id: int,
-    ordered_by: str = "changed_at",
-    completed_before: DataFrame | None = None,
-) -> LogOutcome:
-    """Derive all effects of a change log from the checkpointed replay of its ``applied`` updates.
-
-    :param ordered_by: the time by which they were applied.
-    :param completed_before: the ``entity_id`` of deals whose first completion lies in an earlier log.
-    """
-    final = {"status": "max_by(new_status, step)", "amount": "max_by(IF(entity = 'deal', amount, NULL), step)"}
-    completions = first_turns(applied, "deal", "completed", "amount")
-    if completed_before is not None:
-        completions = completions.join(completed_before, "entity_id", "left_anti")
-    order = [ordered_by, "update_id"]
-    latest, commissions, clients = together(
-        log.sparkSession,
-        lambda: checkpoint(applied.groupBy(*ENTITY_KEY).agg(*named(updates="count(*)", **final))),
-        lambda: checkpoint(commissions_for(completions, tables)),
-        lambda: number_rows(_clients(applied, tables, ordered_by), order, "client_id", last_client_id),
-    )
-    strays = entity_updates(log, "deal", "lead").join(stored_entities(tables, "deal", "lead"), ENTITY_KEY, "left_anti")
-    stray_ids = strays.groupBy("update_id").agg(*named(stray_ids="count(DISTINCT entity)"))
-    unknown = log.join(stray_ids, "update_id", "left").where(
-        "coalesce(stray_ids, 0) = int(transaction_id IS NOT NULL) + int(lead_id IS NOT NULL)"
-    )
-    return LogOutcome(latest, commissions, clients, unknown.drop("stray_ids").distinct())
-
-
 def apply_status_updates(
     spark: SparkSession, data_dir: str, target: str | None = None, today: date = BUSINESS_DATE
 ) -> DataFrame:
@@ -118,23 +63,32 @@ def apply_status_updates(
     tables = ExportFolder(spark, data_dir)
     accounts = tables["client_accounts"]
     history = checkpoint(_history(tables, "deal", "lead"))
-    outcome = outcome_of(tables["status_updates"], history, tables, highest_id(accounts))
-    booked = nested_commissions(outcome.commissions, today)
+    final = {"status": "max_by(new_status, step)", "amount": "max_by(IF(entity = 'deal', amount, NULL), step)"}
+    latest, commissions, clients = together(
+        spark,
+        lambda: checkpoint(history.groupBy(*ENTITY_KEY).agg(*named(updates="count(*)", **final))),
+        lambda: checkpoint(_commissions(history, tables)),
+        lambda: number_rows(_clients(history, tables), ["changed_at", "update_id"], "client_id", highest_id(accounts)),
+    )
+    of_deals = latest.where("entity = 'deal'")
+    of_deals = project(of_deals, "status", transaction_id="entity_id", transaction_amount="amount")
+    of_leads = project(latest.where("entity = 'lead'"), lead_id="entity_id", lead_status="status")
+    deals, stored = update_rows(tables["deals"], of_deals, "transaction_id"), stored_entities(tables, "deal", "lead")
     output_folder(spark, target).write_all(
         {
-            "deals": update_rows(outcome.update_deals(tables["deals"]), booked, "transaction_id"),
-            "leads": outcome.update_leads(tables["leads"]),
-            "client_accounts": accounts.unionByName(EXPORTS["client_accounts"].conform(outcome.clients, today)),
-            "unknown_updates": outcome.unknown_updates,
+            "deals": update_rows(deals, nested_commissions(commissions, today), "transaction_id"),
+            "leads": update_rows(tables["leads"], of_leads, "lead_id"),
+            "client_accounts": accounts.unionByName(EXPORTS["client_accounts"].conform(clients, today)),
+            "unknown_updates": unknown_updates(tables["status_updates"], stored),
         }
     )
 
-    causes = project(outcome.commissions, entity="'deal'", entity_id="transaction_id", caused="true").unionByName(
-        project(outcome.clients, entity="'lead'", entity_id="lead_id", caused="true")
+    causes = project(commissions, entity="'deal'", entity_id="transaction_id", caused="true").unionByName(
+        project(clients, entity="'lead'", entity_id="lead_id", caused="true")
     )
-    before = stored_entities(tables, "deal", "lead").toDF(*ENTITY_KEY, "stored_status", "stored_amount")
+    before = stored.toDF(*ENTITY_KEY, "stored_status", "stored_amount")
     return project(
-        before.join(outcome.latest, ENTITY_KEY, "left").join(causes, ENTITY_KEY, "left"),
+        before.join(latest, ENTITY_KEY, "left").join(causes, ENTITY_KEY, "left"),
         *ENTITY_KEY,
         updates="coalesce(updates, 0)",
         status="IF(updates IS NULL, stored_status, status)",

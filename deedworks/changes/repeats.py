@@ -2,20 +2,18 @@
 
 from pyspark.sql import DataFrame
 
-from deedworks.operators.keyed import rows_for
-from deedworks.sources.scratch import Stage
+from deedworks.sources.layout import Layout
 from deedworks.sources.store import Draft
 
+SEEN_UPDATES = "seen_updates"
 
-def unseen_updates(log: DataFrame, draft: Draft, job: str, stage: Stage) -> DataFrame:
-    """The distinct updates of ``log`` that ``job`` has not had yet.
 
-    Their ids join the table ``<job>_seen`` in the same draft, so they count as seen exactly if their effects are
-    committed. No id is ever forgotten.
-    """
-    table, fresh = f"{job}_seen", log.distinct()
-    if table in draft:
-        fresh = fresh.join(rows_for(draft[table], log, ["update_id"]), "update_id", "left_anti")
-    fresh = stage.keep(fresh)
-    draft.append(table, fresh.select("update_id").sortWithinPartitions("update_id"))
-    return fresh
+def unseen_updates(log: DataFrame, draft: Draft) -> DataFrame:
+    """The distinct updates of ``log`` that the store has not had yet."""
+    draft.declare(SEEN_UPDATES, "update_id bigint", Layout("update_id"))
+    return log.distinct().join(draft.rows_for(SEEN_UPDATES, log.select("update_id")), "update_id", "left_anti")
+
+
+def mark_seen(updates: DataFrame, draft: Draft) -> None:
+    """Have the updates count as seen exactly if their effects are committed. No id is ever forgotten."""
+    draft.append(SEEN_UPDATES, updates)

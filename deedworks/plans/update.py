@@ -1,74 +1,181 @@
-"""Applying a change log to a store, so that loads, changes and reports all share one set of tables."""
+"""Applying change logs to a store, so that loads, changes and reports all share one set of tables.
+
+Logs may overlap in time and come in any order. After each, the store is what one log of all updates so far would have
+made of it, new ids apart: commissions and clients that earlier logs caused are corrected or withdrawn where an older
+change turns up. The stream of live changes shares all tables with this job, but skips older changes instead.
+"""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 
-from deedworks.changes.history import replay_by_change_time, tables_for
-from deedworks.changes.jobs import LogOutcome, outcome_of
-from deedworks.changes.repeats import unseen_updates
+from deedworks.changes import journal
+from deedworks.changes.effects import client_offers, commissions_for
+from deedworks.changes.history import ENTITY_KEY, entity_updates, stored_entities, unknown_updates
+from deedworks.changes.repeats import mark_seen, unseen_updates
 from deedworks.concurrency import together
+from deedworks.functions.expressions import extend, project
+from deedworks.integrity.cascade import delete_unused
+from deedworks.operators.keyed import first_row_per_key, lookup, union_padded, update_rows
 from deedworks.operators.ordering import number_rows
-from deedworks.plans.load import append_records
-from deedworks.schema import CLIENTS, COMMISSIONS, EXPORT_NAMES, LEADS, TRANSACTIONS, Table
+from deedworks.plans.load import append_records, delete_records
+from deedworks.plans.summaries import summary
+from deedworks.schema import CLIENTS, COMMISSIONS, LEADS, TRANSACTIONS, Table
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.scratch import checkpoint, staging
+from deedworks.sources.layout import Layout
+from deedworks.sources.scratch import Stage, staging
 from deedworks.sources.store import Draft, Snapshot, Store
-from deedworks.sources.tables import ByName, StoreTables
 
-# The batch job and the stream go by one name, so neither applies an update that the other has had.
 UPDATE_JOB = "updates"
 UNKNOWN_UPDATES = "unknown_updates"
+# Every converted lead's claim on its email, and for each email the lead whose claim made the client.
+CONVERSIONS, CAUSED_CLIENTS = "conversions", "caused_clients"
 
 
-def tables_to_update(draft: Draft, log: DataFrame) -> dict[str, DataFrame]:
-    """What a change log needs of the store that ``draft`` starts from."""
-    if "last_ids" not in draft.notes:
-        raise ValueError(f"Nothing has been loaded or imported into {draft.store.root}.")
-    return tables_for(log, StoreTables(draft), "deals", "leads", "employees", "client_accounts")
+def _append_numbered(draft: Draft, table: Table, records: DataFrame, order: list[str], today: date) -> None:
+    last_id = draft.notes["last_ids"].get(table.name, 0)
+    append_records(draft, table, number_rows(records, order, table.id, last_id), today)
 
 
-def last_client_id(draft: Draft) -> int:
-    """The highest client id that the store has ever given."""
-    return draft.notes["last_ids"].get(CLIENTS.name, 0)
+def _restate_commissions(draft: Draft, stage: Stage, settled: DataFrame, deals: DataFrame, today: date) -> DataFrame:
+    """Withdraw what the former first completions booked, book for the present ones, and return the deals booked."""
+    restated = extend(settled.where("restated AND entity = 'deal'"), transaction_id="entity_id")
+    delete_records(draft, COMMISSIONS.name, restated.where("booked").select("transaction_id"))
+    completions = restated.where("turn IS NOT NULL")
+    agents = deals.selectExpr("explode(array(listing_agent_id, selling_agent_id)) AS employee_id")
+    own, employees = together(
+        stage.spark,
+        lambda: draft.rows_for(COMMISSIONS.name, completions.select("transaction_id")),
+        lambda: stage.keep(draft.rows_for("employees", agents).select("employee_id", "commission_rate")),
+    )
+    unbooked = deals.join(own, "transaction_id", "left_anti")
+    due = stage.keep(commissions_for(completions.select("entity_id", "turn.*"), unbooked, employees))
+    _append_numbered(draft, COMMISSIONS, due, ["transaction_id"], today)
+    return project(due, entity="'deal'", entity_id="transaction_id")
+
+
+def _restate_clients(draft: Draft, stage: Stage, settled: DataFrame, leads: DataFrame, today: date) -> None:
+    """Hold the contest anew for each email whose conversions changed, and create, correct or withdraw its client."""
+    restated = settled.where("restated AND entity = 'lead'").select("entity_id", "turn.*")
+    claims = stage.keep(client_offers(restated, "counts_from", leads))
+    draft.declare(CONVERSIONS, claims.schema, Layout("email"))
+    draft.declare(CAUSED_CLIENTS, "email string, lead_id bigint, client_id bigint", Layout("email"))
+    emails = claims.select("email")
+    rivals, holders, namesakes = together(
+        stage.spark,
+        lambda: draft.rows_for(CONVERSIONS, emails).join(claims, "lead_id", "left_anti"),
+        lambda: draft.rows_for(CAUSED_CLIENTS, emails).withColumnRenamed("lead_id", "holder"),
+        lambda: project(draft.rows_for(CLIENTS.name, emails), "email", taken="true").distinct(),
+    )
+    order = ["counts_from NULLS LAST", "update_id", "lead_id"]
+    winners = first_row_per_key(claims.unionByName(rivals), ["email"], order)
+    action = """CASE
+        WHEN client_id IS NULL THEN IF(update_id IS NOT NULL AND taken IS NULL, 'create', NULL)
+        WHEN update_id IS NULL THEN 'withdraw'
+        WHEN lead_id <> holder AND taken THEN 'correct' END"""
+    judged = extend(winners.join(holders, "email", "left").join(namesakes, "email", "left"), action=action)
+    counts = {action: f"count_if(action = '{action}')" for action in ("withdraw", "correct")}
+    judged, counts = stage.keep_with(judged, **counts)
+    created, withdrawn, corrected = (judged.where(f"action = '{it}'") for it in ("create", "withdraw", "correct"))
+    last_id = draft.notes["last_ids"].get(CLIENTS.name, 0)
+    created = number_rows(created.drop(CLIENTS.id), ["counts_from", "update_id"], CLIENTS.id, last_id)
+
+    def write_clients() -> None:
+        if counts["withdraw"]:
+            # A client whom a later load has linked to a deal stays, as an ordinary one.
+            delete_unused(draft, stage, CLIENTS, withdrawn)
+        if counts["correct"]:
+            draft.upsert(CLIENTS.name, CLIENTS.conform(corrected, today), [CLIENTS.id])
+        append_records(draft, CLIENTS, created, today)
 
+    together(
+        stage.spark,
+        write_clients,
+        lambda: draft.upsert(CONVERSIONS, claims, ["lead_id"]),
+        lambda: draft.upsert(CAUSED_CLIENTS, union_padded(created, corrected, withdrawn.select("email")), ["email"]),
+    )
 
-def write_outcome(draft: Draft, outcome: LogOutcome, tables: ByName, today: date) -> None:
-    """Write just the changed deals and leads, with the commissions and clients that they cause."""
 
-    def book() -> None:
-        last_id = draft.notes["last_ids"].get(COMMISSIONS.name, 0)
-        booked = number_rows(outcome.commissions, ["transaction_id"], COMMISSIONS.id, last_id)
-        append_records(draft, COMMISSIONS, booked, today)
+def write_updates(
+    draft: Draft, stage: Stage, log: DataFrame, today: date, live: bool = False, written_for: Snapshot | None = None
+) -> int:
+    """Write all that the unseen updates of ``log`` change and cause, and return how many of them were applied.
 
-    def change(table: Table, rows: DataFrame) -> None:
-        draft.upsert(table.name, rows.select(*table.columns).sortWithinPartitions(table.id), [table.id])
+    They apply by change time, or with ``live`` by arrival. Only the rows that they reach are fetched and written.
+    """
+    if "last_ids" not in draft.notes:
+        raise ValueError(f"Nothing has been loaded or imported into {draft.store.root}.")
+    draft.declare(UNKNOWN_UPDATES, log.schema)
+    log, seen = stage.keep_with(unseen_updates(log, draft), rows="count(*)")
+    if not seen["rows"] and journal.LAST_CHANGES in draft:
+        return 0
+
+    def fetch(table: Table) -> DataFrame:
+        ids = log.select(table.id)
+        if written_for:
+            last_id = written_for.notes["last_ids"].get(table.name)
+            ids = ids.where("false" if last_id is None else f"{table.id} <= {last_id}")
+        return stage.keep(draft.rows_for(table.name, ids))
+
+    updates = entity_updates(log, "deal", "lead")
+    deals, leads, summaries = together(
+        stage.spark, lambda: fetch(TRANSACTIONS), lambda: fetch(LEADS), lambda: journal.last_changes(draft, updates)
+    )
+    stored = stored_entities({"deals": deals, "leads": leads}, "deal", "lead")
+    touched = stage.keep(journal.touched_entities(updates, stored, summaries))
+    reached = lookup(updates, touched.select(*ENTITY_KEY), ENTITY_KEY, "left_semi")
+    steps = journal.replay_live(reached, touched) if live else journal.replay_with_history(draft, reached, touched)
+    steps = stage.keep(steps)
+    settled = stage.keep(journal.settle(touched, steps, live))
 
-    together(
-        draft.store.spark,
+    def change(table: Table, rows: DataFrame, entity: str, **columns: str) -> None:
+        changes = project(settled.where(f"entity = '{entity}'"), **{table.id: "entity_id"}, **columns)
+        draft.upsert(table.name, update_rows(rows, changes, table.id, "inner"), [table.id])
+
+    def book() -> None:
+        booked = extend(_restate_commissions(draft, stage, settled, deals, today), is_due="true")
+        summed_up = extend(settled.join(booked, ENTITY_KEY, "left"), booked="IF(restated, is_due IS TRUE, booked)")
+        draft.upsert(journal.LAST_CHANGES, summed_up, ENTITY_KEY)
+
+    applied, *_ = together(
+        stage.spark,
+        steps.where("is_new").select("update_id").distinct().count,
         book,
-        lambda: change(TRANSACTIONS, outcome.update_deals(tables["deals"], "inner")),
-        lambda: change(LEADS, outcome.update_leads(tables["leads"], "inner")),
-        lambda: append_records(draft, CLIENTS, outcome.clients, today),
-        lambda: draft.append(UNKNOWN_UPDATES, outcome.unknown_updates),
+        lambda: _restate_clients(draft, stage, settled, leads, today),
+        lambda: change(TRANSACTIONS, deals, "deal", status="status", transaction_amount="amount"),
+        lambda: change(LEADS, leads, "lead", lead_status="status"),
+        lambda: journal.write_history(draft, touched, steps),
+        lambda: draft.append(UNKNOWN_UPDATES, unknown_updates(log, stored)),
+        lambda: mark_seen(log, draft),
     )
+    return applied
 
 
 def update_store(
     store: Store, log: DataFrame, today: date = BUSINESS_DATE, written_for: Snapshot | None = None
 ) -> Snapshot:
-    """Do to a store, in one commit, what ``apply_status_updates`` does to exports.
+    """Do to a store, in one commit, what ``apply_status_updates`` does to exports, whatever logs came before.
 
     Updates that the store has seen are skipped, so submitting a log again changes nothing. If the log was
     ``written_for`` an earlier version, its ids do not reach the deals and leads that the store has numbered since.
     """
     draft = store.draft()
     with staging(store.spark) as stage:
-        log = unseen_updates(log, draft, UPDATE_JOB, stage)
-        tables = tables_to_update(draft, log)
-        for table in (TRANSACTIONS, LEADS) if written_for else ():
-            name, last_id = EXPORT_NAMES[table.name], written_for.notes["last_ids"].get(table.name)
-            tables[name] = tables[name].where("false" if last_id is None else f"{table.id} <= {last_id}")
-        history = checkpoint(replay_by_change_time(log, tables, "deal", "lead"))
-        write_outcome(draft, outcome_of(log, history, tables, last_client_id(draft)), tables, today)
-    return draft.commit()
+        log, read = stage.keep_with(log, rows="count(*)")
+        applied = write_updates(draft, stage, log, today, written_for=written_for)
+    return draft.commit({"job": UPDATE_JOB} | summary(read["rows"], applied))
+
+
+def changed_entities(version: Snapshot) -> DataFrame:
+    """Every deal and lead that a change has reached, as it stands, with its commission or the client that it caused."""
+    deals = version["transactions"].join(version["commissions"], "transaction_id", "left")
+    caused = version[CAUSED_CLIENTS].drop("email").join(version["clients"], "client_id")
+    leads = version["leads"].join(project(caused, "lead_id", client_email="email"), "lead_id", "left")
+    standing = union_padded(
+        project(
+            deals, "'deal' AS entity", "transaction_id AS entity_id", "status",
+            amount="transaction_amount", commission_total="total_amount",
+        ),
+        project(leads, "'lead' AS entity", "lead_id AS entity_id", "client_email", status="lead_status"),
+    )
+    return version[journal.LAST_CHANGES].select(*ENTITY_KEY, "updates").join(standing, ENTITY_KEY)
