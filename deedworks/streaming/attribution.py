@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import literal, project
 from deedworks.operators.intervals import join_days_to_ranges
-from deedworks.operators.keyed import rows_for, union_padded
+from deedworks.operators.keyed import union_padded
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.scratch import checkpoint
-from deedworks.sources.store import Draft, Store
-from deedworks.streaming.io import staged, write_to_store
+from deedworks.sources.layout import Layout
+from deedworks.sources.store import Store
+from deedworks.streaming.io import Batch, write_to_store
 
 _CAMPAIGN = ("property_id", "campaign_id", "campaign_type", "first_day", "last_day")
 _LEAD = ("property_id", "lead_id", "lead_source", "day")
@@ -38,20 +38,20 @@ def match_inquiries(
 
     An open-ended campaign runs until ``today``. Either side may arrive first, by any margin, so no
     watermark could ever clear the state of a stream-to-stream join. Both streams are kept in the table
-    ``campaigns_and_leads`` instead, sorted by listing, and each batch meets only the history of its own listings.
+    ``campaigns_and_leads`` instead, bucketed by listing, and each batch meets only the history of its own listings.
     """
     arrivals = union_padded(
         project(campaigns, *_CAMPAIGN[:3], first_day="start_date", last_day=f"coalesce(end_date, {literal(today)})"),
-        project(leads, *_LEAD[:3], day="CAST(created_at AS DATE)").where("property_id IS NOT NULL AND day IS NOT NULL"),
+        project(leads, *_LEAD[:3], day="CAST(created_at AS DATE)"),
     )
 
-    def match(new: DataFrame, draft: Draft) -> None:
-        if "campaigns_and_leads" in draft:
-            old = checkpoint(rows_for(draft["campaigns_and_leads"], new, ["property_id"]))
-            found = _matches(new, old.unionByName(new), today).unionByName(_matches(old, new, today))
-        else:
-            found = _matches(new, new, today)
-        appended = {"campaign_inquiries": found, "campaigns_and_leads": new.sortWithinPartitions("property_id")}
-        for_each(store.spark, lambda name: draft.append(name, appended[name]), appended)
+    def match(batch: Batch) -> dict:
+        draft, new = batch.draft, batch.rows.where("property_id IS NOT NULL AND coalesce(day, first_day) IS NOT NULL")
+        draft.declare("campaigns_and_leads", new.schema, Layout("property_id"))
+        old = batch.stage.keep(draft.rows_for("campaigns_and_leads", new.select("property_id")))
+        found = _matches(new, old.unionByName(new), today).unionByName(_matches(old, new, today))
+        appended = {"campaign_inquiries": found, "campaigns_and_leads": new}
+        written = for_each(store.spark, lambda name: draft.append(name, appended[name]), appended)
+        return batch.summary(written["campaigns_and_leads"]["rows"])
 
-    return write_to_store(arrivals, store, "campaign_inquiries", staged(match), every)
+    return write_to_store(arrivals, store, "campaign_inquiries", match, every)

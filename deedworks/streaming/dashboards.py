@@ -1,7 +1,7 @@
 """Running totals for live dashboards.
 
 None of these drops late rows: a late row corrects the day or month that it belongs to. That needs no
-watermark, because their state grows with the calendar and not with the number of rows.
+watermark, because the totals grow with the calendar and not with the number of rows.
 """
 
 from pyspark.sql import DataFrame
@@ -10,11 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.functions.expressions import named, project
 from deedworks.functions.rounding import money_sum
-from deedworks.operators.keyed import narrowed
-from deedworks.sources.scratch import keep
 from deedworks.sources.store import Draft, Store
 from deedworks.sources.tables import Tables
-from deedworks.streaming.io import follow_log, write_to_store
+from deedworks.streaming.io import Batch, Lookup, tallied, write_to_store
+from deedworks.streaming.transitions import first_deliveries
 
 
 def _add_to(draft: Draft, table: str, rows: DataFrame, key: list[str], **sums: str) -> None:
@@ -32,13 +31,14 @@ def count_daily_updates(log: DataFrame, store: Store, every: str | None = None)
         "new_status": "new_status",
     }
 
-    def add(batch: DataFrame, draft: Draft) -> None:
+    def add(batch: Batch) -> dict:
         late = "IF(received_at > changed_at + INTERVAL 24 HOURS, 1L, 0L)"
-        rows = project(batch, **groups, updates="1L", late_updates=late)
+        rows = project(batch.rows, **groups, updates="1L", late_updates=late)
         sums = {column: f"sum({column})" for column in ("updates", "late_updates")}
-        _add_to(draft, "daily_status_counts", rows, list(groups), **sums)
+        _add_to(batch.draft, "daily_status_counts", rows, list(groups), **sums)
+        return batch.summary(rows.count())
 
-    return follow_log(log, store, "daily_status_counts", add, every)
+    return write_to_store(tallied(first_deliveries(log), log), store, "daily_status_counts", add, every)
 
 
 def count_weekly_inquiries(leads: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
@@ -55,26 +55,28 @@ def count_weekly_inquiries(leads: DataFrame, store: Store, every: str | None = N
         .selectExpr("CAST(window.start AS DATE) AS window_start", "* EXCEPT (window)")
     )
 
-    def save(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert("inquiries_by_channel", changed, ["window_start", "lead_source"])
+    def save(batch: Batch) -> dict:
+        batch.draft.upsert("inquiries_by_channel", batch.rows, ["window_start", "lead_source"])
+        return batch.summary(batch.rows_usable)
 
-    return write_to_store(counts, store, "inquiries_by_channel", save, every, "update")
+    stream = tallied(counts, leads, usable="created_at IS NOT NULL")
+    return write_to_store(stream, store, "inquiries_by_channel", save, every, "update")
 
 
 def total_rent_by_office(payments: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep ``rent_by_office``: rent entered and collected per office and month, for payments of stored leases.
 
-    Each lease's office is worked out once, when the stream starts, and a batch reads only the part of that table
-    with its own leases. Payments are summed per lease before the lookup, so the join never sees a busy key twice.
+    Each lease's office is worked out once and kept bucketed by lease. Payments are summed per lease before the
+    lookup, so the join never sees a busy key twice.
     """
     listings = project(tables["listings"], "property_id", office_id="listing_office_id")
     offices = tables["leases"].join(listings, "property_id", "left").select("lease_id", "office_id")
-    offices = keep(offices.orderBy("lease_id"))
+    offices = Lookup.of("lease_offices", offices, tables, "leases", "listings")
     sums = {"payments": "sum(payments)"} | {column: money_sum(column) for column in ("rental_income", "collected")}
 
-    def add(batch: DataFrame, draft: Draft) -> None:
+    def add(batch: Batch) -> dict:
         rents = project(
-            batch.where("payment_type = 'rent'"),
+            batch.rows.where("payment_type = 'rent'"),
             "lease_id",
             month="trunc(payment_date, 'month')",
             payments="1L",
@@ -82,7 +84,9 @@ def total_rent_by_office(payments: DataFrame, tables: Tables, store: Store, ever
             collected="IF(status = 'completed', amount, NULL)",
         )
         per_lease = rents.groupBy("lease_id", "month").agg(*named(**sums))
-        located = per_lease.join(narrowed(offices, "lease_id", rents.select("lease_id")), "lease_id")
-        _add_to(draft, "rent_by_office", located.drop("lease_id"), ["office_id", "month"], **sums)
+        located = per_lease.join(offices.rows_for(batch.draft, rents.select("lease_id")), "lease_id").drop("lease_id")
+        located, seen = batch.stage.keep_with(located, payments="coalesce(sum(payments), 0)")
+        _add_to(batch.draft, "rent_by_office", located, ["office_id", "month"], **sums)
+        return batch.summary(seen["payments"])
 
     return write_to_store(payments, store, "rent_by_office", add, every)

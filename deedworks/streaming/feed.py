@@ -6,29 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from deedworks.changes.closings import closing_rows, last_closings
-from deedworks.concurrency import spread
 from deedworks.functions.expressions import extend
-from deedworks.operators.keyed import rows_for, update_rows
-from deedworks.plans.load import Roles, write_batch
+from deedworks.operators.keyed import update_rows
+from deedworks.plans.load import Roles, ledger_entry, write_batch
+from deedworks.plans.summaries import summary
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.scratch import checkpoint
-from deedworks.sources.store import Draft, Store
+from deedworks.sources.deal_files import read_deal_files
+from deedworks.sources.layout import Layout
+from deedworks.sources.store import Store
 from deedworks.sources.tables import Tables
-from deedworks.streaming.io import write_to_store
+from deedworks.streaming.io import Batch, write_to_store
 
 
 def load_arriving_files(
-    feed: DataFrame, store: Store, load_date: date = BUSINESS_DATE, every: str | None = None, roles: Roles = "first"
+    files: DataFrame, store: Store, load_date: date = BUSINESS_DATE, every: str | None = None, roles: Roles = "first"
 ) -> StreamingQuery:
     """Merge each batch of ``stream_deal_files`` into the sixteen tables, the quarantine and the ledger.
 
     If files arrive in ``row_seq`` order, the store ends up as after one batch load, apart from its ids.
     """
 
-    def load(batch: DataFrame, draft: Draft) -> dict:
-        return write_batch(draft, spread(batch), load_date, "stream", roles=roles)
+    def load(batch: Batch) -> dict:
+        feed = read_deal_files(store.spark, [file.path for file in batch.rows.collect()], keep_malformed=True)
+        changes = write_batch(batch.draft, batch.stage, feed, load_date, roles=roles)
+        return ledger_entry(batch.draft, changes, "stream", load_date) | summary(changes.rows_read, changes.rows_loaded)
 
-    return write_to_store(feed, store, "feed_load", load, every)
+    return write_to_store(files, store, "feed_load", load, every)
 
 
 def close_listings(
@@ -40,13 +43,16 @@ def close_listings(
     deal id wins, so the order of arrival does not matter.
     """
 
-    def close(batch: DataFrame, draft: Draft) -> None:
+    def close(batch: Batch) -> dict:
+        draft, arrived = batch.draft, closing_rows(batch.rows)
         if "listings" not in draft:
-            draft.overwrite("listings", extend(tables["listings"], closings="0L", closed_by="CAST(NULL AS BIGINT)"))
-        arrived = closing_rows(batch)
-        affected = checkpoint(rows_for(draft["listings"], arrived, ["property_id"]))
+            unclosed = extend(tables["listings"], closings="0L", closed_by="CAST(NULL AS BIGINT)")
+            draft.overwrite("listings", unclosed, Layout("property_id"))
+        counted = {"closings": "coalesce(sum(closings), 0)"}
+        affected, before = batch.stage.keep_with(draft.rows_for("listings", arrived.select("property_id")), **counted)
         earlier = affected.where("closings > 0").selectExpr(*arrived.columns)
-        closings = last_closings(earlier.unionByName(arrived), today)
-        draft.upsert("listings", update_rows(affected, closings, "property_id", "inner"), ["property_id"])
+        closed = update_rows(affected, last_closings(earlier.unionByName(arrived), today), "property_id", "inner")
+        after = draft.upsert("listings", closed, ["property_id"], **counted)
+        return batch.summary(after["closings"] - before["closings"])
 
     return write_to_store(deals, store, "close_listings", close, every)

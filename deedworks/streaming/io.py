@@ -1,16 +1,20 @@
-"""Stream sources with declared schemas, and an exactly-once sink into a store."""
+"""Stream sources with declared schemas, an exactly-once sink into a store, and lookups in tables outside it."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from deedworks.changes.repeats import unseen_updates
-from deedworks.session import overridden
-from deedworks.sources.scratch import staging
+from deedworks.functions.expressions import project
+from deedworks.operators.keyed import union_padded
+from deedworks.plans.summaries import summary
+from deedworks.session import STATE_SETTINGS, overridden
+from deedworks.sources.layout import Layout
+from deedworks.sources.scratch import Stage, staging
 from deedworks.sources.store import Draft, Store
-from deedworks.sources.tables import DECLARED
+from deedworks.sources.tables import DECLARED, Tables
 
 FILES_PER_BATCH = 1000
 
@@ -18,8 +22,27 @@ FILES_PER_BATCH = 1000
 STATE_PARTITIONS_SETTING = "spark.deedworks.statePartitions"
 
 _STARTING = Lock()
+_TALLY = "_tally"
 
-BatchWriter = Callable[[DataFrame, Draft], dict | None]
+
+@dataclass(frozen=True)
+class Batch:
+    """One batch of a stream on its way into a ``draft``.
+
+    :ivar rows: a staged copy, which is cheap to read many times and has a known size.
+    :ivar rows_read: how many rows the source delivered.
+    :ivar rows_usable: how many of those met the condition of ``tallied``; without one, all.
+    """
+
+    rows: DataFrame
+    draft: Draft
+    stage: Stage
+    rows_read: int
+    rows_usable: int
+
+    def summary(self, rows_applied: int) -> dict:
+        """The commit's entry, if so many of the rows read had an effect."""
+        return summary(self.rows_read, rows_applied)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -27,6 +50,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: i
     return spark.readStream.schema(DECLARED[name].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def tallied(stateful: DataFrame, source: DataFrame, usable: str = "true") -> DataFrame:
+    """Prepare the output of stateful operators for ``write_to_store``, which then also learns what ``source`` gave."""
+    return union_padded(stateful, project(source, **{_TALLY: f"({usable}) IS TRUE"}))
+
+
 def _state_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for a stream with state in Spark, which should not follow those of the batch jobs.
 
@@ -34,51 +62,64 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     there is one per core. No stream here emits rows on a timeout, so batches without input are pointless.
     """
     partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism))
-    return {"spark.sql.shuffle.partitions": partitions, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    own = {"spark.sql.shuffle.partitions": partitions, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    return STATE_SETTINGS | own
 
 
 def write_to_store(
-    stream: DataFrame, store: Store, job: str, write: BatchWriter, every: str | None, output_mode: str = "append"
+    stream: DataFrame, store: Store, job: str, write: Callable[[Batch], dict], every: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Start a query that has ``write`` put each batch into a draft, and commits it with the entry it returns.
+    """Start a query that has ``write`` put each batch into a draft, and commits it with the summary it returns.
 
     The commit records the batch number, so a batch that Spark replays after a restart is not written twice.
     """
+    stateful = _TALLY in stream.columns
 
-    def commit_once(batch: DataFrame, batch_id: int) -> None:
+    def commit_once(rows: DataFrame, batch_id: int) -> None:
         draft = store.draft()
         done = draft.notes.setdefault("stream_batches", {})
         if batch_id < done.get(job, 0):
             raise RuntimeError(f"The saved progress of {job} is behind the tables in {store.root}; restore it.")
         if batch_id == done.get(job):
             # Stateful operators upstream save their state only if the batch is consumed.
-            batch.write.format("noop").mode("append").save()
+            rows.write.format("noop").mode("append").save()
             return
         done[job] = batch_id
-        draft.commit(write(batch, draft))
+        with staging(store.spark) as stage:
+            tally = _TALLY if stateful else "true"
+            rows, seen = stage.keep_with(rows, read=f"count({tally})", usable=f"count_if({tally})")
+            rows = rows.where(f"{_TALLY} IS NULL").drop(_TALLY) if stateful else rows
+            entry = write(Batch(rows, draft, stage, seen["read"], seen["usable"]))
+        draft.commit(entry | {"job": job, "batch": batch_id})
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/_progress/{job}")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_progress/{job}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    # A query copies the session's settings when it starts. Only those that update their output hold state.
-    with _STARTING, overridden(store.spark, _state_settings(store.spark) if output_mode == "update" else {}):
+    # A query copies the session's settings when it starts.
+    with _STARTING, overridden(store.spark, _state_settings(store.spark) if stateful else {}):
         return writer.foreachBatch(commit_once).start()
 
 
-def staged(write: BatchWriter) -> BatchWriter:
-    """Hand ``write`` a stored copy of each batch, which is cheap to read many times and has a known size."""
-
-    def write_copy(batch: DataFrame, draft: Draft) -> dict | None:
-        with staging(draft.store.spark) as stage:
-            return write(stage.keep(batch), draft)
-
-    return write_copy
-
+@dataclass(frozen=True)
+class Lookup:
+    """Rows from outside tables in which every batch looks up keys of their first column.
 
-def follow_log(log: DataFrame, store: Store, job: str, write: BatchWriter, every: str | None) -> StreamingQuery:
-    """``write_to_store`` for the change log: ``write`` gets each update once, however late it is delivered again."""
-
-    def write_unseen(batch: DataFrame, draft: Draft) -> dict | None:
-        with staging(store.spark) as stage:
-            return write(unseen_updates(batch, draft, job, stage), draft)
+    They are copied into the stream's store, bucketed by that column, and again only if the stream is started with
+    tables that have changed.
+    """
 
-    return write_to_store(log, store, job, write_unseen, every)
+    name: str
+    rows: DataFrame
+    edition: str
+
+    @classmethod
+    def of(cls, name: str, rows: DataFrame, tables: Tables, *sources: str) -> "Lookup":
+        """A lookup in ``rows``, which come from the tables named ``sources``."""
+        return cls(name, rows, ", ".join(map(tables.edition, sources)))
+
+    def rows_for(self, draft: Draft, keys: DataFrame) -> DataFrame:
+        """The rows whose key is in the only column of ``keys``."""
+        copied, key = draft.notes.setdefault("copied", {}), self.rows.columns[0]
+        if copied.get(self.name) != self.edition:
+            draft.overwrite(self.name, self.rows, Layout(key))
+            copied[self.name] = self.edition
+        return draft.rows_for(self.name, keys.toDF(key))

@@ -1,125 +1,131 @@
 """Following the live change log.
 
-Updates apply as they arrive. One that describes an older change than the last applied is stale and is
-skipped. Each entity's state lives in a table of the store and is committed together with the output.
-Unlike per-key state in a task, this lets a very busy entity spread over many tasks.
+Updates apply as they arrive, each once. One that describes an older change than the last applied is stale and is
+skipped. Files must arrive in the order of ``received_at``.
 """
 
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from deedworks.changes.effects import clients_for, commissions_for, first_turns
-from deedworks.changes.history import ENTITY_KEY, entity_updates, replay_by_arrival, stored_entities, tables_for, turns
-from deedworks.changes.jobs import outcome_of
+from deedworks.changes.effects import client_offers, commissions_for, first_turns, new_clients
+from deedworks.changes.history import ENTITY_KEY, replay_by_arrival, turns
 from deedworks.concurrency import together
 from deedworks.functions.expressions import extend, named, project
-from deedworks.operators.keyed import only_keys_of, rows_for, union_padded
-from deedworks.plans.update import UPDATE_JOB, last_client_id, tables_to_update, write_outcome
+from deedworks.operators.keyed import union_padded
+from deedworks.plans.update import UPDATE_JOB, write_updates
+from deedworks.schema import PRICE
 from deedworks.settings import BUSINESS_DATE
-from deedworks.sources.scratch import checkpoint
-from deedworks.sources.store import Draft, Store
+from deedworks.sources.layout import Layout
+from deedworks.sources.store import Snapshot, Store
 from deedworks.sources.tables import Tables
-from deedworks.streaming.io import follow_log
-
-
-@dataclass(frozen=True)
-class _StateTable:
-    """One row per entity: the ``latest`` values of its applied updates, and ``counters`` of updates by condition."""
-
-    name: str
-    latest: tuple[str, ...]
-    counters: dict[str, str]
-
-    def read(self, draft: Draft, updates: DataFrame) -> DataFrame | None:
-        """The state so far of the entities that ``updates`` name; ``None`` in the first batch."""
-        return checkpoint(rows_for(draft[self.name], updates, ENTITY_KEY)) if self.name in draft else None
-
-    def replay(self, updates: DataFrame, before: DataFrame | None, stored: DataFrame | None = None) -> DataFrame:
-        """Apply updates to the state ``before``. An entity without one starts from its ``stored`` row, if given."""
-        # A stored row has no change time, so a state row of the same entity supersedes it.
-        starts = [] if stored is None else [only_keys_of(stored, updates, ENTITY_KEY)]
-        if before is not None:
-            starts.append(before.selectExpr(*ENTITY_KEY, *self.latest))
-        return replay_by_arrival(updates, union_padded(*starts) if starts else None, "amount" in self.latest)
-
-    def write(self, draft: Draft, before: DataFrame | None, history: DataFrame) -> None:
-        """Save the state in which ``history`` leaves its entities."""
-        counted = {name: f"IF({condition}, 1L, 0L)" for name, condition in self.counters.items()}
-        rows = project(extend(history, status="new_status"), *ENTITY_KEY, *self.latest, "step", **counted)
-        if before is not None:
-            rows = rows.unionByName(extend(before, step="-1L"))
-        state = rows.groupBy(*ENTITY_KEY).agg(
-            *named(
-                **{column: f"max_by({column}, struct(changed_at, step))" for column in self.latest},
-                **{counter: f"sum({counter})" for counter in self.counters},
-            )
-        )
-        draft.upsert(self.name, state.sortWithinPartitions("entity_id"), ENTITY_KEY)
+from deedworks.streaming.io import Batch, Lookup, write_to_store
+from deedworks.streaming.transitions import split_batch, updates_with_states
 
+# What is counted per entity, by the condition on a replayed update.
+_TALLIES = {
+    "applied": "NOT stale",
+    "stale": "stale",
+    "transitions": "NOT stale AND NOT is_first AND NOT (old_status <=> new_status)",
+}
+_MILESTONES = "deal_milestones"
 
-_TALLY = {"applied": "NOT stale", "stale": "stale"}
-_CURRENT_STATUS = _StateTable(
-    "current_status",
-    ("status", "changed_at"),
-    _TALLY | {"transitions": "NOT stale AND NOT is_first AND NOT (old_status <=> new_status)"},
-)
-_COMPLETIONS = {"completions": f"NOT stale AND entity = 'deal' AND {turns('completed')}"}
-_DEAL_STATUS = _StateTable("deal_status", ("status", "amount", "changed_at"), _TALLY | _COMPLETIONS)
-_LAST_CHANGES = _StateTable("last_changes", ("changed_at",), _TALLY | _COMPLETIONS)
-_LEAD_STATUS = _StateTable("lead_status", ("status", "changed_at"), _TALLY)
+
+def _applied(history: DataFrame) -> int:
+    return history.where("NOT stale").select("update_id").distinct().count()
 
 
 def track_status(log: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep ``current_status``: each deal's and lead's live status, with counts of applied and stale updates."""
+    """Keep ``current_status``, each deal's and lead's live status, and add each batch's counts to ``status_tallies``.
+
+    Neither table is ever read for it, so a batch costs the same however many came before.
+    """
+
+    def track(batch: Batch) -> dict:
+        history = batch.stage.keep(replay_by_arrival(*split_batch(batch), with_amount=False))
+        last = named(status="max_by(new_status, step)", changed_at="max(changed_at)")
+        latest = history.where("NOT stale").groupBy(*ENTITY_KEY).agg(*last)
+        counts = named(**{name: f"count_if({condition})" for name, condition in _TALLIES.items()})
+        applied, *_ = together(
+            store.spark,
+            lambda: _applied(history),
+            lambda: batch.draft.upsert("current_status", latest, ENTITY_KEY),
+            lambda: batch.draft.append("status_tallies", history.groupBy(*ENTITY_KEY).agg(*counts)),
+        )
+        return batch.summary(applied)
+
+    return write_to_store(updates_with_states(log, "deal", "lead"), store, "current_status", track, every)
 
-    def track(batch: DataFrame, draft: Draft) -> None:
-        updates = entity_updates(batch, "deal", "lead")
-        before = _CURRENT_STATUS.read(draft, updates)
-        _CURRENT_STATUS.write(draft, before, _CURRENT_STATUS.replay(updates, before))
 
-    return follow_log(log, store, "current_status", track, every)
+def tracked_status(version: Snapshot) -> DataFrame:
+    """Each entity's live status, with how many of its updates were applied, were stale, and changed the status."""
+    sums = version["status_tallies"].groupBy(*ENTITY_KEY).agg(*named(**{name: f"sum({name})" for name in _TALLIES}))
+    return version["current_status"].join(sums, ENTITY_KEY)
 
 
 def book_commissions(log: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append to ``booked_commissions`` when a deal without a commission first turns completed."""
-
-    def book(batch: DataFrame, draft: Draft) -> None:
-        updates, reached = entity_updates(batch, "deal"), tables_for(batch, tables, "deals", "employees")
-        before = _DEAL_STATUS.read(draft, updates)
-        history = checkpoint(_DEAL_STATUS.replay(updates, before, stored_entities(reached, "deal")))
-        completions = first_turns(history.where("NOT stale"), "deal", "completed", "amount")
-        if before is not None:
-            completions = completions.join(before.where("completions > 0"), "entity_id", "left_anti")
-        together(
+    """Append to ``booked_commissions`` when a deal without a commission first turns completed.
+
+    ``deal_milestones`` notes the batches in which a deal was priced or completed; it is read only for completions.
+    """
+    terms = ("transaction_id", "status", "transaction_amount", "listing_agent_id", "selling_agent_id")
+    unbooked = Lookup.of("unbooked_deals", tables["deals"].where("commission IS NULL").select(*terms), tables, "deals")
+    rates = Lookup.of("agent_rates", tables["employees"].select("employee_id", "commission_rate"), tables, "employees")
+    milestone = f"entity_id bigint, version bigint, amount {PRICE}, completed boolean"
+
+    def book(batch: Batch) -> dict:
+        (updates, states), draft, keep = split_batch(batch), batch.draft, batch.stage.keep
+        deals = keep(extend(unbooked.rows_for(draft, updates.select("entity_id")), entity_id="transaction_id"))
+        starts = union_padded(states, project(deals, "'deal' AS entity", "entity_id", "status"))
+        history = keep(replay_by_arrival(updates, starts, with_amount=True).where("NOT stale"))
+        completions = keep(first_turns(history, "deal", "completed", "amount").join(deals, "entity_id"))
+
+        draft.declare(_MILESTONES, milestone, Layout("entity_id"))
+        earlier = draft.rows_for(_MILESTONES, completions.select("entity_id")).groupBy("entity_id")
+        earlier = earlier.agg(*named(was="max_by(amount, IF(amount IS NULL, NULL, version))", again="max(completed)"))
+        firsts = completions.join(earlier, "entity_id", "left").where("again IS NOT TRUE")
+        firsts = project(firsts, "entity_id", "update_id", amount="coalesce(amount, was, transaction_amount)")
+        agents = rates.rows_for(draft, completions.selectExpr("explode(array(listing_agent_id, selling_agent_id))"))
+        reached = history.groupBy("entity_id").agg(
+            *named(
+                version=f"{draft.version}L",
+                amount="max_by(amount, step)",
+                completed=f"count_if({turns('completed')}) > 0",
+            )
+        )
+        applied, *_ = together(
             store.spark,
-            lambda: _DEAL_STATUS.write(draft, before, history),
-            lambda: draft.append("booked_commissions", commissions_for(completions, reached)),
+            history.count,
+            lambda: draft.append("booked_commissions", commissions_for(firsts, deals, agents)),
+            lambda: draft.append(_MILESTONES, reached.where("completed OR amount IS NOT NULL")),
         )
+        return batch.summary(applied)
 
-    return follow_log(log, store, "commissions", book, every)
+    return write_to_store(updates_with_states(log, "deal"), store, "commissions", book, every)
 
 
 def convert_leads(log: DataFrame, tables: Tables, store: Store, every: str | None = None) -> StreamingQuery:
     """Append to ``converted_clients`` when a lead turns converted and no client has its email yet."""
+    details = ("lead_id", "lead_status", "first_name", "last_name", "email", "phone", "assigned_agent_id")
+    known_leads = Lookup.of("known_leads", tables["leads"].select(*details), tables, "leads")
+    emails = tables["client_accounts"].select("email").distinct()
+    client_emails = Lookup.of("client_emails", emails, tables, "client_accounts")
 
-    def convert(batch: DataFrame, draft: Draft) -> None:
-        updates, reached = entity_updates(batch, "lead"), tables_for(batch, tables, "leads")
-        before = _LEAD_STATUS.read(draft, updates)
-        history = checkpoint(_LEAD_STATUS.replay(updates, before, stored_entities(reached, "lead")))
-        conversions = first_turns(history.where("NOT stale"), "lead", "converted", "received_at")
-        leads, clients = reached["leads"], tables["client_accounts"].select("email")
-        if "converted_clients" in draft:
-            clients = clients.unionByName(draft["converted_clients"].select("email"))
-        together(
-            store.spark,
-            lambda: _LEAD_STATUS.write(draft, before, history),
-            lambda: draft.append("converted_clients", clients_for(conversions, "received_at", leads, clients)),
-        )
+    def convert(batch: Batch) -> dict:
+        (updates, states), draft, keep = split_batch(batch), batch.draft, batch.stage.keep
+        leads = keep(known_leads.rows_for(draft, updates.select("entity_id")))
+        starts = union_padded(states, project(leads, entity="'lead'", entity_id="lead_id", status="lead_status"))
+        history = keep(replay_by_arrival(updates, starts, with_amount=False).where("NOT stale"))
+        offers = keep(client_offers(first_turns(history, "lead", "converted", "received_at"), "received_at", leads))
+
+        draft.declare("converted_clients", offers.schema, Layout("email"))
+        made = draft.rows_for("converted_clients", offers.select("email")).select("email")
+        taken = client_emails.rows_for(draft, offers.select("email")).union(made)
+        draft.append("converted_clients", new_clients(offers, "received_at", taken))
+        return batch.summary(history.count())
 
-    return follow_log(log, store, "lead_conversions", convert, every)
+    return write_to_store(updates_with_states(log, "lead"), store, "lead_conversions", convert, every)
 
 
 def apply_updates(
@@ -127,23 +133,11 @@ def apply_updates(
 ) -> StreamingQuery:
     """Carry live changes into the deals and leads of a loaded or imported store, where all reports see them.
 
-    The commissions and clients that a batch causes are part of the same commit.
+    The commissions and clients that a batch causes are part of the same commit. Its memory lies in bucketed tables of
+    the store and not in Spark's state, because ``update_store`` must share it: each knows what the other has applied.
     """
 
-    def apply(batch: DataFrame, draft: Draft) -> None:
-        updates, tables = entity_updates(batch, "deal", "lead"), tables_to_update(draft, batch)
-        before = _LAST_CHANGES.read(draft, updates)
-        # Status and amount come from the tables themselves, since a load may have changed them between two batches.
-        starts, completed = only_keys_of(stored_entities(tables, "deal", "lead"), updates, ENTITY_KEY), None
-        if before is not None:
-            starts = starts.join(before.select(*ENTITY_KEY, "changed_at"), ENTITY_KEY, "left")
-            completed = before.where("completions > 0")
-        history = checkpoint(replay_by_arrival(updates, starts, with_amount=True))
-        outcome = outcome_of(batch, history.where("NOT stale"), tables, last_client_id(draft), "received_at", completed)
-        together(
-            store.spark,
-            lambda: _LAST_CHANGES.write(draft, before, history),
-            lambda: write_outcome(draft, outcome, tables, today),
-        )
+    def apply(batch: Batch) -> dict:
+        return batch.summary(write_updates(batch.draft, batch.stage, batch.rows, today, live=True))
 
-    return follow_log(log, store, UPDATE_JOB, apply, every)
+    return write_to_store(log, store, UPDATE_JOB, apply, every)

@@ -7,15 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from deedworks.functions.expressions import project
 from deedworks.plain_sql import expand, plain_sql
 from deedworks.plans.imports import import_exports
+from deedworks.plans.summaries import batch_summaries
 from deedworks.plans.update import update_store
 from deedworks.reports.staff import agent_positions
+from deedworks.schema import STATUS_UPDATES
+from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.store import Store
 from deedworks.sources.tables import ExportFolder
 from deedworks.streaming import attribution, dashboards, feed, status
 from deedworks.streaming.io import stream_table
 from tests.support import assert_matches_sql, rows_of, side_by_side, table_frame, write_tables
+from tests.tasks import task_log
 
 BY_ARRIVAL = {"status_updates": ["received_at", "update_id"]}
 
@@ -38,8 +43,8 @@ def replay(spark, job, orders, data_dir, folder):
 
 
 @pytest.fixture(scope="module")
-def streamed(cluster, awkward_dir, tmp_path_factory):
-    """The table that each stream keeps, after all of the awkward rows. Where order must not matter, it is odd."""
+def stores(cluster, awkward_dir, tmp_path_factory):
+    """The store that each stream keeps, after all of the awkward rows. Where order must not matter, it is odd."""
     tables = ExportFolder(cluster, awkward_dir)
     runs = {
         "listings": (partial(feed.close_listings, tables=tables), {"deals": ["offer_amount"]}),
@@ -52,8 +57,41 @@ def streamed(cluster, awkward_dir, tmp_path_factory):
         "campaign_inquiries": (attribution.match_inquiries, {"campaigns": ["budget"], "leads": ["first_name"]}),
     }
     folders = {table: tmp_path_factory.mktemp(table) for table in runs}
-    outcomes = side_by_side(lambda table: replay(cluster, *runs[table], awkward_dir, folders[table]), runs)
-    return lambda table: outcomes[table].result()[table]
+    return side_by_side(lambda table: replay(cluster, *runs[table], awkward_dir, folders[table]), runs)
+
+
+@pytest.fixture(scope="module")
+def streamed(stores):
+    def read(table):
+        version = stores[table].result()
+        return status.tracked_status(version) if table == "current_status" else version[table]
+
+    return read
+
+
+@pytest.mark.parametrize(
+    ("table", "read", "applied"),
+    [
+        ("listings", "deals", "(SELECT unnest(range(closings)) FROM ${listing_closings})"),
+        ("current_status", "status_updates", "(SELECT DISTINCT update_id FROM ${entity_log} WHERE NOT stale)"),
+        ("booked_commissions", "status_updates", "${entity_log} WHERE entity = 'deal' AND NOT stale"),
+        ("converted_clients", "status_updates", "${entity_log} WHERE entity = 'lead' AND NOT stale"),
+        ("daily_status_counts", "status_updates", "(SELECT DISTINCT update_id FROM status_updates)"),
+        ("inquiries_by_channel", "leads", "leads WHERE created_at IS NOT NULL"),
+        ("rent_by_office", "lease_payments", "lease_payments JOIN leases USING (lease_id) WHERE payment_type = 'rent'"),
+        (
+            "campaign_inquiries",
+            "(SELECT 1 FROM campaigns UNION ALL SELECT 1 FROM leads)",
+            "(SELECT 1 FROM campaigns UNION ALL SELECT 1 FROM leads WHERE property_id + year(created_at) IS NOT NULL)",
+        ),
+    ],
+)
+def test_every_batch_leaves_its_summary_exactly_once(stores, awkward_dir, table, read, applied):
+    summaries = batch_summaries(stores[table].result().store)
+    assert rows_of(summaries, "batch", "rows_read - rows_skipped - rows_applied") == [(0, 0), (1, 0), (2, 0)]
+    statement = f"SELECT (SELECT count(*) FROM {read}) AS rows_read, (SELECT count(*) FROM {applied}) AS rows_applied"
+    totals = summaries.selectExpr("sum(rows_read) AS rows_read", "sum(rows_applied) AS rows_applied")
+    assert_matches_sql(totals, expand(statement), awkward_dir)
 
 
 @pytest.mark.parametrize(
@@ -105,7 +143,35 @@ def test_repeats_stale_updates_and_second_completions_across_batches(spark, tmp_
     job = partial(status.book_commissions, tables=ExportFolder(spark, data_dir))
     store = replay(spark, job, BY_ARRIVAL, data_dir, tmp_path)
     assert rows_of(store["booked_commissions"], "transaction_id", "update_id", "total_amount") == [(2, 9, 12)]
-    assert rows_of(store["deal_status"], "entity_id", "applied", "stale") == [(1, 3, 0), (2, 5, 1)]
+    assert rows_of(batch_summaries(store.store), "batch", "rows_applied", "rows_skipped") == [
+        (0, 3, 0), (1, 1, 2), (2, 4, 0),
+    ]
+
+
+def test_a_batch_touches_only_its_own_state_and_a_busy_entity_is_not_gathered(cluster, tmp_path):
+    inbox, store = str(tmp_path / "inbox"), Store(cluster, str(tmp_path / "store"))
+
+    def deliver(first: int, end: int, lead: str) -> None:
+        moment = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2025-03-09 01:00:00')"
+        values = {"lead_id": lead, "new_status": "string(id % 2)", "changed_at": moment, "received_at": moment}
+        updates = project(cluster.range(first, end), update_id="id", **values)
+        STATUS_UPDATES.conform(updates, BUSINESS_DATE).write.parquet(inbox, mode="append")
+
+    def track() -> list[tuple[int, int]]:
+        query = status.track_status(stream_table(cluster, inbox, "status_updates"), store)
+        query.awaitTermination()
+        return sorted((state.numRowsTotal, state.numRowsUpdated) for state in query.lastProgress.stateOperators)
+
+    deliver(0, 30_000, "IF(id % 100 = 0, id, -1)")
+    with task_log(cluster, tmp_path / "busy") as tasks:
+        assert track() == [(301, 301), (30_000, 30_000)]
+    assert max(task.rows_fetched for task in tasks) < 15_000
+    deliver(30_000, 30_002, "-1")
+    with task_log(cluster, tmp_path / "quiet") as tasks:
+        assert track() == [(301, 1), (30_002, 2)]
+    assert sum(task.rows_scanned for task in tasks) < 100
+    busiest = status.tracked_status(store.snapshot()).where("entity_id = -1")
+    assert rows_of(busiest, "status", "applied", "stale", "transitions") == [("1", 29_702, 0, 29_402)]
 
 
 def test_an_update_counts_once_however_late_it_returns(spark, tmp_path):
@@ -117,7 +183,7 @@ def test_an_update_counts_once_however_late_it_returns(spark, tmp_path):
         if delivery == 3:
             store.compact()
     assert rows_of(store.snapshot()["daily_status_counts"], "updates") == [(6,)]
-    assert not list(tmp_path.glob("store/_progress/*/state"))
+    assert rows_of(batch_summaries(store), "batch", "rows_skipped") == list(enumerate([1, 0, 0, 1, 0, 6]))
 
 
 def test_live_changes_reach_the_reports_together_with_their_effects(spark, awkward_dir, tmp_path):
