@@ -1,5 +1,5 @@
 """Preparing text for training language models: filtering, deduplication, scans, sharding and packing.
 
-Every operator takes a DataFrame of documents with a bigint ``doc_id`` and a string ``text``. ``queries`` applies
-each of them to a data folder. Nothing outside this subpackage depends on it.
+Most operators take a DataFrame of documents with a bigint ``doc_id`` and a string ``text``; one takes web pages and
+one embeddings. ``queries`` applies them to a data folder. Nothing outside this subpackage depends on it.
 """

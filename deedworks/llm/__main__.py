@@ -18,7 +18,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         if query.__module__ == queries.__name__:
             command = commands.add_parser(name, help=getdoc(query).splitlines()[0].replace("``", "").replace("%", "%%"))
             command.set_defaults(query=query)
-            command.add_argument("data", help="the folder with documents.parquet")
+            command.add_argument("data", help="the folder with documents.parquet, or the table that the query names")
             command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
     options = parser.parse_args(arguments)
     result = options.query(SparkSession.getActiveSession() or build_session(), options.data)

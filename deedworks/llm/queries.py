@@ -1,19 +1,24 @@
-"""Each text operator applied, with its production settings, to the whole ``documents`` table of a data folder.
+"""Each text operator applied, with its production settings, to a whole table of a data folder.
 
 Most results are compact reports in which long values appear as digests, so that two runs can be compared cheaply.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deedworks.concurrency import spread
 from deedworks.functions.expressions import extend, one_of, project
+from deedworks.llm.clustering import KMeans, cluster_vectors
 from deedworks.llm.corpus import read_documents, read_table, read_tokenizer
 from deedworks.llm.decontamination import find_contamination
 from deedworks.llm.language import fit_language_model, identify_languages
 from deedworks.llm.license_scan import find_licenses
 from deedworks.llm.license_templates import KEY_PHRASES, TEMPLATES
+from deedworks.llm.main_text import extract_main_text
 from deedworks.llm.near_duplicates import find_near_duplicates
 from deedworks.llm.packing import cut_documents, groups_for, pack_pieces
 from deedworks.llm.passages import remove_repeats
+from deedworks.llm.periodic_runs import find_runs
 from deedworks.llm.quality import fit_quality_model, score_quality
 from deedworks.llm.secret_rules import GENERIC_RULES
 from deedworks.llm.secret_scan import Ledger, find_secrets
@@ -115,3 +120,27 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     pieces = cut_documents(docs, read_tokenizer(spark, tokenizer))
     summed = project(pieces, "doc_id", "start", "length", ids_crc32="crc32(ids)", doc_tokens="doc_tokens")
     return pack_pieces(summed, groups_for(docs))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str, plan: KMeans = KMeans(dimensions=64)) -> DataFrame:
+    """Each of the ``embeddings`` with its cluster of eight, its squared distance, and the sums of those distances."""
+    found = cluster_vectors(read_table(spark, data_dir, "embeddings"), plan)
+    # The window and the broadcast span one row per cluster. A sum beyond 64 bits is null here.
+    clusters = project(
+        found.centroids,
+        "cluster",
+        cluster_inertia="try_cast(inertia AS BIGINT)",
+        inertia="try_cast(sum(inertia) OVER () AS BIGINT)",
+        centroid_sha256="sha2(array_join(CAST(centroid AS ARRAY<STRING>), ','), 256)",
+    )
+    return found.assignments.join(F.broadcast(clusters), "cluster").selectExpr("vec_id", "* EXCEPT (vec_id)")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each of the ``pages``, without its markup and all that surrounds it."""
+    return extract_main_text(spread(read_table(spark, data_dir, "pages")))
+
+
+def looping_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's runs of words that repeat four times or more, and its text with every run cut to one period."""
+    return find_runs(read_documents(spark, data_dir))
