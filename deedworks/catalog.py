@@ -2,11 +2,10 @@
 
 from deedworks.changes import closings, jobs
 from deedworks.feed import clients, deals, employees, offices, parsing, properties, side_records, validation
-from deedworks.integrity import checks, conflicts, duplicates, enforcement, repairs
+from deedworks.integrity import checks, conflicts, duplicates, enforcement, reconcile, repairs
 from deedworks.models import lead_conversion, sale_price, tenant_risk
 from deedworks.plans import cycle, load, merge, preview, publish
-from deedworks.plans.normalise import SOUGHT_COLUMNS
-from deedworks.reports import amenities, market, pricing, rentals, staff
+from deedworks.reports import amenities, market, matching, pricing, rentals, staff
 from deedworks.reports.clients import lead_segment_conversion
 from deedworks.reports.offices import approx_office_reach
 from deedworks.streaming import attribution, dashboards, feed, status
@@ -68,6 +67,7 @@ JOB_GROUPS = {
         repairs.delete_withdrawn_listings,
         repairs.remove_repeated_records,
         enforcement.enforce_store_constraints,
+        reconcile.reconcile_store_with_feed,
     ),
     "Apply changes": (
         closings.close_listings_on_deals,
@@ -82,6 +82,7 @@ JOB_GROUPS = {
         pricing.comparable_sales_pricing,
         pricing.approx_price_quantiles,
         market.neighborhood_activity,
+        matching.match_leads_to_listings,
         amenities.amenity_sale_premium,
         rentals.lease_arrears,
         lead_segment_conversion,
@@ -113,9 +114,3 @@ STREAMS = {
         (attribution.match_inquiries, "campaigns", "leads"),
     )
 }
-
-# The column by which small batches look into a table, where that is not its first one.
-LOOKUP_COLUMNS = {
-    **SOUGHT_COLUMNS,
-    **dict.fromkeys(("current_status", "deal_status", "lead_status", "last_changes"), "entity_id"),
-}

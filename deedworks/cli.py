@@ -9,11 +9,14 @@ from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deedworks.catalog import JOB_GROUPS, JOBS, LOOKUP_COLUMNS, STREAMS
-from deedworks.concurrency import spread
+from deedworks.catalog import JOB_GROUPS, JOBS, STREAMS
 from deedworks.integrity.cascade import delete_from_store
+from deedworks.integrity.reconcile import reconcile
 from deedworks.plans.imports import import_exports
 from deedworks.plans.load import Roles, load_deliveries, load_feed, table_counts
+from deedworks.plans.maintain import CHANGE_RECORD, apply_delivery
+from deedworks.plans.raw_export import load_raw_export
+from deedworks.plans.summaries import batch_summaries
 from deedworks.plans.update import update_store
 from deedworks.schema import DEAL_FEED, REPORTING_DATES, STATUS_UPDATES
 from deedworks.session import build_session
@@ -21,6 +24,7 @@ from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.deal_files import read_deal_files, read_unnumbered_files, stream_deal_files
 from deedworks.sources.store import Store
 from deedworks.sources.tables import open_tables
+from deedworks.streaming.inboxes import ENDED, mark_inbox, merge_sources
 from deedworks.streaming.io import FILES_PER_BATCH, stream_table
 
 _DATE_PARAMETERS = ("as_of", "load_date", "today")
@@ -54,7 +58,7 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     else:
         feed = read_deal_files(spark, options.source, keep_malformed=True)
     store = Store(spark, options.store)
-    return table_counts(load_feed(store, spread(feed), options.date, options.source, options.strict, options.roles))
+    return table_counts(load_feed(store, feed, options.date, options.source, options.strict, options.roles))
 
 
 def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -62,10 +66,38 @@ def _catch_up(spark: SparkSession, options: Namespace) -> DataFrame:
     return ledger.drop("table_rows").orderBy("version", ascending=False)
 
 
+def _load_export(spark: SparkSession, options: Namespace) -> DataFrame:
+    return load_raw_export(spark, options.file, options.store, options.date)
+
+
+def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
+    feed = read_deal_files(spark, options.source, keep_malformed=True)
+    delivered = apply_delivery(Store(spark, options.store), feed, options.number, options.date, options.roles)
+    return delivered[CHANGE_RECORD].where(f"delivery = {options.number}")
+
+
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    inboxes = dict(source.split("=", 1) for source in options.sources)
+    merge_sources(inboxes, Store(spark, options.store), options.date, options.every, options.roles).awaitTermination()
+
+
+def _mark(spark: SparkSession, options: Namespace) -> None:
+    mark_inbox(spark, options.inbox, options.through)
+
+
+def _reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    feed = read_deal_files(spark, options.source, keep_malformed=True)
+    return reconcile(Store(spark, options.store).snapshot(), feed)
+
+
+def _batches(spark: SparkSession, options: Namespace) -> DataFrame:
+    return batch_summaries(Store(spark, options.store)).orderBy("version", ascending=False)
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     job, sources = STREAMS[options.stream]
     streams = [
-        stream_deal_files(spark, f"{options.inbox}/{name}", FILES_PER_BATCH, options.crlf)
+        stream_deal_files(spark, f"{options.inbox}/{name}", FILES_PER_BATCH)
         if name == DEAL_FEED.name
         else stream_table(spark, f"{options.inbox}/{name}", name)
         for name in sources
@@ -75,9 +107,10 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
     job(*streams, **arguments).awaitTermination()
 
 
-def _update(spark: SparkSession, options: Namespace) -> None:
+def _update(spark: SparkSession, options: Namespace) -> DataFrame:
     log = spark.read.schema(STATUS_UPDATES.ddl).parquet(options.log)
-    update_store(Store(spark, options.store), log, options.date)
+    updated = update_store(Store(spark, options.store), log, options.date)
+    return batch_summaries(updated.store).where(f"version = {updated.version}")
 
 
 def _import(spark: SparkSession, options: Namespace) -> None:
@@ -96,8 +129,8 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     store = Store(spark, options.store)
-    store.compact(REPORTING_DATES | LOOKUP_COLUMNS | (REPORTING_DATES if options.sort_for == "reports" else {}))
-    print(*store.unused_folders(), sep="\n")
+    store.compact(REPORTING_DATES)
+    print(*store.unused_paths(), sep="\n")
 
 
 def _parser() -> ArgumentParser:
@@ -123,8 +156,16 @@ def _parser() -> ArgumentParser:
     load.add_argument("--strict", action="store_true", help="enforce every declared constraint")
     load.add_argument("--unnumbered", action="store_true", help="the files have no row_seq and file_date")
     catch_up = command("catch-up", _catch_up, "load the delivery subfolders that the ledger lacks", "source", "store")
-    for loading in (load, catch_up):
+    deliver = command("deliver", _deliver, "insert, update and withdraw, and list the changes", "source", "store")
+    deliver.add_argument("number", type=int, help="the delivery's number, higher than the last one's")
+    merge = command("merge", _merge, "load the deal files of several inboxes in the order of row_seq", "store")
+    merge.add_argument("sources", nargs="+", metavar="NAME=INBOX")
+    mark = command("mark", _mark, "tell `merge` that a source has ended, or has no more rows up to a point", "inbox")
+    mark.add_argument("--through", type=int, default=ENDED, metavar="ROW_SEQ")
+    for loading in (load, catch_up, deliver, merge):
         loading.add_argument("--roles", choices=get_args(Roles), default="first", help="which roles clients are given")
+    command("load-export", _load_export, "load one legacy CSV file and tell each record's fate", "file", "store")
+    command("reconcile", _reconcile, "list where a store differs from its deal files' last word", "source", "store")
     command("import", _import, "fill an empty store from an export folder", "data", "store")
     command("update", _update, "apply the unseen updates of a change log in Parquet to a store", "log", "store")
     delete = command("delete", _delete, "delete what nothing refers to, with its features, media and roles", "store")
@@ -135,11 +176,11 @@ def _parser() -> ArgumentParser:
     watch.add_argument("inbox")
     watch.add_argument("store")
     watch.add_argument("--data", help="the export folder, or store as of now, in which the stream looks things up")
-    watch.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '1 minute'")
-    watch.add_argument("--crlf", action="store_true", help="the records of the deal files end in CRLF")
+    for running in (watch, merge):
+        running.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '1 minute'")
+    command("batches", _batches, "show the rows read, skipped and applied by each batch and change log", "store")
     command("query", _query, "run Spark SQL on the tables of a store", "store", "sql")
-    compact = command("compact", _compact, "rewrite a store's tables and list the folders no longer needed", "store")
-    compact.add_argument("--sort-for", choices=("reports", "lookups"), default="reports", help="where the two differ")
+    command("compact", _compact, "rewrite a store's tables and list the paths no longer needed", "store")
     return parser
 
 
