@@ -5,12 +5,14 @@ those documents' columns, whatever they are. An empty input gives an empty outpu
 null texts, null ids and repeated rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deedworks.llm.corpus import read_table, read_tokenizer
 from deedworks.llm.decontamination import drop_contaminated
-from deedworks.llm.language import fit_language_model, keep_languages
+from deedworks.llm.language import HAS_LETTER, fit_language_model, keep_languages
 from deedworks.llm.near_duplicates import drop_near_duplicates
 from deedworks.llm.packing import pack_documents
 from deedworks.llm.secret_scan import Ledger, redact_secrets
@@ -18,10 +20,22 @@ from deedworks.llm.support.staging import steps
 from deedworks.sources.files import new_folder
 from deedworks.sources.scratch import keep
 
+# Name a lasting folder here, and later runs scan only the texts that no earlier one has seen for secrets.
+LEDGER_SETTING = "spark.deedworks.secretLedger"
+
+logger = logging.getLogger(__name__)
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts without letters, null included, and those that no learned language is more likely than not for."""
-    return keep_languages(docs, fit_language_model(docs))
+    """Drop the texts without letters, null included, and those that no learned language is more likely than not for.
+
+    If no usable row names its ``lang``, there is nothing to judge by: all texts with a letter stay, with a warning.
+    """
+    model = fit_language_model(docs)
+    if model.within:
+        return keep_languages(docs, model)
+    logger.warning("No document has both a lang and a text, so none is dropped for its language.")
+    return docs.where(HAS_LETTER)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +50,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace every secret by a marker, and bring ``n_chars`` up to date if there is such a column."""
-    redacted = redact_secrets(docs, Ledger(spark, new_folder(spark, "ledger")))
+    redacted = redact_secrets(docs, Ledger(spark, spark.conf.get(LEDGER_SETTING, None) or new_folder(spark, "ledger")))
     if "n_chars" not in docs.columns:
         return redacted
     return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

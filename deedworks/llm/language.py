@@ -14,13 +14,14 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import project
+from deedworks.functions.expressions import literal, project
 from deedworks.llm.support.arrays import random_words, slices_within
 from deedworks.llm.support.linear import SparseRows, minimise, root_frequencies, scores_of, sigmoid, weighted_sum
 from deedworks.llm.support.sampling import labelled_sample
 from deedworks.llm.support.tasks import CHUNK_BYTES, text_function
 
 UNDETERMINED = "und"
+HAS_LETTER = "text RLIKE " + literal(r"\p{L}")
 
 # Families of related languages, by ISO 639-1 code. Any other language is a family by itself.
 FAMILIES = {
@@ -149,14 +150,14 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the column ``lang`` from ``text``, on a sample of at most ``max_rows`` texts and ``max_bytes``.
 
-    The sample has equally many texts of each language; the defaults suit about ten languages. Rows without an id, a
-    language or a text are not used. Without any usable row, the model calls every text ``und``.
+    The languages share the sample equally; the defaults suit about ten. Each gets at least one whole text, even if that
+    exceeds ``max_bytes``. Rows without an id, a language or a letter are not used. Without any usable row, as for an
+    empty table, the model calls every text ``und``.
     """
-    sample = labelled_sample(docs, project(docs, "doc_id", label="lang"), max_rows, max_bytes)
+    sample = labelled_sample(docs, project(docs, "doc_id", label="lang"), max_rows, max_bytes, HAS_LETTER)
     by_language: dict[str, list[bytes]] = {}
     for text, language in zip(sample.texts, sample.labels, strict=True):
-        if _has_letter(text):
-            by_language.setdefault(language, []).extend(_pieces(text))
+        by_language.setdefault(language, []).extend(_pieces(text))
 
     family_of = {language: family for family, languages in families.items() for language in languages}
     by_family: dict[str, dict[str, list[SparseRows]]] = {}

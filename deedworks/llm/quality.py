@@ -136,8 +136,9 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from ``ratings``, with ``doc_id`` and a numeric ``grade``, on at most ``max_rows`` texts and ``max_bytes``.
 
-    The sample has equally many texts of each grade, weighted back to the grades' true shares. Ratings without an id, a
-    grade or a text are not used. A document with different grades counts once for each.
+    The grades share the sample equally, and are weighted back to their true shares. Each gets at least one whole text,
+    even if that exceeds ``max_bytes``. Ratings without an id, a grade or a text are not used. A document with different
+    grades counts once for each.
     """
     labels = project(ratings, "doc_id", label="CAST(grade AS DOUBLE)").where("abs(label) < double('infinity')")
     return fit_sample(labelled_sample(docs, labels, max_rows, max_bytes), penalty)

@@ -1,19 +1,17 @@
 """Bounded samples of labelled texts, to which classifiers are fitted."""
 
-from bisect import bisect_right
+from collections import Counter
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from deedworks.functions.expressions import extend, literal
+from deedworks.functions.expressions import extend, literal, named, one_of
 from deedworks.llm.support.staging import steps
 from deedworks.llm.support.tasks import utf8
 
 MAX_LABELS = 1000
-# A text that would use up more than this part of the byte budget is not sampled; none is ever cut short.
-_LARGEST_PART = 8
 
 
 @dataclass(frozen=True)
@@ -25,30 +23,59 @@ class Sample:
     totals: dict
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> Sample:
-    """At most ``max_rows`` distinct, non-empty texts of at most ``max_bytes`` together, equally many for each label.
+def _per_label(rows: DataFrame) -> dict:
+    counts = dict(rows.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+    if len(counts) > MAX_LABELS:
+        raise ValueError(f"There are more than {MAX_LABELS} different labels.")
+    return counts
+
+
+def _drawn(labelled: DataFrame, counts: dict, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` of the distinct rows, taken from the labels in turn, each with its ``rank`` in its label."""
+    count = f"map({', '.join(f'{literal(label)}, {count}L' for label, count in counts.items())})[label]"
+    # A uniform draw times the label's count estimates the rank. With a wide margin on that, few rows are left to sort.
+    near_top = labelled.where(f"shiftrightunsigned(xxhash64(doc_id), 11) / {2**53}D * {count} <= {2 * max_rows + 100}")
+    ranked = extend(near_top, rank="row_number() OVER (PARTITION BY label ORDER BY xxhash64(doc_id), doc_id)")
+    return ranked.orderBy("rank", "label").limit(max_rows)
+
 
-    ``labels`` has the columns ``doc_id`` and ``label``; rows with a null in either do not count. Rare labels leave
-    their room to the others. The choice follows a hash of the id, so it does not depend on the order of the rows.
+def _within_budget(texts: list[Row], max_bytes: int) -> list[Row]:
+    """Every label's first text, and then always one of the label that has had the fewest bytes, while they fit."""
+    share, used, queue = max_bytes / len({text.label for text in texts}), Counter(), []
+    # A text larger than its label's share waits behind the label's others, so that it cannot crowd them out.
+    for text in sorted(texts, key=lambda text: (max(text.size, share), text.rank)):
+        is_further = text.label in used
+        used[text.label] += text.size
+        queue.append((is_further, used[text.label], text))
+    queue.sort()
+    totals = accumulate(text.size for *_, text in queue)
+    return [text for (further, _, text), total in zip(queue, totals, strict=True) if total <= max_bytes or not further]
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int, usable: str = "text <> ''"
+) -> Sample:
+    """At most ``max_rows`` distinct whole texts of at most ``max_bytes`` together, shared equally among the labels.
+
+    ``labels`` has the columns ``doc_id`` and ``label``; rows with a null in either do not count, and only texts that
+    meet the condition ``usable`` are drawn. Rare labels leave their room to the others. Every label with a usable text
+    gets at least one, however long, and only those first texts can exceed ``max_bytes``. Of texts that share an id, the
+    lowest stands for it. The choice follows a hash of the id, so it does not depend on the order of the rows.
     """
-    labels = labels.where("doc_id IS NOT NULL AND label IS NOT NULL")
-    totals = dict(labels.groupBy("label").count().limit(MAX_LABELS + 1).collect())
-    if len(totals) > MAX_LABELS:
-        raise ValueError(f"There are more than {MAX_LABELS} different labels.")
-    if not totals:
-        return Sample([], [], totals)
-
-    total = f"map({', '.join(f'{literal(label)}, {count}L' for label, count in totals.items())})[label]"
-    # A uniform draw times the label's total estimates the row's rank within its label, without any sort.
-    ranked = extend(labels, rank=f"shiftrightunsigned(xxhash64(doc_id), 11) / {2**53}D * {total}")
-    chosen = ranked.where(f"rank <= {max_rows}").distinct().orderBy("rank", "doc_id", "label").limit(max_rows)
-    texts = docs.select("doc_id", "text", F.octet_length("text").alias("size")).join(F.broadcast(chosen), "doc_id")
-    usable = texts.where(f"size BETWEEN 1 AND {max_bytes // _LARGEST_PART}")
+    labels, docs = labels.where("doc_id IS NOT NULL AND label IS NOT NULL"), docs.select("doc_id", "text").where(usable)
+    totals = _per_label(labels)
     with steps(docs.sparkSession) as stage:
-        fetched = stage.keep(usable.groupBy("text", "label", "size").agg(F.min("rank").alias("rank")))
-        sizes = fetched.select("rank", "size").orderBy("rank", "size").limit(max_rows).collect()
-        fitting = bisect_right(list(accumulate(size for _, size in sizes)), max_bytes)
-        last_rank = sizes[fitting - 1].rank if fitting else -1
-        sample = fetched.where(F.col("rank") <= last_rank).orderBy("rank", "size", "label", "text").limit(fitting)
-        table = sample.toArrow()
+        labelled = stage.keep(labels.select("doc_id", "label").join(docs, "doc_id", "left_semi").distinct())
+        if not (counts := _per_label(labelled)):
+            return Sample([], [], totals)
+        if len(counts) > max_rows:
+            raise ValueError(f"A sample of {max_rows} rows cannot hold all {len(counts)} labels.")
+        fetched = docs.join(F.broadcast(_drawn(labelled, counts, max_rows)), "doc_id")
+        per_id = fetched.groupBy("label", "rank").agg(*named(text="min(text)"))
+        distinct = per_id.groupBy("label", "text").agg(*named(rank="min(rank)"))
+        texts = stage.keep(extend(distinct, size="octet_length(text)", lot="xxhash64(label, rank)"))
+        lots = [text.lot for text in _within_budget(texts.drop("text").collect(), max_bytes)]
+        table = texts.where(one_of("lot", lots)).toArrow()
+    places = {lot: place for place, lot in enumerate(table["lot"].to_pylist())}
+    table = table.take([places[lot] for lot in lots])
     return Sample(utf8(table["text"]), table["label"].to_pylist(), totals)

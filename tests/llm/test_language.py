@@ -1,10 +1,13 @@
 """Language identification on made-up languages, of which some are close relatives."""
 
 import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 
-from deedworks.llm.language import fit_language_model, identify_languages, keep_languages
+from deedworks.llm.language import OneVersusOne, fit_language_model, identify_languages, keep_languages
+from deedworks.llm.support.linear import root_frequencies
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
 from tests.support import frame, rows_of
 
@@ -75,3 +78,23 @@ def test_filtering_keeps_whole_rows(spark, model):
 @pytest.mark.parametrize(("rows", "expected"), [([], "und"), ([(1, "kalo", "n1")], "n1")])
 def test_a_model_of_one_language_or_none(spark, rows, expected):
     assert fit_language_model(labelled(spark, rows)).predict([b"any text"])["lang_pred"] == [expected]
+
+
+@pytest.mark.parametrize("short_texts", [0, 24])
+def test_a_language_that_occurs_only_in_very_long_texts_is_learned(spark, short_texts):
+    long = [(number, speech("n1", number, 60_000), "n1") for number in range(6)]
+    rows = [*long, *((-1 - number, speech("s1", number), "s1") for number in range(short_texts))]
+    guessed = fit_language_model(labelled(spark, rows)).predict([text.encode() for _, text, _ in rows])
+    assert list(guessed["lang_pred"]) == [language for *_, language in rows]
+    assert guessed["score"].min() > 0.5
+
+
+def test_duels_are_counted_as_by_hand_and_ties_go_to_the_surer_and_then_the_first_class():
+    rng, pairs = np.random.default_rng(0), list(combinations(range(4), 2))
+    # Row i has just feature i, so a machine's weight there is its margin for that row.
+    features = root_frequencies(np.arange(256), np.arange(256, dtype=np.uint64), 256, 8)
+    machines = rng.choice([-1, -0.5, 0, 0.5, 1], (len(pairs), 256))
+    winners, _ = OneVersusOne(list("abcd"), list(machines)).predict(features)
+    for winner, margins in zip(winners, machines.T, strict=True):
+        duels = [[m if own == a else -m for (a, b), m in zip(pairs, margins) if own in (a, b)] for own in range(4)]
+        assert winner == max(range(4), key=lambda own: (sum(m > 0 for m in duels[own]), min(duels[own])))

@@ -46,3 +46,20 @@ def test_the_whole_pipeline_packs_what_is_left(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert rows_of(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+
+
+def test_without_any_language_label_no_sound_document_is_lost(spark, caplog):
+    docs = documents(spark, [*CLEAN, *DROPPED["language_id"]]).selectExpr("*", "string(NULL) AS lang")
+    assert rows_of(corpus_pipeline.keep_known_languages(spark, docs, ""), "doc_id", "text") == in_any_order(CLEAN)
+    assert "none is dropped for its language" in caplog.text
+
+
+def test_a_named_ledger_outlasts_the_run(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.LEDGER_SETTING, str(tmp_path))
+    sizes = []
+    for _ in range(2):
+        redacted = corpus_pipeline.blank_out_secrets(session, documents(session, [LEAKING]), "")
+        assert rows_of(redacted, "doc_id", "text") == [REDACTED]
+        sizes.append(session.read.parquet(str(tmp_path), recursiveFileLookup=True).count())
+    assert sizes[0] == sizes[1] > 0

@@ -1,6 +1,8 @@
 """Ordinal regression on made-up texts whose share of filler words falls with their grade."""
 
+import math
 import random
+from itertools import accumulate
 
 import numpy as np
 import pytest
@@ -45,6 +47,24 @@ def test_the_gradient_is_that_of_the_likelihood():
     assert np.concatenate(loss(point)[1:]) == pytest.approx(numeric, abs=1e-5)
 
 
+def test_the_loss_is_the_textbook_likelihood_of_a_cumulative_link():
+    rng = np.random.default_rng(1)
+    scores, free, levels, counts_as = rng.normal(size=20), rng.normal(size=3), np.arange(20) % 4, rng.random(20)
+    cuts = [-math.inf, *accumulate([free[0], *(math.log(1 + math.exp(gap)) for gap in free[1:])]), math.inf]
+    expected = 0
+    for score, level, weight in zip(scores, levels, counts_as, strict=True):
+        up_to, below = (1 / (1 + math.exp(score - cut)) for cut in (cuts[level + 1], cuts[level]))
+        expected -= weight * math.log(up_to - below)
+    assert log_loss(scores, free, levels, counts_as)[0] == pytest.approx(expected)
+
+
+def test_a_grade_that_only_very_long_texts_have_is_learned(spark):
+    rows = [(number, essay(5, number, 30_000) if number < 2 else essay(1, number)) for number in range(20)]
+    rated = ratings(spark, [(number, 5 if number < 2 else 1) for number, _ in rows])
+    fitted = fit_quality_model(documents(spark, rows), rated, max_bytes=300_000)
+    assert rows_of(score_quality(documents(spark, rows), fitted, 5).where("keep"), "doc_id") == [(0,), (1,)]
+
+
 def test_unseen_texts_get_their_grade(spark, model):
     docs = documents(spark, ((number, essay(grade_of(number), number)) for number in range(1000, 1200)))
     scored = score_quality(docs, model, min_grade=3).collect()

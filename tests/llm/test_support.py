@@ -121,3 +121,17 @@ def test_a_sample_is_bounded_balanced_whole_and_repeatable(spark):
     smaller = labelled_sample(docs.repartition(3), labels, max_rows=100, max_bytes=2000)
     assert 1800 < sum(map(len, smaller.texts)) <= 2000
     assert smaller.texts == sample.texts[: len(smaller.texts)]
+
+
+def test_no_label_with_a_usable_text_is_left_out_of_a_sample(spark):
+    kinds = {"long": [prose(n, 300 + n) for n in range(3)], "blank": [*[""] * 900, "one"], "short": list("abcdefg")}
+    rows = list(enumerate((text, label) for label, texts in kinds.items() for text in texts))
+    docs = frame(spark, ((number, *row) for number, row in rows), "doc_id bigint, text string, label string")
+
+    def drawn(max_rows: int, max_bytes: int) -> Counter:
+        return Counter(labelled_sample(docs, docs, max_rows, max_bytes).labels)
+
+    assert drawn(9, 100) == drawn(3, 10**6) == {"long": 1, "blank": 1, "short": 1}
+    assert drawn(9, 5500) == {"long": 2, "blank": 1, "short": 5}
+    with pytest.raises(ValueError, match="cannot hold all 3 labels"):
+        drawn(2, 10**6)
