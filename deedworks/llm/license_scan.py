@@ -3,11 +3,13 @@
 The hash of every run of a few words in a text is joined with the places where that run stands in a template. Each
 match votes for a *diagonal*: its place in the text less its place in the template. An unchanged passage puts all its
 votes on one diagonal, and added or missing words move the later ones to a diagonal nearby. Neighbouring diagonals are
-merged into a span, which is kept if it reproduces enough of its template.
+merged into a band. Within it, the best chain of matches that keeps the order of both text and template makes a span,
+which is kept if it reproduces enough of its template. Stray votes nearby are simply left out of the chain.
 """
 
 import re
 from collections.abc import Sequence
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,8 @@ MAX_BROADCAST_WORDS = 500_000
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _WORDS = f"regexp_extract_all({_FOLDED}, {literal(_WORD)}, 0)"
+_PAIR = ("row_id", "template", "label", "length", "min_similarity")
+_BAND = f"PARTITION BY {', '.join(_PAIR)}, band"
 
 
 def _word_count(template: Template) -> int:
@@ -74,28 +78,43 @@ def _votes(docs: DataFrame, templates: Sequence[Template], gram_words: int) -> D
     return project(wanted, *of_text, *of_template, diagonal="position - known.position")
 
 
-def _spans(votes: DataFrame) -> DataFrame:
-    """One row per verified span."""
-    pair = ["row_id", "template", "label", "length", "min_similarity"]
-    covered = "array_distinct(flatten(collect_list(sequence(position, position + gram_size - 1))))"
-    diagonals = votes.groupBy(*pair, "diagonal").agg(*named(votes="count(*)", in_text=covered))
+def _segments(votes: DataFrame) -> DataFrame:
+    """The unbroken stretches of words that each diagonal matches, in the bands that have enough of them for a span."""
+    along = f"OVER (PARTITION BY {', '.join(_PAIR)}, diagonal ORDER BY position)"
+    marked = extend(votes, opens=f"IF(position - lag(position) {along} <= gram_size, 0, 1)")
+    segments = extend(marked, stretch=f"sum(opens) {along}").groupBy(*_PAIR, "diagonal", "stretch")
+    segments = segments.agg(*named(start="min(position)", stop="max(position + gram_size)", votes="count(*)"))
 
     # A passage that drifts by more words than this cannot reach the similarity any more.
     drift = "floor(length / min_similarity) - length"
-    along = f"OVER (PARTITION BY {', '.join(pair)} ORDER BY diagonal)"
-    marked = extend(diagonals, opens=f"IF(diagonal - lag(diagonal) {along} <= {drift}, 0, 1)")
-    bands = extend(marked, band=f"sum(opens) {along}", in_template="transform(in_text, word -> word - diagonal)")
-    merged = bands.groupBy(*pair, "band").agg(
-        *named(
-            votes="sum(votes)",
-            start="min(array_min(in_text))",
-            end="max(array_max(in_text)) + 1",
-            text_words="size(array_distinct(flatten(collect_list(in_text))))",
-            template_words="size(array_distinct(flatten(collect_list(in_template))))",
-        )
-    )
-    scored = extend(merged, similarity="least(text_words, template_words) / greatest(length, `end` - start)")
-    return scored.where("similarity >= min_similarity")
+    across = f"OVER (PARTITION BY {', '.join(_PAIR)} ORDER BY diagonal, start)"
+    marked = extend(segments, opens=f"IF(diagonal - lag(diagonal) {across} <= {drift}, 0, 1)")
+    bands = extend(extend(marked, band=f"sum(opens) {across}"), words=f"sum(stop - start) OVER ({_BAND})")
+    return bands.where("words / length >= min_similarity")
+
+
+def _spans(votes: DataFrame, reach: int) -> DataFrame:
+    """One row per verified span, none of which is longer than ``reach`` words. Of overlapping ones the best stays."""
+    ahead = f"OVER ({_BAND} ORDER BY start RANGE BETWEEN 1 FOLLOWING AND {reach} FOLLOWING)"
+    firsts = extend(_segments(votes), later=f"sort_array(collect_list(struct(start, stop, diagonal, votes)) {ahead})")
+    in_template = "flatten(transform(later, it -> sequence(it.start - it.diagonal, it.stop - it.diagonal - 1)))"
+    firsts = firsts.where(f"(stop - start + size(array_distinct({in_template}))) / length >= min_similarity")
+
+    # From each segment on, the best chain that ends in each later one. Overlaps in text or template count once.
+    gain = "next.stop - greatest(next.start, chain.stop, chain.stop - chain.diagonal + next.diagonal)"
+    longer = f"struct(chain.words + {gain} AS words, chain.votes + next.votes AS votes, next.stop, next.diagonal)"
+    best = f"array_max(transform(filter(chains, chain -> {gain} > 0), chain -> {longer}))"
+    alone = "array(struct(stop - start AS words, votes, stop, diagonal))"
+    chains = f"aggregate(later, {alone}, (chains, next) -> concat(chains, array_compact(array({best}))))"
+    scored = "struct(it.words / greatest(length, it.stop - start) AS similarity, -it.stop AS back, it.votes)"
+    # As a generator, the search is not copied into every filter on its result.
+    spans = extend(firsts, top=f"explode(array(array_max(transform({chains}, it -> {scored}))))")
+    spans = project(spans, *_PAIR, "band", "diagonal", "start", "top.similarity", "top.votes", end="-top.back")
+
+    own = "struct(similarity, -start AS earlier, diagonal, `end`)"
+    around = f"OVER ({_BAND} ORDER BY start RANGE BETWEEN {reach} PRECEDING AND {reach} FOLLOWING)"
+    verified = extend(spans.where("similarity >= min_similarity"), rivals=f"collect_list({own}) {around}")
+    return verified.where(f"NOT exists(rivals, it -> it > {own} AND -it.earlier < `end` AND start < it.end)")
 
 
 def find_licenses(
@@ -106,10 +125,12 @@ def find_licenses(
     A span has a ``start`` and an exclusive ``end`` in words from 0, the ``template``'s number and ``label``, its
     ``votes`` and its ``similarity``: the matched words over those of the template or the span, whichever is longer.
     Words lie between ASCII punctuation and white space, and A to Z are lower-cased. Texts are scanned whole; null has
-    no words. Every row is judged by itself, so ids may be null or repeat. Other columns are ignored.
+    no words. Every row is judged by itself, so ids may be null or repeat. Other columns are ignored, and no rows give
+    no rows.
     """
     votes = keep(_votes(docs, templates, gram_words))
-    spans = _spans(votes.where("template IS NOT NULL").repartition("row_id"))
+    reach = max(ceil(_word_count(template) / template.min_similarity) for template in templates)
+    spans = _spans(votes.where("template IS NOT NULL").repartition("row_id"), reach)
     in_order = "sort_array(collect_list(struct(start, `end`, template, label, votes, similarity)))"
     found = spans.groupBy("row_id").agg(*named(licenses=in_order))
     everyone = votes.select("row_id", "doc_id", "n_words").distinct().join(found, "row_id", "left")

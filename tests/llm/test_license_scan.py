@@ -1,6 +1,7 @@
 """Licence wording is found word for word, and reworded within its template's tolerance."""
 
 import random
+from itertools import accumulate, product
 
 import pytest
 
@@ -60,6 +61,52 @@ def test_neighbouring_diagonals_merge_and_poor_spans_are_refused(spark):
     assert [[(s.start, s.end, s.similarity) for s in spans] for _, spans in found] == [spans for _, spans in cases]
 
 
+def best_alignment(text: list[str], template: list[str]) -> float:
+    """The highest similarity of any span, from its longest ordered match of words that lie in a common run of three."""
+    grams = product(range(len(text) - 2), range(len(template) - 2))
+    matches = {(i + step, j + step) for i, j in grams if text[i : i + 3] == template[j : j + 3] for step in range(3)}
+    best = 0
+    for start in {i for i, _ in matches}:
+        row = [0] * (len(template) + 1)
+        for i in range(start, len(text)):
+            diagonal = (max(row[j + 1], row[j] + ((i, j) in matches)) for j in range(len(template)))
+            row = list(accumulate(diagonal, max, initial=0))
+            best = max(best, row[-1] / max(len(template), i + 1 - start))
+    return best
+
+
+def echoes(words: list[str], rng: random.Random) -> list[str]:
+    """Bits of a template in any order, with a few other words between them."""
+    starts = rng.choices(range(len(words)), k=rng.randrange(6))
+    return [word for start in starts for word in [*words[start : start + rng.randint(3, 7)], *"xy"[: rng.randrange(3)]]]
+
+
+def test_no_surrounding_text_lowers_a_verbatim_template(spark):
+    rng, cases = random.Random(1), []
+    for template in GRANTS * 40:
+        words = bare_words(template.text)
+        cases.append((template, " ".join([*echoes(words, rng), *words, *echoes(words, rng)])))
+    docs = documents(spark, enumerate(text for _, text in cases))
+    for (template, _), (_, spans) in zip(cases, rows_of(find_licenses(docs), "doc_id", "licenses"), strict=True):
+        assert (TEMPLATES.index(template), 1) in [(span.template, span.similarity) for span in spans]
+
+
+def test_reworded_templates_score_as_their_best_alignment_does(compiling):
+    rng, texts = random.Random(2), []
+    words = [*prose("head", 14).split(), *"of the work".split(), *prose("tail", 16).split(), *"of the work".split()]
+    for _ in range(150):
+        text = list(words)
+        for place in rng.sample(range(len(words)), rng.randrange(6)):
+            text[place : place + rng.randrange(3)] = echoes(words, rng)[: rng.randrange(5)]
+        texts.append([*echoes(words, rng), *text, *echoes(words, rng)])
+    docs = documents(compiling(), enumerate(map(" ".join, texts)))
+    found = find_licenses(docs, [Template("own", " ".join(words), 0.7)])
+    scores = [best_alignment(text, words) for text in texts]
+    assert 0 < sum(score < 0.7 for score in scores) < 75
+    expected = [(number, score if score >= 0.7 else None) for number, score in enumerate(scores)]
+    assert rows_of(found, "doc_id", "array_max(licenses.similarity)") == expected
+
+
 def test_a_template_without_words_is_refused(spark):
     with pytest.raises(ValueError, match="words in each"):
         find_licenses(documents(spark, []), [Template("blank", "...")])
