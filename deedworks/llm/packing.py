@@ -108,7 +108,9 @@ def groups_for(docs: DataFrame) -> int:
 def pack_pieces(pieces: DataFrame, groups: int, capacity: int = CAPACITY) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0. Equal pieces each get a place.
 
-    Only ``length`` is needed. All other columns pass through the one shuffle, so drop those you can do without.
+    Only ``length`` is needed. All other columns pass through the one shuffle, so drop those you can do without;
+    any called ``sequence_id`` or ``offset`` are replaced. Pieces of equal length are placed in the order of a hash of
+    their columns. No pieces give no rows.
     """
     prepare_workers(pieces.sparkSession)
     pieces = pieces.drop("sequence_id", "offset")

@@ -3,6 +3,8 @@
 import pytest
 
 from deedworks.llm.fingerprints import compare_texts, fingerprint, likeness, match_fingerprints
+from deedworks.llm.support.arrays import random_words
+from deedworks.llm.support.words import shingle_sets
 from tests.llm.texts import (
     ODD_TEXTS,
     classes_by_brute_force,
@@ -48,3 +50,14 @@ def test_matches_equal_those_from_all_pairs(spark):
 def test_no_documents(spark):
     assert rows_of(match_fingerprints(documents(spark, []))) == []
     assert rows_of(documents(spark, []).select(fingerprint(spark, "text"))) == []
+
+
+def test_a_fingerprint_holds_the_least_shingle_under_each_permutation(spark):
+    texts = [prose(1, 60), "Two words", "", None]
+    numbers = [int(word) % 2**32 for word in random_words(256, 1)]
+    found = documents(spark, enumerate(texts)).select("doc_id", fingerprint(spark, "text"))
+    for (_, value), text in zip(rows_of(found), texts, strict=True):
+        hashes = [int(shingle_sets([" ".join(shingle).encode()], 5)[0][0]) for shingle in shingles(spaced_words(text))]
+        permutations = zip(numbers[:128], numbers[128:], strict=True)
+        minima = (min((((a | 1) * x + b) % 2**32 for x in hashes), default=2**32 - 1) for a, b in permutations)
+        assert value == b"".join(least.to_bytes(4, "little") for least in minima)

@@ -1,8 +1,10 @@
 """The laws of rendezvous hashing, and gapless slots."""
 
 from collections import Counter
+from math import log
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from deedworks.llm.sharding import assign_shards, plan_moves, shard_of, write_shards
 from tests.llm.texts import CLASHING, ODD_TEXTS, documents
@@ -16,6 +18,18 @@ def records(spark):
     return spark.range(RECORDS).toDF("doc_id")
 
 
+def test_each_key_goes_to_the_shard_with_the_lowest_bid(spark):
+    weights = {3: 1, 10: 2.5, 11: 6.5}
+
+    def bid(key: int, shard: int) -> float:
+        # Spark hashes its first argument with the seed 42, and each further one with the hash so far.
+        hashed = xxh64_intdigest(shard.to_bytes(4, "little"), xxh64_intdigest(str(key).encode(), 42))
+        return -log((hashed + 0.5) / 2**64) / weights[shard]
+
+    found = spark.range(-500, 500).select("id", shard_of("id", weights))
+    assert rows_of(found) == [(key, min(weights, key=lambda shard: bid(key, shard))) for key in range(-500, 500)]
+
+
 def test_shards_fill_in_proportion_to_their_weights(records):
     sizes = dict(records.groupBy(shard_of("doc_id", {3: 1, 10: 2.5, 11: 6.5})).count().collect())
     assert sizes == pytest.approx({3: 0.1 * RECORDS, 10: 0.25 * RECORDS, 11: 0.65 * RECORDS}, rel=0.05)
