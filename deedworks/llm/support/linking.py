@@ -3,12 +3,12 @@
 1. Documents with the same shingle set are linked to the first of them, which alone is indexed.
 2. All buckets of the index that have the same first document form that document's *circle*. Two documents that
    share a bucket share a circle, and the hundred buckets that a few near copies share become one circle.
-3. A circle is cut into *blocks* of bounded size. One task compares the signatures in a block, confirms close ones
+3. Crowded circles are drawn anew by their members' rarest shingles, of which any two near copies must share one. That
+   dissolves the crowds that merely share a template or a long passage, and loses no link.
+4. A circle is cut into *blocks* of bounded size. One task compares the signatures in a block, confirms close ones
    on their full sets, and reports just enough links to span what it found.
-4. In circles of several blocks, a count of shingles rules out the documents that have too much of their own to match
-   anything. That empties the crowds that merely share a long passage.
-5. The remaining blocks meet in pairs, except where both lie wholly in the circle's largest class. A huge group of
-   near copies therefore costs work in proportion to its size times the number of its outsiders.
+5. A circle's blocks meet in pairs, except where both lie wholly in its largest class. A huge group of near copies
+   therefore costs work in proportion to its size times the number of its outsiders.
 """
 
 from abc import ABC, abstractmethod
@@ -33,6 +33,8 @@ from deedworks.sources.scratch import Stage, keep
 BLOCK_BYTES = 2**22
 # What a document weighs in a block besides its text. It bounds the documents, and so the comparisons, of a task.
 _DOCUMENT_BYTES = 1024
+# In a circle of more documents than this, counting their shingles is cheaper than comparing them all.
+CROWD = 32
 
 
 @dataclass(frozen=True)
@@ -88,8 +90,10 @@ def _similar(members: np.ndarray, others: list[np.ndarray], min_percent: int) ->
 def _link_task(index: SimilarityIndex, task: pa.Table) -> pa.Table:
     """Merge the classes of a task's documents wherever a candidate pair is confirmed.
 
-    A pair within one class is never checked. The likeliest partners come first, so a near copy needs about one check.
+    A pair within one class is never checked. The circle's own document and the likeliest partners come first, so a
+    near copy needs about one check.
     """
+    task = task.take(np.argsort(task["class_id"].to_numpy() != task["circle"].to_numpy()))
     texts = task["text"].combine_chunks()
     sets = [members for chunk in chunks_of(texts) for members in shingle_sets(utf8(texts[chunk]), index.shingle_words)]
     has_words = np.array([len(members) > 0 for members in sets])
@@ -140,19 +144,42 @@ def _seats_within_blocks(members: DataFrame) -> DataFrame:
 def _shingles(index: SimilarityIndex, chunk: pa.RecordBatch) -> dict:
     sets = shingle_sets(utf8(chunk["text"]), index.shingle_words)
     sizes = [len(members) for members in sets]
-    per_shingle = {"owner": np.repeat(chunk["owner"].to_numpy(), sizes), "size": np.repeat(sizes, sizes)}
-    return {"shingle": np.concatenate(sets).view(np.int64), **per_shingle}
+    holders = {column: np.repeat(chunk[column].to_numpy(), sizes) for column in ("owner", "doc_id")}
+    return {"shingle": np.concatenate(sets).view(np.int64), **holders, "size": np.repeat(sizes, sizes)}
 
 
-def could_match(index: SimilarityIndex, texts: DataFrame) -> DataFrame:
-    """The ids of the texts of which the others hold the required share of shingles, if only between them."""
+def circles_by_rarity(index: SimilarityIndex, texts: DataFrame, stage: Stage) -> DataFrame:
+    """Pairs of ``circle`` and ``doc_id`` in which any two of the texts that reach the similarity share a circle.
+
+    With shingles ordered from rare to common, two texts have no more in common than the ``room`` that each has left
+    from their first common shingle on. For the smaller text, that shingle must come so early that it ``leads`` there.
+    """
+    percent = index.min_percent
     texts = extend(texts, owner="xxhash64(doc_id, text)")
-    columns = "shingle bigint, owner bigint, size bigint"
-    shingles = map_chunks(texts.select("owner", "text"), partial(_shingles, index), columns)
-    holders = shingles.groupBy("shingle").agg(*named(owner="min(owner)", other="max(owner)", size="min(size)"))
-    own = holders.where("owner = other").groupBy("owner", "size").agg(*named(own="count(*)"))
-    hopeless = own.where(f"100 * (size - own) < {index.min_percent} * size")
-    return texts.join(hopeless, "owner", "left_anti").select("doc_id")
+    columns = "shingle bigint, owner bigint, doc_id bigint, size bigint"
+    shingles = map_chunks(texts.select("owner", "doc_id", "text"), partial(_shingles, index), columns)
+    # Shingles that occur once come first and match nothing, so the room is counted from the end.
+    shared = shingles.join(stage.keep(shingles.groupBy("shingle").count().where("count > 1")), "shingle")
+    ordered = shared.groupBy("owner", "doc_id", "size")
+    ordered = ordered.agg(*named(shared="sort_array(collect_set(struct(count, shingle)), false).shingle"))
+    entries = ordered.selectExpr("doc_id", "size", "posexplode(shared) AS (place, shingle)")
+    entries = stage.keep(extend(entries, room="place + 1L").drop("place").where(f"100 * room >= {percent} * size"))
+
+    def has_room_for(other_size: str) -> str:
+        return f"{100 + percent} * room >= {percent} * (size + {other_size})"
+
+    leads = entries.where(has_room_for("size")).groupBy("shingle").agg(*named(circle="min(doc_id)", least="min(size)"))
+    met = lookup(entries, leads, "shingle").where(f"doc_id <> circle AND {has_room_for('least')}")
+    return project(met, "circle", doc_id="explode(array(doc_id, circle))").distinct()
+
+
+def _without_crowds(index: SimilarityIndex, members: DataFrame, texts: DataFrame, stage: Stage) -> DataFrame:
+    sizes = members.groupBy("circle").agg(*named(crowded=f"count(*) > {CROWD}"))
+    sized, seen = stage.keep_with(lookup(members, sizes, "circle"), crowded="count_if(crowded)")
+    if not seen["crowded"]:
+        return members
+    redrawn = circles_by_rarity(index, only_keys_of(texts, sized.where("crowded"), ["doc_id"]), stage)
+    return stage.keep(sized.where("NOT crowded").drop("crowded").unionByName(redrawn).distinct())
 
 
 def _seats_across_blocks(members: DataFrame, links: DataFrame, block_bytes: int) -> DataFrame:
@@ -192,6 +219,7 @@ def duplicate_classes(docs: DataFrame, index: SimilarityIndex, block_bytes: int
         members = _circles(index, originals.select("doc_id", "signature"), stage)
         members, texts = keep_with_texts(members, ["doc_id"], docs, stage)
         texts = stage.keep(extend(texts, weight=f"octet_length(text) + {_DOCUMENT_BYTES}L"))
+        members = _without_crowds(index, members, texts, stage)
         members = members.join(texts.groupBy("doc_id").agg(*named(weight="max(weight)")), "doc_id")
         sizes = members.groupBy("circle").agg(*named(blocks=f"ceil(sum(weight) / {block_bytes})"))
         members, seen = stage.keep_with(lookup(members, sizes, "circle"), divided="count_if(blocks > 1)")
@@ -200,10 +228,7 @@ def duplicate_classes(docs: DataFrame, index: SimilarityIndex, block_bytes: int
         links = connected_components(links.union(copies)).toDF("doc_id", "other_id")
         classes = extend(sketches.join(links, "doc_id", "left"), class_id="coalesce(other_id, doc_id)")
         if seen["divided"]:
-            crowds = members.where("blocks > 1")
-            hopeful = could_match(index, only_keys_of(texts, crowds, ["doc_id"]))
-            crowds = stage.keep(only_keys_of(crowds, hopeful, ["doc_id"]))
-            more = _links(index, _seats_across_blocks(crowds, links, block_bytes), texts)
+            more = _links(index, _seats_across_blocks(members.where("blocks > 1"), links, block_bytes), texts)
             classes = classes.join(connected_components(more).toDF("class_id", "lowest"), "class_id", "left")
             classes = extend(classes, class_id="coalesce(lowest, class_id)")
         return keep(classes.select("doc_id", "n_shingles", "class_id"))

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from deedworks.llm.near_duplicates import HammingIndex, drop_near_duplicates, find_near_duplicates
-from deedworks.llm.support.linking import BLOCK_BYTES, could_match
+from deedworks.llm.support.linking import BLOCK_BYTES, circles_by_rarity
+from deedworks.sources.scratch import staging
 from tests.llm.texts import CLASHING, classes_by_brute_force, documents, near_copies, prose, reworded
 from tests.support import rows_of
 
@@ -43,7 +44,18 @@ def test_groups_equal_those_from_all_pairs_whatever_the_block_size(cluster, bloc
 def test_texts_that_merely_share_a_passage_are_ruled_out_before_any_pairs(spark):
     # Each text has the passage's 75 shingles, and one of its own for every further word.
     rows = [(number, f"{prose('passage', 79)} {prose(number, number)}") for number in range(1, 40)]
-    assert rows_of(could_match(HammingIndex(), documents(spark, rows))) == [(number,) for number in range(1, 26)]
+    with staging(spark) as stage:
+        circles = rows_of(circles_by_rarity(HammingIndex(), documents(spark, rows), stage))
+    assert circles == [(1, number) for number in range(1, 25)]
+
+
+def test_a_crowd_of_templated_pages_falls_apart_into_its_true_pairs(cluster):
+    pages = [f"{prose('template', 244)} {prose(number, 60)}" for number in range(240)]
+    rows = list(enumerate([*pages, *(reworded(pages[number], 1 + number % 3, number) for number in range(60))]))
+    with staging(cluster) as stage:
+        circles = rows_of(circles_by_rarity(HammingIndex(), documents(cluster, rows), stage))
+    assert circles == [(number, number + twin) for number in range(60) for twin in (0, 240)]
+    assert rows_of(find_near_duplicates(documents(cluster, rows)).drop("kept")) == classes_by_brute_force(rows)
 
 
 def test_null_and_repeated_ids(spark):
