@@ -86,7 +86,7 @@ class Layout:
     def _enter(self, spark: SparkSession, root: str, schema: StructType, folders: Sequence[str]) -> str:
         """Make sure that the catalog knows the folders, and return their table's name."""
         name = "deedworks_" + sha256(f"{root} {self} {schema.json()}".encode()).hexdigest()[:24]
-        table = (spark.sparkContext.applicationId, name)
+        table = (spark.sparkContext.applicationId, spark.catalog.currentDatabase(), name)
         with _entering:
             if table not in _entered:
                 key = self.bucket_by

@@ -64,6 +64,18 @@ class TableFiles:
         """The patches, or the other folders."""
         return [folder for folder in self.folders if folder.is_patch == is_patch]
 
+    def due_for_merging(self, is_patch: bool) -> list[Folder]:
+        """The small folders to unite, if any, so that they stay few however many batches come.
+
+        No folder is merged with others that together are smaller. A row's folder thus at least doubles each time, and
+        the row is rewritten only a few times before it lies in a large one.
+        """
+        small = [folder for folder in self.of_kind(is_patch) if folder.size < SMALL_BYTES * self.layout.buckets]
+        small.sort(key=lambda folder: folder.size)
+        while small and small[-1].size > sum(folder.size for folder in small[:-1]):
+            small.pop()
+        return small if len(small) >= MERGED_AT else []
+
 
 @dataclass
 class Snapshot:
@@ -124,7 +136,7 @@ class Snapshot:
 
 
 class Draft(Snapshot):
-    """The next version while it is being written. Different tables may be written from different threads."""
+    """The next version while it is being written. Each table may be written by one thread and read by others."""
 
     def declare(self, name: str, columns: str | StructType, layout: Layout = PLAIN) -> None:
         """Start an empty table, unless there is one of that name."""
@@ -166,45 +178,34 @@ class Draft(Snapshot):
             size = folder.size - sum(hit["_size"] for hit in hits[folder.name])
             return replace(folder, size=size, dropped=[*folder.dropped, *(hit["_file"] for hit in hits[folder.name])])
 
-        self.tables[name] = replace(table, folders=[rest for rest in map(without_hits, table.folders) if rest.size])
+        folders = [rest for rest in map(without_hits, table.folders) if rest.size]
         for is_patch in (False, True):
             affected = [folder for folder in table.of_kind(is_patch) if hits[folder.name]]
             if holding := [hit["_file"] for folder in affected for hit in hits[folder.name]]:
                 rows = self._scan(name, affected).where(one_of(table.layout.file, holding))
-                self._write(name, rows.join(keys, column, "left_anti"), is_patch, {})
+                folders += self._write(name, rows.join(keys, column, "left_anti"), is_patch)[0]
+        self.tables[name] = replace(table, folders=folders)
         return sum(hit["count"] for folder in table.of_kind(is_patch=False) for hit in hits[folder.name])
 
-    def _add(self, name: str, rows: DataFrame, is_patch: bool, aggregates: dict[str, str]) -> dict:
-        written = self._write(name, extend(rows, **{_WRITTEN: f"{2 * self.version + is_patch}L"}), is_patch, aggregates)
-        self._merge_small_folders(name, is_patch)
-        return written
-
-    def _write(self, name: str, rows: DataFrame, is_patch: bool, aggregates: dict[str, str]) -> dict:
+    def _write(self, name: str, rows: DataFrame, is_patch: bool, /, **aggregates: str) -> tuple[list[Folder], dict]:
+        """Write a folder. Returns it, unless it is empty, and the aggregates over its rows."""
         table, folder = self.tables[name], f"v{self.version}-{uuid4().hex[:12]}"
         # Readers need all patches whatever their months, so dividing those would only make more files.
         dealt = table.layout.deal(rows.selectExpr(*table.columns, _WRITTEN), by_month=not is_patch)
         dealt, observation = observed(dealt, rows="count(*)", **aggregates)
         self.store.write_folder(f"{name}/{folder}", dealt, table.layout)
-        written = observation.get
-        if written["rows"]:
-            size = files.size_of(self.store.spark, f"{self.store.root}/{name}/{folder}")
-            self.tables[name] = replace(table, folders=[*table.folders, Folder(folder, size, is_patch)])
-        return written
-
-    def _merge_small_folders(self, name: str, is_patch: bool) -> None:
-        """Keep the folders few however many batches come, without ever rewriting much.
+        written, size = observation.get, files.size_of(self.store.spark, f"{self.store.root}/{name}/{folder}")
+        return [Folder(folder, size, is_patch)] if written["rows"] else [], written
 
-        No folder is merged with others that together are smaller, so a row's folder at least doubles each time.
-        """
-        table = self.tables[name]
-        small = [folder for folder in table.of_kind(is_patch) if folder.size < SMALL_BYTES * table.layout.buckets]
-        small.sort(key=lambda folder: folder.size)
-        while small and small[-1].size > sum(folder.size for folder in small[:-1]):
-            small.pop()
-        if len(small) >= MERGED_AT:
+    def _add(self, name: str, rows: DataFrame, is_patch: bool, aggregates: dict[str, str]) -> dict:
+        stamped = extend(rows, **{_WRITTEN: f"{2 * self.version + is_patch}L"})
+        new, written = self._write(name, stamped, is_patch, **aggregates)
+        table = self.tables[name] = replace(self.tables[name], folders=self.tables[name].folders + new)
+        if small := table.due_for_merging(is_patch):
             rows = self._newest(name, self._scan(name, small)) if is_patch else self._scan(name, small)
-            self.tables[name] = replace(table, folders=[folder for folder in table.folders if folder not in small])
-            self._write(name, rows.hint("rebalance") if table.layout == PLAIN else rows, is_patch, {})
+            merged, _ = self._write(name, rows.hint("rebalance") if table.layout == PLAIN else rows, is_patch)
+            self.tables[name] = replace(table, folders=[it for it in table.folders if it not in small] + merged)
+        return written
 
     def commit(self, entry: dict | None = None) -> Snapshot:
         """Show all writes to readers at once. ``entry`` is kept for ``Store.history``."""

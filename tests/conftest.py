@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.deedworks.buckets": "3",
+            "spark.deedworks.statePartitions": "3",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.explainMode": "simple",

@@ -7,6 +7,7 @@ import pytest
 from deedworks.catalog import JOBS, STREAMS
 from deedworks.cli import main
 from deedworks.schema import FEED_FIELDS
+from deedworks.sources.deal_files import write_deal_files
 from deedworks.sources.store import Store
 from tests.support import GOOD_FEED_ROW, rows_of, table_frame, write_tables
 
@@ -57,3 +58,21 @@ def test_load_a_spreadsheet_then_query_update_and_report(spark, tmp_path, capsys
 
     main(["run", "top_agents_by_commission", store, "--date", "2020-06-01", "--save", saved])
     assert rows_of(spark.read.parquet(saved)) == [(1, 1, "Ada", "Lister", 29_400, 1)]
+
+
+def test_merge_an_inbox_then_deliver_and_reconcile(spark, tmp_path):
+    inbox, later, store = (str(tmp_path / name) for name in ("inbox", "later", "store"))
+
+    def result_of(*command: str) -> list[tuple]:
+        main([*command, "--save", saved := str(tmp_path / f"{command[0]}-result")])
+        return rows_of(spark.read.parquet(saved))
+
+    write_deal_files(table_frame(spark, "deal_feed", {}, {"list_price": None}), inbox)
+    main(["mark", inbox])
+    main(["merge", store, f"listings={inbox}"])
+    assert result_of("batches", store) == [(1, "merge_sources", 0, 2, 1, 1)]
+
+    write_deal_files(table_frame(spark, "deal_feed", {"row_seq": 3, "list_price": "9", "square_feet": "70"}), later)
+    record = result_of("deliver", later, store, "7")
+    assert record == [(7, "properties", "ML1", "updated", "active", "active", 500_000, 9)]
+    assert result_of("reconcile", later, store) == [("properties", "ML1", "square_footage", "missing", None, "70", 3)]
