@@ -11,7 +11,7 @@ to be such furniture therefore counts as link text, and is never returned.
 
 import re
 from collections.abc import Callable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, pairwise, takewhile
 from math import e, log
 
 from pyspark.sql import DataFrame
@@ -115,34 +115,47 @@ def composite_densities(page: Page, furniture: set[Element]) -> dict[Element, fl
 
 
 def _opening(content: list[Element]) -> Element | None:
-    """The container of the first real paragraph after the first headline."""
+    """The smallest container that holds the first real paragraph after the first headline, and more than that."""
     headline = next((place for place, element in enumerate(content) if element.tag == "h1"), len(content))
     paragraphs = (element for element in content[headline:] if element.tag == "p")
     first = next((element for element in paragraphs if _plain_chars(element) >= _OPENING_CHARS), None)
-    return next((element for element in _path_to_body(first) if element.tag in CONTAINERS), None)
+    containers = (element for element in _path_to_body(first) if element.tag in CONTAINERS and element.parent)
+    return next((element for element in containers if element.chars > first.chars), None)
 
 
-def _article(content: list[Element], path: list[Element], density: dict[Element, float], threshold: float) -> set:
-    """The roots of the article's parts: its heart with what continues it beside the path, and its headline."""
-    whole = next((element for element in path if element.tag == "article"), None)
-    parts = {whole or path[0]}
-    for own, parent in () if whole else pairwise(path):
-        kind = (own.tag, own.attributes.get("class"))
+def _is_like(sibling: Element, own: Element) -> bool:
+    """Whether the markup makes two elements parts of one series."""
+    kind = own.attributes.get("class")
+    return (sibling.tag, sibling.attributes.get("class")) == (own.tag, kind) and bool(kind or own.tag == "section")
+
+
+def _reads_on(sibling: Element, own: Element) -> bool:
+    """Whether an element is running text, and not a box with a lone paragraph, unless the article comes in those."""
+    if sibling.tag not in CONTAINERS:
+        return sibling.tag != "tr"
+    return sum(child.tag == "p" for child in sibling.children) >= min(len(own.children), 2)
+
+
+def _parts(path: list[Element], density: dict[Element, float], threshold: float) -> set[Element]:
+    """The subtrees of the article: its heart, with which the path to the body starts, and what continues it."""
+    if whole := next((element for element in path if element.tag == "article"), None):
+        return {whole}
+    parts = {path[0]}
+    for own, parent in pairwise(path):
         in_article = parent.parent and density[parent] >= _FRAME_SHARE * density[path[0]]
         for sibling in parent.children:
-            is_alike = (sibling.tag, sibling.attributes.get("class")) == kind and (kind[1] or own.tag == "section")
-            is_text = sibling.tag not in CONTAINERS or sum(child.tag == "p" for child in sibling.children) > 1
-            continues = sibling.tag in HEADINGS or (is_text and sibling.tag != "tr" and density[sibling] >= threshold)
-            if sibling is not own and (is_alike or (in_article and continues)):
+            continues = sibling.tag in HEADINGS or (density[sibling] >= threshold and _reads_on(sibling, own))
+            if sibling is not own and (_is_like(sibling, own) or (in_article and continues)):
                 parts.add(sibling)
+    return parts
+
 
-    headline, inside = None, set()
-    for element in content:
-        if element in parts or element.parent in inside:
-            inside.add(element)
-        if element.tag == "h1" and (element in inside or (not inside and density[element])):
-            headline = element
-    return parts | {headline}
+def _headline(content: list[Element], article: set[Element]) -> Element | None:
+    """The last headline before an article that has none of its own."""
+    if any(element.tag == "h1" for element in article):
+        return None
+    before = reversed(list(takewhile(lambda element: element not in article, content)))
+    return next((element for element in before if element.tag == "h1" and _plain_chars(element)), None)
 
 
 def main_text(html: str) -> str:
@@ -160,13 +173,14 @@ def main_text(html: str) -> str:
 
     path = list(_path_to_body(max((it for it in reversed(content) if it.tag in CONTAINERS), key=density_sum)))
     threshold = min(density[element] for element in path)
+    article = _within(page, _parts(path, density, threshold).__contains__) - furniture
 
     def is_links(element: Element) -> bool:
         mostly_links = element.link_chars > _LINK_LIST_SHARE * element.chars
-        return element.tag == "p" and mostly_links and density[element] <= threshold
+        is_block = element.tag == "p" or (element.tag in CONTAINERS and element.parent in article)
+        return is_block and mostly_links and density[element] <= threshold
 
-    kept = _within(page, _article(content, path, density, threshold).__contains__) - furniture
-    kept -= _within(page, is_links)
+    kept = _within(page, {*article, _headline(content, article)}.__contains__) - furniture - _within(page, is_links)
     blocks = (pieces for has_text, pieces in groupby(page.pieces, bool) if has_text)
     texts = (" ".join("".join(text for element, text in pieces if element in kept).split()) for pieces in blocks)
     return "\n\n".join(filter(None, texts))

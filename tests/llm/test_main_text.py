@@ -30,6 +30,8 @@ LAYOUTS = {
         </div><div>{comments}</div></div><div>{advert}{menu}</div><div><p>{imprint}<p>{imprint}</div>""",
     "in parts": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1><div class="c">{first}</div>
         <div class="d"><a href="/buy"><div>{advert}</div></a></div><div class="c">{rest}</div></div>{imprint}""",
+    "boxed": """<div>{menu}</div><div><h1>{title}</h1><div>{boxed}<div><h3>Also</h3>{menu}</div></div></div>
+        <div>{advert}</div><div>{imprint}{menu}</div>""",
     "table": """<form><table><tr><td colspan=2>{menu}<tr><td>{menu}{advert}<td><h1>{title}</h1>{broken}
         <tr><td>{imprint}</table></form>""",
 }
@@ -43,6 +45,7 @@ def test_an_article_survives_the_round_trip(layout, sizes):
     first, *rest = (f"<p>{text}</p>\n" for text in marked)
     around = {"menu": MENU, "notice": NOTICE, "advert": ADVERT, "imprint": IMPRINT, "comments": COMMENTS}
     article = {"title": title, "first": first, "rest": "".join(rest), "broken": "<br><br>".join(marked)}
+    article["boxed"] = "".join(f"<div>{text}</div>" for text in marked)
     body = LAYOUTS[layout].format(**article, **around)
     page = f"<!DOCTYPE html><html><head><title>Site</title><script>a='</p>'</script></head><body>{body}</body></html>"
     assert main_text(page) == "\n\n".join([title, *paragraphs])
@@ -75,7 +78,7 @@ def test_a_density_worked_out_by_hand():
     assert density[page.elements[-1]] == 0
 
 
-@settings(deadline=None, max_examples=500)
+@settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from([" ", *"< > </ <! <? <![ -- \" ' = & &# ; / a p br td li h1 svg script é".split()])))
 def test_no_markup_is_too_broken(parts):
     assert all(block == " ".join(block.split()) for block in main_text("".join(parts)).split("\n\n"))

@@ -31,7 +31,7 @@ def runs_by_brute_force(words: list, rule: RunRule = RunRule()) -> list[tuple]:
     return sorted(((*stretch, period) for stretch, period in smallest.items()), key=lambda run: (run[0], run[2]))
 
 
-@settings(deadline=None, max_examples=60)
+@settings(deadline=None, database=None, max_examples=60)
 @given(LOOPS.filter(len))
 def test_the_tree_knows_the_order_and_the_common_start_of_all_suffixes(symbols):
     tree, starts = SuffixTree(symbols), range(len(symbols) + 1)
@@ -41,7 +41,7 @@ def test_the_tree_knows_the_order_and_the_common_start_of_all_suffixes(symbols):
     assert tree.common_extensions(*np.array(pairs).T).tolist() == expected
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, database=None, max_examples=300)
 @given(LOOPS, st.integers(1, 5), st.sampled_from([RunRule(), RunRule(2, 2), RunRule(9, 3)]))
 def test_runs_equal_those_of_brute_force(words, times, rule):
     assert runs_in(words * times, rule) == runs_by_brute_force(words * times, rule)
