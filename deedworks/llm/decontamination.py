@@ -187,7 +187,7 @@ def find_contamination(
     Returns for each row ``doc_id``, ``n_words``, ``n_hit`` (its words inside occurrences), their ``spans`` in words
     from 0, the ``item_ids`` as sorted, distinct text, and ``contaminated``. Words lie between ASCII punctuation and
     white space, and A to Z are lower-cased; null has no words. An item without an id hits words but is not listed.
-    Every row is judged by its own text, so ids may be null or repeat. Other columns are ignored.
+    Every row is judged by its own text, so ids may be null or repeat. Other columns are ignored. No rows give no rows.
     """
     with steps(docs.sparkSession) as stage:
         return keep(_verdicts(docs, benchmark, rule, stage).selectExpr("row.doc_id", "* EXCEPT (row)"))

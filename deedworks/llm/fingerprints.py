@@ -96,6 +96,6 @@ def match_fingerprints(
 
     Returns for each row ``doc_id``, ``n_shingles`` and ``class_id``, the lowest id that verified matches lead to. A
     null or wordless text matches nothing. Rows that share an id share a class, and a row without an id has a null
-    class. Other columns are ignored.
+    class. Other columns are ignored. No rows give no rows.
     """
     return duplicate_classes(docs, scheme, block_bytes)

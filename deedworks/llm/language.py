@@ -172,7 +172,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For each row its ``doc_id``, the ``lang_pred`` of its whole text, and a ``score`` from 0 to 1, without a shuffle.
 
     A null text, or one without a letter, is ``und`` with score 0. Only the text counts, so ids may be null or repeat,
-    and other columns are ignored.
+    and other columns are ignored. No rows give no rows.
     """
     return docs.select("doc_id", model.column(docs.sparkSession).alias("guess")).select("doc_id", "guess.*")
 

@@ -76,7 +76,8 @@ def find_near_duplicates(
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the lowest id of its group) and ``kept`` (it has
     that id). Words lie between ASCII white space, and A to Z are lower-cased. A text of fewer words than a shingle is
     one shingle; a null or wordless text has none and stays alone. Rows that share an id share a group. A row without
-    an id stays alone, with a null group, and is kept. Texts count in full, and other columns are ignored.
+    an id stays alone, with a null group, and is kept. Texts count in full, and other columns are ignored. No rows give
+    no rows.
     """
     classes = duplicate_classes(docs, index, block_bytes)
     return project(classes, "doc_id", "n_shingles", component_id="class_id", kept="doc_id <=> class_id")

@@ -148,7 +148,8 @@ def score_quality(docs: DataFrame, model: QualityModel, min_grade: float, min_pr
     """For each row its ``doc_id``, ``expected_grade``, ``tail_probability`` of reaching ``min_grade``, and ``keep``.
 
     Texts count in full. A null or blank text has the lowest grade for certain. A model that saw no rating gives null
-    scores and keeps everything. Only the text counts, so ids may be null or repeat, and other columns are ignored.
+    scores and keeps everything. Only the text counts, so ids may be null or repeat, and other columns are ignored. No
+    rows give no rows.
     """
     scored = docs.select("doc_id", model.column(docs.sparkSession, min_grade).alias("scores"))
     return project(scored, "doc_id", "scores.*", keep=f"(scores.tail_probability >= {min_probability}) IS NOT FALSE")

@@ -119,7 +119,7 @@ def find_secrets(files: DataFrame, ledger: Ledger) -> DataFrame:
 
     A secret has a ``kind``, a ``start`` and an exclusive ``end`` in code points. Texts are scanned whole, and null is
     the empty text. Other columns, such as path and revision, pass through unread, so they may be null or repeat;
-    those named like the two new ones are replaced.
+    those named like the two new ones are replaced. No rows give no rows.
     """
     file = F.col("file").withField("blob_id", F.expr("lower(hex(blob_id))")).withField("secrets", F.col("secrets"))
     return _scanned(files, ledger, "* EXCEPT (text)").select(file.alias("file")).select("file.*")

@@ -47,7 +47,7 @@ def assign_shards(rows: DataFrame, shards: Shards, key: str = "doc_id", spread_b
     No task gets a whole shard: rows are numbered within slices of the hash order, and the slices' sizes give their
     offsets. Rows with equal or null keys share a shard and take consecutive slots, ordered by their content. If a
     key can be very frequent, name further columns in ``spread_by`` to scatter it. Input columns called ``shard`` or
-    ``slot`` are replaced; all others pass through, whatever they hold.
+    ``slot`` are replaced; all others pass through, whatever they hold. No rows give no rows.
     """
     slices = max(SLOT_SLICES // len(_weights(shards)), 1)
     order = F.xxhash64(*(F.col(f"`{column}`").cast("string") for column in (key, *spread_by)))
