@@ -438,7 +438,10 @@ def _compared_in_blocks(runs: DataFrame, search: PassageSearch, block_runs: int)
     for side, is_side in sides.items():
         blocks = f"IF({is_side}, array(pmod(xxhash64(doc_id, origin), {side})), sequence(0L, {side} - 1))"
         seated = extend(seated, **{f"{side}_block": f"explode({blocks})"}).drop(side)
-    finds = seated.groupBy("bucket", "own_block", "source_block").applyInArrow(compare, from_arrow_type(_FIND))
+    # The join has dealt the rows by bucket, which would do for the grouping and leave all its blocks in one task.
+    meeting = ("bucket", "own_block", "source_block")
+    seated = seated.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *meeting)
+    finds = seated.groupBy(*meeting).applyInArrow(compare, from_arrow_type(_FIND))
     earliest = named(span="min(struct(source_id, shift, start, `end`, similarity))")
     return finds.groupBy("doc_id", "text_hash", "word").agg(*earliest).select("doc_id", "text_hash", "span.*")
 
@@ -462,7 +465,7 @@ def find_repeats(docs: DataFrame, search: PassageSearch = PassageSearch(), block
     lowest verified ``similarity`` along it. Words lie between ASCII white space, and A to Z are lower-cased. Texts
     count in full; null has no words. Rows without an id take no part. Rows that share an id never repeat each other,
     and ``text_hash``, the ``xxhash64`` of the text, tells them apart. Other columns are ignored. ``block_runs`` bounds
-    a task's memory and never changes the result.
+    a task's memory and never changes the result. No rows give no rows.
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     entries_of = partial(map_chunks, function=partial(_runs, search), columns="key bigint, doc_id bigint, run bigint")

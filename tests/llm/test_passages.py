@@ -1,6 +1,7 @@
 """Compact windows against their definition, and repeated passages against brute force."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import product
 
@@ -11,9 +12,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedworks.llm.compact_windows import BORDER, compact_windows, join_intervals
-from deedworks.llm.passages import PassageSearch, _runs, find_repeats, remove_repeats, sliding_overlap
+from deedworks.llm.passages import (
+    PassageSearch,
+    _compared_in_blocks,
+    _runs,
+    find_repeats,
+    remove_repeats,
+    sliding_overlap,
+)
 from tests.llm.texts import ODD_TEXTS, documents, jaccard, prose, shingles, spaced_words
-from tests.support import rows_of
+from tests.support import frame, rows_of
 
 quickly = settings(deadline=None, database=None)
 
@@ -173,3 +181,10 @@ def test_cutting_with_odd_rows(spark):
         *[(2, 54, 50, [1], "Für\tuns:\n🏠 end"), (3, 0, 0, [], None), (4, 0, 0, [], "")],
         *[(5, 90_000, 0, [], long), (6, 90_000, 90_000, [5], "")],
     ]
+
+
+def test_the_blocks_of_one_bucket_are_dealt_to_different_tasks(cluster, capsys):
+    runs = frame(cluster, [(1, 1, 1, 0, None)], "bucket long, doc_id long, text_hash long, origin long, uncut binary")
+    _compared_in_blocks(runs, PassageSearch(), 2).explain()
+    exchange = r"hashpartitioning\(bucket#\w+, own_block#\w+, source_block#\w+, 4\), REPARTITION_BY_NUM"
+    assert re.search(exchange, capsys.readouterr().out)
