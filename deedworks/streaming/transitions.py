@@ -53,7 +53,7 @@ def _states_before(updates: DataFrame) -> DataFrame:
             if before is not None:
                 yield Row("entity", "entity_id", "changed_at", "received_at", "last_update_id", "status")(*key, *before)
 
-    micros = {time: f"timestampdiff(MICROSECOND, {_EPOCH}, {time})" for time in _TIMES}
+    micros = {time: f"bigint(CAST({time} - {_EPOCH} AS DECIMAL(20,6)) * 1000000)" for time in _TIMES}
     latest = _latest_per_chunk(project(updates, *ENTITY_KEY, "update_id", "new_status", **micros))
     columns = f"entity string, entity_id bigint, {change}"
     states = latest.groupBy(*ENTITY_KEY).transformWithState(LastChange(), columns, "append", "none")

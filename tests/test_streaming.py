@@ -14,6 +14,7 @@ from deedworks.plans.summaries import batch_summaries
 from deedworks.plans.update import update_store
 from deedworks.reports.staff import agent_positions
 from deedworks.schema import STATUS_UPDATES
+from deedworks.session import STATE_SETTINGS
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.store import Store
 from deedworks.sources.tables import ExportFolder
@@ -174,6 +175,21 @@ def test_a_batch_touches_only_its_own_state_and_a_busy_entity_is_not_gathered(cl
     assert rows_of(busiest, "status", "applied", "stale", "transitions") == [("1", 29_702, 0, 29_402)]
 
 
+def test_state_works_without_the_recommended_settings_and_in_an_hour_that_the_zone_skips(spark, tmp_path):
+    session, inbox = spark.newSession(), str(tmp_path / "inbox")
+    for setting in STATE_SETTINGS:
+        session.conf.unset(setting)
+    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    store = Store(session, str(tmp_path / "store"))
+    for number, time in enumerate(["02:30:00.000002", "02:30:00.000001", "03:10:00"]):
+        times = {"changed_at": f"TIMESTAMP_NTZ '2025-03-09 {time}'", "received_at": "TIMESTAMP_NTZ '2025-04-01'"}
+        update = project(session.range(number, number + 1), update_id="id", lead_id="1", new_status="id", **times)
+        STATUS_UPDATES.conform(update, BUSINESS_DATE).write.parquet(inbox, mode="append")
+        status.track_status(stream_table(session, inbox, "status_updates"), store).awaitTermination()
+    assert rows_of(status.tracked_status(store.snapshot()), "status", "applied", "stale") == [("2", 2, 1)]
+    assert not any(session.conf.get(setting, None) for setting in STATE_SETTINGS)
+
+
 def test_an_update_counts_once_however_late_it_returns(spark, tmp_path):
     inbox, store = str(tmp_path / "inbox"), Store(spark, str(tmp_path / "store"))
     for delivery, update_ids in enumerate([[1, 1, 2], [3], [4], [2, 5], [6], [1, 2, 3, 4, 5, 6]]):
