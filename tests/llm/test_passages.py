@@ -12,14 +12,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedworks.llm.compact_windows import BORDER, compact_windows, join_intervals
-from deedworks.llm.passages import (
-    PassageSearch,
-    _compared_in_blocks,
-    _runs,
-    find_repeats,
-    remove_repeats,
-    sliding_overlap,
-)
+from deedworks.llm.passages import PassageSearch, find_repeats, remove_repeats
+from deedworks.llm.passages.blocks import compared_in_blocks
+from deedworks.llm.passages.index import index_entries
+from deedworks.llm.passages.overlap import sliding_overlap
 from tests.llm.texts import ODD_TEXTS, documents, jaccard, prose, shingles, spaced_words
 from tests.support import frame, rows_of
 
@@ -154,7 +150,7 @@ def words_of(repeats: list) -> set[tuple]:
 
 
 def signatures(text: str) -> set[int]:
-    return set(_runs(PassageSearch(), pa.record_batch({"doc_id": [0], "text": [text]}))["key"])
+    return set(index_entries(PassageSearch(), pa.record_batch({"doc_id": [0], "text": [text]}))["key"])
 
 
 def test_near_repeats_are_found_behind_unrelated_texts_with_the_same_line(cluster, boilerplate):
@@ -185,6 +181,6 @@ def test_cutting_with_odd_rows(spark):
 
 def test_the_blocks_of_one_bucket_are_dealt_to_different_tasks(cluster, capsys):
     runs = frame(cluster, [(1, 1, 1, 0, None)], "bucket long, doc_id long, text_hash long, origin long, uncut binary")
-    _compared_in_blocks(runs, PassageSearch(), 2).explain()
+    compared_in_blocks(runs, PassageSearch(), 2).explain()
     exchange = r"hashpartitioning\(bucket#\w+, own_block#\w+, source_block#\w+, 4\), REPARTITION_BY_NUM"
     assert re.search(exchange, capsys.readouterr().out)
