@@ -1,12 +1,12 @@
 """Reading CSV files of any size with many tasks, although fields may hold line breaks.
 
 Spark's own reader gives such a file to one task, since nobody can tell from the middle of it whether a line break lies
-inside quotes. The number of quotes before it does tell. So a first pass counts them in each of the byte ranges into
-which Spark cuts the files, and running sums over the ranges say in which state, and at which record, each one begins.
-The second pass joins lines to records where they lie; only the few records that cross two ranges are shuffled.
+inside quotes. But there are only two cases. So a first pass follows both through each of the byte ranges into which
+Spark cuts the files, and chaining the ranges' outcomes says in which state, and at which record, each one begins. The
+second pass joins lines to records where they lie; only the few records that cross two ranges are shuffled.
 
-This relies on the rule that a field with a quote in it is itself quoted. A stray quote glues lines together, which
-shows as a record with broken quoting or too many fields, or fails the read once it exceeds ``MAX_RECORD_BYTES``.
+A quote opens a field only at the field's start. Elsewhere it is text, as in ``12" tiles``. A field that is never closed
+runs on to the next quote, which shows as one broken record, or fails the read once it exceeds ``MAX_RECORD_BYTES``.
 """
 
 import csv
@@ -27,10 +27,10 @@ _HEADER_CHARACTERS = 2**16
 _LEAST_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 _FIELD = literal(r'("(?:[^"]++|"")*+"|[^,]*+),')
 _UNQUOTED = """IF(cell LIKE '"%"', replace(substring(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-
-
-def _has_odd_quotes(text: str) -> str:
-    return f"""(octet_length({text}) - octet_length(replace({text}, '"'))) % 2 = 1"""
+# Passes over text, over quotes within text and over closed fields, and matches if that leaves a quote.
+_QUOTE_LEFT = r'\A(?:[^"]++|(?<=[^,])"|"(?:[^"]++|"")*+"{after_field})*+"'
+_ENDS_QUOTED = _QUOTE_LEFT.format(after_field="")
+_BADLY_QUOTED = _QUOTE_LEFT.format(after_field="(?![^,])")
 
 
 def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -48,27 +48,47 @@ def _lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def _outcome(starts_quoted: bool) -> str:
+    """Whether a range that starts so ends ``quoted``, and how many of its lines start ``inside`` quotes.
+
+    Each of its ``turns`` is a line with quotes: its place, then whether it ends in quotes from outside and from inside.
+    """
+
+    def state(quoted: object, place: str, inside: str) -> str:
+        return f"named_struct('quoted', {quoted}, 'place', {place}, 'inside', {inside})"
+
+    def up_to(place: str, quoted: str) -> str:
+        return state(quoted, place, f"so_far.inside + IF(so_far.quoted, {place} - so_far.place, 0)")
+
+    start, end = state(starts_quoted, "last - lines", "0L"), up_to("last", "so_far.quoted")
+    step = up_to("shiftright(turn, 2)", "(turn & IF(so_far.quoted, 1, 2)) > 0")
+    return f"aggregate(turns, {start}, (so_far, turn) -> {step}, so_far -> {end})"
+
+
 def _ranges(lines: DataFrame) -> DataFrame:
     """Per byte range: its file's ``header``, whether it starts and ends in quotes, and the records begun ``before``."""
+    quote, ends_quoted = literal('"'), literal(_ENDS_QUOTED)
+    turn = f"4 * place + 2 * int(line RLIKE {ends_quoted}) + int(concat({quote}, line) RLIKE {ends_quoted})"
     summed = extend(lines, place="monotonically_increasing_id()").groupBy("file", "start", "range_id")
     summed = summed.agg(
         *named(
             lines="count(*)",
             last="max(place)",
-            flips=f"sort_array(collect_list(IF({_has_odd_quotes('line')}, place, NULL)))",
+            turns=f"sort_array(collect_list(IF(contains(line, {quote}), {turn}, NULL)))",
             header=f"min_by(IF(start = 0, left(line, {_HEADER_CHARACTERS}), NULL), place)",
         )
     )
+    # A range keeps the state, flips it, or ends alike however it starts. Only flips since the last such one matter.
     in_file = "OVER (PARTITION BY file ORDER BY start)"
-    after_flips = "transform(flips, (place, index) -> IF(index % 2 = 0, last - place, place - last))"
+    states = extend(summed, from_outside=_outcome(False), from_inside=_outcome(True)).drop("turns")
+    states = extend(states, odd=f"count_if(from_outside.quoted AND NOT from_inside.quoted) {in_file} % 2 = 1")
+    settled = "IF(from_outside.quoted = from_inside.quoted, from_outside.quoted <> odd, NULL)"
+    states = extend(states, ends_quoted=f"coalesce(last_value({settled}) IGNORE NULLS {in_file}, false) <> odd")
     states = extend(
-        summed,
-        flipped_lines=f"aggregate({after_flips}, 0L, (total, more) -> total + more)",
-        starts_quoted=f"(sum(size(flips)) {in_file} - size(flips)) % 2 = 1",
-        ends_quoted=f"sum(size(flips)) {in_file} % 2 = 1",
-        header=f"first_value(header) {in_file}",
+        states, starts_quoted=f"lag(ends_quoted, 1, false) {in_file}", header=f"first_value(header) {in_file}"
     )
-    counted = extend(states, records="IF(starts_quoted, flipped_lines, lines - flipped_lines) - int(start = 0)")
+    inside = "IF(starts_quoted, from_inside.inside, from_outside.inside)"
+    counted = extend(states, records=f"lines - {inside} - int(start = 0)")
     # This window spans one row per task of the scan.
     before = "sum(records) OVER (ORDER BY file, start) - records"
     kept = ("range_id", "starts_quoted", "ends_quoted", "header")
@@ -77,7 +97,7 @@ def _ranges(lines: DataFrame) -> DataFrame:
 
 def _pieces(placed_lines: DataFrame) -> DataFrame:
     """The records within each range. One that crosses its edge comes as a piece, with the range's start as ``cut``."""
-    limit = MAX_RECORD_BYTES
+    limit, ends_quoted = MAX_RECORD_BYTES, re.compile(_ENDS_QUOTED.encode())
     fields = pa.struct({"record_no": pa.int64(), "header_id": pa.int64(), "record": pa.binary(), "cut": pa.int64()})
 
     def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +124,8 @@ def _pieces(placed_lines: DataFrame) -> DataFrame:
                     raise ValueError(f"Record {number} has more than {limit} bytes. Is there a stray quote in it?")
                 held.append(line)
                 number += not quoted
-                quoted ^= line.count(b'"') % 2
+                if b'"' in line:
+                    quoted = bool(ends_quoted.match(b'"' + line if quoted else line))
                 if not quoted:
                     finish(crosses)
                     crosses = False
@@ -159,8 +180,8 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[
     and absent fields are null. With ``exact``, every header must be just the columns in their order.
 
     Also returns ``record_no``, which counts from 1 by file name and place, the raw ``record``, its ``field_count``, and
-    whether it ``is_broken`` by an unclosed quote or by more fields than its header has. A blank line is no record,
-    though it uses up a number.
+    whether it ``is_broken`` by an unclosed quote, by text after a closing one, or by more fields than its header has. A
+    blank line is no record, though it uses up a number.
     """
     records, headers = _records(spark, paths)
     places = {header_id: _places(header, columns, exact) for header_id, header in headers.items()}
@@ -173,7 +194,7 @@ def read_csv(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[
         "record_no",
         "record",
         field_count="size(_cells)",
-        is_broken=f"size(_cells) > {_by_header(widths)} OR {_has_odd_quotes('record')}",
+        is_broken=f"size(_cells) > {_by_header(widths)} OR record RLIKE {literal(_BADLY_QUOTED)}",
         **{
             column: f"get(_cells, {_by_header({header_id: own[index] for header_id, own in places.items()})})"
             for index, column in enumerate(columns)

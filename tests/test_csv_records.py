@@ -39,6 +39,28 @@ def test_how_a_file_is_divided_does_not_matter(spark, tmp_path, split_bytes, end
     ]
 
 
+@pytest.mark.parametrize("split_bytes", [61, 300, 2**27])
+def test_quotes_in_any_place_give_the_records_that_a_sequential_reader_finds(spark, tmp_path, split_bytes):
+    parts = random.Random(split_bytes).choices(['"', '"', ",", ",", "\n", "\n", "x", '12" tiles', "é"], k=1200)
+    (tmp_path / "wild.csv").write_text("a,b,c\n" + "".join(parts) + "\n", encoding="utf-8")
+    with (tmp_path / "wild.csv").open(newline="", encoding="utf-8") as file:
+        records = {number: record for number, record in enumerate(csv.reader(file)) if number and record}
+    found = read_csv(splitting(spark, split_bytes), str(tmp_path), ["a", "b", "c"]).collect()
+    assert sorted(row.record_no for row in found) == list(records)
+    assert sum(not row.is_broken for row in found) > 50
+    for row in found:
+        expected = records[row.record_no]
+        assert next(csv.reader(f"{row.record}\n".splitlines(keepends=True))) == expected
+        assert row.is_broken or [row.a, row.b, row.c] == [field or None for field in [*expected, "", ""][:3]]
+
+
+def test_inch_marks_are_text_and_a_field_cut_off_in_quotes_harms_only_its_neighbour(spark, tmp_path):
+    (tmp_path / "cut.csv").write_text('a,b\n1,12" tiles\n2,"cut\n3,"next"\n4,"sound,\n""too"""\n5,6" x 8"\n')
+    assert rows_of(read_csv(splitting(spark, 16), str(tmp_path), ["a", "b"]), "a", "IF(is_broken, 'broken', b)") == [
+        ("1", '12" tiles'), ("2", "broken"), ("4", 'sound,\n"too"'), ("5", '6" x 8"'),
+    ]
+
+
 def test_many_tasks_share_one_file_and_hardly_any_record_is_shuffled(spark, tmp_path):
     (tmp_path / "large.csv").write_text("a,b\n" + "".join(f'{number},"two\nlines"\n' for number in range(20_000)))
     session = splitting(spark, 20_000)
