@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from deedworks.functions.expressions import extend, literal, one_of, project
 from deedworks.operators.keyed import for_lookup
+from deedworks.operators.sieve import Sieve
 from deedworks.sources import files
 
 # How many buckets a table gets when it is created or compacted. The default is one per core.
@@ -116,7 +117,8 @@ class Layout:
         """The scanned rows with a value that ``keys`` has in its only column. Null matches nothing.
 
         On the bucketed column, only the buckets that the keys fall into are read, and the keys move to them, so the
-        stored rows are never shuffled. On another column the same holds as long as the keys can be broadcast.
+        stored rows are never shuffled. On another column the same holds as long as the keys can be broadcast; with more
+        of them, only the stored rows that pass their sieve are shuffled.
         """
         (column,) = keys.columns
         keys = keys.select(F.col(column).cast(scan.schema[column].dataType)).dropna()
@@ -125,13 +127,16 @@ class Layout:
             low=f"min({column})",
             high=f"max({column})",
             size=f"coalesce(sum({_KEY_BYTES} + octet_length(string({column}))), 0)",
+            keys="count(*)",
             buckets=f"collect_set({self._bucket_of(column)})",
         ).first()
         scan, keys = scan.where(F.col(column).between(seen.low, seen.high)), keys.distinct()
         if column == self.bucket_by:
             scan, keys = scan.where(one_of(_BUCKET_OF_FILE, seen.buckets)), keys.repartition(self.buckets, column)
+        elif seen.size <= MAX_BROADCAST_KEY_BYTES:
+            keys = F.broadcast(keys)
         else:
-            keys = F.broadcast(keys) if seen.size <= MAX_BROADCAST_KEY_BYTES else for_lookup(keys)
+            scan, keys = Sieve(keys, [column], seen["keys"]).possible(scan), for_lookup(keys)
         return scan.join(keys, column, "left_semi")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from deedworks.functions.expressions import extend, one_of
 from deedworks.operators.keyed import first_row_per_key, replace_rows
+from deedworks.operators.sieve import Sieve
 from deedworks.sources import files
 from deedworks.sources.layout import PLAIN, Layout
 from deedworks.sources.scratch import observed
@@ -26,9 +27,12 @@ from deedworks.sources.scratch import observed
 # So many small folders of like size are merged into one. A folder is small below so many bytes per bucket.
 MERGED_AT = 8
 SMALL_BYTES = 32 * 2**20
+# Spark broadcasts the keys of patches up to about this size by itself. Beyond it, a sieve spares the table its shuffle.
+SIFTED_FROM_BYTES = 8 * 2**20
 
 # Every stored row has this column. Of the rows with one key, that with the highest value is the current one.
 _WRITTEN = "_written"
+_LEAST_ROW_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -100,7 +104,11 @@ class Snapshot:
         if patches := table.of_kind(is_patch=True):
             patched = self._scan(name, patches)
             patched = self._newest(name, patched) if len(patches) > 1 else patched
-            return replace_rows(rows, patched.selectExpr(*table.columns), table.key)
+            patched, size = patched.selectExpr(*table.columns), sum(patch.size for patch in patches)
+            if size <= SIFTED_FROM_BYTES:
+                return replace_rows(rows, patched, table.key)
+            sieve = Sieve(self._scan(name, patches), table.key, size // _LEAST_ROW_BYTES)
+            return replace_rows(sieve.possible(rows), patched, table.key).union(sieve.ruled_out(rows))
         return rows
 
     def rows_for(self, name: str, keys: DataFrame) -> DataFrame:

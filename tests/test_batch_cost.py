@@ -92,7 +92,15 @@ def test_keys_too_many_to_broadcast_find_the_same_rows(numbers, monkeypatch, cap
     found = numbers.rows_for("numbers", numbers.store.spark.range(319_996, 320_009))
     assert rows_of(found) == [(number, f"n{number}") for number in range(319_996, 320_000)]
     found.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+    (broadcast,) = set(re.findall(r"Broadcast\w*Join .*", capsys.readouterr().out))
+    assert "_sieve_word" in broadcast
+
+
+def test_keys_too_many_to_broadcast_still_spare_the_table_its_shuffle(numbers, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_KEY_BYTES", 100)
+    with task_log(numbers.store.spark, tmp_path / "log") as tasks:
+        assert len(numbers.rows_for("numbers", numbers.store.spark.range(0, 320_000, 32)).collect()) == BATCH
+    assert sum(task.rows_shuffled for task in tasks) < 5 * BATCH
 
 
 def test_a_few_keys_open_only_their_buckets(numbers, tmp_path):
