@@ -24,8 +24,9 @@ from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.deal_files import read_deal_files, read_unnumbered_files, stream_deal_files
 from deedworks.sources.store import Store
 from deedworks.sources.tables import open_tables
-from deedworks.streaming.inboxes import ENDED, mark_inbox, merge_sources
+from deedworks.streaming.inboxes import ENDED, mark_inbox, merge_sources, merge_subfolders
 from deedworks.streaming.io import FILES_PER_BATCH, stream_table
+from deedworks.streaming.monitor import batch_costs, monitored, stream_failures
 
 _DATE_PARAMETERS = ("as_of", "load_date", "today")
 
@@ -78,7 +79,9 @@ def _deliver(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _merge(spark: SparkSession, options: Namespace) -> None:
     inboxes = dict(source.split("=", 1) for source in options.sources)
-    merge_sources(inboxes, Store(spark, options.store), options.date, options.every, options.roles).awaitTermination()
+    merge, sources = (merge_subfolders, options.under) if options.under else (merge_sources, inboxes)
+    with monitored(Store(spark, options.store)) as store:
+        merge(sources, store, options.date, options.every, options.roles).awaitTermination()
 
 
 def _mark(spark: SparkSession, options: Namespace) -> None:
@@ -94,6 +97,14 @@ def _batches(spark: SparkSession, options: Namespace) -> DataFrame:
     return batch_summaries(Store(spark, options.store)).orderBy("version", ascending=False)
 
 
+def _costs(spark: SparkSession, options: Namespace) -> DataFrame:
+    return batch_costs(Store(spark, options.store)).orderBy("version", ascending=False)
+
+
+def _failures(spark: SparkSession, options: Namespace) -> DataFrame:
+    return stream_failures(Store(spark, options.store)).orderBy("store_version", ascending=False)
+
+
 def _watch(spark: SparkSession, options: Namespace) -> None:
     job, sources = STREAMS[options.stream]
     streams = [
@@ -103,8 +114,9 @@ def _watch(spark: SparkSession, options: Namespace) -> None:
         for name in sources
     ]
     tables = open_tables(spark, options.data) if options.data else None
-    arguments = _arguments(job, options.date, store=Store(spark, options.store), tables=tables, every=options.every)
-    job(*streams, **arguments).awaitTermination()
+    with monitored(Store(spark, options.store)) as store:
+        arguments = _arguments(job, options.date, store=store, tables=tables, every=options.every)
+        job(*streams, **arguments).awaitTermination()
 
 
 def _update(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -159,7 +171,8 @@ def _parser() -> ArgumentParser:
     deliver = command("deliver", _deliver, "insert, update and withdraw, and list the changes", "source", "store")
     deliver.add_argument("number", type=int, help="the delivery's number, higher than the last one's")
     merge = command("merge", _merge, "load the deal files of several inboxes in the order of row_seq", "store")
-    merge.add_argument("sources", nargs="+", metavar="NAME=INBOX")
+    merge.add_argument("sources", nargs="*", metavar="NAME=INBOX")
+    merge.add_argument("--under", metavar="FOLDER", help="take each subfolder as an inbox, also those added later")
     mark = command("mark", _mark, "tell `merge` that a source has ended, or has no more rows up to a point", "inbox")
     mark.add_argument("--through", type=int, default=ENDED, metavar="ROW_SEQ")
     for loading in (load, catch_up, deliver, merge):
@@ -179,6 +192,8 @@ def _parser() -> ArgumentParser:
     for running in (watch, merge):
         running.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, e.g. '1 minute'")
     command("batches", _batches, "show the rows read, skipped and applied by each batch and change log", "store")
+    command("costs", _costs, "show each batch's seconds and the size of its stream's state", "store")
+    command("failures", _failures, "show the errors that have stopped a store's streams", "store")
     command("query", _query, "run Spark SQL on the tables of a store", "store", "sql")
     command("compact", _compact, "rewrite a store's tables and list the paths no longer needed", "store")
     return parser
@@ -195,6 +210,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(f"{options.job} writes no tables; use --save to keep its result")
     if options.command == "watch" and not options.data and _takes(STREAMS[options.stream][0], "tables"):
         parser.error(f"{options.stream} needs --data")
+    if options.command == "merge" and bool(options.sources) == bool(options.under):
+        parser.error("merge takes either named inboxes or --under")
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     result = options.action(SparkSession.getActiveSession() or build_session(), options)

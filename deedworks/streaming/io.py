@@ -66,6 +66,11 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
     return STATE_SETTINGS | own
 
 
+def query_name(store: Store, job: str) -> str:
+    """What Spark and its listeners call the query of this job."""
+    return f"{job} into {store.root}"
+
+
 def write_to_store(
     stream: DataFrame, store: Store, job: str, write: Callable[[Batch], dict], every: str | None, mode: str = "append"
 ) -> StreamingQuery:
@@ -96,7 +101,7 @@ def write_to_store(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts.
     with _STARTING, overridden(store.spark, _state_settings(store.spark) if stateful else {}):
-        return writer.foreachBatch(commit_once).start()
+        return writer.queryName(query_name(store, job)).foreachBatch(commit_once).start()
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,11 @@ def test_every_job_is_listed(capsys):
 
 @pytest.mark.parametrize(
     ("command", "advice"),
-    [("run campaign_roi data --target out", "use --save"), ("watch book_commissions inbox store", "needs --data")],
+    [
+        ("run campaign_roi data --target out", "use --save"),
+        ("watch book_commissions inbox store", "needs --data"),
+        ("merge store north=inbox --under inboxes", "either named inboxes or --under"),
+    ],
 )
 def test_arguments_that_do_not_fit_the_job_are_refused(capsys, command, advice):
     with pytest.raises(SystemExit):
@@ -34,6 +38,8 @@ def test_watch_and_compact(spark, tmp_path, capsys):
     main(["compact", store])
     assert "rent_by_office/v1-" in capsys.readouterr().out
     assert rows_of(Store(spark, store).snapshot()["rent_by_office"], "office_id", "rental_income") == [(1, 900)]
+    main(["costs", store, "--save", saved := str(tmp_path / "costs")])
+    assert rows_of(spark.read.parquet(saved), "rows_applied", "state_rows", "seconds > 0") == [(1, 0, True)]
 
 
 def test_load_a_spreadsheet_then_query_update_and_report(spark, tmp_path, capsys):
