@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import extend, named, project
 from deedworks.llm.passages.index import WORD, PassageSearch, run_field
-from deedworks.llm.passages.overlap import sliding_overlap
+from deedworks.llm.passages.overlap import covered, first_places, listed, sliding_overlap
 from deedworks.llm.support.arrays import merge_spans, mix, offsets_of, slices_within, unfold
 from deedworks.llm.support.buckets import followers
 from deedworks.llm.support.tasks import map_chunks, utf8
 from deedworks.llm.support.words import rolling_hashes
 from deedworks.sources.scratch import Stage
 
+# So many words are judged at once, which keeps the work arrays in the processor's cache.
+_PORTION_WORDS = 2**15
 _VERDICT = {
     "doc_id": "bigint",
     "text_hash": "bigint",
@@ -66,39 +68,69 @@ def _with_words(candidates: DataFrame, hashed: DataFrame) -> DataFrame:
     return with_stretch(sourced.join(hashed, "doc_id"), "own")
 
 
-def _gather(pairs: pa.RecordBatch, side: str, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """The words of one side at these positions, and 0 where its text has none."""
-    stretches = utf8(pairs[side])
-    offsets = offsets_of([len(stretch) // WORD.itemsize for stretch in stretches])
-    at = offsets[rows] + positions - pairs[f"{side}_from"].to_numpy()[rows]
-    words = np.append(np.frombuffer(b"".join(stretches), WORD) + np.uint64(1), np.uint64(0))
-    return words[np.where((at >= offsets[rows]) & (at < offsets[rows + 1]), at, -1)]
+class _Side:
+    """The stretches of words that some pairs bring along from their own texts, or from their sources."""
 
+    def __init__(self, pairs: pa.RecordBatch, side: str):
+        stretches = utf8(pairs[side])
+        self._offsets = offsets_of([len(stretch) // WORD.itemsize for stretch in stretches])
+        self._origins = self._offsets[:-1] - pairs[f"{side}_from"].to_numpy()
+        self._words = np.append(np.frombuffer(b"".join(stretches), WORD) + np.uint64(1), np.uint64(0))
 
-def _segments(pairs: pa.RecordBatch) -> np.ndarray:
-    """Adjoining runs as one, in rows of pair number, shift, follow-up flag, first start and number of starts."""
-    first, last, shift, follow_up = (field.to_numpy() for field in pairs["runs"].flatten().flatten())
-    rows, _ = unfold(pairs["runs"].value_lengths().to_numpy())
-    _, sample, line = np.unique((rows * 2**33 + shift) * 2 + follow_up, return_index=True, return_inverse=True)
-    starts, ends = merge_spans(line << 32 | first, (line << 32 | last) + 1)
-    of = sample[starts >> 32]
-    return np.column_stack([rows[of], shift[of], follow_up[of], starts & 0xFFFFFFFF, ends - starts])
+    def words_at(self, rows: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The words at these positions, and 0 where the text has none."""
+        at = self._origins[rows] + positions
+        return self._words[np.where((at >= self._offsets[rows]) & (at < self._offsets[rows + 1]), at, -1)]
 
 
-def _judge(search: PassageSearch, pairs: pa.RecordBatch, segments: np.ndarray) -> Iterator[list[np.ndarray]]:
+def _segments(pairs: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The adjoining runs of all bands as one, in rows of pair number, shift, first start and number of starts.
+
+    With them comes a flag for each of those starts: whether its passage is followed up if it fails.
+    """
+    rows, first, last, shift, follow_up = listed(pairs["runs"])
+    line = first_places(rows * 2**33 + shift) << 32
+    starts, ends = merge_spans(line | first, (line | last) + 1)
+    of, offsets, followed = starts >> 32, offsets_of(ends - starts), (line | first)[follow_up == 1]
+    holding = np.searchsorted(starts, followed, "right") - 1
+    at = offsets[holding] + followed - starts[holding]
+    flags = covered(at, at + (last - first + 1)[follow_up == 1], offsets[-1])
+    return np.column_stack([rows[of], shift[of], starts & 0xFFFFFFFF, ends - starts]), flags
+
+
+def _overlaps(own: np.ndarray, source: np.ndarray, passages: np.ndarray, width: int) -> np.ndarray:
+    """The Jaccard similarity of the passages at these starts, as two rows of numerators and denominators."""
+    fractions, differences = np.ones((2, len(passages)), np.int64), offsets_of(own != source)
+    unequal = differences[passages + width] > differences[passages]
+    if len(starts := passages[unequal]):
+        at = np.flatnonzero(covered(starts, starts + width, len(own)))
+        fractions[:, unequal] = np.take(sliding_overlap(own[at], source[at], width), np.searchsorted(at, starts), 1)
+    return fractions
+
+
+def _common_places(own: np.ndarray, source: np.ndarray) -> np.ndarray:
+    """Where ``own`` has a value that ``source`` has anywhere."""
+    common, held = own == source, np.sort(source)
+    common[~common] = held.take(np.searchsorted(held, own[~common]), mode="clip") == own[~common]
+    return np.flatnonzero(common)
+
+
+def _judge(
+    search: PassageSearch, pairs: pa.RecordBatch, sides: list[_Side], segments: np.ndarray, follow_up: np.ndarray
+) -> Iterator[list[np.ndarray]]:
     """The columns of ``_VERDICT``: for the verified spans, and then, with similarity 0, for passages to follow up."""
-    row, shift, follow_up, first, count = segments.T
+    row, shift, first, count = segments.T
     segment, step = unfold(count + search.min_words)
     positions = first[segment] + step
-    own_words = _gather(pairs, "own", row[segment], positions)
+    own_words = sides[0].words_at(row[segment], positions)
     own = rolling_hashes(own_words, search.shingle_words)
-    source = rolling_hashes(_gather(pairs, "source", row[segment], positions + shift[segment]), search.shingle_words)
-    shared, union = sliding_overlap(own, source, search.width)
+    source = rolling_hashes(sides[1].words_at(row[segment], positions + shift[segment]), search.shingle_words)
 
     ids = [pairs[name].to_numpy()[row] for name in ("doc_id", "text_hash", "source_id")]
     passages = np.flatnonzero(step < count[segment])
-    passages = passages[own_words[passages + search.min_words - 1] != 0]
-    repeats = (100 * shared >= search.min_percent * union)[passages] & (ids[0] != ids[2])[segment[passages]]
+    fitting = own_words[passages + search.min_words - 1] != 0
+    shared, union = _overlaps(own, source, passages, search.width)
+    repeats = fitting & (100 * shared >= search.min_percent * union) & (ids[0] != ids[2])[segment[passages]]
 
     def verdicts(at: np.ndarray, words: np.ndarray | int, similarity: np.ndarray, content: np.ndarray) -> list:
         of_segment = [column[segment[at]] for column in ids]
@@ -107,16 +139,14 @@ def _judge(search: PassageSearch, pairs: pa.RecordBatch, segments: np.ndarray) -
     # A span ends with the last shingle that the source has too, so that new words next to a repeat stay.
     verified = passages[repeats]
     starts, ends = merge_spans(verified, verified + search.width)
-    lowest = np.minimum.reduceat(shared[verified] / union[verified], np.searchsorted(verified, starts))
+    lowest = np.minimum.reduceat(shared[repeats] / union[repeats], np.searchsorted(verified, starts))
     apart = segment[: len(own)].view(np.uint64)
-    common = own == source
-    common[~common] = np.isin((own + apart)[~common], source + apart)
-    common = np.flatnonzero(common)
+    common = _common_places(own + apart, source + apart)
     starts, lasts = common[np.searchsorted(common, starts)], common[np.searchsorted(common, ends) - 1]
     yield verdicts(starts, lasts - starts + search.shingle_words, lowest, np.zeros(len(starts), np.int64))
 
     whole = repeats & (own == source)[passages] & (own == source)[passages + search.width - 1]
-    failed = passages[~whole & (follow_up == 1)[segment[passages]]]
+    failed = passages[fitting & follow_up & ~whole]
     content = np.zeros(len(failed), np.uint64)
     for offset in (*range(0, search.width, search.shingle_words), search.width - 1):
         content = mix(content + own[failed + offset])
@@ -124,9 +154,10 @@ def _judge(search: PassageSearch, pairs: pa.RecordBatch, segments: np.ndarray) -
 
 
 def _verify(search: PassageSearch, pairs: pa.RecordBatch) -> dict:
-    segments = _segments(pairs)
-    portions = slices_within(segments[:, -1] + search.min_words, 2**16)
-    parts = [part for portion in portions for part in _judge(search, pairs, segments[portion])]
+    (segments, follow_up), sides = _segments(pairs), [_Side(pairs, "own"), _Side(pairs, "source")]
+    offsets, parts = offsets_of(segments[:, -1]), []
+    for some in slices_within(segments[:, -1] + search.min_words, _PORTION_WORDS):
+        parts += _judge(search, pairs, sides, segments[some], follow_up[offsets[some.start] : offsets[some.stop]])
     return dict(zip(_VERDICT, map(np.concatenate, zip(*parts, strict=True)), strict=True))
 
 

@@ -4,12 +4,34 @@ import numpy as np
 import pyarrow as pa
 
 from deedworks.llm.passages.index import WORD, PassageSearch
-from deedworks.llm.support.arrays import offsets_of, unfold
+from deedworks.llm.support.arrays import GOLDEN, offsets_of, runs_of, unfold
+
+
+def _grouped(values: np.ndarray) -> np.ndarray:
+    """The places in an order that has equal values side by side, each from left to right.
+
+    Sorting hashes that carry the place in their low bits is many times faster than a stable sort. That is left for the
+    rare case that two values share the rest of a hash.
+    """
+    bits = len(values).bit_length()
+    tagged = np.sort(values.astype(np.uint64) * GOLDEN >> bits << bits | np.arange(len(values), dtype=np.uint64))
+    order = (tagged & 2**bits - 1).view(np.int64)
+    hashes, ordered = tagged >> bits, values[order]
+    collided = ((hashes[1:] == hashes[:-1]) & (ordered[1:] != ordered[:-1])).any()
+    return np.argsort(values, kind="stable") if collided else order
+
+
+def first_places(values: np.ndarray) -> np.ndarray:
+    """For each value, where it first occurs."""
+    order, firsts = _grouped(values), np.empty(len(values), np.int64)
+    starts, lengths = runs_of(values[order])
+    firsts[order] = np.repeat(order[starts], lengths)
+    return firsts
 
 
 def distinct_in_windows(values: np.ndarray, width: int) -> np.ndarray:
     """How many different values each ``width`` consecutive ones hold."""
-    order = np.argsort(values, kind="stable")
+    order = _grouped(values)
     earlier, later = order[:-1], order[1:]
     close = (values[earlier] == values[later]) & (later - earlier < width)
     # A value repeats in those windows that also hold its previous occurrence.
