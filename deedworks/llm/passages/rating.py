@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import extend, named, project
 from deedworks.llm.passages.index import RUN_FIELDS, WORD, PassageSearch
-from deedworks.llm.passages.overlap import covered, distinct_in_windows, listed, padded, prospects
-from deedworks.llm.support.arrays import offsets_of
+from deedworks.llm.passages.overlap import covered, distinct_in_windows, first_places, listed, padded, prospects
+from deedworks.llm.support.arrays import offsets_of, sorted_distinct
 from deedworks.llm.support.buckets import followers
 from deedworks.llm.support.tasks import map_chunks, utf8
 from deedworks.llm.support.words import rolling_hashes
@@ -27,6 +27,7 @@ class _Strip:
     """The texts of a chunk in one row, far enough apart for any stretch, and their runs from left to right.
 
     A run's stretch holds all passages around its centre, so the stretches of one bucket are lined up with each other.
+    ``firsts`` tells where its own text first has each shingle.
     """
 
     def __init__(self, search: PassageSearch, chunk: pa.RecordBatch):
@@ -35,6 +36,8 @@ class _Strip:
         self.origins = offsets_of(lengths + search.min_words) + search.min_words
         words, self.real = padded(texts, self.origins, self.origins[-1])
         self.shingles = rolling_hashes(words, search.shingle_words)
+        owners = np.repeat(np.arange(len(texts) + 1, dtype=np.uint64), np.diff(self.origins, prepend=0))
+        self.firsts = first_places(self.shingles + owners[: len(self.shingles)])
         rows, buckets, packed = listed(chunk["runs"])
         first, further, to_centre, _ = (packed >> lowest & 2**bits - 1 for lowest, bits in RUN_FIELDS.values())
         # A run that does not fit belongs to another text with the same id.
@@ -45,9 +48,10 @@ class _Strip:
 
 
 def _stretch_shingles(search: PassageSearch, chunk: pa.RecordBatch) -> dict:
+    """The shingles in the stretches of each text, once each however often the text repeats them."""
     strip = _Strip(search, chunk)
     at = np.flatnonzero(covered(strip.stretch, strip.stretch + 2 * search.width - 1, len(strip.shingles)))
-    at = at[strip.real[at] & strip.real[at + search.shingle_words - 1]]
+    at = sorted_distinct(strip.firsts[at[strip.real[at] & strip.real[at + search.shingle_words - 1]]])
     rows = np.searchsorted(strip.origins, at, "right") - 1
     keys = strip.shingles[at].view(np.int64)
     return {"key": keys, "doc_id": chunk["doc_id"].take(rows), "place": at - strip.origins[rows]}
@@ -59,6 +63,7 @@ def _rate(search: PassageSearch, chunk: pa.RecordBatch) -> dict:
     rows, places = listed(chunk["known"])
     known = np.zeros(len(strip.shingles), bool)
     known.put(strip.origins[rows] + places, True, mode="clip")
+    known = known[strip.firsts]
     rows, starts, ends, _ = listed(chunk["spans"])
     uncut = ~covered(strip.origins[rows] + starts, strip.origins[rows] + ends, len(strip.real))
     sizes = distinct_in_windows(strip.shingles, search.width)
