@@ -1,6 +1,7 @@
 """The third pass: the runs that could still gain words against all earlier runs of their bucket, block by block."""
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from deedworks.functions.expressions import extend, named
 from deedworks.llm.passages.index import WORD, PassageSearch
-from deedworks.llm.passages.overlap import distinct_in_windows, padded, prospects, sliding_overlap
-from deedworks.llm.support.arrays import offsets_of
+from deedworks.llm.passages.overlap import distinct_in_windows, first_places, padded, prospects, sliding_overlap
+from deedworks.llm.support.arrays import offsets_of, sorted_distinct, unfold
 from deedworks.llm.support.tasks import utf8
 from deedworks.llm.support.words import rolling_hashes
 from deedworks.operators.keyed import lookup, union_padded
@@ -18,62 +19,121 @@ from deedworks.sources.scratch import Stage
 
 # A task compares about so many runs with as many sources.
 BLOCK_RUNS = 2**11
+# With no more sources than this, looking at all of them is quicker than ruling some out first.
+_FEW_SOURCES = 2**8
+# A span, and the ``words`` that it is the first to cover.
 _FIND = pa.struct(
-    dict.fromkeys(["doc_id", "text_hash", "word", "source_id", "shift", "start", "end"], pa.int64())
-    | {"similarity": pa.float64()}
+    dict.fromkeys(["doc_id", "text_hash", "source_id", "shift", "start", "end"], pa.int64())
+    | {"similarity": pa.float64(), "words": pa.list_(pa.int64())}
 )
 
 
-def _compare_block(search: PassageSearch, block: pa.Table) -> Iterator[tuple]:
-    """For each uncut word of the block's runs, the span over it with the earliest source, as a row of ``_FIND``."""
-    block = block.sort_by([("doc_id", "ascending"), ("origin", "ascending")])
-    ids, origins = block["doc_id"].to_numpy(), block["origin"].to_numpy()
-    count, length, width = len(block), search.stretch_words, search.width
-
-    def per_row(values: np.ndarray, columns: int, row_length: int = length) -> np.ndarray:
-        return np.lib.stride_tricks.sliding_window_view(values, columns)[::row_length]
-
-    def similar(shared: np.ndarray, union: np.ndarray) -> np.ndarray:
-        return 100 * shared >= search.min_percent * union
-
-    words, _ = padded(utf8(block["stretch"]), np.arange(count) * length + np.maximum(-origins, 0), count * length)
-    distinct, numbers = np.unique(rolling_hashes(words, search.shingle_words), return_inverse=True)
-    shingles, sizes = per_row(numbers, 2 * width - 1), per_row(distinct_in_windows(numbers, width), width)
-    is_source = block["uncut"].is_null().to_numpy()
-    slots = np.full(len(distinct), -1)
-    for row, run in zip(np.flatnonzero(~is_source), block.filter(~is_source).to_pylist(), strict=True):
-        own, sources = shingles[row], np.flatnonzero(is_source & (ids < ids[row]))
+def _in_rows(values: np.ndarray, columns: int, row_length: int) -> np.ndarray:
+    return np.lib.stride_tricks.sliding_window_view(values, columns)[::row_length]
+
+
+class _Block:
+    """The stretches of some runs and sources of one bucket, earliest first, as rows of numbered shingles."""
+
+    def __init__(self, search: PassageSearch, block: pa.Table, sources: np.ndarray):
+        self.search, self.ids, self.origins = search, block["doc_id"].to_numpy(), block["origin"].to_numpy()
+        count, length, width = len(block), search.stretch_words, search.width
+        starts = np.arange(count) * length + np.maximum(-self.origins, 0)
+        words, _ = padded(utf8(block["stretch"]), starts, count * length)
+        numbers = first_places(rolling_hashes(words, search.shingle_words))
+        self._shingles = _in_rows(numbers, 2 * width - 1, length)
+        self._sizes = _in_rows(distinct_in_windows(numbers, width), width, length)
+        self._sources, self._slots = sources, np.full(len(numbers), -1)
+        self._earlier = self.ids[sources].searchsorted(self.ids)
+
+    @cached_property
+    def _postings(self) -> np.ndarray:
+        """Every pair of a shingle and a source that has it, as one sorted number."""
+        count = len(self._sources)
+        return sorted_distinct((self._shingles[self._sources] * count + np.arange(count)[:, None]).ravel())
+
+    def _similar(self, shared: np.ndarray, union: np.ndarray) -> np.ndarray:
+        return 100 * shared >= self.search.min_percent * union
+
+    def sources_around(self, row: int, words: np.ndarray) -> np.ndarray:
+        """Earlier sources, among them all that could give a run a span over one of these words.
+
+        Such a source has one of the run's shingles on either side of the word, so looking up the rarer side finds it.
+        That passes over the crowd whose likeness ends before the word.
+        """
+        if (earlier := self._earlier[row]) <= _FEW_SOURCES:
+            return self._sources[:earlier]
+        keys = self._shingles[row] * len(self._sources)
+        starts = np.searchsorted(self._postings, keys)
+        counts = np.searchsorted(self._postings, keys + earlier) - starts
+        before = offsets_of(counts)
+        left_ends, right_starts = np.minimum(words + 1, len(keys)), np.maximum(words - self.search.shingle_words + 1, 0)
+        by_left = before[left_ends] <= before[-1] - before[right_starts]
+        needed = np.r_[: left_ends[by_left].max(initial=0), right_starts[~by_left].min(initial=len(keys)) : len(keys)]
+        if counts[needed].sum() >= earlier:
+            return self._sources[:earlier]
+        shingle, place = unfold(counts[needed])
+        return self._sources[sorted_distinct(self._postings[starts[needed][shingle] + place] % len(self._sources))]
+
+    def _bounds(self, row: int, passages: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each source, which of a run's shingles it has anywhere, and how many distinct ones of each passage."""
+        own, slots, width = self._shingles[row], self._slots, self.search.width
         slots[own] = np.arange(len(own))
         held = np.zeros((len(sources), len(own) + 1), bool)
-        np.put_along_axis(held, slots[shingles[sources]], True, axis=1)
-        passages = np.arange(run["first"], run["last"] + 1)[:, None]
+        held[np.arange(len(sources))[:, None], slots[self._shingles[sources]]] = True
         in_passage = np.zeros((len(own) + 1, width), np.float32)
-        in_passage[slots[own[passages + np.arange(width)]], passages] = 1
+        in_passage[slots[own[passages[:, None] + np.arange(width)]], passages[:, None]] = 1
         common, slots[own] = held[:, slots[own]], -1
-        at_most = (held.astype(np.float32) @ in_passage).astype(np.int32)
-        uncut, step = np.frombuffer(run["uncut"], bool).copy(), 4
-        waiting = np.flatnonzero(similar(at_most, sizes[row] + sizes[sources] - at_most).any(axis=1))
+        return common, (held.astype(np.float32) @ in_passage).astype(np.int32)
+
+    def _overlaps(self, row: int, sources: np.ndarray) -> list[np.ndarray]:
+        """For each source and passage, the exact sizes of intersection and union."""
+        own, width = self._shingles[row], self.search.width
+        overlaps = sliding_overlap(np.tile(own, len(sources)), self._shingles[sources].ravel(), width)
+        return [_in_rows(counts, width, len(own)) for counts in overlaps]
+
+    def spans(self, row: int, passages: np.ndarray, sources: np.ndarray, uncut: np.ndarray) -> Iterator[tuple]:
+        """Source, start, end, similarity and newly cut words of each span that gains a run some, earliest source first.
+
+        The first few sources usually cut all that can be cut, so they are verified in growing batches.
+        """
+        common, at_most = self._bounds(row, passages, sources)
+        own_sizes, sizes = self._sizes[row], self._sizes[sources]
+        waiting = np.flatnonzero(self._similar(at_most, own_sizes + sizes - at_most).any(axis=1))
+        uncut, step = uncut.copy(), 4
         while len(waiting):
             batch, waiting, step = waiting[:step], waiting[step:], step * 8
-            room, starts, ends = prospects(search, common[batch], at_most[batch], sizes[row], uncut)
-            hopeful = (room >= sizes[sources[batch]]) & similar(sizes[sources[batch]], sizes[row])
+            room, starts, ends = prospects(self.search, common[batch], at_most[batch], own_sizes, uncut)
+            hopeful = (room >= sizes[batch]) & self._similar(sizes[batch], own_sizes)
             if not (worth := hopeful.any(axis=1)).any():
                 continue
             tried, starts, ends = sources[batch[worth]], starts[worth], ends[worth]
-            overlaps = sliding_overlap(np.tile(own, len(tried)), shingles[tried].ravel(), width)
-            shared, union = (per_row(counts, width, len(own)) for counts in overlaps)
-            gaining = hopeful[worth] & similar(shared, union)
+            shared, union = self._overlaps(row, tried)
+            gaining = hopeful[worth] & self._similar(shared, union)
             while gaining.any():
                 at = np.unravel_index(gaining.argmax(), gaining.shape)
-                source, start, end = tried[at[0]], starts[at], ends[at]
-                span = (origins[row] + start, origins[row] + end, shared[at] / union[at])
-                for word in span[0] + np.flatnonzero(uncut[start:end]):
-                    yield ids[row], run["text_hash"], word, ids[source], origins[source] - origins[row], *span
+                start, end = starts[at], ends[at]
+                yield tried[at[0]], start, end, shared[at] / union[at], start + np.flatnonzero(uncut[start:end])
                 uncut[start:end] = False
                 uncut_before = offsets_of(uncut)
                 gaining &= uncut_before[ends] > uncut_before[starts]
 
 
+def _compare_block(search: PassageSearch, rows: pa.Table) -> Iterator[tuple]:
+    """The spans that cover the uncut words of a block's runs with the earliest sources, as rows of ``_FIND``."""
+    rows = rows.sort_by([("doc_id", "ascending"), ("origin", "ascending")])
+    is_source = rows["uncut"].is_null().to_numpy()
+    block = _Block(search, rows, np.flatnonzero(is_source))
+    for row, run in zip(np.flatnonzero(~is_source), rows.filter(~is_source).to_pylist(), strict=True):
+        origin, first, last, uncut = run["origin"], run["first"], run["last"], np.frombuffer(run["uncut"], bool)
+        sources = block.sources_around(row, first + np.flatnonzero(uncut[first : last + search.min_words]))
+        if not len(sources):
+            continue
+        for source, start, end, similarity, words in block.spans(row, np.arange(first, last + 1), sources, uncut):
+            line = (run["doc_id"], run["text_hash"], block.ids[source], block.origins[source] - origin)
+            yield *line, origin + start, origin + end, similarity, origin + words
+
+
 def behind_the_leaders(rated: DataFrame, hashed: DataFrame, search: PassageSearch, stage: Stage) -> DataFrame:
     """The runs that could gain words, and with null for ``uncut`` their sources, each with its ``stretch`` of words."""
 
@@ -111,4 +171,5 @@ def compared_in_blocks(runs: DataFrame, search: PassageSearch, block_runs: int)
     seated = seated.repartition(int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions")), *meeting)
     finds = seated.groupBy(*meeting).applyInArrow(compare, from_arrow_type(_FIND))
     earliest = named(span="min(struct(source_id, shift, start, `end`, similarity))")
-    return finds.groupBy("doc_id", "text_hash", "word").agg(*earliest).select("doc_id", "text_hash", "span.*")
+    by_word = extend(finds, word="explode(words)").groupBy("doc_id", "text_hash", "word")
+    return by_word.agg(*earliest).select("doc_id", "text_hash", "span.*")

@@ -12,10 +12,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from deedworks.llm.compact_windows import BORDER, compact_windows, join_intervals
-from deedworks.llm.passages import PassageSearch, find_repeats, remove_repeats
+from deedworks.llm.passages import PassageSearch, blocks, find_repeats, remove_repeats
 from deedworks.llm.passages.blocks import compared_in_blocks
-from deedworks.llm.passages.index import index_entries
-from deedworks.llm.passages.overlap import sliding_overlap
+from deedworks.llm.passages.index import WORD, index_entries
+from deedworks.llm.passages.overlap import first_places, sliding_overlap
+from deedworks.llm.support.arrays import GOLDEN
 from tests.llm.texts import ODD_TEXTS, documents, jaccard, prose, shingles, spaced_words
 from tests.support import frame, rows_of
 
@@ -57,6 +58,34 @@ def test_sliding_overlap_equals_that_of_sets(pairs, width):
     assert list(zip(*sliding_overlap(first, second, width), strict=True)) == [(len(a & b), len(a | b)) for a, b in sets]
 
 
+@quickly
+@given(st.lists(st.integers(0, 6), max_size=40), st.booleans())
+def test_first_places_are_exact_even_where_hashes_collide(values, colliding):
+    if colliding:
+        values = [value * pow(int(GOLDEN), -1, 2**64) % 2**64 for value in values]
+    assert first_places(np.array(values, np.uint64)).tolist() == list(map(values.index, values))
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_ruling_sources_out_by_the_rarer_side_loses_no_span(monkeypatch, seed):
+    rng, search, rows = np.random.default_rng(seed), PassageSearch(), []
+    for doc_id in range(400):
+        words = np.arange(search.stretch_words, dtype=WORD)
+        own = (words < rng.integers(30)) | (words > rng.integers(65, 95)) | (rng.random(len(words)) < 0.01)
+        words[own] += 100 * rng.integers(1, 4, own.sum(), WORD)
+        uncut = own.tobytes() if doc_id % 3 == 2 else None
+        run = {"first": int(rng.integers(20)), "last": int(rng.integers(20, 46)), "uncut": uncut}
+        rows.append({"doc_id": doc_id, "text_hash": 0, "origin": 0, "stretch": words.tobytes(), **run})
+
+    def spans(few: int) -> list[tuple]:
+        monkeypatch.setattr(blocks, "_FEW_SOURCES", few)
+        return [(*span, *words) for *span, words in blocks._compare_block(search, pa.Table.from_pylist(rows))]
+
+    against_all = spans(len(rows))
+    assert len(against_all) > 100
+    assert spans(0) == against_all
+
+
 @pytest.fixture(scope="module")
 def quilts():
     """Texts patched together from overlapping cuts of one pool, many too short to count but long enough to mislead."""
