@@ -2,14 +2,15 @@
 
 The vectors are shuffled once, into the order of a Hilbert curve, and cut into blocks. Neighbours on the curve are close
 in space, so the box around a block is small. In every round, a centroid whose least distance to the box exceeds another
-one's greatest cannot be nearest to anything in it. Only the remaining candidates are compared with the vectors, and a
-block with a single candidate just adds its stored sum. Rounds shuffle nothing but sums per task and centroid.
+one's greatest cannot be nearest to anything in it, nor can one that loses to that other even in its own best corner.
+Only the remaining candidates are compared with the vectors, and a block with a single candidate just adds its stored
+sum. Rounds shuffle nothing but sums per task and centroid.
 
 Boxes prune well where the vectors form clusters or have few effective dimensions, and never change the result.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from functools import partial
 from itertools import batched
@@ -57,7 +58,7 @@ class Clustering:
 
 @dataclass(frozen=True)
 class _Space:
-    """The box around all vectors. Work is done on offsets from its ``origin``, which keeps all sums within 64 bits."""
+    """The box around all vectors and centroids. Working on offsets from its ``origin`` keeps sums within 64 bits."""
 
     origin: np.ndarray
     extent: int
@@ -81,7 +82,10 @@ def candidates(low: np.ndarray, high: np.ndarray, centroids: np.ndarray) -> np.n
     """The numbers of the centroids that can be nearest, or equally near, to some point of the box."""
     least = _squares(np.clip(centroids, low, high) - centroids)
     greatest = _squares(np.maximum(centroids - low, high - centroids))
-    return np.flatnonzero(least <= greatest.min())
+    near, rival = np.flatnonzero(least <= greatest.min()), centroids[greatest.argmin()]
+    # The difference of two squared distances is linear, so each centroid does best against the rival in one corner.
+    corners = np.where(centroids[near] > rival, high, low)
+    return near[_squares(corners - centroids[near]) <= _squares(corners - rival)]
 
 
 def _nearest(vectors: np.ndarray, centroids: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -147,9 +151,23 @@ def _quantised(vectors: DataFrame, plan: KMeans, column: str) -> DataFrame:
     return project(usable, "vec_id", vector=f"transform(given, x -> floor({plan.scale} * x))")
 
 
-def _space(vectors: DataFrame) -> _Space:
+def _drawn(vectors: DataFrame, plan: KMeans) -> list[list[int]]:
+    drawn = extend(vectors, lot=f"coalesce(sha2(concat('{plan.seed}:', vec_id), 256), 'last')")
+    return [row.vector for row in drawn.orderBy("lot", "vector").limit(plan.clusters).collect()]
+
+
+def _saved(centroids: DataFrame, plan: KMeans) -> list[list[int]]:
+    rows = centroids.select("cluster", "centroid").orderBy("cluster").limit(plan.clusters + 1).collect()
+    whole = all(len(row.centroid or []) == plan.dimensions and None not in row.centroid for row in rows)
+    if not (whole and 0 < len(rows) <= plan.clusters and [row.cluster for row in rows] == list(range(len(rows)))):
+        raise ValueError(f"Expected 1 to {plan.clusters} centroids of {plan.dimensions} components, numbered from 0.")
+    return [row.centroid for row in rows]
+
+
+def _space(vectors: DataFrame, centroids: list[list[int]]) -> _Space:
     edges = vectors.selectExpr("posexplode(vector)").groupBy("pos").agg(*named(low="min(col)", high="max(col)"))
-    _, lows, highs = zip(*sorted(edges.collect()), strict=True)
+    corners = list(zip(*sorted(edges.collect()), strict=True))[1:]
+    lows, highs = (list(map(extreme, zip(*corners, *centroids, strict=True))) for extreme in (min, max))
     extents = [high - low for low, high in zip(lows, highs, strict=True)]
     if sum(extent**2 for extent in extents) >= 2**63 or max(-min(lows), max(highs)) >= 2**63 - 1:
         raise ValueError("The vectors lie too far out for exact 64-bit distances; use a lower scale.")
@@ -180,7 +198,11 @@ def _moved(blocks: DataFrame, space: _Space, centroids: np.ndarray) -> np.ndarra
 
 
 def cluster_vectors(
-    vectors: DataFrame, plan: KMeans, column: str = "embedding", block_vectors: int = BLOCK_VECTORS
+    vectors: DataFrame,
+    plan: KMeans,
+    column: str = "embedding",
+    block_vectors: int = BLOCK_VECTORS,
+    start: DataFrame | None = None,
 ) -> Clustering:
     """Cluster the rows by their vector in ``column``. The result depends on neither partitions nor ``block_vectors``.
 
@@ -189,17 +211,18 @@ def cluster_vectors(
     NaN component are left out. All others count, however often they or their ids repeat; a null id is drawn last for
     the first centroids, and of equal ids the lower vector first. Fewer vectors than clusters give that many centroids,
     and none give empty results. Other columns are ignored. Vectors too far apart for 64-bit distances are refused.
+
+    With the ``centroids`` of an earlier clustering at the same scale as ``start``, the rounds go on from those.
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
     with steps(spark) as stage:
         usable = stage.keep(extend(_quantised(vectors, plan, column), row="monotonically_increasing_id()"))
-        drawn = extend(usable, lot=f"coalesce(sha2(concat('{plan.seed}:', vec_id), 256), 'last')")
-        seeds = [row.vector for row in drawn.orderBy("lot", "vector").limit(plan.clusters).collect()]
+        seeds = _drawn(usable, plan) if start is None else _saved(start, plan)
         if not seeds:
             return Clustering(spark.createDataFrame([], _ASSIGNED), spark.createDataFrame([], _CENTROID))
 
-        space = _space(usable)
+        space = _space(usable, seeds)
         blocks, centroids = _blocks(usable, space, block_vectors, stage), np.array(seeds) - space.origin
         for _ in range(plan.rounds):
             before, centroids = centroids, _moved(blocks, space, centroids)
@@ -212,3 +235,12 @@ def cluster_vectors(
     final = enumerate((centroids + space.origin).tolist())
     described = [(number, centroid, *figures.get(number, (0, Decimal(0)))) for number, centroid in final]
     return Clustering(assignments, spark.createDataFrame(described, _CENTROID))
+
+
+def assign_vectors(vectors: DataFrame, centroids: DataFrame, plan: KMeans, column: str = "embedding") -> Clustering:
+    """Put further vectors into the clusters of saved ``centroids``, which stay as they are.
+
+    Sizes and inertias are those of the given vectors, so they show how far new data has drifted. Odd rows and ties fare
+    as in ``cluster_vectors``. Without vectors, every centroid comes back with size 0.
+    """
+    return cluster_vectors(vectors, replace(plan, rounds=0), column, start=centroids)

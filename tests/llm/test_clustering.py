@@ -8,7 +8,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from deedworks.llm.clustering import KMeans, candidates, cluster_vectors
+from deedworks.llm.clustering import KMeans, assign_vectors, candidates, cluster_vectors
 from deedworks.llm.queries import embedding_clusters
 from deedworks.llm.support.hilbert import hilbert_keys
 from tests.llm.texts import read_rows
@@ -71,6 +71,37 @@ def test_boxes_along_the_curve_rule_out_most_centroids_but_never_the_nearest():
     assert sum(len(numbers) == 1 for numbers in kept) > 40
 
 
+def test_no_centroid_that_is_nearest_or_tied_anywhere_in_a_box_is_ruled_out():
+    rng = np.random.default_rng(1)
+    for _ in range(500):
+        centroids, (low, high) = rng.integers(0, 9, (6, 3)), np.sort(rng.integers(0, 9, (2, 3)), axis=0)
+        points = np.array(list(product(*map(range, low, high + 1))))
+        distances = ((points[:, None] - centroids) ** 2).sum(axis=2)
+        nearest = np.flatnonzero((distances == distances.min(axis=1, keepdims=True)).any(axis=0))
+        assert set(nearest) <= set(candidates(low, high, centroids))
+
+
+def test_a_box_that_is_wide_only_where_the_centroids_agree_has_one_candidate():
+    assert candidates(np.array([0, 0]), np.array([4, 1000]), np.array([[10, 500], [2, 500]])).tolist() == [1]
+
+
+def test_saved_centroids_take_further_rounds_and_further_vectors(spark):
+    rng, plan = random.Random(2), KMeans(2, clusters=3, rounds=1, scale=1)
+    rows = [(vec_id, [rng.uniform(0, 99), rng.uniform(0, 99)]) for vec_id in range(80)]
+    halfway = plain_k_means(rows, plan)[1]
+    saved = frame(spark, enumerate(halfway), "cluster int, centroid array<bigint>")
+    resumed = cluster_vectors(embeddings(spark, rows), plan, start=saved)
+    assert rows_of(resumed.assignments) == plain_k_means(rows, KMeans(2, clusters=3, rounds=2, scale=1))[0]
+
+    distances = [(x + 500) ** 2 + (y - 7) ** 2 for x, y in halfway]
+    assigned = assign_vectors(embeddings(spark, [(1, [-500.0, 7.0]), (2, None)]), saved, plan)
+    assert rows_of(assigned.assignments) == [(1, distances.index(min(distances)), min(distances))]
+    unused = [(number, centroid, 0, 0) for number, centroid in enumerate(halfway)]
+    assert rows_of(assign_vectors(embeddings(spark, []), saved, plan).centroids) == unused
+    with pytest.raises(ValueError, match="numbered from 0"):
+        assign_vectors(embeddings(spark, rows), saved.where("cluster > 0"), plan)
+
+
 @pytest.mark.parametrize("block_vectors", [3, 256])
 def test_clusters_with_ties_copies_and_unusable_rows(cluster, block_vectors):
     rng = random.Random(block_vectors)
