@@ -17,6 +17,7 @@ SELLING_AGENT_RATE = "2.50"
 # A selling agent counts only if the row names them.
 SELLING_AGENT_EMAIL = f"IF({present('selling_agent_name')}, selling_agent_email, NULL)"
 
+_CODE = "format_string('%s-%04d', office_code, {})"
 _NUMBERED_CODE = literal(r"(?s)^(.*)-(\d{1,18})\z")
 
 
@@ -61,6 +62,11 @@ def _last_numbers(stored: DataFrame) -> DataFrame:
     return parts.groupBy("office_code").agg(*named(last_number="max(number)"))
 
 
+def highest_codes(stored: DataFrame) -> DataFrame:
+    """One ``employee_code`` per office code, from which new codes count on just as from all of ``stored``."""
+    return project(_last_numbers(stored), employee_code=_CODE.format("last_number"))
+
+
 def first_offers(offers: DataFrame) -> DataFrame:
     """The first offer of each email."""
     return first_row_per_key(offers, ["email"], ["row_seq", "seat"])
@@ -77,7 +83,7 @@ def employee_rows(offers: DataFrame, stored: DataFrame | None = None) -> DataFra
     else:
         offers = lookup(offers, _last_numbers(stored), "office_code", "left")
     placed = in_order(offers, ["office_code"], ["row_seq", "seat"]).with_positions().result()
-    code = "format_string('%s-%04d', office_code, coalesce(last_number, 0) + position)"
+    code = _CODE.format("coalesce(last_number, 0) + position")
     return describe_employees(extend(placed, employee_code=code)).drop("name", "last_number", "position", "group_size")
 
 

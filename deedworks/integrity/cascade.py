@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import inline_table, project
 from deedworks.operators.keyed import row_counts, union_all
-from deedworks.plans.load import delete_records
+from deedworks.plans.load import delete_records, table_counts
 from deedworks.schema import CLIENTS, PROPERTIES, TABLES, Table
 from deedworks.sources.scratch import Stage, staging
 from deedworks.sources.store import Draft, Snapshot, Store
@@ -54,15 +54,13 @@ def delete_unused(draft: Draft, stage: Stage, parent: Table, ids: DataFrame) ->
 
 
 def _report(before: Snapshot, after: Snapshot, deletions: Mapping[str, Deletion]) -> DataFrame:
+    """The rows before are those that the commit notes; only those after are read back."""
     spark = before.store.spark
-
-    def sizes(version: Snapshot, column: str) -> DataFrame:
-        tables = for_each(spark, version.__getitem__, filter(version.__contains__, TABLES))
-        return row_counts(tables).withColumnRenamed("row_count", column)
-
+    remaining = row_counts(for_each(spark, after.__getitem__, filter(after.__contains__, TABLES)))
     blocked = ((name, deletions[name].blocked if name in deletions else 0) for name in TABLES)
     report = inline_table(spark, blocked, table_name="string", rows_blocked="bigint")
-    report = report.join(sizes(before, "rows_before"), "table_name").join(sizes(after, "rows_after"), "table_name")
+    for column, sizes in (("rows_before", table_counts(before)), ("rows_after", remaining)):
+        report = report.join(sizes.withColumnRenamed("row_count", column), "table_name")
     deleted = "rows_before - rows_after AS rows_deleted"
     return report.selectExpr("table_name", "rows_before", "rows_blocked", deleted, "rows_after")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deedworks.functions.expressions import extend, literal, one_of, project
+from deedworks.operators.gaps import outside, widest_gaps
 from deedworks.operators.keyed import for_lookup
 from deedworks.operators.sieve import Sieve
 from deedworks.sources import files
@@ -24,6 +25,10 @@ from deedworks.sources import files
 BUCKETS_SETTING = "spark.deedworks.buckets"
 # Keys of a column that is not bucketed are broadcast up to this size, which is over a million ids.
 MAX_BROADCAST_KEY_BYTES = 64 * 2**20
+# A smaller table is read sooner than the keys of a lookup are sorted to find their gaps.
+GAPS_FROM_BYTES = 256 * 2**20
+# The least that a lookup reads of a file is one page. Parquet's own limit is 20,000 rows.
+PAGE_ROWS = 4096
 
 _KEY_BYTES = 32
 _FOLDER, _MONTH = "in_folder", "in_month"
@@ -67,7 +72,8 @@ class Layout:
 
     def write(self, dealt: DataFrame, path: str) -> None:
         """Write a new folder."""
-        writer = dealt.write.partitionBy(_MONTH) if self.month_of else dealt.write
+        writer = dealt.write.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer = writer.partitionBy(_MONTH) if self.month_of else writer
         if not self.bucket_by:
             writer.parquet(path)
             return
@@ -113,12 +119,13 @@ class Layout:
         """Leave out the partitions before that of ``day``."""
         return scan.where(f"{_MONTH} >= {day.year * 100 + day.month}") if self.month_of else scan
 
-    def matching(self, scan: DataFrame, keys: DataFrame) -> DataFrame:
+    def matching(self, scan: DataFrame, keys: DataFrame, stored_bytes: int) -> DataFrame:
         """The scanned rows with a value that ``keys`` has in its only column. Null matches nothing.
 
         On the bucketed column, only the buckets that the keys fall into are read, and the keys move to them, so the
         stored rows are never shuffled. On another column the same holds as long as the keys can be broadcast; with more
-        of them, only the stored rows that pass their sieve are shuffled.
+        of them, only the stored rows that pass their sieve are shuffled. Either way Parquet skips what lies beyond the
+        keys, and in a table of many ``stored_bytes`` also what lies in the widest gaps between them.
         """
         (column,) = keys.columns
         keys = keys.select(F.col(column).cast(scan.schema[column].dataType)).dropna()
@@ -131,6 +138,8 @@ class Layout:
             buckets=f"collect_set({self._bucket_of(column)})",
         ).first()
         scan, keys = scan.where(F.col(column).between(seen.low, seen.high)), keys.distinct()
+        if stored_bytes >= GAPS_FROM_BYTES and seen.low != seen.high:
+            scan = scan.where(outside(F.col(column), widest_gaps(keys)))
         if column == self.bucket_by:
             scan, keys = scan.where(one_of(_BUCKET_OF_FILE, seen.buckets)), keys.repartition(self.buckets, column)
         elif seen.size <= MAX_BROADCAST_KEY_BYTES:

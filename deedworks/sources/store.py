@@ -64,6 +64,11 @@ class TableFiles:
         """The column names in order."""
         return [column["name"] for column in self.schema["fields"]]
 
+    @property
+    def size(self) -> int:
+        """The bytes in all folders."""
+        return sum(folder.size for folder in self.folders)
+
     def of_kind(self, is_patch: bool) -> list[Folder]:
         """The patches, or the other folders."""
         return [folder for folder in self.folders if folder.is_patch == is_patch]
@@ -117,7 +122,7 @@ class Snapshot:
         ``keys`` is read twice. Upserts must not change that column.
         """
         table = self.tables[name]
-        found = table.layout.matching(self._scan(name, table.folders), keys)
+        found = table.layout.matching(self._scan(name, table.folders), keys, table.size)
         return self._newest(name, found).selectExpr(*table.columns)
 
     def new_rows(self, name: str) -> DataFrame:
@@ -152,10 +157,10 @@ class Draft(Snapshot):
             schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
             self.tables[name] = TableFiles(schema.jsonValue(), layout.sized_for(self.store.spark))
 
-    def overwrite(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
-        """Make ``rows`` the whole table."""
+    def overwrite(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> int:
+        """Make ``rows`` the whole table, and return their number."""
         self.tables[name] = TableFiles(rows.schema.jsonValue(), layout.sized_for(self.store.spark))
-        self.append(name, rows)
+        return self.append(name, rows)["rows"]
 
     def append(self, name: str, rows: DataFrame, /, **aggregates: str) -> dict:
         """Add rows, and return their number as ``rows`` along with the ``aggregates`` over them.
@@ -179,7 +184,7 @@ class Draft(Snapshot):
         table, (column,) = self.tables[name], keys.columns
         located = extend(self._scan(name, table.folders), _file=table.layout.file, _size="_metadata.file_size")
         hits = defaultdict(list)
-        for hit in table.layout.matching(located, keys).groupBy("_file", "_size").count().collect():
+        for hit in table.layout.matching(located, keys, table.size).groupBy("_file", "_size").count().collect():
             hits[hit["_file"].partition("/")[0]].append(hit)
 
         def without_hits(folder: Folder) -> Folder:

@@ -4,13 +4,14 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrame
 
 from deedworks.concurrency import for_each
 from deedworks.functions.expressions import project
 from deedworks.integrity.cascade import delete_from_store
 from deedworks.plain_sql import plain_sql
 from deedworks.plans.imports import import_exports
-from deedworks.plans.load import append_records, load_feed
+from deedworks.plans.load import HIGHEST_CODES, append_records, load_feed
 from deedworks.plans.update import update_store
 from deedworks.reports.market import best_quarter_to_sell, monthly_revenue_growth
 from deedworks.schema import DEAL_FEED, STATUS_UPDATES, TABLES
@@ -18,7 +19,7 @@ from deedworks.sources import layout
 from deedworks.sources.layout import BUCKETS_SETTING, Layout
 from deedworks.sources.store import Store
 from deedworks.sources.tables import ExportFolder
-from tests.support import GOOD_FEED_ROW, assert_matches_sql, frame, rows_of
+from tests.support import GOOD_FEED_ROW, assert_matches_sql, frame, rows_of, table_frame
 from tests.tasks import task_log
 
 TODAY = date(2025, 10, 1)
@@ -48,19 +49,25 @@ def filled_store(spark, folder, size: int) -> Store:
     return draft.commit().store
 
 
+def feed_and_log(keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Feed rows and updates for the rows of a ``filled_store`` that have these ids."""
+    own = {"transaction_id": "'TX-' || id", "mls_listing_number": "'ML' || id", "row_seq": "id"}
+    own["client_contact_details"] = "id || '@clients.example | 1'"
+    feed = project(keys, **{field: f"'{value}'" for field, value in GOOD_FEED_ROW.items()} | own)
+    ids = dict.fromkeys(("update_id", "transaction_id", "lead_id"), "id")
+    times = dict.fromkeys(("changed_at", "received_at"), "'2025-10-02'")
+    log = project(keys, **ids, **times, new_status="IF(hash(id) > 0, 'completed', 'converted')")
+    return DEAL_FEED.conform(feed, TODAY), STATUS_UPDATES.conform(log, TODAY)
+
+
 def test_ten_thousand_scattered_keys_shuffle_no_more_against_a_store_ten_times_as_large(cluster, tmp_path):
     def shuffled_rows(size: int) -> list[int]:
         store, keys = filled_store(cluster, tmp_path / str(size), size), cluster.range(1, size, size // BATCH)
-        own = {"transaction_id": "'TX-' || id", "mls_listing_number": "'ML' || id", "row_seq": "id"}
-        own["client_contact_details"] = "id || '@clients.example | 1'"
-        feed = project(keys, **{field: f"'{value}'" for field, value in GOOD_FEED_ROW.items()} | own)
-        ids = dict.fromkeys(("update_id", "transaction_id", "lead_id"), "id")
-        times = dict.fromkeys(("changed_at", "received_at"), "'2025-10-02'")
-        log = project(keys, **ids, **times, new_status="IF(hash(id) > 0, 'completed', 'converted')")
+        feed, log = feed_and_log(keys)
         with task_log(cluster, tmp_path / f"load-{size}") as loading:
-            loaded = load_feed(store, DEAL_FEED.conform(feed, TODAY), roles="all")
+            loaded = load_feed(store, feed, roles="all")
         with task_log(cluster, tmp_path / f"update-{size}") as updating:
-            updated = update_store(store, STATUS_UPDATES.conform(log, TODAY))
+            updated = update_store(store, log)
         assert loaded.notes["table_rows"]["transactions"] == size
         assert loaded.new_rows("properties").count() == updated.new_rows("leads").count() == BATCH
         return [sum(task.rows_shuffled for task in tasks) for tasks in (loading, updating)]
@@ -68,6 +75,37 @@ def test_ten_thousand_scattered_keys_shuffle_no_more_against_a_store_ten_times_a
     assert shuffled_rows(200_000) == pytest.approx(shuffled_rows(20_000), rel=0.03)
 
 
+def test_recent_keys_with_a_straggler_read_no_large_table_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "GAPS_FROM_BYTES", 2**20)
+    monkeypatch.setattr(layout, "PAGE_ROWS", 500)
+    size = 300_000
+    store = filled_store(spark, tmp_path / "store", size)
+    feed, log = feed_and_log(spark.range(size - 200, size).union(spark.range(1, 2)))
+    with task_log(spark, tmp_path / "log") as tasks:
+        loaded, updated = load_feed(store, feed, roles="all"), update_store(store, log)
+    assert loaded.notes["table_rows"]["transactions"] == size
+    assert loaded.new_rows("properties").count() == updated.new_rows("leads").count() == 201
+    # All lookups in the eight tables together read less than half of one.
+    assert sum(task.rows_scanned for task in tasks) < size / 2
+
+
+def test_only_the_highest_employee_code_of_each_office_is_noted(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+
+    def hire(*codes: str, forget: bool = False) -> list[str]:
+        draft = store.draft()
+        draft.notes.update(last_ids={}, table_rows={})
+        if forget:
+            del draft.tables[HIGHEST_CODES]
+        hired = table_frame(spark, "employees", *({"employee_code": code} for code in codes))
+        append_records(draft, TABLES["employees"], hired, TODAY)
+        return [code for (code,) in rows_of(draft.commit()[HIGHEST_CODES])]
+
+    assert hire("A-9999", "A-10000", "A-B-7", "B-12x", "C") == ["A-10000", "A-B-0007"]
+    assert hire("A-0003", "A-B-0008", "B-0001") == ["A-10000", "A-B-0008", "B-0001"]
+    assert hire("C-0001", forget=True) == ["A-10000", "A-B-0008", "B-0001", "C-0001"]
+
+
 @pytest.fixture(scope="module")
 def numbers(cluster, tmp_path_factory):
     """A table of 64 buckets, in a session that never broadcasts by itself."""
@@ -110,6 +148,25 @@ def test_a_few_keys_open_only_their_buckets(numbers, tmp_path):
     assert sum(task.rows_scanned for task in tasks) < 3.2 * 320_000 / 64
 
 
+@pytest.mark.parametrize("column", ["code", "id"])
+def test_a_large_table_is_not_read_between_its_keys(spark, tmp_path, monkeypatch, column):
+    rows = spark.range(400_000).selectExpr("id", "format_string('TX-%06d', id) AS code")
+    draft = Store(spark, str(tmp_path / "store")).draft()
+    draft.overwrite("deals", rows, Layout("code"))
+    wanted = rows.where("id IN (3, 123456) OR id >= 399000")
+
+    def rows_scanned(gaps_from: int) -> int:
+        monkeypatch.setattr(layout, "GAPS_FROM_BYTES", gaps_from)
+        with task_log(spark, tmp_path / str(gaps_from)) as tasks:
+            assert rows_of(draft.rows_for("deals", keys)) == expected
+        return sum(task.rows_scanned for task in tasks)
+
+    expected, size = rows_of(wanted), draft.tables["deals"].size
+    keys = frame(spark, expected, "id bigint, code string").select(column)
+    # A page for each straggler and two for the recent keys, in each bucket.
+    assert rows_scanned(size) <= 3 * 4 * layout.PAGE_ROWS < 400_000 == rows_scanned(size + 1)
+
+
 def test_deleting_one_client_rewrites_one_file_of_clients_and_one_of_roles(spark, tmp_path):
     store = filled_store(spark, tmp_path, 1000)
     report = delete_from_store(store, clients=spark.range(7, 8).toDF("client_id"))
