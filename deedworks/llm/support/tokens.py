@@ -1,5 +1,6 @@
 """Token ids of many texts, by a tokenizer of the ``tokenizers`` library."""
 
+import json
 import os
 from collections.abc import Sequence
 from functools import lru_cache
@@ -13,9 +14,22 @@ from deedworks.llm.support.words import AT_WHITE_SPACE_KEEPING_CASE, split_words
 
 TOKEN = np.dtype("<u4")
 
-_PROBE = "It's  a probe,\tin (2024)\n\nwith Ça, <b>tags</b> ... and\r\nmore"
 _WORDS_PER_CALL = 64
 
+# Steps of a tokenizer's definition. These normalisers keep white space and never look across it.
+_WORDWISE_NORMALISERS = [
+    *({"type": name} for name in ("Lowercase", "NFC", "NFD", "NFKC", "NFKD", "StripAccents")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+# These pre-tokenisers cut at all white space and drop it. The last keeps contractions, letters, digits and other signs.
+_WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    *({"type": name} for name in ("BertPreTokenizer", "Whitespace", "WhitespaceSplit")),
+    {"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
+]
+# These treat a piece alike wherever it stands in the text.
+_PIECEWISE_TYPES = {"ByteLevel", "Digits", "Punctuation", "Split"}
+
 
 class TextEncoder:
     """Hands whole texts to the tokenizer."""
@@ -75,16 +89,32 @@ class WordEncoder(TextEncoder):
         return self._pool[entries["start"][word] + place], offsets_of(entries["length"])[words.bounds]
 
 
+def _steps(part: dict | None, members: str) -> list[dict]:
+    if part and part["type"] == "Sequence":
+        return [step for member in part[members] for step in _steps(member, members)]
+    return [part] if part else []
+
+
+def _goes_word_by_word(definition: dict) -> bool:
+    """Whether every step is known to give a word the same ids wherever it stands, and white space none."""
+    splitter, *later = _steps(definition.get("pre_tokenizer"), "pretokenizers") or [None]
+    added = definition.get("added_tokens", [])
+    return (
+        all(step in _WORDWISE_NORMALISERS for step in _steps(definition.get("normalizer"), "normalizers"))
+        and splitter in _WORD_SPLITTERS
+        and all(step["type"] in _PIECEWISE_TYPES for step in later)
+        and not any(token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"])) for token in added)
+        and not definition["model"].get("dropout")
+    )
+
+
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> TextEncoder:
     """The fastest exact encoder for a tokenizer's JSON. A Python worker keeps it from one task to the next."""
     # Spark runs one task per core already; further threads would only cost memory.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    encoder = WordEncoder if _goes_word_by_word(json.loads(definition)) else TextEncoder
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    plain = TextEncoder(tokenizer)
-    marks_word_ends = bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-    if marks_word_ends and np.array_equal(plain.encode([_PROBE.encode()])[0], plain.encode(_PROBE.encode().split())[0]):
-        return WordEncoder(tokenizer)
-    return plain
+    return encoder(tokenizer)
