@@ -5,11 +5,12 @@ those counts, and the one whose children's densities sum highest is the heart of
 path from there to the body is the page's threshold: further parts beside that path must reach it, and lists of links
 within the article go if they do not.
 
-A notice or a reader's comment reads like an article, so density cannot tell it apart. What the markup itself declares
-to be such furniture therefore counts as link text, and is never returned.
+A notice or a reader's comment reads like an article, so density cannot tell it apart. What the markup or a caption
+declares to be such furniture therefore counts as link text, and is never returned.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import groupby, pairwise, takewhile
 from math import e, log
@@ -17,7 +18,7 @@ from math import e, log
 from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import project
-from deedworks.llm.support.dom import CONTAINERS, HEADINGS, Element, Page, parse
+from deedworks.llm.support.dom import CONTAINERS, HEADINGS, PARAGRAPHS, Element, Page, parse
 from deedworks.llm.support.tasks import text_function
 
 # How pages declare what is not their article: by element, by ARIA role, and by a word in a class or id.
@@ -29,6 +30,14 @@ FURNITURE_WORDS = frozenset("""
     popup promo related replies reply share sidebar signup social sponsor sponsored subscribe
 """.split())
 
+# The captions with which pages open a box of reader comments, and one with an advert.
+COMMENTS_CAPTION = re.compile(
+    r"(?:\d+ |reader )?comments?(?: \(\d+\))?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+)
+ADVERT_CAPTION = re.compile("ad|advert|advertisement|sponsored|sponsored content")
+
+_CAPTION_CHARS = 30
+_ADVERT_CHARS = 400
 _HEAD_WORDS = {"banner", "header", "masthead"}
 # A class such as "has-sidebar", "tag-social" or "post-header" describes an article's surroundings, topic or own head.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<![a-z])(?:(?:has|no|with|tag|category)[-_]\S*|(?:article|entry|post)[-_]+header)")
@@ -68,8 +77,31 @@ def _declares_content(element: Element) -> bool:
     return element.tag in ("article", "main") or element.attributes.get("role") in ("article", "main")
 
 
+def _captioned_boxes(page: Page) -> set[Element]:
+    """The containers that open with a heading which announces comments, and the small ones marked as adverts."""
+    # A caption may stand in inline elements, as in <h3><b>3</b> comments</h3>.
+    block, blocks = {}, defaultdict(list)
+    for element in page.elements:
+        block[element] = element if element.tag in PARAGRAPHS else block.get(element.parent)
+    for element, text in filter(None, page.pieces):
+        if block[element] and 0 < block[element].chars <= _CAPTION_CHARS:
+            blocks[block[element]].append(text)
+
+    def is_captioned(box: Element) -> bool:
+        first = next((child for child in box.children if child.chars), None)
+        if first not in blocks:
+            return False
+        caption = " ".join("".join(blocks[first]).lower().split()).strip(" -:")
+        if ADVERT_CAPTION.fullmatch(caption):
+            return box.chars <= _ADVERT_CHARS
+        return first.tag in HEADINGS and bool(COMMENTS_CAPTION.fullmatch(caption))
+
+    boxes = (element for element in page.elements[1:] if element.tag in CONTAINERS and not _declares_content(element))
+    return set(filter(is_captioned, boxes))
+
+
 def _furniture(page: Page, declared: set[Element]) -> set[Element]:
-    holding_lead = set()
+    captioned, holding_lead = _captioned_boxes(page), set()
     for element in reversed(page.elements):
         if element in holding_lead or element.tag in ("h1", "main"):
             holding_lead.update((element, element.parent))
@@ -78,6 +110,8 @@ def _furniture(page: Page, declared: set[Element]) -> set[Element]:
         told = element.attributes
         if "hidden" in told or told.get("aria-hidden") == "true" or _HIDING_STYLE.search(told.get("style") or ""):
             return True
+        if element not in holding_lead and (element in captioned or told.get("itemprop") == "comment"):
+            return True
         # A heading's id is usually made of its own words.
         names = f"{told.get('class') or ''} {'' if element.tag in HEADINGS else told.get('id') or ''}"
         signs = FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))))

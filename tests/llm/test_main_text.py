@@ -32,6 +32,8 @@ LAYOUTS = {
         <div class="d"><a href="/buy"><div>{advert}</div></a></div><div class="c">{rest}</div></div>{imprint}""",
     "boxed": """<div>{menu}</div><div><h1>{title}</h1><div>{boxed}<div><h3>Also</h3>{menu}</div></div></div>
         <div>{advert}</div><div>{imprint}{menu}</div>""",
+    "captioned": """<div>{menu}</div><article><h1>{title}</h1>{first}<div><small>- Advertisement -</small><p>{advert}
+        </div>{rest}<div itemprop="comment">{notice}</div><section> <h2><b>4</b> Comments</h2>{comments}</section>""",
     "table": """<form><table><tr><td colspan=2>{menu}<tr><td>{menu}{advert}<td><h1>{title}</h1>{broken}
         <tr><td>{imprint}</table></form>""",
 }
@@ -71,6 +73,21 @@ def test_markup_references_and_white_space(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<div><h1>Comments</h1><p>{0}</p></div>",
+        "<article><h2>Comments</h2><p>{0}</p></article>",
+        "<article><p>{0}</p><section><h2>Comments on the plan</h2><p>{0}</p></section></article>",
+        "<article><p>{0}</p><div><p>comment</p><p>{0}</p></div></article>",
+        "<article><p>{0}</p><section><h2>Advertisement</h2><p>{0}</p></section></article>",
+    ],
+)
+def test_an_article_may_itself_speak_of_comments_and_adverts(html):
+    page = html.format(prose("text", 120))
+    assert main_text(page) == "\n\n".join(filter(None, re.split("<[^>]*>", page)))
+
+
 def test_a_density_worked_out_by_hand():
     page = parse(f"<div><p>{'x' * 60}<a href=/>{'y' * 20}</a></p><p>{'z' * 20}</p></div><a href=/>{'n' * 100}</a>")
     density = composite_densities(page, set())
