@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from deedworks.functions.expressions import extend, named, project
 from deedworks.llm.support.arrays import unfold
-from deedworks.llm.support.staging import broadcast_if_few, steps
+from deedworks.llm.support.staging import join_ids, steps
 from deedworks.llm.support.tasks import map_chunks, utf8
 from deedworks.llm.support.words import AT_PUNCTUATION, Words, split_words
 from deedworks.operators.keyed import lookup
@@ -199,5 +199,5 @@ def drop_contaminated(
     """The rows, unchanged, that ``find_contamination`` does not call contaminated."""
     with steps(docs.sparkSession) as stage:
         contaminated = keep(_verdicts(docs, benchmark, rule, stage).where("contaminated").select("row"))
-    contaminated = broadcast_if_few(contaminated, contaminated.count())
-    return _keyed(docs, doc="struct(*)").join(contaminated, "row", "left_anti").select("doc.*")
+    rows = _keyed(docs, doc="struct(*)")
+    return join_ids(rows, contaminated, contaminated.count(), "row", "left_anti").select("doc.*")

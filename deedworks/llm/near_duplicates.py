@@ -11,7 +11,7 @@ from deedworks.functions.expressions import named, project
 from deedworks.llm.support.arrays import mix, random_words
 from deedworks.llm.support.linking import BLOCK_BYTES, SimilarityIndex, duplicate_classes
 from deedworks.llm.support.minhash import min_hashes
-from deedworks.llm.support.staging import broadcast_if_few
+from deedworks.llm.support.staging import join_ids
 from deedworks.operators.keyed import first_row_per_key
 from deedworks.sources.scratch import keep
 
@@ -93,9 +93,9 @@ def drop_near_duplicates(docs: DataFrame, index: HammingIndex = HammingIndex())
     exceptions = keep(verdicts.where("NOT kept OR copies > 1").select("doc_id", "kept"))
     count = exceptions.count()
     rows = project(docs, "doc_id", doc="struct(*)")
-    kept = rows.join(broadcast_if_few(exceptions, count), "doc_id", "left_anti")
+    kept = join_ids(rows, exceptions, count, "doc_id", "left_anti")
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():
-        namesakes = rows.join(broadcast_if_few(repeated, count), "doc_id", "left_semi")
+        namesakes = join_ids(rows, repeated, count, "doc_id", "left_semi")
         kept = kept.union(first_row_per_key(namesakes, ["doc_id"], ["doc.text NULLS LAST"]))
     return kept.select("doc.*")

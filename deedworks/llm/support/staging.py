@@ -6,11 +6,15 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deedworks.operators.keyed import union_padded
+from deedworks.operators.sieve import Sieve
 from deedworks.session import overridden
 from deedworks.sources.scratch import Stage, staging
 
 # A broadcast of so many rows of two bigints takes about 64 MB.
 MAX_BROADCAST_IDS = 1_000_000
+# With more ids the largest sieve lets through too many other rows to repay its broadcast.
+MAX_SIFTED_IDS = 50_000_000
 
 
 @contextmanager
@@ -26,8 +30,21 @@ def broadcast_if_few(ids: DataFrame, count: int) -> DataFrame:
     return F.broadcast(ids) if count <= MAX_BROADCAST_IDS else ids
 
 
+def join_ids(rows: DataFrame, ids: DataFrame, count: int, on: str, how: str) -> DataFrame:
+    """A ``left``, ``left_semi`` or ``left_anti`` join of wide rows with ``count`` narrow ones.
+
+    If those are too many to broadcast, their sieve is, and only the wide rows that pass it are shuffled. The others
+    are then read a second time, unless the join drops them anyway.
+    """
+    if not MAX_BROADCAST_IDS < count <= MAX_SIFTED_IDS:
+        return rows.join(broadcast_if_few(ids, count), on, how)
+    sieve = Sieve(ids.select(F.col(on).try_cast(dict(rows.dtypes)[on]).alias(on)), [on], count)
+    joined = sieve.possible(rows).join(ids, on, how)
+    return joined if how == "left_semi" else union_padded(joined, sieve.ruled_out(rows))
+
+
 def keep_with_texts(rows: DataFrame, ids: list[str], docs: DataFrame, stage: Stage) -> tuple[DataFrame, DataFrame]:
     """Stage the rows, and return them with the ``doc_id`` and ``text`` of the documents in their columns ``ids``."""
     rows, seen = stage.keep_with(rows, **{column: f"approx_count_distinct({column})" for column in ids})
     wanted = rows.select(F.explode(F.array(*ids)).alias("doc_id")).distinct()
-    return rows, docs.select("doc_id", "text").join(broadcast_if_few(wanted, sum(seen.values())), "doc_id", "left_semi")
+    return rows, join_ids(docs.select("doc_id", "text"), wanted, sum(seen.values()), "doc_id", "left_semi")

@@ -5,6 +5,7 @@ import pytest
 
 from deedworks.llm.near_duplicates import HammingIndex, drop_near_duplicates, find_near_duplicates
 from deedworks.llm.support.linking import BLOCK_BYTES, circles_by_rarity
+from deedworks.llm.support.staging import MAX_BROADCAST_IDS
 from deedworks.sources.scratch import staging
 from tests.llm.texts import CLASHING, classes_by_brute_force, documents, near_copies, prose, reworded
 from tests.support import rows_of
@@ -70,6 +71,8 @@ def test_a_row_that_repeats_thousands_of_times_is_compared_once(spark):
     assert rows_of(found.groupBy("doc_id", "component_id").count()) == [(1, 1, 1), (2, 1, 5000)]
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_ids", [MAX_BROADCAST_IDS, 0])
+def test_one_whole_row_of_each_group_stays(spark, monkeypatch, broadcast_ids):
+    monkeypatch.setattr("deedworks.llm.support.staging.MAX_BROADCAST_IDS", broadcast_ids)
     kept = drop_near_duplicates(documents(spark, ODD_ROWS))
     assert rows_of(kept) == [(*row, *CLASHING) for row in [(None, TEXT), (1, TEXT), (3, OTHER), (5, None)]]

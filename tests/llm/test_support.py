@@ -19,6 +19,7 @@ from deedworks.llm.support.words import AT_PUNCTUATION, AT_WHITE_SPACE, shingle_
 from deedworks.session import overridden
 from tests.llm.texts import bare_words, documents, prose, shingles, spaced_words
 from tests.support import frame, rows_of
+from tests.tasks import task_log
 
 quickly = settings(deadline=None, database=None)
 FOLDINGS = {spaced_words: AT_WHITE_SPACE, bare_words: AT_PUNCTUATION}
@@ -86,6 +87,19 @@ def test_only_few_ids_are_broadcast(cluster, capsys):
         assert ("Broadcast" in capsys.readouterr().out) == expected
 
 
+@pytest.mark.parametrize("how", ["left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key", ["{}", "named_struct('id', {})"])
+def test_many_ids_join_alike_and_spare_other_rows_the_shuffle(cluster, tmp_path, monkeypatch, how, key):
+    rows = cluster.range(20_000).selectExpr("id AS text", f"{key.format('int(nullif(id div 2, 0))')} AS key")
+    ids = cluster.range(0, 12_000, 40).selectExpr(f"{key.format('nullif(id, 0)')} AS key", "-id AS class_id")
+    expected = rows.join(ids, "key", how)
+    monkeypatch.setattr(staging, "MAX_BROADCAST_IDS", 10)
+    with task_log(cluster, tmp_path / "log") as tasks:
+        found = Counter(staging.join_ids(rows, ids, 300, "key", how).collect())
+    assert found == Counter(expected.collect())
+    assert sum(task.rows_shuffled for task in tasks) < 2000
+
+
 def test_arrow_batches_are_kept_small_unless_the_session_has_its_own_limit(spark):
     setting, plain, tuned = "spark.sql.execution.arrow.maxBytesPerBatch", spark.newSession(), spark.newSession()
     tuned.conf.set(setting, "1g")
