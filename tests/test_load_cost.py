@@ -1,7 +1,11 @@
 """A load does no work whose result it never uses."""
 
 from deedworks.operators.identity import Mention, get_or_create
-from tests.support import rows_of
+from deedworks.plans.normalise import Normaliser
+from deedworks.schema import TABLES
+from deedworks.settings import BUSINESS_DATE, CLIENT_EMAIL_SUFFIX
+from deedworks.sources.scratch import Stage
+from tests.support import frame, rows_of, table_frame
 from tests.tasks import task_log
 
 
@@ -17,3 +21,15 @@ def test_fetched_records_give_the_same_ids_without_being_narrowed_again(cluster,
         return sum(task.rows_shuffled for task in tasks)
 
     assert resolve(fetched=True) <= resolve(fetched=False) - 2000
+
+
+def test_only_clients_with_a_given_email_are_fetched(spark, tmp_path):
+    seller, returning = "sy.seller" + CLIENT_EMAIL_SUFFIX, "al.other" + CLIENT_EMAIL_SUFFIX
+    clients = frame(spark, [(1, "bo@clients.example"), (2, seller), (3, returning)], "client_id bigint, email string")
+
+    def find(name, keys):
+        return TABLES[name].conform(clients, BUSINESS_DATE).join(keys, keys.columns, "left_semi")
+
+    normaliser = Normaliser(Stage(spark, str(tmp_path)), {}, {}, BUSINESS_DATE, find=find)
+    normaliser.screen(table_frame(spark, "deal_feed", {}, {"client_contact_details": f"{returning} | 1"}))
+    assert rows_of(normaliser.stored["clients"], "client_id") == [(1,), (3,)]
