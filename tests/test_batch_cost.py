@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -141,6 +142,14 @@ def test_keys_too_many_to_broadcast_still_spare_the_table_its_shuffle(numbers, t
     assert sum(task.rows_shuffled for task in tasks) < 5 * BATCH
 
 
+def test_keys_are_not_sorted_for_gaps_if_reading_the_table_costs_less(numbers):
+    spark, table = numbers.store.spark, numbers["numbers"]
+    for keys, sorts in ((3, 1), (300_000, 0)):
+        with patch.object(layout, "widest_gaps", wraps=layout.widest_gaps) as sorting:
+            assert layout.PLAIN.matching(table, spark.range(keys), layout.GAPS_FROM_BYTES).count() == keys
+        assert sorting.call_count == sorts
+
+
 def test_a_few_keys_open_only_their_buckets(numbers, tmp_path):
     keys = frame(numbers.store.spark, [("n1",), ("n99999",), ("${env:HOME}'\\",)], "name string")
     with task_log(numbers.store.spark, tmp_path / "log") as tasks:
