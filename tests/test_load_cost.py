@@ -1,6 +1,10 @@
 """A load does no work whose result it never uses."""
 
+import pyarrow.parquet as pq
+import pytest
+
 from deedworks.operators.identity import Mention, get_or_create
+from deedworks.plans import strict
 from deedworks.plans.normalise import Normaliser
 from deedworks.schema import TABLES
 from deedworks.settings import BUSINESS_DATE, CLIENT_EMAIL_SUFFIX
@@ -33,3 +37,16 @@ def test_only_clients_with_a_given_email_are_fetched(spark, tmp_path):
     normaliser = Normaliser(Stage(spark, str(tmp_path)), {}, {}, BUSINESS_DATE, find=find)
     normaliser.screen(table_frame(spark, "deal_feed", {}, {"client_contact_details": f"{returning} | 1"}))
     assert rows_of(normaliser.stored["clients"], "client_id") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize(("broadcast", "copies"), [(1, 1), (0, 2)])
+def test_a_strict_load_stages_the_batch_again_only_for_many_failures(spark, tmp_path, monkeypatch, broadcast, copies):
+    monkeypatch.setattr(strict, "MAX_BROADCAST_FAILURES", broadcast)
+    # The over-long phone is made up for the test. It matters only until a sound row has created the agent.
+    faulty = {"listing_agent_phone": "9" * 21}
+    normaliser = strict.StrictNormaliser(Stage(spark, str(tmp_path)), {}, {}, BUSINESS_DATE)
+    accepted, quarantine, _ = normaliser.screen(table_frame(spark, "deal_feed", faulty, {}, faulty))
+    assert rows_of(accepted, "row_seq") == [(2,), (3,)]
+    assert rows_of(quarantine, "row_seq", "reject_reason") == [(1, "employees.phone")]
+    wide = {file.parent for file in tmp_path.glob("*/*.parquet") if "lease_terms" in pq.read_schema(file).names}
+    assert len(wide) == copies
