@@ -146,6 +146,9 @@ class Layout:
             scan, keys = scan.where(one_of(_BUCKET_OF_FILE, seen.buckets)), keys.repartition(self.buckets, column)
         elif seen.size <= MAX_BROADCAST_KEY_BYTES:
             keys = F.broadcast(keys)
+        elif seen.size >= stored_bytes:
+            # The keys outweigh the table, so making their sieve would cost more than shuffling all of it.
+            keys = for_lookup(keys)
         else:
             scan, keys = Sieve(keys, [column], seen["keys"]).possible(scan), for_lookup(keys)
         return scan.join(keys, column, "left_semi")

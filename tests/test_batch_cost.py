@@ -150,6 +150,14 @@ def test_keys_are_not_sorted_for_gaps_if_reading_the_table_costs_less(numbers):
         assert sorting.call_count == sorts
 
 
+def test_keys_that_outweigh_the_table_get_no_sieve(numbers, monkeypatch, capsys):
+    monkeypatch.setattr(layout, "MAX_BROADCAST_KEY_BYTES", 100)
+    found = numbers.rows_for("numbers", numbers.store.spark.range(319_996, 900_000))
+    assert rows_of(found) == [(number, f"n{number}") for number in range(319_996, 320_000)]
+    found.explain()
+    assert "_sieve_word" not in capsys.readouterr().out
+
+
 def test_a_few_keys_open_only_their_buckets(numbers, tmp_path):
     keys = frame(numbers.store.spark, [("n1",), ("n99999",), ("${env:HOME}'\\",)], "name string")
     with task_log(numbers.store.spark, tmp_path / "log") as tasks:
