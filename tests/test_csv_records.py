@@ -117,3 +117,22 @@ def test_a_raw_export_tells_what_became_of_each_record(spark, tmp_path):
     stored = Store(spark, target).snapshot()
     assert rows_of(stored["transactions"], "transaction_amount") == [(7,)]
     assert rows_of(stored[QUARANTINE], "row_seq") == [(1,), (3,)]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_regular_records_are_split_without_the_pattern_for_single_fields(spark, tmp_path, monkeypatch, ending):
+    monkeypatch.setattr(csv_records, "_FIELD", "'(matches nothing)'")
+    rng = random.Random(7)
+    records = [["".join(rng.choices(PARTS, k=rng.randrange(4))) for _ in range(3)] for _ in range(500)]
+    with (tmp_path / "regular.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=ending).writerows([["a", "b", "c"], *records])
+    found = read_csv(splitting(spark, 2**27), str(tmp_path), ["a", "b", "c"])
+    assert rows_of(found, "record_no", "is_broken", "a", "b", "c") == [
+        (number, False, *(field or None for field in record)) for number, record in enumerate(records, 1)
+    ]
+
+
+def test_bytes_that_are_no_utf8_are_replaced_in_regular_and_irregular_records_alike(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes(b'a,b\ncaf\xe9,"x"\ncaf\xe9,6"\n')
+    found = read_csv(spark, str(tmp_path), ["a", "b"])
+    assert rows_of(found, "hex(a)", "b") == [("636166EFBFBD", '6"'), ("636166EFBFBD", "x")]
