@@ -3,13 +3,17 @@
 import pyarrow.parquet as pq
 import pytest
 
+from deedworks.feed.deals import stated_commissions
+from deedworks.feed.parsing import parsed_feed
+from deedworks.feed.side_records import build_appointments
 from deedworks.operators.identity import Mention, get_or_create
 from deedworks.plans import strict
 from deedworks.plans.normalise import Normaliser
+from deedworks.rules import COMMISSION_FITS
 from deedworks.schema import TABLES
 from deedworks.settings import BUSINESS_DATE, CLIENT_EMAIL_SUFFIX
 from deedworks.sources.scratch import Stage
-from tests.support import frame, rows_of, table_frame
+from tests.support import frame, rows_of, table_frame, write_tables
 from tests.tasks import task_log
 
 
@@ -50,3 +54,12 @@ def test_a_strict_load_stages_the_batch_again_only_for_many_failures(spark, tmp_
     assert rows_of(quarantine, "row_seq", "reject_reason") == [(1, "employees.phone")]
     wide = {file.parent for file in tmp_path.glob("*/*.parquet") if "lease_terms" in pq.read_schema(file).names}
     assert len(wide) == copies
+
+
+def test_filters_do_not_split_packed_texts_again(spark, tmp_path, capsys):
+    data_dir = write_tables(tmp_path, deal_feed=[{}])
+    stated_commissions(parsed_feed(spark, data_dir)).where(COMMISSION_FITS).explain()
+    build_appointments(spark, data_dir).explain()
+    filters = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
+    assert filters
+    assert not any("split(" in line for line in filters)
