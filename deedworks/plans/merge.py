@@ -142,10 +142,8 @@ def _upsert(
     matched = latest.join(lowest_ids(stored[name], key, id_column), key).drop(key)
     kept = stored | {name: update_rows(stored[name], matched, id_column)}
     with staging(spark) as stage:
-        new = Normaliser(stage, stored, last_ids, today).changes(spread(exports["deal_feed"])).inserted
-        if name == "properties":
-            new[name] = new[name].drop("date_sold", "sold_price")
-        else:
+        new = Normaliser(stage, stored, last_ids, today).new_records(spread(exports["deal_feed"]), list(stored))
+        if "clients" in new:
             new["clients"] = only_keys_of(new["clients"], played_roles(new[name]), ["client_id"])
         new[name] = update_rows(new[name], latest, key, "inner")
         written = output_folder(spark, target).write_all(

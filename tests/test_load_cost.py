@@ -1,5 +1,7 @@
 """A load does no work whose result it never uses."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -7,7 +9,7 @@ from deedworks.feed.deals import stated_commissions
 from deedworks.feed.parsing import parsed_feed
 from deedworks.feed.side_records import build_appointments
 from deedworks.operators.identity import Mention, get_or_create
-from deedworks.plans import strict
+from deedworks.plans import merge, strict
 from deedworks.plans.normalise import Normaliser
 from deedworks.rules import COMMISSION_FITS
 from deedworks.schema import TABLES
@@ -63,3 +65,16 @@ def test_filters_do_not_split_packed_texts_again(spark, tmp_path, capsys):
     filters = [line for line in capsys.readouterr().out.splitlines() if "Filter " in line]
     assert filters
     assert not any("split(" in line for line in filters)
+
+
+def staged_by(upsert, spark, folder) -> set[str]:
+    """The columns that an upsert of one new row writes to its stage."""
+    with patch.object(Stage, "keep", autospec=True, side_effect=Stage.keep) as keep:
+        assert rows_of(upsert(spark, write_tables(folder, deal_feed=[{}])), "action") == [("inserted",)]
+    return {column for call in keep.call_args_list for column in call.args[1].columns}
+
+
+def test_upserting_deals_stages_no_side_records(spark, tmp_path):
+    staged = staged_by(merge.upsert_deals, spark, tmp_path)
+    assert {"transaction_id", "property_id", "buyer_id", "seller_id"} <= staged
+    assert not staged & {"appointment_history", "documents_required", "lease_id", "commission_split_info"}
