@@ -5,6 +5,9 @@ Neither that state nor the ids of the updates seen ever expire, and a batch touc
 Keyed state lives in one task per key, yet one entity may have a third of all updates. So the updates themselves do not
 go there. The state needs only the latest of them, which is picked before the shuffle, and it answers with what it held
 before the batch. The batch is then replayed from those answers in sorted slices, over as many tasks as it takes.
+
+Every key of the state costs several calls between Python and the JVM, far more than a row does. So entities with
+neighbouring ids share a key. An entity without neighbours simply has one to itself.
 """
 
 from collections.abc import Iterator
@@ -21,6 +24,8 @@ from deedworks.streaming.io import Batch, tallied
 # Times are kept as microseconds from this moment, which no time zone can shift.
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _TIMES = ("changed_at", "received_at")
+# Ids that differ only in so many last bits are neighbours, so a key of the state holds at most 64 entities.
+_NEIGHBOUR_BITS = 6
 
 
 def _latest_per_chunk(updates: DataFrame) -> DataFrame:
@@ -38,25 +43,30 @@ def _latest_per_chunk(updates: DataFrame) -> DataFrame:
 
 def _states_before(updates: DataFrame) -> DataFrame:
     """For each entity of a batch that earlier batches had too, the last update that was applied to it."""
-    change = "changed_at bigint, received_at bigint, last_update_id bigint, status string"
+    change = dict.fromkeys(("entity_id", *_TIMES, "last_update_id"), "bigint") | {"status": "string"}
+    held = ", ".join(f"{name} array<{sql_type}>" for name, sql_type in change.items())
 
     # Defined here so that it travels to the executors by value, and they need no copy of this library.
     class LastChange(StatefulProcessor):
         def init(self, handle: StatefulProcessorHandle) -> None:
-            self.last = handle.getValueState("last_change", change)
+            self.last = handle.getValueState("last_changes", held)
 
         def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-            before = self.last.get()
-            latest = max((row.changed_at, row.received_at, row.update_id, row.new_status) for row in rows)
-            if before is None or latest[:3] > before[:3]:
-                self.last.update(latest)
-            if before is not None:
-                yield Row("entity", "entity_id", "changed_at", "received_at", "last_update_id", "status")(*key, *before)
+            before, latest = {last[0]: last for last in zip(*self.last.get() or (), strict=True)}, {}
+            for row in rows:
+                update = (row.entity_id, row.changed_at, row.received_at, row.update_id, row.new_status)
+                last = latest.get(update[0]) or before.get(update[0], update)
+                latest[update[0]] = update if update[:-1] > last[:-1] else last
+            if (after := before | latest) != before:
+                self.last.update(tuple(map(list, zip(*after.values(), strict=True))))
+            state = Row("entity", *change)
+            return (state(key[0], *before[entity_id]) for entity_id in latest if entity_id in before)
 
     micros = {time: f"bigint(CAST({time} - {_EPOCH} AS DECIMAL(20,6)) * 1000000)" for time in _TIMES}
     latest = _latest_per_chunk(project(updates, *ENTITY_KEY, "update_id", "new_status", **micros))
-    columns = f"entity string, entity_id bigint, {change}"
-    states = latest.groupBy(*ENTITY_KEY).transformWithState(LastChange(), columns, "append", "none")
+    latest = extend(latest, block=f"shiftright(entity_id, {_NEIGHBOUR_BITS})")
+    columns = ", ".join(f"{name} {sql_type}" for name, sql_type in ({"entity": "string"} | change).items())
+    states = latest.groupBy("entity", "block").transformWithState(LastChange(), columns, "append", "none")
     return extend(states, **{time: f"timestampadd(MICROSECOND, {time}, {_EPOCH})" for time in _TIMES})
 
 
