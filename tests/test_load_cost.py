@@ -78,3 +78,9 @@ def test_upserting_deals_stages_no_side_records(spark, tmp_path):
     staged = staged_by(merge.upsert_deals, spark, tmp_path)
     assert {"transaction_id", "property_id", "buyer_id", "seller_id"} <= staged
     assert not staged & {"appointment_history", "documents_required", "lease_id", "commission_split_info"}
+
+
+def test_upserting_listings_stages_neither_clients_nor_deals(spark, tmp_path):
+    staged = staged_by(merge.upsert_listings, spark, tmp_path)
+    assert {"property_id", "listing_office_id", "listing_agent_id"} <= staged
+    assert not staged & {"buyer_id", "client_buyer_info", "transaction_id", "transaction_code"}
