@@ -26,10 +26,11 @@ class Deletion:
     blocked: int
 
 
-def delete_unused(draft: Draft, stage: Stage, parent: Table, ids: DataFrame) -> Deletion:
+def delete_unused(draft: Draft, stage: Stage, parent: Table, ids: DataFrame, retire: bool = False) -> Deletion:
     """Delete those of the distinct stored ``ids`` that nothing blocks, with their dependants.
 
     The tables are only searched, never shuffled, and just the files that hold a deleted row are written again.
+    With ``retire`` not even those are; see ``Draft.retire``.
     """
     ids = ids.select(parent.id)
     links = [
@@ -49,7 +50,7 @@ def delete_unused(draft: Draft, stage: Stage, parent: Table, ids: DataFrame) ->
     free = judged.where("blocked IS NULL").select(parent.id)
     if counts["free"]:
         tables = filter(draft.__contains__, (parent.name, *DEPENDANTS[parent.name]))
-        for_each(stage.spark, lambda name: delete_records(draft, name, free), tables)
+        for_each(stage.spark, lambda name: delete_records(draft, name, free, retire), tables)
     return Deletion(free, counts["free"], counts["blocked"])
 
 

@@ -57,7 +57,7 @@ def apply_delivery(
         listed = changes.loaded.groupBy(*named(business_key="mls_number")).agg(*last_word)
         withdrawn = listed.where(f"status = {literal(WITHDRAWN)}")
         asked = touched.where(f"table_name = '{PROPERTIES.name}'").join(withdrawn, "business_key", "left_semi")
-        deleted = delete_unused(draft, stage, PROPERTIES, stage.keep(project(asked, property_id="id"))).ids
+        deleted = delete_unused(draft, stage, PROPERTIES, stage.keep(project(asked, property_id="id")), retire=True).ids
 
         gone = project(deleted, table_name=literal(PROPERTIES.name), id=PROPERTIES.id, gone="true")
         final = project(touched.join(gone, ["table_name", "id"], "left"), "* EXCEPT (new)", new="IF(gone, NULL, new)")

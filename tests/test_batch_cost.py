@@ -13,6 +13,7 @@ from deedworks.integrity.cascade import delete_from_store
 from deedworks.plain_sql import plain_sql
 from deedworks.plans.imports import import_exports
 from deedworks.plans.load import HIGHEST_CODES, append_records, load_feed
+from deedworks.plans.maintain import apply_delivery
 from deedworks.plans.update import update_store
 from deedworks.reports.market import best_quarter_to_sell, monthly_revenue_growth
 from deedworks.schema import DEAL_FEED, STATUS_UPDATES, TABLES
@@ -192,6 +193,17 @@ def test_deleting_one_client_rewrites_one_file_of_clients_and_one_of_roles(spark
     assert (store.latest_version(), store.snapshot().notes["table_rows"]["clients"]) == (2, 999)
 
 
+def test_a_delivery_withdraws_a_property_without_rewriting_a_file(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    unsold = {"offer_amount": None, "property_features_list": "Pool, Gym"}
+    withdrawn = unsold | {"mls_listing_number": "ML2", "status_current": "WITHDRAWN"}
+    delivered = apply_delivery(store, table_frame(spark, "deal_feed", unsold, withdrawn), 1)
+    for name, size in {"properties": 1, "property_features": 2, "property_media": 2}.items():
+        assert rows_of(store.snapshot()[name], "property_id") == [(1,)] * size
+        assert delivered.notes["table_rows"][name] == size
+        assert not [path for path in store.unused_paths() if path.startswith(f"{store.root}/{name}/")]
+
+
 def test_date_reports_on_a_store_open_only_their_months(spark, awkward_dir, tmp_path, capsys):
     import_exports(ExportFolder(spark, awkward_dir), Store(spark, str(tmp_path)))
     for report, months in ((best_quarter_to_sell, ["202310"]), (monthly_revenue_growth, ["202410", "202410"])):

@@ -122,6 +122,35 @@ def test_a_deletion_rewrites_only_the_files_that_hold_the_row(store):
     assert (left.count(), left.where("id = 7").count(), store.snapshot()["things"].count()) == (298, 0, 199)
 
 
+def test_retired_rows_are_gone_for_all_readers_and_leave_the_files_once_they_are_many(store, monkeypatch):
+    monkeypatch.setattr("deedworks.sources.store.MAX_RETIRED_KEYS", 3)
+    draft = store.draft()
+    draft.overwrite("things", pairs(store, *((number, "old") for number in range(7))), Layout("id"))
+    draft.upsert("things", pairs(store, (1, "new"), (6, "new")), ["id"])
+    assert draft.retire("things", store.spark.range(2)) == 2
+    draft.commit()
+    version, left = store.snapshot(), [*((number, "old") for number in range(2, 6)), (6, "new")]
+    assert rows_of(version["things"]) == rows_of(version.rows_for("things", store.spark.range(9))) == left
+    assert rows_of(version.new_rows("things"), "min(id)") == [(2,)]
+    assert store.unused_paths() == []
+
+    draft = store.draft()
+    assert draft.delete("things", store.spark.range(1, 3)) == 1
+    assert draft.retire("things", store.spark.range(1, 5)) == 2
+    assert rows_of(draft.commit()["things"]) == left[-2:]
+    assert store.snapshot().tables["things"].retired is None
+    assert rows_of(store.snapshot(1)["things"]) == left
+
+
+def test_compaction_drops_retired_rows(store):
+    commit(store, "append", (1, "a"), (2, "b"))
+    draft = store.draft()
+    draft.retire("things", store.spark.range(2))
+    draft.commit()
+    compacted = store.compact()
+    assert (rows_of(compacted["things"]), compacted.tables["things"].retired) == ([(2, "b")], None)
+
+
 def test_compaction_gives_a_table_the_buckets_that_the_session_asks_for(spark, tmp_path):
     store = Store(spark.newSession(), str(tmp_path))
     store.spark.conf.set(BUCKETS_SETTING, 2)
