@@ -1,5 +1,6 @@
 """A day's whole cycle on one store: take over the exports, load the feed, apply the changes, publish the reports."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,10 @@ from deedworks.plans.publish import CLIENT_REPORTS, MANAGEMENT_REPORTS, refresh_
 from deedworks.plans.update import UNKNOWN_UPDATES, update_store
 from deedworks.reports.clients import lead_funnel_by_source
 from deedworks.reports.market import best_quarter_to_sell, monthly_revenue_growth
+from deedworks.schema import TABLES
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.files import target_or_trial
+from deedworks.sources.scratch import keep, staging
 from deedworks.sources.store import Snapshot, Store
 from deedworks.sources.tables import ExportFolder
 
@@ -60,6 +63,9 @@ def load_update_and_report(
     versions = {"loaded": load_feed(store, spread(exports["deal_feed"]), today, data_dir)}
     for stage in ("updated", "repeated"):
         versions[stage] = update_store(store, exports["status_updates"], today, written_for=given)
-    refresh_reports(spark, store.root, CLIENT_REPORTS + MANAGEMENT_REPORTS, f"{target}/reports", today)
-    figures = for_each(spark, lambda stage: key_figures(versions[stage], today), versions)
-    return union_all(rows.selectExpr(f"{literal(stage)} AS stage", "*") for stage, rows in figures.items())
+    with staging(spark) as scratch:
+        final = store.snapshot().with_copies(scratch, TABLES)
+        refresh_reports(spark, final, CLIENT_REPORTS + MANAGEMENT_REPORTS, f"{target}/reports", today)
+        versions = {stage: replace(version, copies=final.copies) for stage, version in versions.items()}
+        figures = for_each(spark, lambda stage: key_figures(versions[stage], today), versions)
+        return keep(union_all(rows.selectExpr(f"{literal(stage)} AS stage", "*") for stage, rows in figures.items()))

@@ -18,6 +18,7 @@ from deedworks.schema import EXPORT_NAMES, REPORTING_DATES, TABLES
 from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.files import target_or_trial
 from deedworks.sources.layout import PLAIN, TABLE_LAYOUTS, Layout
+from deedworks.sources.scratch import staging
 from deedworks.sources.store import Snapshot, Store
 from deedworks.sources.tables import ExportFolder
 
@@ -93,20 +94,24 @@ def published_reports(spark: SparkSession, target: str, as_of: date = BUSINESS_D
 
 
 def refresh_reports(
-    spark: SparkSession, data_dir: str, reports: Sequence[Report], target: str | None, as_of: date
+    spark: SparkSession, data_dir: str | Snapshot, reports: Sequence[Report], target: str | None, as_of: date
 ) -> DataFrame:
     """Run reports side by side, publish each under ``<target>/<as_of>/<report>``, and count what is read back.
 
-    They replace earlier results of the same reports for that date; other dates and reports stay.
+    They replace earlier results of the same reports for that date; other dates and reports stay. Of a store, all read
+    the same version.
     """
     draft = _report_store(spark, target_or_trial(spark, target), as_of).draft()
     by_name = {report.__name__: report for report in reports}
 
-    def publish(name: str) -> None:
+    def publish(name: str, source: str | Snapshot) -> None:
         dated = {"as_of": as_of} if "as_of" in signature(by_name[name]).parameters else {}
-        draft.overwrite(name, by_name[name](spark, data_dir, **dated))
+        draft.overwrite(name, by_name[name](spark, source, **dated))
 
-    for_each(spark, publish, by_name)
+    stored = data_dir if isinstance(data_dir, Snapshot) else Store(spark, str(data_dir)).snapshot()
+    with staging(spark) as stage:
+        source = stored.with_copies(stage, TABLES) if stored.version else data_dir
+        for_each(spark, lambda name: publish(name, source), by_name)
     published = draft.commit()
     counts = row_counts(for_each(spark, published.__getitem__, by_name), "report")
     return project(counts, "report", as_of=literal(as_of), row_count="row_count")

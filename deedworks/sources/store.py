@@ -8,7 +8,7 @@ ever overwritten or deleted. A store takes one writer at a time.
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from uuid import uuid4
@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from deedworks.concurrency import for_each
 from deedworks.functions.expressions import extend, one_of
 from deedworks.operators.keyed import first_row_per_key, replace_rows
 from deedworks.operators.sieve import Sieve
 from deedworks.sources import files
 from deedworks.sources.layout import PLAIN, Layout
-from deedworks.sources.scratch import observed
+from deedworks.sources.scratch import Stage, observed
 
 # So many small folders of like size are merged into one. A folder is small below so many bytes per bucket.
 MERGED_AT = 8
@@ -86,6 +87,11 @@ class TableFiles:
         """The patches, or the other folders."""
         return [folder for folder in self.folders if folder.is_patch == is_patch]
 
+    @property
+    def is_much_patched(self) -> bool:
+        """Whether the patches are too large to broadcast, or over a tenth of the table."""
+        return sum(patch.size for patch in self.of_kind(is_patch=True)) > min(SIFTED_FROM_BYTES, self.size / 10)
+
     def due_for_merging(self, is_patch: bool) -> list[Folder]:
         """The small folders to unite, if any, so that they stay few however many batches come.
 
@@ -101,12 +107,16 @@ class TableFiles:
 
 @dataclass
 class Snapshot:
-    """The store as of one commit. ``notes`` hold what writers need to resume, such as the last ids given."""
+    """The store as of one commit. ``notes`` hold what writers need to resume, such as the last ids given.
+
+    A table is read from its entry in ``copies`` if that was made from the very same files.
+    """
 
     store: "Store"
     version: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    copies: Mapping[str, tuple[TableFiles, DataFrame]] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
@@ -117,6 +127,9 @@ class Snapshot:
     def read(self, name: str, since: date | None = None) -> DataFrame:
         """A table's rows. Those of the months before ``since`` may be left out, if it is partitioned by month."""
         table = self.tables[name]
+        copied, copy = self.copies.get(name, (None, None))
+        if copied == table:
+            return copy
         rows = self._unretired(name, self._scan(name, table.of_kind(is_patch=False)))
         rows = (table.layout.from_month(rows, since) if since else rows).selectExpr(*table.columns)
         if patches := table.of_kind(is_patch=True):
@@ -129,6 +142,12 @@ class Snapshot:
             return replace_rows(sieve.possible(rows), patched, table.key).union(sieve.ruled_out(rows))
         return rows
 
+    def with_copies(self, stage: Stage, names: Iterable[str]) -> "Snapshot":
+        """This version for many readers: large patches of these tables are applied once, not again by each reader."""
+        due = [name for name in names if name in self and name not in self.copies and self.tables[name].is_much_patched]
+        copies = for_each(stage.spark, lambda name: (self.tables[name], stage.keep(self[name])), due)
+        return replace(self, copies={**self.copies, **copies})
+
     def rows_for(self, name: str, keys: DataFrame) -> DataFrame:
         """The rows with a value that ``keys`` has in its only column, found without shuffling the table.
 

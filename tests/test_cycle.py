@@ -1,16 +1,20 @@
 """Imports, loads, changes, deletions and reports on one store."""
 
 from datetime import date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from deedworks.integrity.cascade import DEPENDANTS, delete_from_store
+from deedworks.operators.keyed import replace_rows
 from deedworks.plans.cycle import load_update_and_report
 from deedworks.plans.imports import import_exports
 from deedworks.plans.load import load_feed
-from deedworks.plans.publish import published_reports
+from deedworks.plans.publish import published_reports, refresh_reports
 from deedworks.reports.clients import buyers_who_also_sell
+from deedworks.reports.market import best_quarter_to_sell, monthly_revenue_growth
 from deedworks.schema import EXPORTS, TABLES
+from deedworks.settings import BUSINESS_DATE
 from deedworks.sources.store import Store
 from deedworks.sources.tables import ExportFolder, StoreTables
 from tests.stores import assert_keys_hold, read_all
@@ -59,6 +63,23 @@ def test_the_whole_cycle(spark, tmp_path):
     assert rows_of(reports["top_agents_by_commission"], "agent_id", "total_commission") == [(1, 60)]
 
 
+def test_reports_share_one_application_of_a_tables_patches(spark, tmp_path):
+    deal = {"status": "pending", "transaction_type": "sale", "closing_date": date(2025, 2, 1)}
+    store, target = Store(spark, str(tmp_path / "store")), str(tmp_path / "reports")
+    import_exports(ExportFolder(spark, write_tables(tmp_path / "in", listings=[{}], deals=[deal])), store)
+    draft = store.draft()
+    draft.upsert("transactions", draft["transactions"].replace("pending", "completed"), ["transaction_id"])
+    draft.commit()
+    reports = (best_quarter_to_sell, monthly_revenue_growth)
+    with patch("deedworks.sources.store.replace_rows", wraps=replace_rows) as patching:
+        refresh_reports(spark, store.root, reports, target, BUSINESS_DATE)
+    assert patching.call_count == 1
+    published = published_reports(spark, target)
+    assert rows_of(published["best_quarter_to_sell"], "total_sales") == [(1,)]
+    for report in reports:
+        assert rows_of(published[report.__name__]) == rows_of(report(spark, store.root))
+
+
 def test_a_load_can_grant_every_role_played(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     seller_returns = {"transaction_id": "TX-2", "client_contact_details": "sy.seller@email.example | 1"}
