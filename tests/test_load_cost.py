@@ -33,6 +33,22 @@ def test_fetched_records_give_the_same_ids_without_being_narrowed_again(cluster,
     assert resolve(fetched=True) <= resolve(fetched=False) - 2000
 
 
+def test_staged_records_give_the_same_ids_without_a_checkpoint(cluster, tmp_path, capsys):
+    rows = cluster.range(3000).selectExpr("id AS row_seq", "'k' || id % 2000 AS code")
+    linked = get_or_create(rows, {"thing_id": Mention("things", "code")}, {}, {}, stage=Stage(cluster, str(tmp_path)))
+    assert rows_of(linked, "row_seq", "thing_id") == [(number, number % 2000 + 1) for number in range(3000)]
+    linked.explain()
+    assert "ExistingRDD" not in capsys.readouterr().out
+
+
+def test_a_stage_keeps_dictionaries_only_for_columns_with_few_values(spark, tmp_path):
+    rows = spark.range(0, 60_000, numPartitions=1).selectExpr("string(id % 3) AS kind", "sha(string(id DIV 4)) AS code")
+    Stage(spark, str(tmp_path)).keep(rows)
+    (file,) = tmp_path.glob("*/*.parquet")
+    kind, code = map(pq.read_metadata(file).row_group(0).column, range(2))
+    assert (kind.has_dictionary_page, code.has_dictionary_page) == (True, False)
+
+
 def test_only_clients_with_a_given_email_are_fetched(spark, tmp_path):
     seller, returning = "sy.seller" + CLIENT_EMAIL_SUFFIX, "al.other" + CLIENT_EMAIL_SUFFIX
     clients = frame(spark, [(1, "bo@clients.example"), (2, seller), (3, returning)], "client_id bigint, email string")
