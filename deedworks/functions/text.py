@@ -10,6 +10,8 @@ WHITE_SPACE = "\t\n\v\f\r " + "".join(
 )
 SPACE = r"\p{IsWhite_Space}"
 
+_SINGLY_SPACED = literal(r"^\P{IsWhite_Space}++(?: \P{IsWhite_Space}++)*+\z")
+
 
 def present(text: str) -> str:
     """True unless the text is null or empty; never null itself."""
@@ -32,8 +34,8 @@ def trim(text: str) -> str:
 
 
 def squeeze(text: str) -> str:
-    """The text's words joined by single spaces."""
-    return f"trim(regexp_replace({text}, {literal(SPACE + '+')}, ' '))"
+    """The text's words joined by single spaces. Text that is so already is not rebuilt."""
+    return f"IF({text} RLIKE {_SINGLY_SPACED}, {text}, trim(regexp_replace({text}, {literal(SPACE + '+')}, ' ')))"
 
 
 def pieces(text: str, separator: str) -> str:

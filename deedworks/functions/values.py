@@ -22,6 +22,11 @@ _DATE_FORMS = (
     (_whole_text(r"(\d\d?)/(\d\d?)/(\d\d)"), "20$4-$2-$3"),
 )
 
+# Text in these forms is read without rewriting it by a pattern, which costs several times as much as matching one.
+_BARE_COUNT = literal(r"^\d{1,9}\z")
+_BARE_ISO_DATE = literal(r"^(?!0000)\d{4}-\d\d-\d\d\z")
+_BARE_SHORT_DATE = literal(r"^\d\d/\d\d/\d\d\z")
+
 
 def is_number(text: str) -> str:
     """True for an optional sign, ASCII digits, an optional fraction and an optional exponent."""
@@ -42,10 +47,13 @@ def amount(text: str) -> str:
 def whole_number(text: str) -> str:
     """The number cut toward zero, null beyond 32 bits."""
     without_fraction = f"regexp_replace({text}, {literal(rf'^([^.eE]*\d)\.\d++{SPACE}*+\z')}, '$1')"
-    return f"try_cast({number(without_fraction, 38, 27)} AS INT)"
+    cut = f"try_cast({number(without_fraction, 38, 27)} AS INT)"
+    return f"IF({text} RLIKE {_BARE_COUNT}, try_cast({text} AS INT), {cut})"
 
 
 def day(text: str) -> str:
     """A real day written ``yyyy-MM-dd``, ``yyyy-MM-dd HH:mm:ss``, ``M/d/yyyy`` or ``M/d/yy`` (20yy)."""
     rewrites = (f"WHEN {text} RLIKE {form} THEN regexp_replace({text}, {form}, '{iso}')" for form, iso in _DATE_FORMS)
-    return f"try_cast(CASE {' '.join(rewrites)} END AS DATE)"
+    reordered = f"concat('20', substr({text}, 7), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2))"
+    bare = f"WHEN {text} RLIKE {_BARE_ISO_DATE} THEN {text} WHEN {text} RLIKE {_BARE_SHORT_DATE} THEN {reordered}"
+    return f"try_cast(CASE {bare} {' '.join(rewrites)} END AS DATE)"

@@ -34,13 +34,18 @@ _OF_TRANSACTIONS = {
 
 
 def _findings(table: str, stored: DataFrame, rows: DataFrame, stated: Mapping[str, str]) -> DataFrame:
-    """Rows are folded per key before the join, so a key that the feed repeats often costs no more than another."""
+    """Rows are folded per key before the join, so a key that the feed repeats often costs no more than another.
+
+    Values are compared in their own types, and only the keys with a difference are spelled out column by column.
+    """
     key = BUSINESS_KEYS[table]
-    told = project(rows, "row_seq", business_key=key, **{name: f"string({value})" for name, value in stated.items()})
+    told = project(rows, "row_seq", business_key=key, **stated)
     last_words = {f"told_{name}": f"max(IF({name} IS NULL, NULL, struct(row_seq, {name} AS value)))" for name in stated}
     both = told.groupBy("business_key").agg(*named(**last_words))
     both = both.join(project(stored, *stated, business_key=key), "business_key")
-    cells = ", ".join(f"{literal(name)}, string({name}), told_{name}" for name in stated)
+    both = both.where(" OR ".join(f"(told_{name} IS NOT NULL AND NOT {name} <=> told_{name}.value)" for name in stated))
+    as_text = "struct<row_seq: bigint, value: string>"
+    cells = ", ".join(f"{literal(name)}, string({name}), CAST(told_{name} AS {as_text})" for name in stated)
     compared = both.selectExpr("business_key", f"stack({len(stated)}, {cells}) AS (column_name, stored_value, told)")
     return compared.where("told IS NOT NULL AND NOT (stored_value <=> told.value)").selectExpr(
         f"{literal(table)} AS table_name",

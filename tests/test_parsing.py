@@ -60,6 +60,15 @@ def test_days(spark):
     check_expression(spark, readable | dict.fromkeys([*unreadable, "0000-01-01", "00/00/00", ""]), values.day("text"))
 
 
+def test_bare_values_read_like_padded_ones_without_being_rewritten(spark):
+    days = {"2024-02-29": date(2024, 2, 29), "12/31/00": date(2000, 12, 31), "2023-02-29": None, "13/01/24": None}
+    counts = {"007": 7, "999999999": 999_999_999}
+    for read, cases in ((values.day, days), (values.whole_number, counts), (text.squeeze, {"É b": "É b", "a": "a"})):
+        check_expression(spark, {f"{NBSP}{case} ": value for case, value in cases.items()}, read("text"))
+        # With this stand-in, any text that does get rewritten comes out wrong.
+        check_expression(spark, cases, read("text").replace("regexp_replace(", "concat('?', "))
+
+
 def test_addresses(spark):
     cases = {
         "7 Elm Rd #2B Port Osk NY 13001": ("7 Elm Rd #2B", "Port Osk", "NY", "13001"),
