@@ -100,3 +100,25 @@ def test_upserting_listings_stages_neither_clients_nor_deals(spark, tmp_path):
     staged = staged_by(merge.upsert_listings, spark, tmp_path)
     assert {"property_id", "listing_office_id", "listing_agent_id"} <= staged
     assert not staged & {"buyer_id", "client_buyer_info", "transaction_id", "transaction_code"}
+
+
+def test_upserting_listings_stages_ids_only_for_rows_that_bring_something_new(spark, tmp_path):
+    new = {"mls_listing_number": "ML2"}
+    data_dir = write_tables(tmp_path, listings=[{"mls_number": "ML1"}], deal_feed=[{}, {}, new, {"list_price": "7"}])
+    linked, keep = [], Stage.keep
+
+    def note(stage, rows):
+        kept = keep(stage, rows)
+        if "creates_property_id" in kept.columns:
+            linked.extend(rows_of(kept, "row_seq"))
+        return kept
+
+    with patch.object(Stage, "keep", note):
+        upserted = merge.upsert_listings(spark, data_dir)
+    assert rows_of(upserted, "property_id", "action", "list_price") == [(1, "updated", 7), (2, "inserted", 500_000)]
+    assert linked == [(1,), (3,)]
+
+
+def test_an_upsert_refuses_a_repeated_row_seq(spark, tmp_path):
+    with pytest.raises(ValueError, match="row_seq must be unique"):
+        merge.upsert_listings(spark, write_tables(tmp_path, deal_feed=[{"row_seq": 1}, {"row_seq": 1}]))
